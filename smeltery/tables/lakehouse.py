@@ -1,0 +1,161 @@
+"""Layers of plain Parquet tables, named in Spark's catalog as ``<layer>.<table>``."""
+
+from collections.abc import Collection
+from dataclasses import dataclass
+from typing import Self
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from smeltery.files import Files
+from smeltery.schemas import STRING, columns, conform
+from smeltery.session import (
+    apply_defaults,
+    materialize,
+    scratch_location,
+    shuffle_width,
+    unique_name,
+)
+
+DATA_LAYERS = ("bronze", "silver", "gold")
+LAYERS = (*DATA_LAYERS, "audit")
+
+
+@dataclass(frozen=True)
+class Table:
+    """A table's name and layout. Without a schema it takes that of the rows that replace it.
+
+    ``spread_by`` names a column that tells rows apart. Give it if rows arrive mixed, so that they
+    are gathered by partition before they are written.
+    """
+
+    layer: str
+    name: str
+    schema: StructType | None = None
+    partition_by: str | None = None
+    spread_by: str | None = None
+
+    def __str__(self) -> str:
+        return f"{self.layer}.{self.name}"
+
+
+class Lakehouse:
+    """The layers below ``root``, each a database with a folder of its own.
+
+    ``prefix`` goes before the database names, so that several lakehouses can share one catalog.
+    Each table expects one writer at a time.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, prefix: str = ""):
+        apply_defaults(spark)
+        self.spark = spark
+        self.files = Files(spark, root)
+        self.root = self.files.qualified(root)
+        self.prefix = prefix
+        self._known_layers = set()
+
+    @classmethod
+    def scratch(cls, spark: SparkSession) -> Self:
+        """A new, empty lakehouse in the shared scratch space."""
+        return cls(spark, scratch_location(spark, "lakehouse"), f"scratch_{unique_name()}_")
+
+    def database(self, layer: str) -> str:
+        return f"{self.prefix}{layer}"
+
+    def qualified_name(self, table: Table) -> str:
+        return f"`{self.database(table.layer)}`.`{table.name}`"
+
+    def location(self, *parts: str) -> str:
+        return "/".join((self.root, *parts))
+
+    def ensure_layer(self, layer: str) -> None:
+        """Create the layer if absent. A database of its name that lies elsewhere is refused."""
+        if layer in self._known_layers:
+            return
+        database, location = self.database(layer), self.location(layer)
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION ?", [location])
+        actual = unquote(self.spark.catalog.getDatabase(database).locationUri)
+        if actual != location:
+            raise ValueError(f"database {database} lies at {actual}; choose another prefix")
+        self._known_layers.add(layer)
+
+    def ensure(self, *tables: Table) -> None:
+        """Create declared tables if absent. Files that an earlier session left are picked up."""
+        for table in tables:
+            self.ensure_layer(table.layer)
+            name, location = self.qualified_name(table), self.location(table.layer, table.name)
+            if self.spark.catalog.tableExists(name):
+                continue
+            table = table if table.schema else self._as_stored(table)
+            layout = f"PARTITIONED BY (`{table.partition_by}`)" if table.partition_by else ""
+            self.files.make_folder(location)
+            self.spark.sql(
+                f"CREATE TABLE IF NOT EXISTS {name} ({table.schema.toDDL()})"
+                f" USING parquet {layout} LOCATION ?",
+                [location],
+            )
+            if table.partition_by and self.files.names(location):
+                self.spark.catalog.recoverPartitions(name)
+
+    def tables(self, layer: str) -> list[Table]:
+        """The tables stored in a layer, all of which can then be read by qualified name."""
+        self.ensure_layer(layer)
+        return [Table(layer, name) for name in self.files.names(self.location(layer))]
+
+    def read(self, table: Table) -> DataFrame:
+        self.ensure(table)
+        return self.spark.table(self.qualified_name(table))
+
+    def append(self, table: Table, rows: DataFrame) -> None:
+        """Add rows to a declared table. Doing it again adds them again."""
+        self._insert("INTO", table, self._laid_out(table, rows))
+
+    def refresh(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Replace all rows of a declared table, keeping its schema, and return it."""
+        whole = "WITH ('partitionOverwriteMode' = 'static')"
+        self._insert("OVERWRITE", table, self._laid_out(table, rows), whole)
+        return self.read(table)
+
+    def replace(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Replace a table, schema included, and return it."""
+        self.ensure_layer(table.layer)
+        writer = rows.write.format("parquet").option("path", self.location(table.layer, table.name))
+        writer.saveAsTable(self.qualified_name(table), mode="overwrite")
+        return self.read(table)
+
+    def put_partition(self, table: Table, value: str, rows: DataFrame) -> None:
+        """Make ``rows`` the content of one partition. Unlike an append, this is safe to retry."""
+        schema = StructType([field for field in table.schema if field.name != table.partition_by])
+        clause = f"PARTITION (`{table.partition_by}` = :value)"
+        self._insert("OVERWRITE", table, conform(rows, schema, str(table)), clause, value=value)
+
+    def replace_partitions(self, table: Table, values: Collection[str], rows: DataFrame) -> None:
+        """Make ``rows``, which may come from the table itself, the content of these partitions."""
+        rows = materialize(rows, table.name)
+        filled = {row[0] for row in rows.select(table.partition_by).distinct().collect()}
+        only_written = "WITH ('partitionOverwriteMode' = 'dynamic')"
+        self._insert("OVERWRITE", table, self._laid_out(table, rows), only_written)
+        for value in set(values) - filled:
+            self.put_partition(table, value, rows.limit(0))
+
+    def _insert(self, mode: str, table: Table, rows: DataFrame, clause: str = "", **args) -> None:
+        self.ensure(table)
+        statement = f"INSERT {mode} {self.qualified_name(table)} {clause} BY NAME TABLE {{rows}}"
+        self.spark.sql(statement, args, rows=rows)
+
+    def _laid_out(self, table: Table, rows: DataFrame) -> DataFrame:
+        rows = conform(rows, table.schema, str(table))
+        if table.spread_by is None:
+            return rows
+        # Ranges give a small partition one file and spread a large one over many tasks.
+        width = shuffle_width(self.spark)
+        return rows.repartitionByRange(width, table.partition_by, table.spread_by)
+
+    def _as_stored(self, table: Table) -> Table:
+        """The layout of a table that is known only by its files."""
+        location = self.location(table.layer, table.name)
+        schema = self.spark.read.option("recursiveFileLookup", "true").parquet(location).schema
+        keys = {name.partition("=")[0] for name in self.files.names(location) if "=" in name}
+        schema = columns(schema, **dict.fromkeys(keys, STRING))
+        return Table(table.layer, table.name, schema, min(keys, default=None))

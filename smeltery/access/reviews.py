@@ -24,7 +24,7 @@ def audit_access(requests: DataFrame, rules: DataFrame) -> DataFrame:
 
 def rule_usage(requests: DataFrame, rules: DataFrame) -> DataFrame:
     """How many requests each rule matches and decides: ``active``, ``shadowed`` or ``unused``."""
-    matches = with_matching_rules(_questions(requests), rules).select("*", F.inline("rules"))
+    matches = with_matching_rules(_questions(requests), rules).select("*", F.inline_outer("rules"))
     kind = F.col("kind")
     decides = F.col("rule_id") == _first_of_kind(F.col("rules"), kind)["rule_id"]
     usage = (

@@ -50,7 +50,7 @@ def decide(requests: DataFrame, rules: DataFrame, per_pass: int = RULES_PER_PASS
 
     def apply(rows: DataFrame, page: Sequence[Row]) -> DataFrame:
         def first_match(kind: str) -> Column:
-            of_kind = (_if_matching(rule, NAMES) for rule in page if rule.kind == kind)
+            of_kind = (F.when(_matches(r, NAMES), _as_value(r)) for r in page if r.kind == kind)
             return F.coalesce(deciders[kind], *of_kind)
 
         return rows.withColumns({column: first_match(kind) for kind, column in deciders.items()})
@@ -73,13 +73,13 @@ def with_matching_rules(
     rows: DataFrame, rules: DataFrame, names: Sequence[str] = NAMES, per_pass: int = RULES_PER_PASS
 ) -> DataFrame:
     """Add ``rules``: in order, every rule whose patterns for the given name columns match."""
+    none = F.array().cast(f"array<{_RULE}>")
 
     def apply(rows: DataFrame, page: Sequence[Row]) -> DataFrame:
-        matches = F.array_compact(F.array(*(_if_matching(rule, names) for rule in page)))
-        return rows.withColumn("rules", F.concat("rules", matches))
+        found = (F.when(_matches(r, names), F.array(_as_value(r))).otherwise(none) for r in page)
+        return rows.withColumn("rules", F.concat("rules", *found))
 
-    unmatched = rows.withColumn("rules", F.array().cast(f"array<{_RULE}>"))
-    return _in_passes(unmatched, rules, per_pass, apply)
+    return _in_passes(rows.withColumn("rules", none), rules, per_pass, apply)
 
 
 def _in_passes(
@@ -96,12 +96,14 @@ def _in_passes(
     return apply(rows, page) if page else rows
 
 
-def _if_matching(rule: Row, names: Sequence[str]) -> Column:
-    """The rule as a struct where it matches, otherwise null."""
+def _matches(rule: Row, names: Sequence[str]) -> Column:
     tests = (
         matches_whole(F.coalesce(name, F.lit("")), rule[PATTERN_OF[name]])
         for name in names
         if rule[PATTERN_OF[name]] is not None
     )
-    value = F.struct(F.lit(rule.rule_id), F.lit(rule.kind), F.lit(rule.rights)).cast(_RULE)
-    return F.when(reduce(operator.and_, tests, F.lit(True)), value)
+    return reduce(operator.and_, tests, F.lit(True))
+
+
+def _as_value(rule: Row) -> Column:
+    return F.struct(F.lit(rule.rule_id), F.lit(rule.kind), F.lit(rule.rights)).cast(_RULE)

@@ -9,10 +9,14 @@ _UP_TO_RESPELLED_NUMBER = (
     r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+"|(?:0|-?[1-9]\d{0,37}+)(?![\d.eE]))*+)'
     r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)(?!\s*+:)"
 )
+# A much cheaper test that every text with such a number as a field's value passes.
+_MAY_HAVE_RESPELLED_FIELD = r":\s*+(?:-0|-?\d++[.eE]|-?\d{39})"
 
 
-def parse_json_array(text: Column) -> Column:
-    """The elements of a complete, valid JSON array, as variants; null for any other text.
+def parse_json_array(text: Column, element_type: str = "variant") -> Column:
+    """The elements of a complete, valid JSON array; null for any other text.
+
+    An element, or a part of one, that does not fit ``element_type`` is null.
 
     Spark's parser ignores whatever follows the first value. So the text is parsed inside an outer
     array, followed by its own hash, and counts only if that hash comes back as the second and
@@ -25,15 +29,16 @@ def parse_json_array(text: Column) -> Column:
         is_whole = (F.try_variant_get(outer, "$[1]", "bigint") == seal) & F.isnull(
             F.try_variant_get(outer, "$[2]", "variant")
         )
-        return F.when(is_whole, F.try_variant_get(outer, "$[0]", "array<variant>"))
+        return F.when(is_whole, F.try_variant_get(outer, "$[0]", f"array<{element_type}>"))
 
     # The lambda names the parsed value, so the text is parsed once however the plan is rewritten.
     return F.transform(F.array(F.try_parse_json(sealed)), unseal)[0]
 
 
 def keep_number_spelling(text: Column) -> Column:
-    """Quote JSON numbers such as ``1.50`` or ``1e3``, so that they survive parsing as written."""
-    return F.regexp_replace(text, _UP_TO_RESPELLED_NUMBER, '$1"$2"')
+    """Quote JSON fields such as ``1.50`` or ``1e3``, so that they survive parsing as written."""
+    quoted = F.regexp_replace(text, _UP_TO_RESPELLED_NUMBER, '$1"$2"')
+    return F.when(text.rlike(_MAY_HAVE_RESPELLED_FIELD), quoted).otherwise(text)
 
 
 def json_type(value: Column) -> Column:

@@ -43,8 +43,9 @@ def match_within_one_edit(sought: DataFrame, known: DataFrame) -> DataFrame:
         # A long name has thousands of keys, so it travels with one of them only.
         F.when(is_whole & (F.col("tag") == _WHOLE), F.struct("block", "name")).alias("sought"),
     )
+    # Spark's size estimate does not know how many keys a name has, so it must not pick a broadcast.
     found = (
-        lookups.join(index, ["key_a", "key_b"], "left")
+        lookups.join(index.hint("merge"), ["key_a", "key_b"], "left")
         .where(F.col("is_equal") | F.col("rows").isNotNull())
         .groupBy("name_a", "name_b")
         .agg(

@@ -12,6 +12,7 @@ from smeltery import schemas
 from smeltery.functions.money import MONEY
 from smeltery.models import orders, sheets, users
 from smeltery.schemas import BIGINT, INT, STRING, TIMESTAMP, columns
+from smeltery.session import in_parallel
 from smeltery.sources.order_batches import type_order_batches, unreadable_order_times
 from smeltery.sources.payloads import flatten_users, rejected_pages
 from smeltery.sources.workbooks import decode_workbooks
@@ -30,8 +31,11 @@ class LiveBronzeOrders:
         self.unreadable = RecordTable(lake, unreadable, "record_id")
 
     def apply(self, increment: str, batches: DataFrame) -> None:
-        self.bronze.add(increment, type_order_batches(batches))
-        self.unreadable.add(increment, unreadable_order_times(batches))
+        in_parallel(
+            batches.sparkSession,
+            lambda: self.bronze.add(increment, type_order_batches(batches)),
+            lambda: self.unreadable.add(increment, unreadable_order_times(batches)),
+        )
 
 
 class LiveSilverOrders:
@@ -109,10 +113,13 @@ class LiveSheetKpis:
         )
 
     def apply(self, increment: str, uploads: DataFrame) -> None:
-        if not self.bronze.has(increment):
+        if not (self.bronze.has(increment) and self.rejected.has(increment)):
             decoded = decode_workbooks(uploads)
-            self.rejected.add(increment, decoded.rejected_files())
-            self.bronze.add(increment, decoded.sheet_rows())
+            in_parallel(
+                uploads.sparkSession,
+                lambda: self.bronze.add(increment, decoded.sheet_rows()),
+                lambda: self.rejected.add(increment, decoded.rejected_files()),
+            )
         self.silver.merge(increment, sheets.clean_entries(self.bronze.batch_rows(increment)))
         changes = self.silver.changes(increment).where(sheets.is_kept())
         self.sums.adjust(increment, sheets.sales_sums(changes, F.col("weight")))
@@ -144,8 +151,11 @@ class LiveSilverUsers:
         self._merge(increment, raw_users.withColumns(no_page))
 
     def apply(self, increment: str, pages: DataFrame) -> None:
-        self.rejected.add(increment, rejected_pages(pages))
-        self.bronze.add(increment, flatten_users(pages))
+        in_parallel(
+            pages.sparkSession,
+            lambda: self.bronze.add(increment, flatten_users(pages)),
+            lambda: self.rejected.add(increment, rejected_pages(pages)),
+        )
         fetched = self.bronze.batch_rows(increment)
         self._merge(increment, fetched.withColumn("record_id", F.lit(None)))
 

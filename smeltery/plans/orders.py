@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from smeltery.models import orders
 from smeltery.operators.quality import quality_gate
 from smeltery.plans.runs import Run
-from smeltery.session import materialize
+from smeltery.session import in_parallel, materialize
 from smeltery.sources.inputs import has_input, read_input
 from smeltery.sources.order_batches import type_order_batches, unreadable_order_times
 from smeltery.tables.declared import (
@@ -57,8 +57,11 @@ def load_history(lake: Lakehouse, history: DataFrame) -> None:
 
 def load_batches(lake: Lakehouse, batches: DataFrame, load_id: str) -> int:
     """Append batches to bronze as one load, report their unreadable times, and count bronze."""
-    lake.put_partition(BRONZE_ORDERS, load_id, type_order_batches(batches))
-    lake.put_partition(UNREADABLE_ORDER_TIMES, load_id, unreadable_order_times(batches))
+    in_parallel(
+        lake.spark,
+        lambda: lake.put_partition(BRONZE_ORDERS, load_id, type_order_batches(batches)),
+        lambda: lake.put_partition(UNREADABLE_ORDER_TIMES, load_id, unreadable_order_times(batches)),
+    )
     row_count = lake.read(BRONZE_ORDERS).count()
     log.info("%s has %d rows after load %s", BRONZE_ORDERS, row_count, load_id)
     return row_count
@@ -83,10 +86,12 @@ def publish_with_quarantine(lake: Lakehouse, bronze: DataFrame) -> DataFrame:
     """
     latest = materialize(orders.latest_orders(bronze), "latest-orders")
     is_bad = F.coalesce(F.col("amount") <= 0, F.lit(False))
-    quarantined = lake.refresh(
-        QUARANTINED_ORDERS, latest.where(is_bad).withColumn("reason", F.lit("amount <= 0"))
+    rejected = latest.where(is_bad).withColumn("reason", F.lit("amount <= 0"))
+    quarantined, _ = in_parallel(
+        lake.spark,
+        lambda: lake.refresh(QUARANTINED_ORDERS, rejected),
+        lambda: lake.refresh(SILVER_ORDERS, orders.as_silver(latest.where(~is_bad))),
     )
-    lake.refresh(SILVER_ORDERS, orders.as_silver(latest.where(~is_bad)))
     check_silver(lake)
 
     set_aside = orders.clean_orders(quarantined).groupBy("category").count()

@@ -1,9 +1,8 @@
 """Running the orders, spreadsheet and users jobs together."""
 
 import logging
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +13,7 @@ from smeltery.plans.runs import Run
 from smeltery.plans.sheets import run_gated_job
 from smeltery.plans.users import run_users_job
 from smeltery.schemas import STRING, columns
-from smeltery.session import small_table
+from smeltery.session import in_parallel, small_table
 from smeltery.tables.declared import by_load
 from smeltery.tables.lakehouse import DATA_LAYERS, Lakehouse
 
@@ -36,7 +35,6 @@ def refresh_all(lake: Lakehouse, input_dir: str, run: Run | None = None) -> Data
     """
     run = run or Run()
 
-    @inheritable_thread_target(lake.spark)
     def outcome_of(name: str) -> tuple[str, str, str | None]:
         try:
             JOBS[name](lake, input_dir, run)
@@ -45,8 +43,8 @@ def refresh_all(lake: Lakehouse, input_dir: str, run: Run | None = None) -> Data
             return name, GATE_FAILED, str(error)
         return name, PUBLISHED, None
 
-    with ThreadPoolExecutor(len(JOBS)) as pool:
-        outcomes = small_table(lake.spark, pool.map(outcome_of, JOBS), _OUTCOME)
+    results = in_parallel(lake.spark, *(partial(outcome_of, name) for name in JOBS))
+    outcomes = small_table(lake.spark, results, _OUTCOME)
     lake.put_partition(JOB_OUTCOMES, run.id, outcomes)
     return outcomes
 

@@ -8,7 +8,7 @@ from smeltery.models import sheets
 from smeltery.operators.combine import join_with_nulls, stack
 from smeltery.operators.quality import quality_gate
 from smeltery.plans.runs import Run
-from smeltery.session import materialize
+from smeltery.session import in_parallel, materialize
 from smeltery.sources.workbooks import decode_workbooks, read_workbooks
 from smeltery.tables.declared import (
     BRONZE_SHEETS,
@@ -70,15 +70,23 @@ def run_models(lake: Lakehouse, bronze: DataFrame) -> DataFrame:
 def load_workbooks(lake: Lakehouse, uploads: DataFrame, load_id: str) -> DataFrame:
     """Make bronze the rows of these uploads, and report the files that cannot be loaded."""
     decoded = decode_workbooks(uploads)
-    lake.put_partition(REJECTED_WORKBOOKS, load_id, decoded.rejected_files())
-    return lake.refresh(BRONZE_SHEETS, decoded.sheet_rows())
+    in_parallel(
+        lake.spark,
+        lambda: lake.refresh(BRONZE_SHEETS, decoded.sheet_rows()),
+        lambda: lake.put_partition(REJECTED_WORKBOOKS, load_id, decoded.rejected_files()),
+    )
+    return lake.read(BRONZE_SHEETS)
 
 
 def build_flat_silver(lake: Lakehouse, bronze: DataFrame) -> DataFrame:
     """Rebuild the unpartitioned silver table, and report its rows with an unreadable date."""
     silver = materialize(sheets.silver_sheet_orders(bronze).drop("city_key"), "sheet-orders")
-    lake.refresh(UNREADABLE_SHEET_DATES, silver.where(F.isnotnull("unreadable_date")))
-    return lake.refresh(SILVER_SHEETS_FLAT, silver)
+    in_parallel(
+        lake.spark,
+        lambda: lake.refresh(SILVER_SHEETS_FLAT, silver),
+        lambda: lake.refresh(UNREADABLE_SHEET_DATES, silver.where(F.isnotnull("unreadable_date"))),
+    )
+    return lake.read(SILVER_SHEETS_FLAT)
 
 
 def build_silver_by_city(lake: Lakehouse, bronze: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from smeltery.models import users
 from smeltery.operators.quality import quality_gate, run_checks
 from smeltery.plans.runs import Run
+from smeltery.session import in_parallel
 from smeltery.sources.payloads import flatten_users, read_pages, rejected_pages
 from smeltery.tables.declared import (
     BRONZE_USERS,
@@ -46,8 +47,11 @@ def run_users_job(
 
 def load_pages(lake: Lakehouse, pages: DataFrame, load_id: str) -> DataFrame:
     """Append the pages' users to bronze as one load, and report the pages that give none."""
-    lake.put_partition(BRONZE_USERS, load_id, flatten_users(pages))
-    lake.put_partition(REJECTED_PAGES, load_id, rejected_pages(pages))
+    in_parallel(
+        lake.spark,
+        lambda: lake.put_partition(BRONZE_USERS, load_id, flatten_users(pages)),
+        lambda: lake.put_partition(REJECTED_PAGES, load_id, rejected_pages(pages)),
+    )
     return lake.read(BRONZE_USERS)
 
 

@@ -12,7 +12,7 @@ from smeltery.functions.json_values import (
 from smeltery.functions.text import if_matching
 from smeltery.functions.times import iso_text
 from smeltery.operators.combine import stack
-from smeltery.session import apply_defaults, materialize
+from smeltery.session import apply_defaults, materialize, spread
 from smeltery.sources.inputs import read_input
 
 # The fields that are loaded. Each may hold any JSON value without affecting the others.
@@ -58,7 +58,8 @@ def pages_in_folder(reader, folder: str) -> DataFrame:
 
 def page_elements(pages: DataFrame) -> DataFrame:
     """One row per array element of every usable page, with ``element_index`` and ``element``."""
-    return _explode_pages(pages, F.col("payload")).where(F.isnotnull("element_index"))
+    elements = _exploded(_parsed(spread(pages, "payload_id")), "element")
+    return elements.where(F.isnotnull("element_index"))
 
 
 def flatten_users(pages: DataFrame) -> DataFrame:
@@ -76,9 +77,8 @@ def flatten_users(pages: DataFrame) -> DataFrame:
 
 def rejected_pages(pages: DataFrame) -> DataFrame:
     """The pages that give no rows, as ``failed`` fetches or ``unreadable`` payloads."""
-    apply_defaults(pages.sparkSession)
     problem = F.when(_was_fetched(), "unreadable").otherwise("failed")
-    rejected = pages.where(F.isnull(_elements(F.col("payload"))))
+    rejected = _parsed(pages).where(F.isnull("elements"))
     return rejected.select("payload_id", "fetched_at", "http_status", problem.alias("problem"))
 
 
@@ -146,26 +146,24 @@ def _was_fetched() -> Column:
     return F.col("http_status").eqNullSafe(HTTP_OK)
 
 
-def _elements(payload: Column) -> Column:
-    return F.when(_was_fetched(), parse_json_array(payload))
+def _parsed(pages: DataFrame, element_type: str = "variant") -> DataFrame:
+    """Pages with their ``elements`` in place of the payload; null unless the page is usable."""
+    apply_defaults(pages.sparkSession)
+    elements = F.when(_was_fetched(), parse_json_array(F.col("payload"), element_type))
+    return pages.withColumn("elements", elements).drop("payload")
 
 
-def _explode_pages(pages: DataFrame, payload: Column) -> DataFrame:
+def _exploded(parsed: DataFrame, name: str) -> DataFrame:
     """One row per element, and one with a null ``element_index`` for a page without any."""
-    apply_defaults(pages.sparkSession)
-    kept = [name for name in pages.columns if name != "payload"]
-    parsed = pages.withColumn("payload", payload).withColumn("_items", _elements(F.col("payload")))
-    return parsed.select(
-        *kept,
-        F.isnotnull("_items").alias("is_usable"),
-        F.posexplode_outer("_items").alias("element_index", "element"),
-    )
+    flagged = parsed.withColumn("is_usable", F.isnotnull("elements"))
+    each = F.posexplode_outer("elements").alias("element_index", name)
+    return flagged.select("*", each).drop("elements")
 
 
 def _with_user(pages: DataFrame) -> DataFrame:
     """Exploded pages with the declared fields in ``user``, which is null for a non-object."""
-    elements = _explode_pages(pages, keep_number_spelling(F.col("payload")))
-    return elements.withColumn("user", F.try_variant_get("element", "$", USER_OBJECT))
+    pages = spread(pages, "payload_id").withColumn("payload", keep_number_spelling(F.col("payload")))
+    return _exploded(_parsed(pages, USER_OBJECT), "user")
 
 
 def _user_id() -> Column:

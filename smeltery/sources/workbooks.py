@@ -14,7 +14,7 @@ from smeltery.functions.text import if_matching
 from smeltery.functions.times import stamp
 from smeltery.operators.dedup import dedup_earliest
 from smeltery.schemas import BIGINT, BINARY, INT, SHEET_COLUMNS, STRING, TIMESTAMP, columns
-from smeltery.session import core_count, materialize
+from smeltery.session import materialize, spread
 from smeltery.sources import xlsx
 from smeltery.sources.inputs import read_input
 
@@ -115,10 +115,7 @@ def decode_workbooks(uploads: DataFrame) -> DecodedWorkbooks:
 
     The result is stored, because decoding costs far more than anything that is done with it.
     """
-    cores = core_count(uploads.sparkSession)
-    if len(uploads.inputFiles()) < cores:
-        uploads = uploads.repartition(cores, "file_path")
-    uploads = uploads.select(
+    uploads = spread(uploads, "file_path").select(
         "file_path", "uploaded_at", F.sha2("file_bytes", 256).alias("digest"), "file_bytes"
     )
     schema = to_arrow_schema(_DECODED)

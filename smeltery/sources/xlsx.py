@@ -63,10 +63,10 @@ class _FirstTab:
 
     def rows(self) -> Iterator[tuple[int, dict[int, Element]]]:
         """Each row's number and its cells by column. Positions that are left out follow on."""
-        number = 0
+        number, row_tag = 0, self._ns + "row"
         with self._archive.open(self._sheet_part) as part:
             for _, row in iterparse(part):
-                if row.tag == self._ns + "row":
+                if row.tag == row_tag:
                     number, place, cells = int(row.get("r", number + 1)), 0, {}
                     for cell in row.findall(self._ns + "c"):
                         place = _column_number(cell.get("r", "")) or place + 1

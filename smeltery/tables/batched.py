@@ -46,6 +46,10 @@ class BatchedTable:
         self.partition_by = partition_by
         self._files = Files(spark, location)
 
+    def is_empty(self) -> bool:
+        """Whether nothing has been written yet."""
+        return next(self._complete_newest_first(), None) is None
+
     def has(self, batch: str) -> bool:
         return bool(self._paths_of(batch))
 

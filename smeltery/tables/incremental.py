@@ -6,7 +6,7 @@ tables can therefore simply apply the increment to both again.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -18,6 +18,9 @@ from smeltery.tables.lakehouse import Lakehouse, Table
 
 # Readers combine the stored increments, so they are folded into one when there are this many.
 FOLD_AFTER = 32
+# An increment of up to this many rows sends its keys, 8 bytes each, to the scan of the stored rows,
+# so that only their rivals are shuffled. A larger one meets the whole table in the shuffle.
+BROADCAST_KEYS = 2_000_000
 
 
 def batched_table(lake: Lakehouse, table: Table, schema: StructType | None = None) -> BatchedTable:
@@ -44,7 +47,7 @@ class RecordTable:
 
     def _unseen(self, records: DataFrame) -> DataFrame:
         distinct = records.dropDuplicates([self._id])
-        if not self.batches.live_paths():
+        if self.batches.is_empty():
             return distinct
         # Ids mostly rise with arrival, so their range lets Parquet skip nearly all stored records.
         low, high = records.agg(F.min(self._id), F.max(self._id)).first()
@@ -98,16 +101,30 @@ class KeyedTable:
         return changes.where(F.isnotnull("row")).select("row.*", "weight")
 
     def _winners(self, rows: DataFrame) -> DataFrame:
-        names = self._table.schema.names
-        touched = rows.select(*self._keys).distinct()
-        stored = join_with_nulls(self.batches.rows(), touched, self._keys, "left_semi")
-        ranked = F.struct(F.struct(*self._order).alias("rank"), F.struct(*names).alias("row"))
-        rivals = stored.select(*self._keys, ranked.alias("old")).unionByName(
-            rows.select(*self._keys, ranked.alias("new")), allowMissingColumns=True
+        if self.batches.is_empty():
+            return dedup_latest(rows, self._keys, self._order).withColumn("replaced", F.lit(None))
+
+        stored = self.batches.rows().select(*rows.columns)
+        if rows.count() <= BROADCAST_KEYS:
+            key_hash = F.xxhash64(*self._keys)
+            touched = F.broadcast(rows.select(key_hash.alias("_touched")))
+            stored = stored.join(touched, key_hash == F.col("_touched"), "left_semi")
+
+        # One aggregation finds each key's latest row on both sides, reducing a hot key in every task.
+        def latest(is_wanted: Column) -> Column:
+            return F.max_by(F.struct(*rows.columns), F.when(is_wanted, F.struct(*self._order)))
+
+        def rank(side: str) -> Column:
+            return F.struct(*(F.col(side)[name] for name in self._order))
+
+        return (
+            rows.withColumn("_is_new", F.lit(True))
+            .unionByName(stored.withColumn("_is_new", F.lit(False)))
+            .groupBy(*self._keys)
+            .agg(latest(F.col("_is_new")).alias("new"), latest(~F.col("_is_new")).alias("replaced"))
+            .where(F.isnotnull("new") & (F.isnull("replaced") | (rank("new") > rank("replaced"))))
+            .select("new.*", "replaced")
         )
-        best = rivals.groupBy(*self._keys).agg(F.max("old").alias("old"), F.max("new").alias("new"))
-        wins = F.isnull("old") | (F.col("new.rank") > F.col("old.rank"))
-        return best.where(wins).select("new.row.*", F.col("old.row").alias("replaced"))
 
 
 class TotalsTable:

@@ -15,7 +15,6 @@ from pyspark.sql.types import StructType
 
 from smeltery.files import Files
 from smeltery.schemas import conform
-from smeltery.session import small_table
 
 _MARKER = "_COMPLETE"
 _FOLDER_NAME = re.compile(r"(\d+)\.(?:rewrite|batch\.([\w-]+))")
@@ -123,8 +122,6 @@ class BatchedTable:
         self._files.write_text(f"{path}/{_MARKER}", json.dumps(note()))
 
     def _read(self, paths: Sequence[str]) -> DataFrame:
-        if not paths:
-            return small_table(self.spark, [], self.schema)
         reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", "true")
         return reader.parquet(*paths)
 

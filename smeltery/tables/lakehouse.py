@@ -48,6 +48,8 @@ class Lakehouse:
     """
 
     def __init__(self, spark: SparkSession, root: str, prefix: str = ""):
+        if set(root) & set("*?[]{}"):
+            raise ValueError(f"Spark would read {root} as a pattern, not as one folder")
         apply_defaults(spark)
         self.spark = spark
         self.files = Files(spark, root)

@@ -10,14 +10,15 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from smeltery.operators.quality import QualityGateError
-from smeltery.plans import orders, refresh, sheets, users
+from smeltery.plans import marts, orders, refresh, sheets, users
 from smeltery.plans.runs import Run, new_run_id
 from smeltery.plans.sql_scripts import ScriptRunner
 from smeltery.queries import all_queries
 from smeltery.session import build_session
 from smeltery.streaming.jobs import STREAMING_JOBS, start_streaming_job
-from smeltery.tables.declared import BRONZE_SHEETS, BRONZE_USERS
+from smeltery.tables.declared import BRONZE_ORDERS, BRONZE_SHEETS, BRONZE_USERS
 from smeltery.tables.lakehouse import Lakehouse
+from smeltery.tables.versioned import VersionedLakehouse
 
 log = logging.getLogger(__name__)
 
@@ -57,6 +58,7 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--input", default=".", help="folder of <name>.parquet inputs")
     lake.add_argument("--lakehouse", required=True, help="root folder of the layers")
     lake.add_argument("--prefix", default="", help="goes before the layers' database names")
+    lake.add_argument("--keep-history", action="store_true", help="version new bronze tables")
     run.add_argument("--run-id", help="resume this run instead of starting a new one")
     run.add_argument("--stop-after", metavar="STEP", help="bronze, silver or gate")
     folder.add_argument("--folder", help="read the .xlsx or .json files in here instead of --input")
@@ -70,11 +72,15 @@ def _parser() -> argparse.ArgumentParser:
     for name, (job, summary) in _FOLDER_JOBS.items():
         command(name, partial(_folder_job, job), summary, source, lake, run, folder)
     command("refresh", _refresh, "run the orders, workbooks and users jobs", source, lake, run)
+    command("order-models", _order_models, "rebuild silver and gold orders from bronze", lake)
     command("sheet-models", _sheet_models, "rebuild the spreadsheet models from bronze", lake)
     command("build-user-models", _build_user_models, "build the detailed user models", lake)
     command("test-user-models", _test_user_models, "run the user model's column tests", lake)
     command("tables", _tables, "list the layers' tables with their row counts", lake)
 
+    mart = command("mart", _mart, "rebuild a further gold table from the bronze orders", lake)
+    mart.add_argument("name", choices=marts.MARTS)
+
     sql = command("sql", _sql, "run a SQL script against the layers", lake)
     sql.add_argument("script", help="file to run, or - for standard input")
     sql.add_argument("--catalog", help="a catalog name that the script puts before layer.table")
@@ -92,7 +98,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _lake(spark: SparkSession, args: argparse.Namespace) -> Lakehouse:
-    return Lakehouse(spark, args.lakehouse, args.prefix)
+    return VersionedLakehouse(spark, args.lakehouse, args.prefix, args.keep_history)
 
 
 def _run(args: argparse.Namespace) -> Run:
@@ -122,6 +128,15 @@ def _refresh(spark, args) -> int:
     return 0 if outcomes.where(outcomes.outcome == refresh.GATE_FAILED).isEmpty() else CHECKS_FAILED
 
 
+def _order_models(spark, args) -> None:
+    _show(orders.rebuild_from_bronze(_lake(spark, args)), args)
+
+
+def _mart(spark, args) -> None:
+    lake = _lake(spark, args)
+    _show(marts.publish_mart(lake, args.name, lake.read(BRONZE_ORDERS)), args)
+
+
 def _sheet_models(spark, args) -> None:
     lake = _lake(spark, args)
     _show(sheets.run_models(lake, lake.read(BRONZE_SHEETS)), args)

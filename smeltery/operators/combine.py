@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from smeltery.session import shuffle_width
 
 COPIES_PER_CHUNK = 10_000
+# The most key hashes, of 8 bytes each, that are ever broadcast.
+BROADCAST_KEYS = 2_000_000
 
 
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
@@ -25,6 +27,27 @@ def join_with_nulls(
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+class TouchedKeys:
+    """Splits a large table into the rows that an increment may affect and those that it cannot.
+
+    A small increment sends hashes of its keys to the table's scan, so the split needs no shuffle.
+    One that is too large to broadcast is taken to affect every key.
+    """
+
+    def __init__(self, increment: DataFrame, keys: Sequence[str]):
+        hashes = increment.select(F.xxhash64(*keys).alias("_touched"))
+        self._hashes = F.broadcast(hashes) if increment.count() <= BROADCAST_KEYS else None
+
+    def affected(self, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+        return table if self._hashes is None else self._joined(table, keys, "left_semi")
+
+    def unaffected(self, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+        return table.limit(0) if self._hashes is None else self._joined(table, keys, "left_anti")
+
+    def _joined(self, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+        return table.join(self._hashes, F.xxhash64(*keys) == F.col("_touched"), how)
+
+
 def repeat_rows(rows: DataFrame, copies: str, chunk_size: int = COPIES_PER_CHUNK) -> DataFrame:
     """Each row as often as its ``copies`` column says, without that column.
 

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from smeltery.operators.combine import join_with_nulls
@@ -18,6 +18,9 @@ from smeltery.session import materialize
 SLICE = "_slice"
 LARGE_GROUP_ROWS = 20_000
 _SAMPLED_PER_LARGE_GROUP = 50
+# This bounds the keys that are broadcast. Any further group is still calculated in full, uncut, and
+# holds no more than about a ten-thousandth of the rows.
+MOST_GROUPS_CUT = 10_000
 
 
 @dataclass(frozen=True)
@@ -55,11 +58,12 @@ class SlicedGroups:
         """
         hits = min(_SAMPLED_PER_LARGE_GROUP, large_rows)
         sampled = rows.select(*keys).sample(hits / large_rows, seed=1).groupBy(*keys).count()
-        large = sampled.where(F.col("count") >= hits).select(*keys)
+        largest_first = sampled.where(F.col("count") >= hits).orderBy(F.desc("count"))
+        large_keys = largest_first.limit(MOST_GROUPS_CUT).select(*keys).toArrow()
         uncut = F.lit(None).cast("int")
-        if large.isEmpty():
+        if not large_keys.num_rows:
             return cls(rows.withColumn(SLICE, uncut), keys, order)
-        large = materialize(large, "large-groups")
+        large = F.broadcast(rows.sparkSession.createDataFrame(large_keys))
         cut = cls.cut_all(join_with_nulls(rows, large, keys, "left_semi").distinct(), keys, order)
         whole = join_with_nulls(rows, large, keys, "left_anti").withColumn(SLICE, uncut)
         return cls(whole.unionByName(cut.rows), keys, order)
@@ -107,10 +111,10 @@ class SlicedGroups:
     def _joined(self, carried: DataFrame, how: str) -> DataFrame:
         return self.rows.withColumn("_part", self._part()).join(carried, "_part", how)
 
-    def _within(self):
+    def _within(self) -> WindowSpec:
         return Window.partitionBy("_part").orderBy(*self.order)
 
-    def _across(self):
+    def _across(self) -> WindowSpec:
         return Window.partitionBy(*self.keys).orderBy(SLICE)
 
 

@@ -49,6 +49,13 @@ def run_orders_job(lake: Lakehouse, input_dir: str, run: Run | None = None) -> D
     return orders.by_revenue(lake.read(GOLD_ORDER_KPIS))
 
 
+def rebuild_from_bronze(lake: Lakehouse) -> DataFrame:
+    """Rebuild silver and gold through the gate without loading anything, as after a recovery."""
+    build_silver(lake, lake.read(BRONZE_ORDERS))
+    check_silver(lake)
+    return orders.by_revenue(publish_gold(lake))
+
+
 def load_history(lake: Lakehouse, history: DataFrame) -> None:
     """Start bronze with orders that were loaded elsewhere. This happens once per lakehouse."""
     copy = {"bronze": lambda: lake.put_partition(BRONZE_ORDERS, HISTORY_LOAD, history)}

@@ -1,13 +1,20 @@
-"""Undoing a mistaken delete on a versioned table."""
+"""Finding mistaken deletes on a versioned table, and undoing them."""
 
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from smeltery.functions.money import money_sum
-from smeltery.operators.changelog import UnknownSnapshotError, rows_added_by
-from smeltery.operators.combine import stack
+from smeltery.functions.money import exact, money_sum, money_total
+from smeltery.operators.changelog import (
+    DELETE,
+    UnknownSnapshotError,
+    data_columns,
+    read_as_of,
+    rows_added_by,
+    table_history,
+)
+from smeltery.operators.combine import join_with_nulls, stack
 from smeltery.tables.versioned import Commit, VersionedTable
 
 
@@ -24,6 +31,36 @@ def labelled_totals(rows: DataFrame, label: int | str, amount: str = "amount") -
     )
 
 
+def delete_incidents(log: DataFrame, amount: str = "amount") -> DataFrame:
+    """Each commit that deleted rows: the snapshot to restore from, and what is still missing.
+
+    A restored row has a new id, so rows are recognised by their data. A deleted row is still
+    missing if the table now has no row equal to it.
+    """
+    data = data_columns(log)
+    deleted = log.where(F.col("row_op") == DELETE).groupBy("snapshot_id", *data).count()
+    present = read_as_of(log).select(*data).distinct().withColumn("is_present", F.lit(True))
+    missing = F.when(F.isnull("is_present"), F.col("count")).otherwise(0)
+    losses = (
+        join_with_nulls(deleted, present, data, "left")
+        .groupBy("snapshot_id")
+        .agg(
+            money_total(exact(amount) * F.col("count")).alias("deleted_amount"),
+            F.sum(missing).alias("missing_rows"),
+            money_total(exact(amount) * missing).alias("missing_amount"),
+        )
+    )
+    rows_before = F.col("total_rows") + F.col("deleted_rows") - F.col("added_rows")
+    commits = table_history(log).select(
+        "snapshot_id",
+        "committed_at",
+        F.col("parent_id").alias("healthy_snapshot_id"),
+        rows_before.alias("rows_before"),
+        "deleted_rows",
+    )
+    return commits.join(losses, "snapshot_id")
+
+
 def snapshot_before_last(table: VersionedTable) -> int:
     """The second entry of the snapshot list: the last healthy one, just after an incident."""
     newest = table.snapshots().take(2)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from smeltery.functions.text import folder_key
 from smeltery.models import sheets
-from smeltery.operators.combine import join_with_nulls, stack
+from smeltery.operators.combine import TouchedKeys, stack
 from smeltery.operators.quality import quality_gate
 from smeltery.plans.runs import Run
 from smeltery.session import in_parallel, materialize
@@ -106,21 +106,18 @@ def reload_cities(lake: Lakehouse, bronze: DataFrame, new_rows: DataFrame) -> li
     lose a row are rewritten. Returns those cities' partition keys.
     """
     table = SILVER_SHEETS_BY_CITY
-    stored = lake.read(table)
-    touched = materialize(new_rows.select("order_id").distinct(), "touched-orders")
-    renewed = sheets.silver_sheet_orders(join_with_nulls(bronze, touched, ["order_id"], "left_semi"))
+    stored, touched = lake.read(table), TouchedKeys(new_rows, ["order_id"])
+    renewed = sheets.silver_sheet_orders(touched.affected(bronze, ["order_id"]))
     renewed = materialize(renewed.select(*table.schema.names), "renewed-orders")
-
-    touched, key = touched.toDF("source_order_id"), ["source_order_id"]
     on_one_side = (
-        stack([join_with_nulls(stored, touched, key, "left_semi"), renewed])
+        stack([touched.affected(stored, ["source_order_id"]), renewed])
         .groupBy("city_key", *sheets.ENTRY_ORDER)
         .count()
         .where(F.col("count") == 1)
     )
     changed = [row.city_key for row in on_one_side.select("city_key").distinct().collect()]
     if changed:
-        rows = stack([join_with_nulls(stored, touched, key, "left_anti"), renewed])
+        rows = stack([touched.unaffected(stored, ["source_order_id"]), renewed])
         lake.replace_partitions(table, changed, rows.where(F.col("city_key").isin(changed)))
     return changed
 

@@ -5,12 +5,20 @@ from pyspark.sql import functions as F
 
 from smeltery.functions.times import midnight
 from smeltery.operators import changelog
-from smeltery.plans.recovery import RecoveryDrill, labelled_totals, run_recovery_drill
+from smeltery.plans import orders
+from smeltery.plans.recovery import (
+    RecoveryDrill,
+    delete_incidents,
+    labelled_totals,
+    run_recovery_drill,
+)
+from smeltery.plans.runs import Run
 from smeltery.queries import sql_parts as sql
 from smeltery.reports.revenue import compare_categories, restate_kpis
 from smeltery.sources.inputs import read_input
+from smeltery.tables.declared import BRONZE_ORDERS
 from smeltery.tables.lakehouse import Lakehouse, Table
-from smeltery.tables.versioned import VersionedTable
+from smeltery.tables.versioned import VersionedLakehouse, VersionedTable
 
 # The incidents that these queries look into, and the versions that they go back to.
 LOST_CATEGORY = "Electronics"
@@ -175,16 +183,20 @@ def kpi_restatement(spark: SparkSession, input_dir: str) -> DataFrame:
     return restate_kpis(_log(spark, input_dir), BEFORE_THE_LAST_INCIDENT)
 
 
-_ORDERS_OF_BOTH = sql.latest(
-    _both_versions(BEFORE_THE_LAST_INCIDENT), "is_new, order_id", "ingested_at", "row_id"
+def _restatement(orders_of_both: str) -> str:
+    return f"""
+        SELECT {sql.upper("category")} AS category,
+            count(*) FILTER (NOT is_new) AS old_orders, count(*) FILTER (is_new) AS new_orders,
+            {sql.money_total(f"if(is_new, NULL, {sql.DELIVERED_AMOUNT})")} AS old_revenue,
+            {sql.money_total(f"if(is_new, {sql.DELIVERED_AMOUNT}, NULL)")} AS new_revenue,
+            {sql.money_total(f"if(is_new, 1, -1) * {sql.DELIVERED_AMOUNT}")} AS revenue_change
+        FROM {orders_of_both} GROUP BY 1"""
+
+
+_AROUND_THE_INCIDENT = _both_versions(BEFORE_THE_LAST_INCIDENT)
+KPI_RESTATEMENT_SQL = _restatement(
+    sql.latest(_AROUND_THE_INCIDENT, "is_new, order_id", "ingested_at", "row_id")
 )
-KPI_RESTATEMENT_SQL = f"""
-    SELECT {sql.upper("category")} AS category,
-        count(*) FILTER (NOT is_new) AS old_orders, count(*) FILTER (is_new) AS new_orders,
-        {sql.money_total(f"if(is_new, NULL, {sql.DELIVERED_AMOUNT})")} AS old_revenue,
-        {sql.money_total(f"if(is_new, {sql.DELIVERED_AMOUNT}, NULL)")} AS new_revenue,
-        {sql.money_total(f"if(is_new, 1, -1) * {sql.DELIVERED_AMOUNT}")} AS revenue_change
-    FROM {_ORDERS_OF_BOTH} GROUP BY 1"""
 
 
 def expire_snapshots(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -224,3 +236,41 @@ def sheet_orders_recovery(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 SHEET_ORDERS_RECOVERY_SQL = f"FROM sheet_orders WHERE category = '{LOST_CATEGORY}'"
+
+
+def delete_incident_report(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every commit that deleted rows, the snapshot before it, and what has not come back."""
+    return delete_incidents(_log(spark, input_dir))
+
+
+DELETE_INCIDENT_REPORT_SQL = f"""
+    WITH present AS (SELECT ({sql.ORDER_COLUMNS}) AS data FROM {sql.live_rows()}),
+    deleted AS (SELECT *, ({sql.ORDER_COLUMNS}) AS data FROM order_log WHERE row_op = 'delete')
+    SELECT snapshot_id, committed_at,
+        (SELECT arg_max(snapshot_id, committed_at) FROM order_log earlier
+            WHERE earlier.committed_at < lost.committed_at) AS healthy_snapshot_id,
+        (SELECT CAST(sum(if(row_op = 'insert', 1, -1)) AS BIGINT) FROM order_log earlier
+            WHERE earlier.committed_at < lost.committed_at) AS rows_before,
+        count(*) AS deleted_rows, {sql.money_total("amount")} AS deleted_amount,
+        count(*) FILTER (is_missing) AS missing_rows,
+        {sql.money_total("if(is_missing, amount, 0)")} AS missing_amount
+    FROM (
+        SELECT *, NOT EXISTS (FROM present WHERE present.data IS NOT DISTINCT FROM deleted.data)
+            AS is_missing
+        FROM deleted) lost
+    GROUP BY snapshot_id, committed_at"""
+
+
+def orders_load_restatement(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Load the waiting batches into a versioned bronze, and show how that commit moved the KPIs."""
+    lake = VersionedLakehouse.scratch(spark)
+    bronze = VersionedTable(lake, BRONZE_ORDERS)
+    orders.load_history(lake, read_input(spark, input_dir, "bronze_orders"))
+    before = bronze.last_commit_time()
+    orders.load_batches(lake, read_input(spark, input_dir, "order_batches"), Run().id)
+    return restate_kpis(bronze.log(), before, tie_break="record_id")
+
+
+ORDERS_LOAD_RESTATEMENT_SQL = _restatement(f"""(
+    SELECT *, false AS is_new FROM {sql.orders()}
+    UNION ALL SELECT *, true FROM {sql.orders(sql.ALL_ORDER_ROWS)})""")

@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from smeltery.plans.marts import publish_mart
 from smeltery.queries import sql_parts as sql
 from smeltery.reports import customers, revenue
 from smeltery.sources.inputs import read_input, read_sheet_history
-from smeltery.tables.lakehouse import Lakehouse, Table
+from smeltery.tables.lakehouse import Lakehouse
 
 _ORDERS = f"""(
     SELECT * REPLACE ({sql.upper("category")} AS category, {sql.CUSTOMER} AS customer_email)
@@ -16,14 +17,13 @@ def _bronze(spark: SparkSession, input_dir: str) -> DataFrame:
     return read_input(spark, input_dir, "bronze_orders")
 
 
-def _as_gold(name: str, rows: DataFrame) -> DataFrame:
-    return Lakehouse.scratch(rows.sparkSession).replace(Table("gold", name), rows)
+def _mart(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
+    return publish_mart(Lakehouse.scratch(spark), name, _bronze(spark, input_dir))
 
 
 def daily_category_revenue(spark: SparkSession, input_dir: str) -> DataFrame:
     """Store revenue per day and category, with a trailing seven-day total."""
-    days = revenue.daily_category_revenue(_bronze(spark, input_dir))
-    return _as_gold("daily_category_revenue", days)
+    return _mart(spark, input_dir, "daily_category_revenue")
 
 
 DAILY_CATEGORY_REVENUE_SQL = f"""
@@ -84,8 +84,7 @@ REVENUE_BY_USER_CITY_SQL = f"""
 
 def customer_order_summary(spark: SparkSession, input_dir: str) -> DataFrame:
     """Store each customer's orders, revenue, first and last order, longest pause and category."""
-    summary = customers.customer_order_summary(_bronze(spark, input_dir))
-    return _as_gold("customer_order_summary", summary)
+    return _mart(spark, input_dir, "customer_order_summary")
 
 
 CUSTOMER_ORDER_SUMMARY_SQL = f"""
@@ -103,8 +102,7 @@ CUSTOMER_ORDER_SUMMARY_SQL = f"""
 
 def customer_revenue_ranking(spark: SparkSession, input_dir: str) -> DataFrame:
     """Store all customers in order of revenue, with their rank and the running share."""
-    ranking = customers.customer_revenue_ranking(_bronze(spark, input_dir))
-    return _as_gold("customer_revenue_ranking", ranking).orderBy("revenue_rank")
+    return _mart(spark, input_dir, "customer_revenue_ranking").orderBy("revenue_rank")
 
 
 CUSTOMER_REVENUE_RANKING_SQL = f"""
@@ -124,5 +122,4 @@ def approx_order_value_quantiles(spark: SparkSession, input_dir: str) -> DataFra
 
 def approx_monthly_customers(spark: SparkSession, input_dir: str) -> DataFrame:
     """Store a small summary per day, and estimate customers per month and to date from those."""
-    sketches = customers.daily_customer_sketches(_bronze(spark, input_dir))
-    return customers.monthly_customers(_as_gold("daily_customer_sketches", sketches))
+    return customers.monthly_customers(_mart(spark, input_dir, "daily_customer_sketches"))

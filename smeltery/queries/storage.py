@@ -142,7 +142,8 @@ def compact_bronze_files(spark: SparkSession, input_dir: str) -> DataFrame:
     table = batched_table(Lakehouse.scratch(spark), Table("bronze", "sheets", schema, "load_month"))
     day = utc_date("ingested_at")
     rows = read_input(spark, input_dir, "sheet_orders").withColumn("load_month", month_text(day))
-    table.add("daily-loads", rows.repartitionByRange(shuffle_width(spark), day, "file_path"), day)
+    by_day = rows.repartitionByRange(shuffle_width(spark), day, "_metadata.row_index")
+    table.add("daily-loads", by_day, split_by=day)
 
     def file_counts(name: str) -> DataFrame:
         files = data_files(table.rows(), by="load_month")
@@ -226,10 +227,11 @@ REPLACED_USERS_SQL = f"SELECT {sql.CLEAN_USER} FROM {sql.LATEST_USERS}"
 def orders_by_payment_partition(spark: SparkSession, input_dir: str) -> DataFrame:
     """Store the web orders partitioned by payment method, and read all of them back."""
     schema = columns(schemas.BRONZE_ORDERS, payment_key=STRING)
-    table = Table("bronze", "orders", schema, partition_by="payment_key", spread_by="record_id")
+    table = Table("bronze", "orders", schema, partition_by="payment_key")
     rows = read_input(spark, input_dir, "bronze_orders")
     rows = rows.withColumn("payment_key", folder_key("payment_method"))
-    return Lakehouse.scratch(spark).refresh(table, rows).drop("payment_key")
+    stored = Lakehouse.scratch(spark).refresh(table, rows.hint("rebalance", "payment_key"))
+    return stored.drop("payment_key")
 
 
 ORDERS_BY_PAYMENT_PARTITION_SQL = "FROM bronze_orders"

@@ -112,8 +112,13 @@ def revenue_by_user_city(bronze: DataFrame, raw_users: DataFrame) -> DataFrame:
     )
 
 
-def restate_kpis(order_log: DataFrame, old: Version, new: Version | None = None) -> DataFrame:
-    """Orders and revenue per category at two versions of a table, and how the revenue moved."""
+def restate_kpis(
+    order_log: DataFrame, old: Version, new: Version | None = None, tie_break: str = "row_id"
+) -> DataFrame:
+    """Orders and revenue per category at two versions of a table, and how the revenue moved.
+
+    ``tie_break`` decides between rows of one order that were loaded at the same time.
+    """
     sides = F.array(F.when(F.col("in_old"), False), F.when(F.col("in_new"), True))
     rows = (
         read_two_versions(order_log, old, new)
@@ -124,7 +129,7 @@ def restate_kpis(order_log: DataFrame, old: Version, new: Version | None = None)
     old_revenue = exact_total(F.when(~is_new, delivered_amount()))
     new_revenue = exact_total(F.when(is_new, delivered_amount()))
     return (
-        dedup_latest(rows, ["is_new", "order_id"], ["ingested_at", "row_id"])
+        dedup_latest(rows, ["is_new", "order_id"], ["ingested_at", tie_break])
         .groupBy(normalize_upper("category").alias("category"))
         .agg(
             F.count_if(~is_new).alias("old_orders"),

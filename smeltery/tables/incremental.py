@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from smeltery.operators.combine import join_with_nulls
+from smeltery.operators.combine import TouchedKeys
 from smeltery.operators.dedup import dedup_latest
 from smeltery.schemas import STRING, columns, conform
 from smeltery.tables.batched import BatchedTable
@@ -18,9 +18,6 @@ from smeltery.tables.lakehouse import Lakehouse, Table
 
 # Readers combine the stored increments, so they are folded into one when there are this many.
 FOLD_AFTER = 32
-# An increment of up to this many rows sends its keys, 8 bytes each, to the scan of the stored rows,
-# so that only their rivals are shuffled. A larger one meets the whole table in the shuffle.
-BROADCAST_KEYS = 2_000_000
 
 
 def batched_table(lake: Lakehouse, table: Table, schema: StructType | None = None) -> BatchedTable:
@@ -80,14 +77,19 @@ class KeyedTable:
 
     def read_with_origin(self) -> DataFrame:
         """The table with the ``merged_in`` and ``replaced`` of each row."""
-        return dedup_latest(self.batches.rows(), self._keys, self._order)
+        rows, is_folded = self.batches.rows(), len(self.batches.live_paths()) == 1
+        return rows if is_folded else dedup_latest(rows, self._keys, self._order)
+
+    def fold(self) -> None:
+        """Store the table as one row per key, after which reading it needs no shuffle."""
+        self.batches.rewrite(self.read_with_origin())
 
     def merge(self, increment: str, rows: DataFrame) -> None:
         """Upsert rows. One that is no later than the stored row of its key changes nothing."""
         if self.batches.has(increment):
             return
         if len(self.batches.live_paths()) >= self._fold_after:
-            self.batches.rewrite(self.read_with_origin())
+            self.fold()
         winners = self._winners(conform(rows, self._table.schema, str(self._table)))
         self.batches.add(increment, winners.withColumn("merged_in", F.lit(increment)))
 
@@ -104,13 +106,10 @@ class KeyedTable:
         if self.batches.is_empty():
             return dedup_latest(rows, self._keys, self._order).withColumn("replaced", F.lit(None))
 
-        stored = self.batches.rows().select(*rows.columns)
-        if rows.count() <= BROADCAST_KEYS:
-            key_hash = F.xxhash64(*self._keys)
-            touched = F.broadcast(rows.select(key_hash.alias("_touched")))
-            stored = stored.join(touched, key_hash == F.col("_touched"), "left_semi")
+        touched = TouchedKeys(rows, self._keys)
+        stored = touched.affected(self.batches.rows().select(*rows.columns), self._keys)
 
-        # One aggregation finds each key's latest row on both sides, reducing a hot key in every task.
+        # One aggregation finds each key's latest row on both sides, and shrinks a hot key early.
         def latest(is_wanted: Column) -> Column:
             return F.max_by(F.struct(*rows.columns), F.when(is_wanted, F.struct(*self._order)))
 
@@ -149,9 +148,9 @@ class TotalsTable:
         return self._summed(self.batches.rows())
 
     def read_touched_by(self, increment: str) -> DataFrame:
-        """The current sums of the keys that an increment adjusted."""
-        touched = self.batches.batch_rows(increment).select(*self._keys)
-        return self._summed(join_with_nulls(self.batches.rows(), touched, self._keys, "left_semi"))
+        """The current sums of at least those keys that an increment adjusted."""
+        touched = TouchedKeys(self.batches.batch_rows(increment), self._keys)
+        return self._summed(touched.affected(self.batches.rows(), self._keys))
 
     def adjust(self, increment: str, adjustments: DataFrame) -> None:
         if len(self.batches.live_paths()) >= self._fold_after:

@@ -6,7 +6,7 @@ from dataclasses import asdict, dataclass, replace
 from datetime import UTC, datetime
 from typing import NamedTuple, Self
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -90,9 +90,12 @@ class VersionedTable:
     def append(self, rows: DataFrame) -> Commit:
         return self._commit("append", inserts=rows)
 
-    def overwrite(self, rows: DataFrame) -> Commit:
-        """Replace all rows in one commit."""
-        return self._commit("overwrite", inserts=rows, deletes=self.read())
+    def overwrite(self, rows: DataFrame, condition: Column | None = None) -> Commit:
+        """Replace all rows, or those that meet a condition, in one commit."""
+        replaced = self.read() if condition is None else self.read().where(condition)
+        if replaced.isEmpty():
+            return self.append(rows)
+        return self._commit("overwrite", inserts=rows, deletes=replaced)
 
     def delete_where(self, condition: Column) -> Commit:
         """Delete the rows for which the condition is true; those for which it is null stay."""
@@ -185,3 +188,53 @@ class VersionedTable:
 
         self.batches.add(f"write-{head.writes + 1}", entries, note=next_head)
         return Commit(*(written.get[name] for name in Commit._fields))
+
+
+class VersionedLakehouse(Lakehouse):
+    """A lakehouse in which the jobs' writes to bronze become commits, so any load can be undone.
+
+    Bronze is enough, as the other layers are rebuilt from it. A table stays the kind that it was
+    created as; ``version_new_tables`` decides for those that do not exist yet.
+    """
+
+    def __init__(
+        self, spark: SparkSession, root: str, prefix: str = "", version_new_tables: bool = True
+    ):
+        super().__init__(spark, root, prefix)
+        self._version_new_tables = version_new_tables
+
+    def ensure(self, *tables: Table) -> None:
+        super().ensure(*(table for table in tables if not self._is_versioned(table)))
+
+    def tables(self, layer: str) -> list[Table]:
+        return super().tables(layer) + versioned_tables(self, layer)
+
+    def read(self, table: Table) -> DataFrame:
+        if self._is_versioned(table):
+            return VersionedTable(self, table).read().drop("row_id")
+        return super().read(table)
+
+    def append(self, table: Table, rows: DataFrame) -> None:
+        if self._is_versioned(table):
+            VersionedTable(self, table).append(rows)
+        else:
+            super().append(table, rows)
+
+    def refresh(self, table: Table, rows: DataFrame) -> DataFrame:
+        if self._is_versioned(table):
+            VersionedTable(self, table).overwrite(rows)
+            return self.read(table)
+        return super().refresh(table, rows)
+
+    def put_partition(self, table: Table, value: str, rows: DataFrame) -> None:
+        if self._is_versioned(table):
+            rows = rows.withColumn(table.partition_by, F.lit(value))
+            VersionedTable(self, table).overwrite(rows, F.col(table.partition_by) == value)
+        else:
+            super().put_partition(table, value, rows)
+
+    def _is_versioned(self, table: Table) -> bool:
+        if self.files.exists(self.location(table.layer, _FOLDER, table.name)):
+            return True
+        is_new = not self.files.exists(self.location(table.layer, table.name))
+        return is_new and self._version_new_tables and table.layer == "bronze"

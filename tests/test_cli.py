@@ -22,6 +22,22 @@ def test_a_run_can_be_stopped_resumed_and_queried(place, tmp_path, capsys):
     assert "5405.5" in capsys.readouterr().out
 
 
+def test_with_history_a_bad_load_can_be_undone_in_sql(place, tmp_path, capsys):
+    good = write_inputs(tmp_path / "good", order_batches=ten_orders(batch_record))
+    bad = write_inputs(tmp_path / "bad", order_batches=[batch_record(99, "W-0", -1.0)])
+    assert main(["orders", "--input", good, "--stop-after", "bronze", "--keep-history", *place]) == 0
+    assert main(["orders", "--input", bad, "--run-id", "bad", *place]) == CHECKS_FAILED
+
+    (tmp_path / "undo.sql").write_text("""
+        DELETE FROM bronze.orders WHERE load_id = 'bad';
+        SELECT sum(amount) FROM bronze.orders FOR VERSION AS OF 2""")
+    assert main(["sql", str(tmp_path / "undo.sql"), *place]) == 0
+    assert "5404.5" in capsys.readouterr().out
+    for command in (["order-models"], ["mart", "daily_category_revenue"]):
+        assert main([*command, *place]) == 0
+        assert "4580.0" in capsys.readouterr().out
+
+
 def test_a_failed_gate_sets_the_exit_status(place, tmp_path, caplog):
     input_dir = write_inputs(tmp_path / "in", order_batches=[batch_record(1, "a", 0.0)])
     assert main(["orders", "--input", input_dir, *place]) == CHECKS_FAILED

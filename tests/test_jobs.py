@@ -1,5 +1,6 @@
 import pytest
 
+from smeltery.operators import combine
 from smeltery.operators.quality import QualityGateError
 from smeltery.plans import orders, refresh, sheets, users
 from smeltery.plans.runs import Run
@@ -161,7 +162,9 @@ class TestSpreadsheetJobs:
         report = lake.read(declared.UNREADABLE_SHEET_DATES)
         assert rows_of(report) == [("undated", "soon", DAY_1, "a.xlsx", 4)]
 
-    def test_a_reload_rewrites_only_the_cities_that_change(self, lake):
+    @pytest.mark.parametrize("broadcast_keys", [0, 100])
+    def test_a_reload_rewrites_only_the_cities_that_change(self, lake, monkeypatch, broadcast_keys):
+        monkeypatch.setattr(combine, "BROADCAST_KEYS", broadcast_keys)
         cities = {"moves": "Left", "vanishes": None, "stays": "", "also stays": "Gains"}
         old = [sheet_entry(n, key, city=cities[key], ingested_at=DAY_2) for n, key in enumerate(cities)]
         new = [

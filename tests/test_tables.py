@@ -4,9 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from smeltery.files import Files
+from smeltery.operators import combine
 from smeltery.schemas import BIGINT, STRING, SchemaError, columns
 from smeltery.session import small_table, unique_name
-from smeltery.tables import incremental
 from smeltery.tables.incremental import KeyedTable, RecordTable, TotalsTable, batched_table
 from smeltery.tables.lakehouse import Lakehouse, Table
 from smeltery.tables.maintenance import compact_files, data_files
@@ -151,7 +151,7 @@ def test_a_record_is_stored_once_however_late_its_copy_comes(lake, things):
 def test_a_keyed_table_writes_only_winners_and_survives_folding(
     lake, things, monkeypatch, broadcast_keys
 ):
-    monkeypatch.setattr(incremental, "BROADCAST_KEYS", broadcast_keys)
+    monkeypatch.setattr(combine, "BROADCAST_KEYS", broadcast_keys)
     table = KeyedTable(lake, PLAIN, ["key"], ["number"], fold_after=2)
     table.merge("one", things((5, "a"), (5, None), (5, "b"), (5, "untouched")))
     second = things((4, "a"), (6, None), (7, None), (5, "b"), (1, "c"))

@@ -9,8 +9,9 @@ from smeltery.operators.changelog import UnknownSnapshotError, diff_versions, ta
 from smeltery.plans.recovery import labelled_totals, run_recovery_drill
 from smeltery.schemas import BRONZE_ORDERS, STRING, columns
 from smeltery.session import small_table
+from smeltery.tables.declared import by_load
 from smeltery.tables.lakehouse import Lakehouse, Table
-from smeltery.tables.versioned import Commit, VersionedTable
+from smeltery.tables.versioned import Commit, VersionedLakehouse, VersionedTable
 from tests.support.compare import in_order, rows_of
 from tests.support.inputs import table, ten_orders
 
@@ -124,3 +125,15 @@ def test_a_table_must_exist_or_be_declared_and_is_copied_only_once(lake, version
         VersionedTable(lake, Table("bronze", "other"))
     with pytest.raises(ValueError, match="history already"):
         VersionedTable.from_log(lake, LETTERS, versioned.log())
+
+
+def test_a_versioned_lakehouse_turns_writes_to_bronze_into_commits(spark):
+    lake, loads = VersionedLakehouse.scratch(spark), by_load("bronze", "loads", LETTERS.schema)
+    for load, letter in [("one", "a"), ("two", "b"), ("two", "c")]:
+        lake.put_partition(loads, load, letters(spark, letter))
+    assert rows_of(lake.read(loads)) == [("a", "one"), ("c", "two")]
+
+    lake.append(LETTERS, letters(spark, "a"))
+    assert rows_of(lake.refresh(LETTERS, letters(spark, "b"))) == [("b",)]
+    assert content(VersionedTable(lake, LETTERS), 1) == ["a"]
+    assert [str(found) for found in lake.tables("bronze")] == ["bronze.letters", "bronze.loads"]

@@ -38,7 +38,9 @@ def rule_usage(requests: DataFrame, rules: DataFrame) -> DataFrame:
         )
     )
     verdict = (
-        F.when(F.isnull("matched"), "unused").when(F.isnull("decided"), "shadowed").otherwise("active")
+        F.when(F.isnull("matched"), "unused")
+        .when(F.isnull("decided"), "shadowed")
+        .otherwise("active")
     )
     return rules.join(usage, "rule_id", "left").select(
         "rule_id",

@@ -2,8 +2,8 @@
 
 A rule matches if each of its patterns matches the whole name; a missing pattern matches anything,
 and a missing name counts as empty. In each kind of rule the first match decides. A request must be
-let in by a catalog rule and then be granted its privilege by a table rule, or by a schema rule if it
-names no table. Without a match it is denied.
+let in by a catalog rule and then be granted its privilege by a table rule, or by a schema rule if
+it names no table. Without a match it is denied.
 
 The rules become column expressions, so each pattern is compiled once per task and requests are
 neither joined nor shuffled. A list too long for one expression is applied in several passes.
@@ -56,7 +56,7 @@ def decide(requests: DataFrame, rules: DataFrame, per_pass: int = RULES_PER_PASS
         return rows.withColumns({column: first_match(kind) for kind, column in deciders.items()})
 
     undecided = requests.withColumns(dict.fromkeys(deciders.values(), F.lit(None).cast(_RULE)))
-    on_object = F.when(F.isnull("table_name"), F.col("_schema_rule")).otherwise(F.col("_table_rule"))
+    on_object = F.nvl2("table_name", "_table_rule", "_schema_rule")
     decided = _in_passes(undecided, rules, per_pass, apply).withColumn("_object_rule", on_object)
     allowed = F.array_contains("_catalog_rule.rights", OPENS_CATALOG) & F.array_contains(
         "_object_rule.rights", F.col("privilege")
@@ -92,7 +92,8 @@ def _in_passes(
     page = rules.orderBy("rule_id").take(per_pass + 1)
     while len(page) > per_pass:
         rows = materialize(apply(rows, page[:-1]), "rule-pass")
-        page = rules.where(F.col("rule_id") >= page[-1].rule_id).orderBy("rule_id").take(per_pass + 1)
+        rules = rules.where(F.col("rule_id") >= page[-1].rule_id)
+        page = rules.orderBy("rule_id").take(per_pass + 1)
     return apply(rows, page) if page else rows
 
 

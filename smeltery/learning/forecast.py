@@ -46,7 +46,10 @@ def category_revenue_forecast(bronze: DataFrame, horizon_days: int = 28) -> Data
         .groupBy("category", "day")
         .agg(exact_total("amount").cast("double").alias("revenue"))
         .groupBy("category")
-        .agg((F.sum(offset * revenue) / spread).alias("slope"), F.array(*weekday_means).alias("means"))
+        .agg(
+            (F.sum(offset * revenue) / spread).alias("slope"),
+            F.array(*weekday_means).alias("means"),
+        )
     )
     ahead = F.sequence(F.lit(length), F.lit(length + horizon_days - 1))
     return fits.withColumn("day", F.explode(ahead)).select(

@@ -1 +1 @@
-"""The silver and gold models: functions from one layer's rows to the next one's, without storage."""
+"""The silver and gold models: functions from one layer's rows to the next one's."""

@@ -21,7 +21,7 @@ ATTRIBUTES = ("full_name", "email_address", "city", "company_name")
 
 
 def is_identified() -> Column:
-    """Whether a bronze row's id names a person, rather than being absent or the loader's default."""
+    """Whether a bronze row's id names a person, rather than being absent or the default."""
     return F.col("id") != DEFAULT_ID
 
 

@@ -119,7 +119,7 @@ def read_two_versions(log: DataFrame, old: Version, new: Version | None = None)
 
 
 def diff_versions(log: DataFrame, old: Version, new: Version | None = None) -> DataFrame:
-    """The distinct data rows whose ``old_copies`` and ``new_copies`` differ. Row ids do not count."""
+    """The distinct data rows, ids aside, whose ``old_copies`` and ``new_copies`` differ."""
     return (
         read_two_versions(log, old, new)
         .groupBy(*data_columns(log))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from smeltery.session import shuffle_width
 
-# What a key says about its text. Tags from 1 up mean "the name without the character at this place".
+# What a key says about its text. A tag from 1 up is the place of the character that was deleted.
 _WHOLE = 0
 _SHORTENED = -1
 

@@ -72,7 +72,7 @@ class SlicedGroups:
         return replace(self, rows=self.rows.where(condition))
 
     def with_previous(self, name: str, value: Column) -> Self:
-        """Add the preceding row's ``value``, which must not be null; null on a group's first row."""
+        """Add the preceding row's ``value``, which must not be null; null on the first row."""
         slice_ends = (
             self.rows.where(F.col(SLICE).isNotNull())
             .groupBy(*self.keys, SLICE)
@@ -119,7 +119,7 @@ class SlicedGroups:
 
 
 def histogram(rows: DataFrame, keys: Sequence[str], value: str) -> SlicedGroups:
-    """Each group's distinct values in order, with the number of rows that have them in ``count``."""
+    """Each group's distinct values in order, with how many rows have them in ``count``."""
     return SlicedGroups.cut_all(rows.groupBy(*keys, value).count(), keys, [value])
 
 

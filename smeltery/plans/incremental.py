@@ -1,8 +1,10 @@
 """Keeping silver and gold current one increment at a time, instead of rebuilding them.
 
-Each class has an ``apply(increment, rows)`` that a batch job or a stream can call. The tables end up
-equal to a full rebuild in whatever order the rows come, and an increment that is applied again, in
-whole or after a stop halfway, changes nothing. There is no gate.
+Each class has an ``apply(increment, rows)`` that a batch job or a stream can call. The tables end
+up equal to a full rebuild in whatever order the rows come. An increment that was stopped halfway
+must be applied again, and one that was finished may be. There is no gate.
+
+A job with a gold table keeps a silver table of its own, as it must see every change made to it.
 """
 
 from pyspark.sql import DataFrame
@@ -41,9 +43,11 @@ class LiveBronzeOrders:
 class LiveSilverOrders:
     """The cleaned latest state of each web order."""
 
+    NAME = "live_orders"
+
     def __init__(self, lake: Lakehouse):
         schema = columns(declared.CLEAN_ORDER, ingested_at=TIMESTAMP, record_id=BIGINT)
-        table = Table("silver", "live_orders", schema)
+        table = Table("silver", self.NAME, schema)
         self.silver = KeyedTable(lake, table, ["order_id"], orders.ARRIVAL_ORDER)
 
     def apply(self, increment: str, bronze: DataFrame) -> None:
@@ -64,6 +68,7 @@ class LiveSilverOrders:
 class LiveOrderKpis(LiveSilverOrders):
     """Silver orders, and revenue KPIs that are adjusted from the changed orders alone."""
 
+    NAME = "live_kpi_orders"
     GOLD = Table("gold", "live_financial_kpis", declared.ORDER_KPIS)
 
     def __init__(self, lake: Lakehouse):
@@ -94,7 +99,9 @@ class LiveSheetKpis:
 
     def __init__(self, lake: Lakehouse):
         rows = declared.BRONZE_SHEETS.schema
-        sums = columns(category=STRING, city=STRING, orders=BIGINT, priced_orders=BIGINT, sales=MONEY)
+        sums = columns(
+            category=STRING, city=STRING, orders=BIGINT, priced_orders=BIGINT, sales=MONEY
+        )
         self.lake = lake
         self.bronze = batched_table(lake, Table("bronze", "live_excel_orders", rows))
         self.rejected = batched_table(
@@ -129,6 +136,8 @@ class LiveSheetKpis:
 class LiveSilverUsers:
     """The cleaned latest record of each user, and the pages that gave none."""
 
+    NAME = "live_users"
+
     def __init__(self, lake: Lakehouse):
         schema = columns(
             user_id=BIGINT,
@@ -138,15 +147,15 @@ class LiveSilverUsers:
             element_index=INT,
             record_id=BIGINT,
         )
-        self.bronze = batched_table(lake, Table("bronze", "live_users", declared.PAGE_USER))
+        self.bronze = batched_table(lake, Table("bronze", self.NAME, declared.PAGE_USER))
         self.rejected = batched_table(
-            lake, Table("audit", "live_rejected_pages", declared.REJECTED_PAGE)
+            lake, Table("audit", f"{self.NAME}_rejected_pages", declared.REJECTED_PAGE)
         )
         order = (*users.PAGE_ORDER, "record_id")
-        self.silver = KeyedTable(lake, Table("silver", "live_users", schema), ["user_id"], order)
+        self.silver = KeyedTable(lake, Table("silver", self.NAME, schema), ["user_id"], order)
 
     def apply_history(self, increment: str, raw_users: DataFrame) -> None:
-        """Merge users that were loaded elsewhere. Having no page, they lose ties to fetched ones."""
+        """Merge users loaded elsewhere. Having no page, they lose ties to fetched ones."""
         no_page = dict.fromkeys(("payload_id", "element_index"), F.lit(None))
         self._merge(increment, raw_users.withColumns(no_page))
 
@@ -179,7 +188,10 @@ class LiveSilverUsers:
 class LiveUsersSummary(LiveSilverUsers):
     """Silver users, and the summary per city as users move and change company."""
 
-    GOLD = Table("gold", "live_users_summary", columns(declared.CITY_USERS, last_fetched_at=TIMESTAMP))
+    NAME = "live_city_users"
+    GOLD = Table(
+        "gold", "live_users_summary", columns(declared.CITY_USERS, last_fetched_at=TIMESTAMP)
+    )
 
     def __init__(self, lake: Lakehouse):
         super().__init__(lake)

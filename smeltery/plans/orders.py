@@ -64,10 +64,11 @@ def load_history(lake: Lakehouse, history: DataFrame) -> None:
 
 def load_batches(lake: Lakehouse, batches: DataFrame, load_id: str) -> int:
     """Append batches to bronze as one load, report their unreadable times, and count bronze."""
+    typed, unreadable = type_order_batches(batches), unreadable_order_times(batches)
     in_parallel(
         lake.spark,
-        lambda: lake.put_partition(BRONZE_ORDERS, load_id, type_order_batches(batches)),
-        lambda: lake.put_partition(UNREADABLE_ORDER_TIMES, load_id, unreadable_order_times(batches)),
+        lambda: lake.put_partition(BRONZE_ORDERS, load_id, typed),
+        lambda: lake.put_partition(UNREADABLE_ORDER_TIMES, load_id, unreadable),
     )
     row_count = lake.read(BRONZE_ORDERS).count()
     log.info("%s has %d rows after load %s", BRONZE_ORDERS, row_count, load_id)

@@ -95,9 +95,9 @@ class RecoveryDrill:
 
     def verify(self) -> None:
         """Check that the delete removed what it reported and that the restore brought it back."""
-        before, damaged, _, after = (row[0] for row in self.report().select("order_count").collect())
+        before, damaged, _, after = (step.order_count for step in self.report().collect())
         if (damaged, after) != (before - self.delete.deleted_rows, before):
-            raise RecoveryError(f"{self.table.name} went from {before} to {damaged} to {after} rows")
+            raise RecoveryError(f"{self.table.name} had {before}, {damaged} and then {after} rows")
 
 
 def run_recovery_drill(table: VersionedTable, condition: Column) -> RecoveryDrill:

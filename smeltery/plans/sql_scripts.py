@@ -10,30 +10,43 @@ Parquet, so they are recognised here and handed to the table itself:
 
 import re
 from collections.abc import Iterator
+from contextlib import ExitStack, suppress
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.operators.changelog import Version, table_history
-from smeltery.session import materialize, small_table
-from smeltery.tables.lakehouse import LAYERS, Lakehouse, Table
+from smeltery.session import materialize, small_table, unique_name
+from smeltery.tables.lakehouse import LAYERS, Lakehouse, Table, UnknownTableError
 from smeltery.tables.maintenance import data_files
 from smeltery.tables.versioned import Commit, VersionedTable, versioned_tables
 
 _FLAGS = re.IGNORECASE | re.DOTALL
 _QUOTED = r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|`[^`]*`"""
 _COMMENT = r"--[^\n]*|/\*(?!\+).*?\*/"
+_NAME_AND_PART = r'(?P<quote>"?)(?P<name>\w+)(?:\$(?P<part>\w+))?(?P=quote)'
 _VERSION = (
     r"\s+(?:FOR\s+)?(?:VERSION\s+AS\s+OF\s+(?P<snapshot>-?\d+)"
     r"|TIMESTAMP\s+AS\s+OF\s+(?:TIMESTAMP\s+)?'(?P<time>[^']*)')"
 )
+_COLUMN_LIST = r"\((?P<columns>\s*\w+(?:\s*,\s*\w+)*)\s*\)"
+
+# Spellings that are common in other engines' scripts, and Spark's for them. A table always lies in
+# its layer's folder, so a location given with the format is dropped.
+_SPELLINGS = {
+    r"\bVARCHAR\b(?!\s*\()": "STRING",
+    r"\bTIMESTAMP(?:\(\d\))?\s+WITH\s+TIME\s+ZONE\b": "TIMESTAMP",
+    r"\bTIMESTAMP\(\d\)": "TIMESTAMP_NTZ",
+    r"\bWITH\s*\(\s*format\s*=\s*'PARQUET'\s*(?:,\s*location\s*=\s*'[^']*'\s*)?\)": "USING parquet",
+}
+
 _COMMIT = "snapshot_id bigint, added_rows bigint, deleted_rows bigint"
 
 
 def split_statements(script: str) -> list[str]:
     """The statements of a script, without comments. Semicolons in quotes do not end one."""
-    code = re.sub(f"({_QUOTED})|{_COMMENT}", lambda match: match[1] or " ", script, flags=_FLAGS)
+    code = _replace_unquoted(script, _COMMENT, " ")
     statements = (text.strip() for text in re.findall(f"(?:{_QUOTED}|[^;])+", code, _FLAGS))
     return [text for text in statements if text]
 
@@ -44,26 +57,33 @@ class ScriptRunner:
     def __init__(self, lake: Lakehouse, catalog: str | None = None):
         self._lake = lake
         qualifier = rf"(?:{re.escape(catalog)}\.)?" if catalog else ""
-        layer = rf"(?<![\w.]){qualifier}(?P<layer>{'|'.join(LAYERS)})\."
-        table = rf"{layer}(?P<name>\w+)"
-        mention = rf'{layer}(?P<quote>"?)(?P<name>\w+)(?:\$(?P<part>\w+))?(?P=quote)(?:{_VERSION})?'
-        self._mention = re.compile(f"{_QUOTED}|{mention}", _FLAGS)
-        self._delete = re.compile(rf"DELETE\s+FROM\s+{table}(?:\s+WHERE\b(?P<where>.+))?", _FLAGS)
-        self._insert = re.compile(
-            rf"INSERT\s+INTO\s+{table}\b\s*(?:\((?P<columns>\s*\w+(?:\s*,\s*\w+)*)\s*\))?(?P<query>.+)",
-            _FLAGS,
+        layer = rf"(?<![\w.]){qualifier}(?P<layer>{'|'.join(LAYERS)})"
+        table = rf"{layer}\.(?P<name>\w+)\b"
+        self._mention, self._create_layer, self._delete, self._insert = (
+            re.compile(pattern, _FLAGS)
+            for pattern in (
+                rf"{_QUOTED}|{layer}\.{_NAME_AND_PART}(?:{_VERSION})?",
+                rf"CREATE\s+(?:SCHEMA|DATABASE)\s+IF\s+NOT\s+EXISTS\s+{layer}",
+                rf"DELETE\s+FROM\s+{table}(?:\s+WHERE\b(?P<where>.+))?",
+                rf"INSERT\s+INTO\s+{table}\s*(?:{_COLUMN_LIST})?(?P<query>.+)",
+            )
         )
         for name in LAYERS:
-            lake.ensure(*lake.tables(name))
+            lake.ensure_layer(name)
+            for stored in lake.tables(name):
+                with suppress(UnknownTableError):
+                    lake.ensure(stored)
 
     def run(self, script: str) -> Iterator[DataFrame]:
-        """Run the statements in turn and yield each one's result.
+        """Yield each statement's result. A statement runs only when its result is asked for.
 
         Use a result before asking for the next one if the script goes on to change its tables.
         """
         return map(self.execute, split_statements(script))
 
     def execute(self, statement: str) -> DataFrame:
+        if self._create_layer.fullmatch(statement):
+            return self._lake.spark.range(0).select()
         if match := self._delete.fullmatch(statement):
             return self._as_result(self._delete_from(_table(match), match["where"] or "true"))
         match = self._insert.fullmatch(statement)
@@ -71,21 +91,18 @@ class ScriptRunner:
             return self._as_result(self._insert_into(versioned, match["columns"], match["query"]))
         return self._query(statement)
 
-    def _query(self, statement: str, **views: DataFrame) -> DataFrame:
+    def _query(self, statement: str) -> DataFrame:
+        for spelling, replacement in _SPELLINGS.items():
+            statement = _replace_unquoted(statement, spelling, replacement)
+
         def resolve(match: re.Match) -> str:
             if match["layer"] is None:
                 return match[0]
             rows = self._rows_of(match)
-            if rows is None:
-                return self._lake.qualified_name(_table(match))
-            view = f"view_{len(views)}"
-            views[view] = rows
-            return f"\0{view}\1"
+            return self._lake.qualified_name(_table(match)) if rows is None else _view(rows, views)
 
-        text = self._mention.sub(resolve, statement)
-        if views:
-            text = text.translate(str.maketrans({"{": "{{", "}": "}}", "\0": "{", "\1": "}"}))
-        return self._lake.spark.sql(text, **views)
+        with ExitStack() as views:
+            return self._lake.spark.sql(self._mention.sub(resolve, statement))
 
     def _rows_of(self, mention: re.Match) -> DataFrame | None:
         """What a name stands for, or None if it is a plain table that Spark's catalog knows."""
@@ -108,13 +125,15 @@ class ScriptRunner:
     def _delete_from(self, table: Table, condition: str) -> Commit:
         versioned = self._versioned(table)
         rows = versioned.read() if versioned else self._lake.read(table)
-        select = f"SELECT * FROM \0rows\1 AS `{table.name}` WHERE ({condition})"
+        with ExitStack() as views:
+            select = f"SELECT * FROM {_view(rows, views)} AS `{table.name}` WHERE ({condition})"
+            doomed, kept = self._query(select), self._query(f"{select} IS NOT TRUE")
         if versioned:
-            return versioned.delete_rows(self._query(select, rows=rows))
-        deleted = self._query(select, rows=rows).count()
+            return versioned.delete_rows(doomed)
+        deleted = doomed.count()
         if deleted:
-            kept = materialize(self._query(f"{select} IS NOT TRUE", rows=rows), table.name)
-            self._lake.refresh(Table(table.layer, table.name, rows.schema), kept)
+            declared = Table(table.layer, table.name, rows.schema)
+            self._lake.refresh(declared, materialize(kept, table.name))
         return Commit(None, 0, deleted)
 
     def _insert_into(self, table: VersionedTable, listed: str | None, query: str) -> Commit:
@@ -133,6 +152,18 @@ class ScriptRunner:
         return small_table(self._lake.spark, [commit], _COMMIT)
 
 
+def _replace_unquoted(text: str, pattern: str, replacement: str) -> str:
+    return re.sub(f"({_QUOTED})|{pattern}", lambda m: m[1] or replacement, text, flags=_FLAGS)
+
+
+def _view(rows: DataFrame, until: ExitStack) -> str:
+    """A name under which SQL can read the rows until the stack closes."""
+    name = f"view_{unique_name()}"
+    rows.createTempView(name)
+    until.callback(rows.sparkSession.catalog.dropTempView, name)
+    return name
+
+
 def _table(match: re.Match) -> Table:
     return Table(match["layer"].lower(), match["name"].lower())
 

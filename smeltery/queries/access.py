@@ -29,7 +29,7 @@ ACCESS_AUDIT_SQL = f"""
 
 
 def access_rule_usage(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Which rules decide requests, which are always beaten by an earlier one, and which are idle."""
+    """Which rules decide requests, which always lose to an earlier one, and which never match."""
     return reviews.rule_usage(_requests(spark, input_dir), _rules(spark, input_dir))
 
 

@@ -115,7 +115,8 @@ def delete_where(spark: SparkSession, input_dir: str) -> DataFrame:
 
 DELETE_WHERE_SQL = f"""
     FROM {sql.live_rows()}
-    WHERE (status = 'CANCELLED' AND order_timestamp < {sql.instant(SECOND_HALF_YEAR)}) IS NOT TRUE"""
+    WHERE (status = 'CANCELLED' AND order_timestamp < {sql.instant(SECOND_HALF_YEAR)})
+        IS NOT TRUE"""
 
 
 def restore_rows(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -45,7 +45,7 @@ CATEGORY_REVENUE_FORECAST_SQL = f"""
     series AS (
         SELECT category, t, CAST(sum(y) AS DOUBLE) AS y
         FROM (FROM sales UNION ALL
-            SELECT category, unnest(range(days)), 0 FROM (SELECT DISTINCT category FROM sales), span)
+            SELECT DISTINCT category, unnest(range(days)), 0 FROM sales, span)
         GROUP BY 1, 2),
     weekdays AS (
         SELECT category, t % 7 AS weekday, avg(t) AS mean_t, avg(y) AS mean_y,

@@ -40,7 +40,7 @@ ORDERS_GATE_HISTORY_SQL = """
             OVER (PARTITION BY order_id ORDER BY ingested_at, record_id), 'infinity') AS until
         FROM bronze_orders)
     SELECT *, nonpositive_amounts = 0 AS passed,
-        max(if(nonpositive_amounts = 0, ingested_at, NULL)) OVER (ORDER BY ingested_at) AS gold_as_of
+        max(ingested_at) FILTER (nonpositive_amounts = 0) OVER (ORDER BY ingested_at) AS gold_as_of
     FROM (
         SELECT ingested_at, count(*) AS bronze_rows,
             count(*) FILTER (until > ingested_at) AS silver_rows,

@@ -88,7 +88,8 @@ def orders_restart_after_stop(spark: SparkSession, input_dir: str) -> DataFrame:
         with gate_may_fail():
             job.run_orders_job(lake, input_dir, run)
         gold = lake.read(GOLD_ORDER_KPIS).agg(F.count("*"), money_total("total_revenue")).first()
-        rows.append((phase, lake.read(BRONZE_ORDERS).count(), lake.read(SILVER_ORDERS).count(), *gold))
+        sizes = (lake.read(table).count() for table in (BRONZE_ORDERS, SILVER_ORDERS))
+        rows.append((phase, *sizes, *gold))
     return small_table(
         spark,
         rows,
@@ -151,7 +152,8 @@ def orders_quarantine_to_gold(spark: SparkSession, input_dir: str) -> DataFrame:
 ORDERS_QUARANTINE_TO_GOLD_SQL = f"""
     SELECT accepted.*, every.total_orders - accepted.total_orders AS quarantined_orders
     FROM ({sql.order_kpis(sql.orders(), counted="coalesce(amount > 0, true)")}) accepted
-    JOIN ({GOLD_FINANCIAL_KPIS_SQL}) every ON accepted.category IS NOT DISTINCT FROM every.category"""
+    JOIN ({GOLD_FINANCIAL_KPIS_SQL}) every
+        ON accepted.category IS NOT DISTINCT FROM every.category"""
 
 
 def silver_orders_upsert(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -54,7 +54,7 @@ DELIVERY_FLAGS_SQL = f"SELECT record_id, status, {sql.DELIVERED} AS is_delivered
 
 
 def revenue_contributions(spark: SparkSession, input_dir: str) -> DataFrame:
-    """What each order adds to revenue, where undelivered is 0, and to the mean, where it is null."""
+    """What each order adds to the revenue and to the mean; 0 and null if it is undelivered."""
     return orders.latest_orders(read_input(spark, input_dir, "bronze_orders")).select(
         "order_id",
         orders.delivered_amount().otherwise(0.0).alias("towards_revenue"),

@@ -42,7 +42,8 @@ def revenue_subtotals(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 REVENUE_SUBTOTALS_SQL = f"""
-    SELECT ['both', 'category', 'payment', 'total'][grouping(category, payment_method) + 1] AS grain,
+    SELECT ['both', 'category', 'payment', 'total'][grouping(category, payment_method) + 1]
+            AS grain,
         category, payment_method, count(*) AS total_orders,
         count(DISTINCT customer_email) AS customers, {sql.REVENUE} AS revenue
     FROM {_ORDERS} GROUP BY CUBE (category, payment_method) HAVING count(*) > 0"""

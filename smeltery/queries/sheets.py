@@ -45,7 +45,8 @@ RAW_SHEET_KPIS_SQL = sql.sheet_kpis("sheet_orders")
 
 def silver_sheet_by_city(spark: SparkSession, input_dir: str) -> DataFrame:
     """Store silver partitioned by city, and total each city from what was stored."""
-    silver = job.build_silver_by_city(Lakehouse.scratch(spark), read_sheet_history(spark, input_dir))
+    bronze = read_sheet_history(spark, input_dir)
+    silver = job.build_silver_by_city(Lakehouse.scratch(spark), bronze)
     return silver.groupBy("city").agg(
         F.count("*").alias("order_count"), money_total("amount").alias("total_sales")
     )

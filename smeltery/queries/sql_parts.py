@@ -186,8 +186,8 @@ def live_rows(time: object = "infinity") -> str:
     committed = f"committed_at <= {instant(time)}"
     return f"""(
         SELECT row_id, {ORDER_COLUMNS} FROM order_log
-        WHERE row_op = 'insert' AND {committed}
-            AND row_id NOT IN (SELECT row_id FROM order_log WHERE row_op = 'delete' AND {committed}))"""
+        WHERE row_op = 'insert' AND {committed} AND row_id NOT IN (
+            SELECT row_id FROM order_log WHERE row_op = 'delete' AND {committed}))"""
 
 
 REQUESTS = "(SELECT DISTINCT * FROM access_requests)"

@@ -116,11 +116,13 @@ LAYER_SQL_SCRIPTS_SQL = f"""
 def table_files(spark: SparkSession, input_dir: str) -> DataFrame:
     """Store the web orders by month of loading, list their data files, and total that listing."""
     lake = Lakehouse.scratch(spark)
-    table = Table("bronze", "orders", columns(schemas.BRONZE_ORDERS, load_month=STRING), "load_month")
+    schema = columns(schemas.BRONZE_ORDERS, load_month=STRING)
+    table = Table("bronze", "orders", schema, partition_by="load_month")
     rows = read_input(spark, input_dir, "bronze_orders")
     stored = lake.refresh(table, rows.withColumn("load_month", utc_month("ingested_at")))
     bounds = F.min("ingested_at").alias("first_load"), F.max("ingested_at").alias("last_load")
-    listing = lake.replace(Table("audit", "order_files"), data_files(stored, *bounds, by="load_month"))
+    files = data_files(stored, *bounds, by="load_month")
+    listing = lake.replace(Table("audit", "order_files"), files)
     return listing.groupBy("load_month").agg(
         F.sum("row_count").alias("row_count"),
         F.min("first_load").alias("min_ingested_at"),
@@ -177,7 +179,7 @@ STORED_USERS_SQL = "FROM raw_users"
 
 
 def tables_after_setup(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Load one table, then create all bronze tables: absent ones come empty, the loaded one stays."""
+    """Load one table, then create all of bronze: absent tables come empty, the loaded one stays."""
     lake = Lakehouse.scratch(spark)
     lake.append(LOADED_USERS, read_input(spark, input_dir, "raw_users"))
     lake.ensure(BRONZE_ORDERS, BRONZE_SHEETS, LOADED_USERS)

@@ -75,7 +75,7 @@ def payload_field_drift(spark: SparkSession, input_dir: str) -> DataFrame:
 
 PAYLOAD_FIELD_DRIFT_SQL = f"""
     WITH RECURSIVE fields AS (
-        SELECT fetched_at, payload_id, element_index, CAST(NULL AS VARCHAR) AS path, element AS value
+        SELECT fetched_at, payload_id, element_index, NULL::VARCHAR AS path, element AS value
         FROM {sql.PAGE_ELEMENTS}
         UNION ALL
         SELECT fetched_at, payload_id, element_index,
@@ -153,7 +153,7 @@ SILVER_USERS_ALL_LOADS_SQL = f"SELECT {sql.CLEAN_USER} FROM {sql.USER_ROWS}"
 
 
 def silver_users_detailed(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Replace silver with every cleaned record, its username and its load time, and read it back."""
+    """Replace silver with every cleaned record, its username and load time, and read it back."""
     silver = model.silver_users_detailed(read_input(spark, input_dir, "raw_users"))
     return Lakehouse.scratch(spark).replace(SILVER_USERS, silver)
 

@@ -52,8 +52,8 @@ def duplicate_order_keys(bronze: DataFrame) -> DataFrame:
 def orders_gate_history(bronze: DataFrame) -> DataFrame:
     """For every past load: whether the orders gate would have passed, and how old gold then was.
 
-    Silver is not rebuilt load by load. Each order contributes +1 when it turns bad and -1 when it is
-    mended, and the changes are summed over time. Both windows see at most one row per load.
+    Silver is not rebuilt load by load. Each order contributes +1 when it turns bad and -1 when it
+    is mended, and the changes are summed over time. Both windows see at most one row per load.
     """
     is_bad = F.when(F.col("amount") <= 0, 1).otherwise(0)
     states = bronze.groupBy("order_id", "ingested_at").agg(

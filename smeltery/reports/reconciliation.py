@@ -1,6 +1,8 @@
 """Explaining why two tables that describe the same sales disagree."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.functions.money import exact_total, round_money
@@ -46,8 +48,10 @@ def sheet_layer_reconciliation(sheet_rows: DataFrame) -> DataFrame:
         latest_entries(sheet_rows).withColumn("fate", fate)
     )
 
-    def split(total_of) -> dict:
-        bronze, dropped, kept = (total_of(F.col("fate") == f) for f in ("bronze", "dropped", "kept"))
+    def split(total_of: Callable[[Column], Column]) -> dict[str, Column]:
+        bronze, dropped, kept = (
+            total_of(F.col("fate") == name) for name in ("bronze", "dropped", "kept")
+        )
         superseded = bronze - dropped - kept
         return {"bronze": bronze, "superseded": superseded, "dropped": dropped, "kept": kept}
 

@@ -162,7 +162,8 @@ def _exploded(parsed: DataFrame, name: str) -> DataFrame:
 
 def _with_user(pages: DataFrame) -> DataFrame:
     """Exploded pages with the declared fields in ``user``, which is null for a non-object."""
-    pages = spread(pages, "payload_id").withColumn("payload", keep_number_spelling(F.col("payload")))
+    payload = keep_number_spelling(F.col("payload"))
+    pages = spread(pages, "payload_id").withColumn("payload", payload)
     return _exploded(_parsed(pages, USER_OBJECT), "user")
 
 

@@ -13,6 +13,10 @@ _DECISION = columns(request_id=BIGINT, requested_at=TIMESTAMP, user_name=STRING,
 _WINDOW = ["user_name", "window_start"]
 _COUNTS = columns(user_name=STRING, window_start=TIMESTAMP, denied_requests=BIGINT, requests=BIGINT)
 
+DECISIONS = Table("audit", "live_decisions", _DECISION)
+REQUEST_COUNTS = Table("audit", "live_request_counts", _COUNTS)
+ALERTS = Table("audit", "denial_alerts", _COUNTS)
+
 
 class DenialBursts:
     """One alert per account and window with at least ``min_denials`` denied requests.
@@ -26,12 +30,10 @@ class DenialBursts:
         self._rules = rules
         self._window_micros = window_seconds * MICROS_PER_SECOND
         self._min_denials = min_denials
-        self.decisions = RecordTable(lake, Table("audit", "live_decisions", _DECISION), "request_id")
-        self.counts = TotalsTable(
-            lake, Table("audit", "live_request_counts", _COUNTS), _WINDOW, "requests"
-        )
+        self.decisions = RecordTable(lake, DECISIONS, "request_id")
+        self.counts = TotalsTable(lake, REQUEST_COUNTS, _WINDOW, "requests")
         # A window's count only grows, so the greater count is the newer alert.
-        self.alerts = KeyedTable(lake, Table("audit", "denial_alerts", _COUNTS), _WINDOW, ["requests"])
+        self.alerts = KeyedTable(lake, ALERTS, _WINDOW, ["requests"])
 
     def apply(self, increment: str, requests: DataFrame) -> None:
         decisions = self.decisions.add(increment, decide(requests, self._rules))

@@ -62,7 +62,8 @@ def start_streaming_job(
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     if folder is None:
-        stream = landing_stream(reader, input_path(input_dir, job.input_name), INPUTS[job.input_name])
+        landing = input_path(input_dir, job.input_name)
+        stream = landing_stream(reader, landing, INPUTS[job.input_name])
     elif job.input_name in _FOLDER_READERS:
         stream = _FOLDER_READERS[job.input_name](reader, folder)
     else:

@@ -1,5 +1,6 @@
 """Layers of plain Parquet tables, named in Spark's catalog as ``<layer>.<table>``."""
 
+import json
 from collections.abc import Collection
 from dataclasses import dataclass
 from typing import Self
@@ -9,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from smeltery.files import Files
-from smeltery.schemas import STRING, columns, conform
+from smeltery.schemas import STRING, conform
 from smeltery.session import (
     apply_defaults,
     materialize,
@@ -22,6 +23,10 @@ DATA_LAYERS = ("bronze", "silver", "gold")
 LAYERS = (*DATA_LAYERS, "audit")
 
 
+class UnknownTableError(LookupError):
+    """No table of this name has been created."""
+
+
 @dataclass(frozen=True)
 class Table:
     """A table's name and layout. Without a schema it takes that of the rows that replace it.
@@ -86,24 +91,13 @@ class Lakehouse:
         """Create declared tables if absent. Files that an earlier session left are picked up."""
         for table in tables:
             self.ensure_layer(table.layer)
-            name, location = self.qualified_name(table), self.location(table.layer, table.name)
-            if self.spark.catalog.tableExists(name):
-                continue
-            table = table if table.schema else self._as_stored(table)
-            layout = f"PARTITIONED BY (`{table.partition_by}`)" if table.partition_by else ""
-            self.files.make_folder(location)
-            self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {name} ({table.schema.toDDL()})"
-                f" USING parquet {layout} LOCATION ?",
-                [location],
-            )
-            if table.partition_by and self.files.names(location):
-                self.spark.catalog.recoverPartitions(name)
+            if not self.spark.catalog.tableExists(self.qualified_name(table)):
+                self._create(table if table.schema else self._as_stored(table))
 
     def tables(self, layer: str) -> list[Table]:
-        """The tables stored in a layer, all of which can then be read by qualified name."""
-        self.ensure_layer(layer)
-        return [Table(layer, name) for name in self.files.names(self.location(layer))]
+        """The tables stored in a layer, whether or not this session's catalog knows them yet."""
+        names = self.files.names(self.location(layer))
+        return [Table(layer, name) for name in names if name.isidentifier()]
 
     def read(self, table: Table) -> DataFrame:
         self.ensure(table)
@@ -154,10 +148,37 @@ class Lakehouse:
         width = shuffle_width(self.spark)
         return rows.repartitionByRange(width, table.partition_by, table.spread_by)
 
+    def _create(self, table: Table) -> None:
+        name, location = self.qualified_name(table), self.location(table.layer, table.name)
+        definition = table.schema.toDDL()
+        layout = f"PARTITIONED BY (`{table.partition_by}`)" if table.partition_by else ""
+        if not self.files.exists(self._declaration(table)):
+            self.files.write_text(
+                self._declaration(table), json.dumps([definition, table.partition_by])
+            )
+        self.files.make_folder(location)
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {name} ({definition}) USING parquet {layout} LOCATION ?",
+            [location],
+        )
+        if table.partition_by and self.files.names(location):
+            self.spark.catalog.recoverPartitions(name)
+
     def _as_stored(self, table: Table) -> Table:
-        """The layout of a table that is known only by its files."""
+        """The layout of a table according to its files, or its declaration if it has none."""
         location = self.location(table.layer, table.name)
-        schema = self.spark.read.option("recursiveFileLookup", "true").parquet(location).schema
-        keys = {name.partition("=")[0] for name in self.files.names(location) if "=" in name}
-        schema = columns(schema, **dict.fromkeys(keys, STRING))
-        return Table(table.layer, table.name, schema, min(keys, default=None))
+        names = self.files.names(location)
+        if names:
+            schema = self.spark.read.option("recursiveFileLookup", "true").parquet(location).schema
+            key = names[0].partition("=")[0] if "=" in names[0] else None
+            schema = schema.add(key, STRING) if key else schema
+        elif self.files.exists(self._declaration(table)):
+            definition, key = json.loads(self.files.read_text(self._declaration(table)))
+            schema = StructType.fromDDL(definition)
+        else:
+            raise UnknownTableError(f"{table} has neither files nor a declared schema")
+        return Table(table.layer, table.name, schema, key)
+
+    def _declaration(self, table: Table) -> str:
+        """Where a table's columns are noted, since a session's own catalog ends with it."""
+        return self.location(table.layer, "_declared", f"{table.name}.json")

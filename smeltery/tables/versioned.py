@@ -16,7 +16,7 @@ from smeltery.operators.changelog import DELETE, INSERT, UnknownSnapshotError, V
 from smeltery.operators.combine import repeat_rows, stack
 from smeltery.schemas import LOG_ENTRY, columns, conform
 from smeltery.tables.batched import BatchedTable
-from smeltery.tables.lakehouse import Lakehouse, Table
+from smeltery.tables.lakehouse import Lakehouse, Table, UnknownTableError
 
 log = logging.getLogger(__name__)
 
@@ -58,7 +58,7 @@ class VersionedTable:
         location = lake.location(table.layer, _FOLDER, table.name)
         note = BatchedTable(lake.spark, location, LOG_ENTRY).last_note()
         if not note and table.schema is None:
-            raise LookupError(f"there is no versioned table {table}")
+            raise UnknownTableError(f"there is no versioned table {table}")
         self.name = str(table)
         self.schema = StructType.fromDDL(note["data_ddl"]) if note else columns(table.schema)
         self.batches = BatchedTable(lake.spark, location, columns(LOG_ENTRY, self.schema))

@@ -10,7 +10,7 @@ from tests.support.inputs import awkward_tables, write_inputs
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """One session for all tests, in a zone with daylight saving, since no result may rely on UTC."""
+    """One session for all tests. Its zone has daylight saving, as no result may rely on UTC."""
     session = build_session(
         "local[*]",
         {

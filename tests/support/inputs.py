@@ -216,12 +216,14 @@ class _AwkwardInputs(random.Random):
 
     def batch_record(self, record_id: int) -> dict:
         texts = [
-            *("2026-03-08 02:30:00 UTC", "2026-10-01 01:00:00 +05:30", "2026-10-01 23:00:00 -03:00"),
+            "2026-03-08 02:30:00 UTC",
+            *("2026-10-01 01:00:00 +05:30", "2026-10-01 23:00:00 -03:00"),
             *("2026-02-30 00:00:00 UTC", "2026-10-01 24:00:00 UTC", "2026-10-01 01:00:00 UTC\n"),
             *("2026-10-01 01:00:00", "0000-01-01 00:00:00 UTC", "", None),
         ]
         received = self.choice([_TIMES[0], _TIMES[-1], at("2026-10-15"), at("2026-10-20")])
-        return self.order(record_id) | {"order_timestamp": self.choice(texts), "received_at": received}
+        as_received = {"order_timestamp": self.choice(texts), "received_at": received}
+        return self.order(record_id) | as_received
 
     def order_log(self) -> list[dict]:
         log, live, gone = [], [], []
@@ -241,7 +243,8 @@ class _AwkwardInputs(random.Random):
         return log
 
     def sheet_entry(self, number: int) -> dict:
-        dates = ["2026-02-28", " 2026-02-28\n", "2026-02-29", "2026-2-3", "2026-02", "nan", "", None]
+        dates = ["2026-02-28", " 2026-02-28\n", None]
+        dates += ["2026-02-29", "2026-2-3", "2026-02", "nan", ""]
         return sheet_entry(
             number // 3,
             self.order_id(),
@@ -265,7 +268,7 @@ class _AwkwardInputs(random.Random):
             for n in range(5)
         ]
         books += [books[0], books[1][:-30], b"", b"", workbook([]), workbook([["x"]], HEADERS[1:])]
-        return [upload(f"in/{n}.xlsx", book, self.choice(_TIMES[:3])) for n, book in enumerate(books)]
+        return [upload(f"{n}.xlsx", book, self.choice(_TIMES[:3])) for n, book in enumerate(books)]
 
     def pages(self) -> list[dict]:
         def element():
@@ -276,7 +279,8 @@ class _AwkwardInputs(random.Random):
                 email=self.email(),
                 username=self.choice(["Odo", 12, 2.5, True, {"a": {"b": {"c": 1}}, "a.b": {}}]),
             )
-            return self.choice([user] * 6 + [user | {"company": "Acme"}, {"ID": 4}, {}, None, "{}", []])
+            misshapen = [user | {"company": "Acme"}, {"ID": 4}, {}, None, "{}", []]
+            return self.choice([user] * 6 + misshapen)
 
         contents = [[element() for _ in range(12)] for _ in range(6)]
         contents += [contents[0], [], None, '[{"id": 1}', '{"id": 1}', '[{"id": 1}] x', "<html>"]
@@ -286,9 +290,10 @@ class _AwkwardInputs(random.Random):
 
     def raw_user(self, record_id: int) -> dict:
         times = [time.replace(tzinfo=None).isoformat() for time in _TIMES]
+        odd_id = self.choice([0, None, -3, 2**40])
         return {
             "record_id": record_id,
-            "id": self.choices([7, self.choice([0, None, -3, 2**40]), self.randrange(70)], [3, 1, 5])[0],
+            "id": self.choices([7, odd_id, self.randrange(70)], [3, 1, 5])[0],
             "name": self.choice(_NAMES),
             "username": self.choice(_NAMES),
             "email": self.email(),
@@ -298,9 +303,10 @@ class _AwkwardInputs(random.Random):
         }
 
     def request(self, request_id: int) -> dict:
+        offset = timedelta(seconds=self.choice([0, -0.000001, 599, 600, 7000]))
         return {
             "request_id": request_id,
-            "requested_at": _TIMES[2] + timedelta(seconds=self.choice([0, -0.000001, 599, 600, 7000])),
+            "requested_at": _TIMES[2] + offset,
             "user_name": self.choice(["ada", "ada", "ada\n", "adam", "Ada", "bob", "", None]),
             "catalog_name": self.choice(["shop", "shop", "shops", None]),
             "schema_name": self.choice(["bronze", "silver", "gold", "gold_eu", None]),
@@ -310,7 +316,7 @@ class _AwkwardInputs(random.Random):
 
     def rule(self, rule_id: int) -> dict:
         kind = self.choice(["catalog", "schema", "table"])
-        grants = [["SELECT"], ["UPDATE", "SELECT", "INSERT", "SELECT"], ["OWNERSHIP", None], ["ALL"]]
+        grants = [["SELECT"], ["UPDATE", "SELECT", "INSERT"] * 2, ["OWNERSHIP", None], ["ALL"]]
         return rule(
             rule_id,
             kind,

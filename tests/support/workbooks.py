@@ -50,14 +50,12 @@ def workbook(rows, headers=HEADERS, *, inline=False, second_tab=False, settings=
             value = Cell("", f"<v>{value!r}</v>")
         return f'<c r="{address}" {value.attributes}>{value.content}</c>'
 
+    def row(number: int, line) -> str:
+        cells = (cell(f"{chr(65 + i)}{number}", v) for i, v in enumerate(line) if v is not None)
+        return f'<row r="{number}">{"".join(cells)}</row>'
+
     def sheet(lines) -> str:
-        body = "".join(
-            f'<row r="{number}">'
-            + "".join(cell(f"{chr(65 + i)}{number}", v) for i, v in enumerate(line) if v is not None)
-            + "</row>"
-            for number, line in enumerate(lines, start=1)
-            if line is not None
-        )
+        body = "".join(row(n, line) for n, line in enumerate(lines, start=1) if line is not None)
         return f'<worksheet xmlns="{_MAIN}"><sheetData>{body}</sheetData></worksheet>'
 
     def links(*targets: tuple[str, str]) -> str:

@@ -25,7 +25,8 @@ def test_a_run_can_be_stopped_resumed_and_queried(place, tmp_path, capsys):
 def test_with_history_a_bad_load_can_be_undone_in_sql(place, tmp_path, capsys):
     good = write_inputs(tmp_path / "good", order_batches=ten_orders(batch_record))
     bad = write_inputs(tmp_path / "bad", order_batches=[batch_record(99, "W-0", -1.0)])
-    assert main(["orders", "--input", good, "--stop-after", "bronze", "--keep-history", *place]) == 0
+    load_only = ["--stop-after", "bronze", "--keep-history"]
+    assert main(["orders", "--input", good, *load_only, *place]) == 0
     assert main(["orders", "--input", bad, "--run-id", "bad", *place]) == CHECKS_FAILED
 
     (tmp_path / "undo.sql").write_text("""

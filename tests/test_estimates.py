@@ -27,7 +27,8 @@ def assert_estimates(actual: dict, exact: dict) -> None:
     """The first figure of each key is exact; the others are off by at most 5% or 2."""
     assert actual.keys() == exact.keys()
     for key, (count, *distinct) in exact.items():
-        assert actual[key] == (count, *(pytest.approx(n, rel=0.05, abs=min(n, 2)) for n in distinct))
+        estimates = (pytest.approx(n, rel=0.05, abs=min(n, 2)) for n in distinct)
+        assert actual[key] == (count, *estimates)
 
 
 def test_distinct_users_and_companies_per_city(spark, input_dir):
@@ -63,7 +64,7 @@ def test_quantiles_are_amounts_at_nearly_the_right_rank(spark, input_dir):
         amounts, slack = amounts_of[category], 0.001 * count + 1
         assert count == len(amounts)
         for share, value in zip((0.5, 0.9, 0.99), estimates, strict=True):
-            first, last = bisect.bisect_left(amounts, value) + 1, bisect.bisect_right(amounts, value)
+            first, last = bisect.bisect_left(amounts, value) + 1, bisect.bisect(amounts, value)
             assert first <= last and first - slack <= share * count <= last + slack
 
 
@@ -92,8 +93,8 @@ def test_the_failure_model_beats_the_base_rate_on_held_out_orders(lake, sample_d
     database = connect(sample_dir)
     database.execute(f"""
         CREATE VIEW labelled AS SELECT order_id,
-            CASE WHEN status IN ('CANCELLED', 'RETURNED') THEN 1 WHEN status = 'COMPLETED' THEN 0 END
-                AS label,
+            CASE WHEN status IN ('CANCELLED', 'RETURNED') THEN 1
+                WHEN status = 'COMPLETED' THEN 0 END AS label,
             label IS NOT NULL AND order_timestamp < {sql.instant(learning.TRAIN_BEFORE)} AS trains
         FROM {sql.orders()}""")
     others = database.sql("SELECT order_id, label FROM labelled WHERE trains IS NOT TRUE")

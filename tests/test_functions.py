@@ -72,7 +72,11 @@ def test_local_times_take_up_to_six_fraction_digits(apply):
 
 
 def test_calendar_functions_work_in_utc(apply):
-    texts = ["2026-03-08T02:30:00.000000", "2026-02-01T00:00:00.000400", "1969-12-31T23:59:59.250000"]
+    texts = [
+        "2026-03-08T02:30:00.000000",
+        "2026-02-01T00:00:00.000400",
+        "1969-12-31T23:59:59.250000",
+    ]
     instants = {at(value): value for value in texts}
     assert apply(times.iso_text, instants, "timestamp") == instants
     assert apply(times.utc_date, instants, "timestamp") == {i: i.date() for i in instants}
@@ -90,7 +94,7 @@ def in_cents(value: Fraction) -> float:
 
 def test_sums_and_means_equal_exact_arithmetic(spark):
     draw = random.Random(1)
-    groups = [[draw.randrange(-9999, 9999) for _ in range(draw.randrange(1, 9))] for _ in range(400)]
+    groups = [draw.choices(range(-9999, 9999), k=draw.randrange(1, 9)) for _ in range(400)]
     rows = [(number, units / 1000) for number, group in enumerate(groups) for units in group]
     actual = (
         small_table(spark, rows, "number int, amount double")
@@ -123,11 +127,13 @@ def array_length(payload: str) -> int | None:
 def test_json_arrays_are_accepted_exactly_when_a_strict_parser_accepts_them(apply):
     # Valid text and copies of it that are corrupted on purpose.
     valid = '[{"a": -1.50, "b\\"1.5": [0, 1e3, "x\\\\"], "c": {"d": null}}, true, "7.0", 12]'
-    draw, payloads = random.Random(2), {valid, "", " [ ] ", "[1] x", "[1]]", "[1],[2]", "[NaN]", "{}"}
+    draw = random.Random(2)
+    payloads = {valid, "", " [ ] ", "[1] x", "[1]]", "[1],[2]", "[NaN]", "{}"}
     for _ in range(4000):
         place = draw.randrange(len(valid) + 1)
         noise = draw.choice(["", *'[]{},:"\\ -.e015'])
         payloads.add(valid[:place] + noise + valid[place + draw.randrange(3) :])
     expected = {payload: array_length(payload) for payload in payloads}
     assert apply(lambda p: F.array_size(parse_json_array(p)), expected) == expected
-    assert apply(lambda p: F.array_size(parse_json_array(keep_number_spelling(p))), expected) == expected
+    respelled = apply(lambda p: F.array_size(parse_json_array(keep_number_spelling(p))), expected)
+    assert respelled == expected

@@ -158,7 +158,8 @@ class TestSpreadsheetJobs:
             sheet_entry(4, "undated", 7.0, order_date="soon"),
         ]
         silver = sheets.build_flat_silver(lake, self.bronze(lake, entries))
-        assert rows_of(silver.select("order_id", "amount", "order_date")) == [("undated", 7.0, None)]
+        kept = silver.select("order_id", "amount", "order_date")
+        assert rows_of(kept) == [("undated", 7.0, None)]
         report = lake.read(declared.UNREADABLE_SHEET_DATES)
         assert rows_of(report) == [("undated", "soon", DAY_1, "a.xlsx", 4)]
 
@@ -166,7 +167,10 @@ class TestSpreadsheetJobs:
     def test_a_reload_rewrites_only_the_cities_that_change(self, lake, monkeypatch, broadcast_keys):
         monkeypatch.setattr(combine, "BROADCAST_KEYS", broadcast_keys)
         cities = {"moves": "Left", "vanishes": None, "stays": "", "also stays": "Gains"}
-        old = [sheet_entry(n, key, city=cities[key], ingested_at=DAY_2) for n, key in enumerate(cities)]
+        old = [
+            sheet_entry(number, order_id, city=city, ingested_at=DAY_2)
+            for number, (order_id, city) in enumerate(cities.items())
+        ]
         new = [
             sheet_entry(1, "moves", city="Gains", ingested_at=DAY_3),
             sheet_entry(2, "vanishes", 0.0, ingested_at=DAY_3),
@@ -205,7 +209,7 @@ class TestUsersJobs:
         assert rows_of(mended.drop("calculated_at")) == [("Alder", 2, 2), ("Birch", 1, 1)]
 
     def test_failing_model_tests_do_not_block_gold(self, lake):
-        records = [{"id": 1, "ingested_at": "2026-03-01T00:00:00", "record_id": n} for n in range(3)]
+        records = [{"id": 1, "ingested_at": "2026-03-01T00:00:00", "record_id": 1}] * 3
         gold = users.build_models(lake, table(lake.spark, "raw_users", records))
         assert rows_of(users.run_model_tests(lake)) == [
             ("email_address_not_null", 3, False),

@@ -50,7 +50,8 @@ def test_each_check_counts_in_its_own_way(spark):
 
 def test_copies_of_one_row_are_made_by_many_tasks(spark):
     rows = small_table(spark, [("a", 1003), (None, 2), ("b", 0), ("c", -1)], "key string, n bigint")
-    made = repeat_rows(rows, "n", chunk_size=10).withColumn("task", F.spark_partition_id()).collect()
+    repeated = repeat_rows(rows, "n", chunk_size=10)
+    made = repeated.withColumn("task", F.spark_partition_id()).collect()
     assert Counter(row.key for row in made) == {"a": 1003, None: 2}
     assert max(Counter(row.task for row in made).values()) < 300
 

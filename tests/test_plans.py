@@ -40,7 +40,8 @@ def test_the_amount_filter_stays_above_the_deduplication(plan_of):
 def test_time_travel_filters_reach_the_scans(plan_of):
     pushed = re.findall("PushedFilters: .*", plan_of("read_as_of"))
     assert len(pushed) == 2
-    assert all("LessThanOrEqual(committed_at" in line and "EqualTo(row_op" in line for line in pushed)
+    for filters in pushed:
+        assert "LessThanOrEqual(committed_at" in filters and "EqualTo(row_op" in filters
 
 
 def test_reconciliation_joins_on_the_shuffles_of_its_deduplications(plan_of):
@@ -57,7 +58,8 @@ def test_a_page_is_parsed_once(plan_of):
 
 def test_one_city_is_read_from_its_partition_alone(lake, plan_of):
     lake.ensure(SILVER_SHEETS_BY_CITY)
-    assert re.search(r"PartitionFilters: .*city_key#\d+ = a_b-", plan_of(sheets.read_city(lake, "a/b")))
+    plan = plan_of(sheets.read_city(lake, "a/b"))
+    assert re.search(r"PartitionFilters: .*city_key#\d+ = a_b-", plan)
 
 
 @pytest.mark.parametrize(
@@ -73,7 +75,7 @@ def test_one_city_is_read_from_its_partition_alone(lake, plan_of):
     ],
 )
 def test_nothing_forces_a_broadcast_a_cross_join_or_python(plan_of, query):
-    assert not [s for s in steps(plan_of(query)) if re.search("Broadcast|Cartesian|Python|Arrow", s)]
+    assert not re.findall("Broadcast|Cartesian|Python|Arrow", " ".join(steps(plan_of(query))))
 
 
 def test_a_cluster_never_falls_back_to_a_local_scratch_folder():

@@ -82,7 +82,8 @@ def test_columns_are_picked_from_the_first_tab_by_their_leftmost_header():
 
 
 def test_amounts_are_numbers_or_plain_decimal_text(spark):
-    cells = [3, "-12.50", date(1900, 4, 9), "1,5", " 1", "1e3", "NaN", "9" * 400, Cell("", "<v>NaN</v>")]
+    cells = [3, "-12.50", date(1900, 4, 9)]
+    cells += ["1,5", " 1", "1e3", "NaN", "9" * 400, Cell("", "<v>NaN</v>")]
     content = workbook([["id", None, None, cell] for cell in cells] + [[None, None, None, "n/a"]])
     rows = decode_workbooks(table(spark, "workbook_files", [upload("a", content)])).sheet_rows()
     amounts = [amount for _, amount in rows_of(rows.select("sheet_row", "amount"))]
@@ -125,7 +126,8 @@ def flattened(spark, objects, column: str) -> list:
 
 def test_an_id_is_an_integer_or_a_string_of_digits(spark):
     valid = {"12": 12, "-3": -3, '"007"': 7, str(2**63 - 1): 2**63 - 1}
-    invalid = [str(2**63), f'"{2**63}"', '"-3"', '" 5"', '"5\\n"', "5.0", "5e0", "true", "[5]", "null"]
+    invalid = [str(2**63), f'"{2**63}"', '"-3"', '" 5"', '"5\\n"']
+    invalid += ["5.0", "5e0", "true", "[5]", "null"]
     expected = valid | dict.fromkeys(invalid, 0)
     assert flattened(spark, [f'{{"id": {v}}}' for v in expected], "id") == list(expected.values())
 
@@ -134,7 +136,8 @@ def test_a_text_field_takes_any_scalar_as_it_is_written(spark):
     scalars = ["1.50", "1.0", "1e3", "-0", "12", "9" * 50, "false"]
     expected = {value: value for value in scalars} | {"null": "", "[1]": "", '{"a": 1}': ""}
     expected |= {'" O\'D \\u00f6\\n"': " O'D ö\n", '"{\\"a\\": 1.50}"': '{"a": 1.50}'}
-    assert flattened(spark, [f'{{"name": {v}}}' for v in expected], "name") == list(expected.values())
+    names = flattened(spark, [f'{{"name": {value}}}' for value in expected], "name")
+    assert names == list(expected.values())
 
 
 def test_an_odd_field_affects_no_other(spark):

@@ -76,3 +76,19 @@ def test_history_is_refused_where_there_is_none(run):
         run("SELECT * FROM silver.orders FOR VERSION AS OF 1")
     with pytest.raises(LookupError, match="snapshot 9"):
         run("SELECT * FROM bronze.orders FOR VERSION AS OF 9")
+
+
+def test_a_model_script_in_common_spellings_can_be_rerun(run, lake):
+    script = """
+        CREATE SCHEMA IF NOT EXISTS shop.gold;
+        CREATE TABLE IF NOT EXISTS shop.gold.statuses (
+            status VARCHAR, note varchar(20), seen TIMESTAMP(6), built TIMESTAMP(6) WITH TIME ZONE
+        ) WITH (format = 'PARQUET', location = 'file:/nowhere');
+        DELETE FROM shop.gold.statuses;
+        INSERT INTO shop.gold.statuses
+        SELECT DISTINCT CAST(status AS VARCHAR), 'VARCHAR', NULL, current_timestamp
+        FROM shop.silver.orders WHERE category = 'Books'"""
+    run(f"{script}; {script}")
+    stored = lake.read(Table("gold", "statuses"))
+    assert rows_of(stored.select("status", "note")) == [("COMPLETED", "VARCHAR")]
+    assert [kind for _, kind in stored.dtypes] == ["string", "string", "timestamp_ntz", "timestamp"]

@@ -50,7 +50,8 @@ def results(request, spark):
     def run(name: str, input_dir: str):
         return QUERIES[name](spark, input_dir).toArrow()
 
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    own_tests = (item for item in request.session.items if item.module is request.module)
+    selected = [item.callspec.params for item in own_tests]
     with ThreadPoolExecutor(6) as pool:
         yield {
             (case["name"], case["inputs"]): pool.submit(

@@ -61,7 +61,8 @@ def deliver(lake, tmp_path, monkeypatch):
 def test_a_replay_delivers_every_row_once_in_several_increments(spark):
     increments = {}
     rows = [(number % 50,) for number in range(100)]
-    replay(small_table(spark, rows, "n int"), lambda name, got: increments.update({name: got.collect()}))
+    stored = small_table(spark, rows, "n int")
+    replay(stored, lambda name, increment: increments.update({name: increment.collect()}))
     assert len(increments) == 3
     assert sorted(row for got in increments.values() for row in got) == sorted(rows)
 
@@ -71,7 +72,8 @@ def test_order_records_are_stored_once(lake, deliver):
     deliver("bronze-orders", [first, first])
     deliver("bronze-orders", [batch_record(2, "a"), first], stop_at="live_orders")
     live = incremental.LiveBronzeOrders(lake)
-    assert rows_of(live.bronze.read().select("record_id", "order_timestamp")) == [(1, None), (2, DAY_1)]
+    stored = live.bronze.read().select("record_id", "order_timestamp")
+    assert rows_of(stored) == [(1, None), (2, DAY_1)]
     assert rows_of(live.unreadable.read()) == [(1, "a", DAY_2, "soon")]
 
 
@@ -105,7 +107,8 @@ def test_a_later_upload_removes_an_order_even_if_it_arrives_first(lake, deliver,
 
 def test_a_city_forgets_the_users_and_companies_that_left(lake, deliver):
     deliver("users", [page(2, [api_user(1, "Birch"), api_user(2, company="Bolt")], DAY_2)])
-    pages = [page(3, [api_user(1), api_user(2)], DAY_3), page(1, [api_user(1, "Old")]), page(4, "[")]
+    moved, stale = page(3, [api_user(1), api_user(2)], DAY_3), page(1, [api_user(1, "Old")], DAY_1)
+    pages = [moved, stale, page(4, "[")]
     deliver("users", pages, stop_at="live_user_sums")
     live = incremental.LiveUsersSummary(lake)
     assert rows_of(lake.read(live.GOLD)) == [("Alder", 2, 1, DAY_3)]
@@ -118,7 +121,8 @@ def test_a_delete_wins_even_if_it_arrives_before_its_insert(lake, deliver):
 
     deliver("replica", [entry(1, "delete"), entry(2, "insert"), entry(3, "insert")])
     deliver("replica", [entry(1, "insert"), entry(2, "delete")], stop_at="orders_replica")
-    assert rows_of(LogReplica(lake, ORDERS_REPLICA).read().select("row_id", "order_id")) == [(3, "a")]
+    replica = LogReplica(lake, ORDERS_REPLICA).read()
+    assert rows_of(replica.select("row_id", "order_id")) == [(3, "a")]
 
 
 def test_late_requests_correct_an_alert_and_copies_do_not(lake, tmp_path, deliver):

@@ -8,7 +8,7 @@ from smeltery.operators import combine
 from smeltery.schemas import BIGINT, STRING, SchemaError, columns
 from smeltery.session import small_table, unique_name
 from smeltery.tables.incremental import KeyedTable, RecordTable, TotalsTable, batched_table
-from smeltery.tables.lakehouse import Lakehouse, Table
+from smeltery.tables.lakehouse import Lakehouse, Table, UnknownTableError
 from smeltery.tables.maintenance import compact_files, data_files
 from tests.support.compare import rows_of
 
@@ -56,7 +56,7 @@ class TestLakehouse:
         lake.append(PLAIN, things((1, "a")))
         assert rows_of(lake.replace(PLAIN, things((2, "b")).drop("number"))) == [("b",)]
 
-    def test_a_refresh_drops_vanished_partitions_in_any_overwrite_mode(self, lake, things, settings):
+    def test_a_refresh_drops_vanished_partitions_in_dynamic_mode_too(self, lake, things, settings):
         settings({"spark.sql.sources.partitionOverwriteMode": "dynamic"})
         lake.refresh(BY_KEY, things((1, "a"), (2, "b")))
         assert rows_of(lake.refresh(BY_KEY, things((3, "b")))) == [(3, "b")]
@@ -71,6 +71,14 @@ class TestLakehouse:
         later.put_partition(BY_KEY, "08", things((3, "ignored")))
         assert rows_of(later.read(BY_KEY)) == [(1, "007"), (3, "08")]
 
+    def test_a_later_session_knows_the_columns_of_a_table_without_files(self, lake):
+        lake.ensure(BY_KEY)
+        lake.files.write_text(lake.location("silver", "notes.txt"), "not a table")
+        later = Lakehouse(lake.spark, lake.root, f"later_{lake.prefix}")
+        assert [later.read(found).schema for found in later.tables("silver")] == [SCHEMA]
+        with pytest.raises(UnknownTableError):
+            later.read(Table("gold", "things"))
+
     def test_a_root_that_spark_could_write_but_not_read_is_refused(self, spark, tmp_path):
         with pytest.raises(ValueError, match="as a pattern"):
             Lakehouse(spark, str(tmp_path / "{my} lake"))

@@ -42,7 +42,8 @@ def test_recovery_totals_of_the_ten_orders(lake):
     orders.append(table(lake.spark, "bronze_orders", ten_orders()))
     is_lost = F.col("category") == "Electronics"
     drill = run_recovery_drill(orders, is_lost)
-    assert drill.report().collect() == [(1, 10, 5405.5), (2, 6, 825.5), (3, 10, 5405.5), (4, 10, 5405.5)]
+    whole, damaged = (10, 5405.5), (6, 825.5)
+    assert drill.report().collect() == [(1, *whole), (2, *damaged), (3, *whole), (4, *whole)]
     assert (drill.delete, drill.restore) == (Commit(2, 0, 4), Commit(3, 4, 0))
 
     orders.restore_rows(drill.healthy_id, is_lost)

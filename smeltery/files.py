@@ -7,7 +7,8 @@ class Files:
     """The Hadoop file system that holds ``location``. It offers no way to delete anything."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark._jvm
+        self._path = self._jvm.org.apache.hadoop.fs.Path
         settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._system = self._path(location).getFileSystem(settings)
 
@@ -26,8 +27,11 @@ class Files:
         if not self.exists(folder):
             return []
         entries = self._system.listStatus(self._path(folder))
-        names = (entry.getPath().getName() for entry in entries)
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        # The paths are joined in the JVM, because fetching them one by one is slow.
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(entries)
+        joined = self._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
+        names = (path.rpartition("/")[2] for path in joined.split("\n"))
+        return sorted(name for name in names if name and not name.startswith(("_", ".")))
 
     def rename(self, source: str, target: str) -> None:
         if not self._system.rename(self._path(source), self._path(target)):

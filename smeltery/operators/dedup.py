@@ -6,6 +6,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def quick_to_sort(*keys: str) -> list[Column | str]:
+    """The keys, led by their hash, for a window or an aggregation that has to sort by them.
+
+    The groups are the same. But Spark sorts on a key's first eight bytes where it can, and ids such
+    as ``WEB-0010027195`` all begin alike.
+    """
+    return [F.hash(*keys).alias("_key_hash"), *keys]
+
+
 def top_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], limit: int, rank: str
 ) -> DataFrame:
@@ -14,7 +23,7 @@ def top_per_key(
     Spark applies the limit in every task before the shuffle (``WindowGroupLimit``), so a key that
     holds a third of the table sends only ``limit`` rows per task.
     """
-    position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    position = F.row_number().over(Window.partitionBy(quick_to_sort(*keys)).orderBy(*order))
     return rows.withColumn(rank, position).where(F.col(rank) <= limit)
 
 

@@ -1,9 +1,9 @@
 """Matching names that are equal or one edit apart, without comparing pairs of names.
 
 Two names are one edit apart exactly if deleting a character from one gives the other, or deleting
-the character at the same position from both gives the same text. Each known name is therefore filed
-under its deletions, the entries are counted per key, and each sought name looks up its own keys.
-Every lookup finds at most one row, so a common name or a large block causes no blow-up.
+the character at the same place from both gives the same text. So known names are counted under each
+of their deletions, and a sought name looks up its own. A lookup meets counts rather than names, so
+a common name or a large block causes no blow-up.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 
 from smeltery.session import shuffle_width
 
-# What a key says about its text. A tag from 1 up is the place of the character that was deleted.
-_WHOLE = 0
-_SHORTENED = -1
+_TEXT = ["text_a", "text_b"]
+_NAME = ["name_a", "name_b"]
 
 
 def match_within_one_edit(sought: DataFrame, known: DataFrame) -> DataFrame:
@@ -22,37 +21,38 @@ def match_within_one_edit(sought: DataFrame, known: DataFrame) -> DataFrame:
     Returns each with ``candidates``, the number of known rows of its block within one edit, and the
     ``id`` and ``distance`` of the best one: an equal name first, then the least id.
     """
-    width = shuffle_width(sought.sparkSession)
-    known_names = known.groupBy("block", "name").agg(
-        F.count("*").alias("rows"), F.min("id").alias("id")
-    )
+    names = known.groupBy("block", "name").agg(F.count("*").alias("rows"), F.min("id").alias("id"))
     index = (
-        _keys(known_names.repartition(width), whole_tag=_WHOLE, shortened_tag=_SHORTENED)
-        .groupBy("key_a", "key_b")
+        _deletions(names, "rows", "id")
+        .groupBy(*_TEXT, "place", "is_distinct")
         .agg(F.sum("rows").alias("rows"), F.min("id").alias("id"))
     )
+    # A long name has thousands of deletions, so only the first carries it and the rest a digest.
+    lookups = _deletions(
+        sought.select("block", "name").distinct().withColumns(_digest(_NAME, "block", "name")),
+        *_NAME,
+        F.when(F.col("place") == 0, F.struct("block", "name")).alias("sought"),
+    )
 
-    names = sought.select("block", "name").distinct().repartition(width)
-    is_whole = F.col("place") == 0
-    lookups = _keys(names, whole_tag=_SHORTENED, shortened_tag=_WHOLE).select(
-        "key_a",
-        "key_b",
-        "name_a",
-        "name_b",
-        (is_whole & (F.col("tag") == _WHOLE)).alias("is_equal"),
-        # A long name has thousands of keys, so it travels with one of them only.
-        F.when(is_whole & (F.col("tag") == _WHOLE), F.struct("block", "name")).alias("sought"),
+    place, known_place = F.col("lookup.place"), F.col("known.place")
+    is_near = (
+        (place == known_place)
+        | ((place == 0) & F.col("known.is_distinct"))
+        | ((known_place == 0) & F.col("lookup.is_distinct"))
     )
-    # Spark's size estimate does not know how many keys a name has, so it must not pick a broadcast.
+    same_text = [F.col(f"lookup.{half}") == F.col(f"known.{half}") for half in _TEXT]
+    is_equal = (place == 0) & (known_place == 0)
+    # Spark's size estimate does not allow for the deletions, so it must not choose a broadcast.
     found = (
-        lookups.join(index.hint("merge"), ["key_a", "key_b"], "left")
-        .where(F.col("is_equal") | F.col("rows").isNotNull())
-        .groupBy("name_a", "name_b")
+        lookups.alias("lookup")
+        .join(index.hint("merge").alias("known"), [*same_text, is_near], "left")
+        .where((place == 0) | F.isnotnull("rows"))
+        .groupBy(*_NAME)
         .agg(
             F.first("sought", ignorenulls=True).alias("sought"),
             F.zeroifnull(F.sum("rows")).alias("hits"),
-            F.zeroifnull(F.sum(F.when(F.col("is_equal"), F.col("rows")))).alias("equal"),
-            F.min(F.when(F.col("is_equal"), F.col("id"))).alias("equal_id"),
+            F.zeroifnull(F.sum(F.when(is_equal, F.col("rows")))).alias("equal"),
+            F.min(F.when(is_equal, F.col("id"))).alias("equal_id"),
             F.min("id").alias("least_id"),
         )
     )
@@ -65,28 +65,23 @@ def match_within_one_edit(sought: DataFrame, known: DataFrame) -> DataFrame:
     )
 
 
-def _keys(names: DataFrame, whole_tag: int, shortened_tag: int) -> DataFrame:
-    """One row per name and key.
+def _deletions(names: DataFrame, *kept: Column | str) -> DataFrame:
+    """Each name without the character at ``place``, and whole at place 0, partitioned by that text.
 
-    The text at ``place`` is the name without that character, or the whole name at place 0. It is
-    keyed under its place, and once more under ``whole_tag`` or ``shortened_tag``, through which it
-    meets names of another length.
+    Deleting either of two equal neighbours gives the same text; ``is_distinct`` marks one of them.
     """
-    name, place = F.col("name"), F.col("place")
-    places = names.withColumns(_digest("name", F.col("block"), name)).withColumn(
-        "place", F.explode(F.sequence(F.lit(0), F.length(name)))
-    )
+    name, place, width = F.col("name"), F.col("place"), shuffle_width(names.sparkSession)
     text = F.when(place == 0, name).otherwise(F.overlay(name, F.lit(""), place, 1))
-    # Deleting either of two equal neighbours gives the same text, which must count only once.
-    ends_run = F.substring(name, place, 1) != F.substring(name, place + 1, 1)
-    second_tag = F.when(place == 0, whole_tag).when(ends_run, shortened_tag).otherwise(place)
+    is_distinct = F.substring(name, place, 1) != F.substring(name, place + 1, 1)
     return (
-        places.withColumn("text", text)
-        .withColumn("tag", F.explode(F.array_distinct(F.array(place, second_tag))))
-        .withColumns(_digest("key", F.col("block"), F.col("tag"), F.col("text")))
+        names.repartition(width)
+        .withColumn("place", F.explode(F.sequence(F.lit(0), F.length(name))))
+        .withColumns(_digest(_TEXT, "block", text))
+        .select(*_TEXT, "place", is_distinct.alias("is_distinct"), *kept)
+        .repartition(width, *_TEXT)
     )
 
 
-def _digest(name: str, *parts: Column) -> dict[str, Column]:
-    """128 bits that stand for the parts, so that a key's size does not grow with the name's."""
-    return {f"{name}_a": F.xxhash64(F.lit(1), *parts), f"{name}_b": F.xxhash64(F.lit(2), *parts)}
+def _digest(halves: list[str], *parts: Column | str) -> dict[str, Column]:
+    """128 bits that stand for the parts, so that a row's size does not grow with the name's."""
+    return {half: F.xxhash64(F.lit(seed), *parts) for seed, half in enumerate(halves)}

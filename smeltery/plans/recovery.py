@@ -14,15 +14,20 @@ from smeltery.operators.changelog import (
     rows_added_by,
     table_history,
 )
-from smeltery.operators.combine import join_with_nulls, stack
+from smeltery.operators.combine import join_with_nulls
+from smeltery.session import small_table
 from smeltery.tables.versioned import Commit, VersionedTable
 
+_TOTALS = "step int, order_count bigint, total_amount double"
+
 
 class RecoveryError(Exception):
     """A table does not hold the number of rows that its commits imply."""
 
 
-def labelled_totals(rows: DataFrame, label: int | str, amount: str = "amount") -> DataFrame:
+def labelled_totals(
+    rows: DataFrame, label: int | str, amount: Column | str = "amount"
+) -> DataFrame:
     """One row with the label as ``step``, the ``order_count`` and the ``total_amount``."""
     return rows.agg(
         F.lit(label).alias("step"),
@@ -71,39 +76,44 @@ def snapshot_before_last(table: VersionedTable) -> int:
 
 @dataclass(frozen=True)
 class RecoveryDrill:
-    """A delete that was undone, with the snapshot before it. Ids are None if nothing matched."""
+    """A delete that was undone.
+
+    ``report`` has the table's totals at four steps: before the delete, after it, at the earlier
+    snapshot read after the delete, and after the restore.
+    """
 
-    table: VersionedTable
-    healthy_id: int | None
     delete: Commit
     restore: Commit
+    report: DataFrame
+    restored_rows: DataFrame
 
-    def report(self) -> DataFrame:
-        """Totals before the delete, after it, at the old version read later, and once restored."""
-        versions = (
-            self.healthy_id,
-            self.delete.snapshot_id,
-            self.healthy_id,
-            self.restore.snapshot_id,
-        )
-        states = {version: self.table.read(version) for version in set(versions)}
-        steps = (labelled_totals(states[v], step) for step, v in enumerate(versions, start=1))
-        return stack(steps).orderBy("step")
 
-    def restored_rows(self) -> DataFrame:
-        return rows_added_by(self.table.log(), self.restore.snapshot_id)
+def run_recovery_drill(
+    table: VersionedTable, condition: Column, amount: Column | str = "amount"
+) -> RecoveryDrill:
+    """Delete the matching rows, find the snapshot before that, and append them again from there.
 
-    def verify(self) -> None:
-        """Check that the delete removed what it reported and that the restore brought it back."""
-        before, damaged, _, after = (step.order_count for step in self.report().collect())
-        if (damaged, after) != (before - self.delete.deleted_rows, before):
-            raise RecoveryError(f"{self.table.name} had {before}, {damaged} and then {after} rows")
+    The table is counted after every step, and a count that is off ends the drill.
+    """
+    steps = []
 
+    def measure(version: int | None = None, expected_rows: int | None = None) -> int:
+        totals = labelled_totals(table.read(version), len(steps) + 1, amount).first()
+        steps.append(totals)
+        if expected_rows not in (None, totals.order_count):
+            raise RecoveryError(f"{table.name} should have {expected_rows} rows at {totals}")
+        return totals.order_count
 
-def run_recovery_drill(table: VersionedTable, condition: Column) -> RecoveryDrill:
-    """Delete the matching rows, find the snapshot before that, and append them again from there."""
+    healthy_rows = measure()
     delete = table.delete_where(condition)
-    if delete.snapshot_id is None:
-        return RecoveryDrill(table, None, delete, delete)
-    healthy_id = snapshot_before_last(table)
-    return RecoveryDrill(table, healthy_id, delete, table.restore_rows(healthy_id, condition))
+    measure(expected_rows=healthy_rows - delete.deleted_rows)
+
+    # A delete that found nothing made no snapshot and leaves nothing to restore.
+    healthy_id = snapshot_before_last(table) if delete.deleted_rows else None
+    measure(healthy_id, healthy_rows)
+    restore = table.restore_rows(healthy_id, condition) if delete.deleted_rows else delete
+    measure(expected_rows=healthy_rows)
+
+    log = table.log()
+    report = small_table(log.sparkSession, steps, _TOTALS)
+    return RecoveryDrill(delete, restore, report, rows_added_by(log, restore.snapshot_id))

@@ -219,7 +219,7 @@ EXPIRE_SNAPSHOTS_SQL = f"""
 
 def orders_recovery_playbook(spark: SparkSession, input_dir: str) -> DataFrame:
     """Delete a category of web orders and restore it, with the table's totals at each stage."""
-    return _drill(read_input(spark, input_dir, "bronze_orders"), "orders").report()
+    return _drill(read_input(spark, input_dir, "bronze_orders"), "orders").report
 
 
 ORDERS_RECOVERY_PLAYBOOK_SQL = f"""
@@ -231,9 +231,7 @@ ORDERS_RECOVERY_PLAYBOOK_SQL = f"""
 
 def sheet_orders_recovery(spark: SparkSession, input_dir: str) -> DataFrame:
     """Delete a category of spreadsheet orders, restore it, and list the rows that came back."""
-    drill = _drill(read_input(spark, input_dir, "sheet_orders"), "excel_orders")
-    drill.verify()
-    return drill.restored_rows()
+    return _drill(read_input(spark, input_dir, "sheet_orders"), "excel_orders").restored_rows
 
 
 SHEET_ORDERS_RECOVERY_SQL = f"FROM sheet_orders WHERE category = '{LOST_CATEGORY}'"

@@ -1,40 +1,46 @@
 """Explaining why two tables that describe the same sales disagree."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.functions.money import exact_total, round_money
 from smeltery.functions.text import trim_text
-from smeltery.models.orders import latest_orders
-from smeltery.models.sheets import is_kept, latest_entries
+from smeltery.models.orders import ARRIVAL_ORDER
+from smeltery.models.sheets import ENTRY_ORDER, is_kept, latest_entries
+from smeltery.operators.dedup import quick_to_sort
 
 HALF_A_CENT = 0.005
 
 
 def channel_reconciliation(web_rows: DataFrame, sheet_rows: DataFrame) -> DataFrame:
-    """Each order id's latest amount on the web and on the sheets, and whether they agree."""
+    """Each order id's latest amount on the web and on the sheets, and whether they agree.
 
-    def with_trimmed_id(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("order_id", trim_text("order_id")).where(F.col("order_id") != "")
+    Both tables go through one aggregation, which deduplicates and pairs them in a single shuffle.
+    """
 
-    def side(orders: DataFrame, name: str) -> DataFrame:
-        return orders.select(
-            "order_id", F.col("amount").alias(f"{name}_amount"), F.lit(True).alias(name)
-        )
+    def side(rows: DataFrame, name: str, order: Sequence[str]) -> DataFrame:
+        ranked = F.struct(*order, "amount").alias(name)
+        return rows.select(trim_text("order_id").alias("order_id"), ranked)
 
-    web = side(latest_orders(with_trimmed_id(web_rows)), "web")
-    sheet = side(latest_entries(with_trimmed_id(sheet_rows)), "sheet")
-    on_web, on_sheet = F.col("web_amount"), F.col("sheet_amount")
+    web, sheet = side(web_rows, "web", ARRIVAL_ORDER), side(sheet_rows, "sheet", ENTRY_ORDER)
+    latest = (
+        web.unionByName(sheet, allowMissingColumns=True)
+        .where(F.col("order_id") != "")
+        .groupBy(quick_to_sort("order_id"))
+        .agg(F.max("web").alias("web"), F.max("sheet").alias("sheet"))
+    )
+    on_web, on_sheet = F.col("web.amount"), F.col("sheet.amount")
     outcome = (
         F.when(F.isnull("sheet"), "web_only")
         .when(F.isnull("web"), "sheet_only")
         .when(on_web.eqNullSafe(on_sheet) | (F.abs(on_web - on_sheet) < HALF_A_CENT), "agree")
         .otherwise("differ")
+        .alias("outcome")
     )
-    return web.join(sheet, "order_id", "full").select(
-        "order_id", on_web, on_sheet, outcome.alias("outcome")
+    return latest.select(
+        "order_id", on_web.alias("web_amount"), on_sheet.alias("sheet_amount"), outcome
     )
 
 

@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -11,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+T = TypeVar("T")
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -96,7 +99,7 @@ def spread(rows: DataFrame, key: str) -> DataFrame:
     return rows.repartition(cores, key) if len(rows.inputFiles()) < cores else rows
 
 
-def in_parallel[T](spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
+def in_parallel(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent Spark actions at once, so that a small one does not leave the cluster idle.
 
     All of them finish before the first error, if there is one, is raised.

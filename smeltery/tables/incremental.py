@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from smeltery.operators.combine import TouchedKeys
-from smeltery.operators.dedup import dedup_latest
+from smeltery.operators.dedup import dedup_latest, quick_to_sort
 from smeltery.schemas import STRING, columns, conform
 from smeltery.tables.batched import BatchedTable
 from smeltery.tables.lakehouse import Lakehouse, Table
@@ -119,7 +119,7 @@ class KeyedTable:
         return (
             rows.withColumn("_is_new", F.lit(True))
             .unionByName(stored.withColumn("_is_new", F.lit(False)))
-            .groupBy(*self._keys)
+            .groupBy(quick_to_sort(*self._keys))
             .agg(latest(F.col("_is_new")).alias("new"), latest(~F.col("_is_new")).alias("replaced"))
             .where(F.isnotnull("new") & (F.isnull("replaced") | (rank("new") > rank("replaced"))))
             .select("new.*", "replaced")

@@ -1,11 +1,9 @@
 """Looking at a table's data files, and merging them when they are too small."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from smeltery.operators.combine import join_with_nulls
-from smeltery.schemas import INT, columns
-from smeltery.session import small_table
+from smeltery.session import materialize
 from smeltery.tables.batched import BatchedTable
 
 TARGET_FILE_BYTES = 256 * 1024 * 1024
@@ -28,32 +26,44 @@ def data_files(stored: DataFrame, *statistics: Column, by: str | Column | None =
 def compact_files(table: BatchedTable, target_bytes: int = TARGET_FILE_BYTES) -> bool:
     """Rewrite the partitions that have at least twice as many files as their size calls for.
 
-    Readers switch from the old files to the new in one step, so a stop at any point loses and
-    doubles nothing. Returns whether there was anything to do.
+    A partition's files are laid end to end and cut into equal pieces. Rows that were loaded
+    together thus stay together, and filters on the load time can still skip files. Readers switch
+    to the new files in one step, so a stop at any point loses and doubles nothing.
+
+    Returns whether there was anything to do.
     """
-    part = F.col(table.partition_by) if table.partition_by else F.lit("all")
-    sizes = (
-        data_files(table.rows(), by=part.alias("_part"))
-        .groupBy("_part")
-        .agg(
-            F.count("*").alias("_files"),
-            F.ceil(F.sum("file_bytes") / target_bytes).alias("_wanted"),
-        )
-    )
-    # One row per partition to rewrite: no more than the folder listing that was just made.
-    crowded = sizes.where(F.col("_files") >= 2 * F.col("_wanted")).collect()
-    if not crowded:
+    part = (F.col(table.partition_by) if table.partition_by else F.lit("all")).alias("_part")
+    plan = materialize(_plan_pieces(data_files(table.rows(), by=part), target_bytes), "compaction")
+    pieces = plan.agg(F.max("_pieces_so_far")).first()[0]
+    if pieces is None:
         return False
 
-    slots, tasks = [], 0
-    for value, _, wanted in crowded:
-        slots.append((value, tasks, wanted))
-        tasks += wanted
-    schema = columns(_part=sizes.schema["_part"].dataType, _first=INT, _wanted=INT)
-    # Hashing a row's place, not its values, spreads copies too and is the same on a retry.
-    lot = F.hash("_metadata.file_path", "_metadata.row_index")
-    rows = table.rows().withColumns({"_part": part, "_lot": lot})
-    rows = join_with_nulls(rows, small_table(table.spark, slots, schema), ["_part"])
-    task = F.col("_first") + F.pmod("_lot", "_wanted")
-    table.rewrite(rows.repartitionById(tasks, task))
+    place = {"_file": F.col("_metadata.file_path"), "_row": F.col("_metadata.row_index")}
+    piece = F.col("_first_piece") + F.floor(F.col("_start") + F.col("_row") * F.col("_per_row"))
+    rows = table.rows().withColumns(place).join(plan, "_file")
+    table.rewrite(rows.repartitionById(pieces, piece.cast("int")))
     return True
+
+
+def _plan_pieces(files: DataFrame, target_bytes: int) -> DataFrame:
+    """For each file to rewrite: where it starts and how much a row takes, counted in pieces.
+
+    The windows see one row per file.
+    """
+    size, partition = F.col("file_bytes"), Window.partitionBy("_part")
+    total = F.sum(size).over(partition)
+    wanted = F.ceil(total / target_bytes)
+    before = F.sum(size).over(partition.orderBy("file_path")) - size
+    crowded = files.select(
+        "_part",
+        F.col("file_path").alias("_file"),
+        wanted.alias("_wanted"),
+        F.count("*").over(partition).alias("_files"),
+        (before / total * wanted).alias("_start"),
+        (size / total * wanted / F.col("row_count")).alias("_per_row"),
+    ).where(F.col("_files") >= 2 * F.col("_wanted"))
+    once_per_partition = F.when(F.col("_start") == 0, F.col("_wanted"))
+    so_far = F.sum(once_per_partition).over(Window.orderBy("_part"))
+    return crowded.withColumns(
+        {"_pieces_so_far": so_far, "_first_piece": so_far - F.col("_wanted")}
+    )

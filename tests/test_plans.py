@@ -44,8 +44,8 @@ def test_time_travel_filters_reach_the_scans(plan_of):
         assert "LessThanOrEqual(committed_at" in filters and "EqualTo(row_op" in filters
 
 
-def test_reconciliation_joins_on_the_shuffles_of_its_deduplications(plan_of):
-    assert steps(plan_of("channel_reconciliation")).count("Exchange") == 2
+def test_the_two_channels_are_reconciled_in_one_shuffle(plan_of):
+    assert steps(plan_of("channel_reconciliation")).count("Exchange") == 1
 
 
 def test_the_newest_snapshots_need_no_full_sort(plan_of):

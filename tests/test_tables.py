@@ -134,6 +134,15 @@ class TestCompaction:
         compact_files(table, target_bytes=crowded.agg(F.sum("file_bytes")).first()[0] // 3 + 1)
         assert self.files_by_key(table)["crowded"] == 3
 
+    def test_neighbouring_batches_end_up_in_the_same_file(self, lake, things):
+        table = batched_table(lake, PLAIN)
+        for number in range(4):
+            table.add(f"load-{number}", things((number, "a")).coalesce(1))
+        total_bytes = data_files(table.rows()).agg(F.sum("file_bytes")).first()[0]
+        compact_files(table, target_bytes=total_bytes // 2 + 1)
+        spans = data_files(table.rows(), F.min("number"), F.max("number")).collect()
+        assert sorted(span[-2:] for span in spans) == [(0, 1), (2, 3)]
+
     def test_a_stop_loses_and_doubles_nothing(self, table, things, stop_before_marker):
         before = rows_of(table.rows())
         with pytest.raises(ConnectionError):

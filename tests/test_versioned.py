@@ -6,7 +6,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from smeltery.operators.changelog import UnknownSnapshotError, diff_versions, table_history
-from smeltery.plans.recovery import labelled_totals, run_recovery_drill
+from smeltery.plans.recovery import RecoveryError, labelled_totals, run_recovery_drill
 from smeltery.schemas import BRONZE_ORDERS, STRING, columns
 from smeltery.session import small_table
 from smeltery.tables.declared import by_load
@@ -43,10 +43,10 @@ def test_recovery_totals_of_the_ten_orders(lake):
     is_lost = F.col("category") == "Electronics"
     drill = run_recovery_drill(orders, is_lost)
     whole, damaged = (10, 5405.5), (6, 825.5)
-    assert drill.report().collect() == [(1, *whole), (2, *damaged), (3, *whole), (4, *whole)]
+    assert drill.report.collect() == [(1, *whole), (2, *damaged), (3, *whole), (4, *whole)]
     assert (drill.delete, drill.restore) == (Commit(2, 0, 4), Commit(3, 4, 0))
 
-    orders.restore_rows(drill.healthy_id, is_lost)
+    orders.restore_rows(1, is_lost)
     assert labelled_totals(orders.read(), "twice").collect() == [("twice", 14, 9985.5)]
 
 
@@ -55,11 +55,17 @@ def test_recovery_totals_of_the_ten_orders(lake):
 def test_a_delete_and_its_restore_give_back_the_same_rows(spark, values):
     versioned = VersionedTable(Lakehouse.scratch(spark), LETTERS)
     first = versioned.append(letters(spark, *values))
-    run_recovery_drill(versioned, is_a())
+    run_recovery_drill(versioned, is_a(), amount=F.length("letter"))
     assert rows_of(versioned.read().drop("row_id")) == in_order([value] for value in values)
     assert diff_versions(versioned.log(), first.snapshot_id).isEmpty()
 
 
+def test_a_drill_notices_a_restore_that_falls_short(versioned, monkeypatch):
+    monkeypatch.setattr(versioned, "restore_rows", lambda *_: Commit(None, 0, 0))
+    with pytest.raises(RecoveryError, match="should have 4 rows"):
+        run_recovery_drill(versioned, is_a(), amount=F.length("letter"))
+
+
 def test_a_delete_spares_unknowns_and_commits_only_if_it_finds_rows(versioned):
     assert versioned.delete_where(F.col("letter") != "b") == Commit(2, 0, 2)
     assert versioned.delete_where(F.col("letter") != "b") == Commit(None, 0, 0)

@@ -4,6 +4,8 @@ Requests repeat a great deal, so the summaries count them per distinct question
 rules to each question once.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -129,7 +131,7 @@ def effective_privileges(accounts: DataFrame, tables: DataFrame, rules: DataFram
     return tables.drop("rules").join(account_grants, "table_class").select(*NAMES, "granted")
 
 
-def _classified(rows: DataFrame, rules: DataFrame, names, side: str) -> DataFrame:
+def _classified(rows: DataFrame, rules: DataFrame, names: Sequence[str], side: str) -> DataFrame:
     """The distinct complete names, with the rules that match them and a key for that list."""
     members = with_matching_rules(rows.select(*names).dropna().distinct(), rules, names)
     return materialize(members.withColumn(f"{side}_class", F.col("rules.rule_id")), f"{side}s")

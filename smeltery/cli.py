@@ -1,30 +1,33 @@
 """The command line: ``python -m smeltery <command>``, or the same through spark-submit."""
 
-import argparse
 import logging
 import sys
-from collections.abc import Sequence
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
 from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from smeltery.functions.times import midnight
 from smeltery.operators.quality import QualityGateError
 from smeltery.plans import marts, orders, refresh, sheets, users
 from smeltery.plans.runs import Run, new_run_id
 from smeltery.plans.sql_scripts import ScriptRunner
 from smeltery.queries import all_queries
 from smeltery.session import build_session
-from smeltery.streaming.jobs import STREAMING_JOBS, start_streaming_job
+from smeltery.streaming.jobs import LIVE_TABLES, STREAMING_JOBS, start_streaming_job
 from smeltery.tables.declared import BRONZE_ORDERS, BRONZE_SHEETS, BRONZE_USERS
-from smeltery.tables.lakehouse import Lakehouse
-from smeltery.tables.versioned import VersionedLakehouse
+from smeltery.tables.lakehouse import Lakehouse, Table
+from smeltery.tables.versioned import VersionedLakehouse, VersionedTable
 
 log = logging.getLogger(__name__)
 
 # The exit status when the program worked but the data did not pass its checks.
 CHECKS_FAILED = 3
 
+Action = Callable[[Namespace], int | None]
+
 _FOLDER_JOBS = {
     "workbooks": (sheets.run_gated_job, "reload workbooks, clean, gate, publish sales KPIs"),
     "workbooks-direct": (sheets.run_direct_job, "reload workbooks, publish KPIs of the raw rows"),
@@ -40,21 +43,20 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s", stream=sys.stderr)
     logging.getLogger("smeltery").setLevel(logging.INFO)
-    spark = SparkSession.getActiveSession() or build_session(args.master)
     try:
-        return args.action(spark, args) or 0
+        return args.action(args) or 0
     except QualityGateError as error:
         log.error("%s", error)
         return CHECKS_FAILED
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="smeltery", description="Bronze, silver and gold jobs.")
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="smeltery", description="Bronze, silver and gold jobs.")
     parser.add_argument("--master", help="Spark master, if spark-submit does not set one")
     parser.add_argument("--show", type=int, default=50, metavar="ROWS", help="result rows to print")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    source, lake, run, folder = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    source, lake, run, folder, table = (ArgumentParser(add_help=False) for _ in range(5))
     source.add_argument("--input", default=".", help="folder of <name>.parquet inputs")
     lake.add_argument("--lakehouse", required=True, help="root folder of the layers")
     lake.add_argument("--prefix", default="", help="goes before the layers' database names")
@@ -62,9 +64,10 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--run-id", help="resume this run instead of starting a new one")
     run.add_argument("--stop-after", metavar="STEP", help="bronze, silver or gate")
     folder.add_argument("--folder", help="read the .xlsx or .json files in here instead of --input")
+    table.add_argument("table", help="a versioned bronze table, such as orders")
 
-    def command(name: str, action, summary: str, *parents) -> argparse.ArgumentParser:
-        added = commands.add_parser(name, help=summary, description=summary, parents=parents)
+    def command(name: str, action: Action, summary: str, *shared: ArgumentParser) -> ArgumentParser:
+        added = commands.add_parser(name, help=summary, description=summary, parents=shared)
         added.set_defaults(action=action)
         return added
 
@@ -72,19 +75,24 @@ def _parser() -> argparse.ArgumentParser:
     for name, (job, summary) in _FOLDER_JOBS.items():
         command(name, partial(_folder_job, job), summary, source, lake, run, folder)
     command("refresh", _refresh, "run the orders, workbooks and users jobs", source, lake, run)
+
     command("order-models", _order_models, "rebuild silver and gold orders from bronze", lake)
     command("sheet-models", _sheet_models, "rebuild the spreadsheet models from bronze", lake)
     command("build-user-models", _build_user_models, "build the detailed user models", lake)
     command("test-user-models", _test_user_models, "run the user model's column tests", lake)
-    command("tables", _tables, "list the layers' tables with their row counts", lake)
-
     mart = command("mart", _mart, "rebuild a further gold table from the bronze orders", lake)
     mart.add_argument("name", choices=marts.MARTS)
 
+    command("tables", _tables, "list the layers' tables with their row counts", lake)
     sql = command("sql", _sql, "run a SQL script against the layers", lake)
     sql.add_argument("script", help="file to run, or - for standard input")
     sql.add_argument("--catalog", help="a catalog name that the script puts before layer.table")
 
+    rollback = command("rollback", _rollback, "make an old snapshot the newest", table, lake)
+    rollback.add_argument("snapshot_id", type=int)
+    expire = command("expire", _expire, "fold the history before a UTC day", table, lake)
+    expire.add_argument("day", type=midnight, help="yyyy-MM-dd")
+
     stream = command("stream", _stream, "follow an input as its files land", source, lake, folder)
     stream.add_argument("job", choices=STREAMING_JOBS)
     stream.add_argument("--every", help="keep running at this interval, such as '1 minute'")
@@ -97,85 +105,106 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _lake(spark: SparkSession, args: argparse.Namespace) -> Lakehouse:
-    return VersionedLakehouse(spark, args.lakehouse, args.prefix, args.keep_history)
+def _spark(args: Namespace) -> SparkSession:
+    return SparkSession.getActiveSession() or build_session(args.master)
+
+
+def _lake(args: Namespace) -> Lakehouse:
+    return VersionedLakehouse(_spark(args), args.lakehouse, args.prefix, args.keep_history)
+
+
+def _versioned(args: Namespace) -> VersionedTable:
+    return VersionedTable(_lake(args), Table("bronze", args.table))
 
 
-def _run(args: argparse.Namespace) -> Run:
+def _run(args: Namespace) -> Run:
     run = Run(args.run_id or new_run_id(), args.stop_after)
     log.info("run id: %s", run.id)
     return run
 
 
-def _show(rows: DataFrame, args: argparse.Namespace) -> None:
+def _show(rows: DataFrame, args: Namespace) -> None:
     if rows.columns:
         rows.show(args.show, truncate=False)
 
 
-def _orders(spark, args) -> None:
-    _show(orders.run_orders_job(_lake(spark, args), args.input, _run(args)), args)
+def _orders(args: Namespace) -> None:
+    _show(orders.run_orders_job(_lake(args), args.input, _run(args)), args)
 
 
-def _folder_job(job, spark, args) -> None:
-    _show(job(_lake(spark, args), args.input, _run(args), args.folder), args)
+def _folder_job(job: Callable[..., DataFrame], args: Namespace) -> None:
+    _show(job(_lake(args), args.input, _run(args), args.folder), args)
 
 
-def _refresh(spark, args) -> int:
-    lake = _lake(spark, args)
+def _refresh(args: Namespace) -> int:
+    lake = _lake(args)
     outcomes = refresh.refresh_all(lake, args.input, _run(args))
     _show(outcomes, args)
     _show(refresh.table_sizes(lake), args)
     return 0 if outcomes.where(outcomes.outcome == refresh.GATE_FAILED).isEmpty() else CHECKS_FAILED
 
 
-def _order_models(spark, args) -> None:
-    _show(orders.rebuild_from_bronze(_lake(spark, args)), args)
+def _order_models(args: Namespace) -> None:
+    _show(orders.rebuild_from_bronze(_lake(args)), args)
 
 
-def _mart(spark, args) -> None:
-    lake = _lake(spark, args)
-    _show(marts.publish_mart(lake, args.name, lake.read(BRONZE_ORDERS)), args)
-
-
-def _sheet_models(spark, args) -> None:
-    lake = _lake(spark, args)
+def _sheet_models(args: Namespace) -> None:
+    lake = _lake(args)
     _show(sheets.run_models(lake, lake.read(BRONZE_SHEETS)), args)
 
 
-def _build_user_models(spark, args) -> None:
-    lake = _lake(spark, args)
+def _build_user_models(args: Namespace) -> None:
+    lake = _lake(args)
     _show(users.build_models(lake, lake.read(BRONZE_USERS)), args)
 
 
-def _test_user_models(spark, args) -> int:
-    report = users.run_model_tests(_lake(spark, args))
+def _test_user_models(args: Namespace) -> int:
+    report = users.run_model_tests(_lake(args))
     _show(report, args)
     return 0 if report.where(~report.passed).isEmpty() else CHECKS_FAILED
 
 
-def _tables(spark, args) -> None:
-    _show(refresh.table_sizes(_lake(spark, args)), args)
+def _mart(args: Namespace) -> None:
+    lake = _lake(args)
+    _show(marts.publish_mart(lake, args.name, lake.read(BRONZE_ORDERS)), args)
+
+
+def _tables(args: Namespace) -> None:
+    _show(refresh.table_sizes(_lake(args)), args)
 
 
-def _sql(spark, args) -> None:
+def _sql(args: Namespace) -> None:
     script = sys.stdin.read() if args.script == "-" else Path(args.script).read_text("utf-8")
-    for result in ScriptRunner(_lake(spark, args), args.catalog).run(script):
+    for result in ScriptRunner(_lake(args), args.catalog, LIVE_TABLES).run(script):
         _show(result, args)
 
 
-def _stream(spark, args) -> None:
+def _rollback(args: Namespace) -> None:
+    table = _versioned(args)
+    table.rollback(args.snapshot_id)
+    _show(table.snapshots(), args)
+
+
+def _expire(args: Namespace) -> None:
+    table = _versioned(args)
+    table.expire_snapshots(args.day)
+    for folder in table.batches.obsolete_folders():
+        print(f"no longer needed: {folder}")
+
+
+def _stream(args: Namespace) -> None:
     options = args.every, args.max_files, args.folder
-    start_streaming_job(_lake(spark, args), args.input, args.job, *options).awaitTermination()
+    start_streaming_job(_lake(args), args.input, args.job, *options).awaitTermination()
 
 
-def _query(spark, args) -> None:
-    result = all_queries()[args.name](spark, args.input)
+def _query(args: Namespace) -> None:
+    result = all_queries()[args.name](_spark(args), args.input)
     if args.output:
         result.write.parquet(args.output)
     else:
         _show(result, args)
 
 
-def _list_queries(spark, args) -> None:
+def _list_queries(_: Namespace) -> None:
     for name, query in sorted(all_queries().items()):
         print(f"{name:30}{query.__doc__.splitlines()[0]}")

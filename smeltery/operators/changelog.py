@@ -3,6 +3,9 @@
 The log has one row for each table row that was inserted or deleted: the columns of
 ``schemas.LOG_ENTRY`` and then the row's data, which a delete repeats. A snapshot is one commit.
 Snapshots are ordered by ``committed_at``; their ids carry no order.
+
+Reading a version joins inserts to deletes, without a shuffle if the deletes are few. A caller who
+knows how many the log has at most can say so in ``deletes`` and save counting them.
 """
 
 from datetime import datetime
@@ -11,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from smeltery.functions.money import exact_total, round_money
+from smeltery.operators.combine import broadcast_if_few
 from smeltery.schemas import LOG_ENTRY
 
 INSERT = "insert"
@@ -80,13 +84,15 @@ def commit_time(log: DataFrame, version: Version) -> Column:
     return F.timestamp_micros(F.lit(entry[0]))
 
 
-def read_as_of(log: DataFrame, version: Version | None = None) -> DataFrame:
+def read_as_of(
+    log: DataFrame, version: Version | None = None, deletes: int | None = None
+) -> DataFrame:
     """``row_id`` and the data of the rows that were live at a version, by default the newest."""
     if version is not None:
         log = log.where(F.col("committed_at") <= commit_time(log, version))
     deleted = log.where(F.col("row_op") == DELETE).select("row_id")
     inserted = log.where(F.col("row_op") == INSERT).select("row_id", *data_columns(log))
-    return inserted.join(deleted, "row_id", "left_anti")
+    return inserted.join(broadcast_if_few(deleted, deletes), "row_id", "left_anti")
 
 
 def rows_added_by(log: DataFrame, snapshot_id: int) -> DataFrame:
@@ -95,9 +101,11 @@ def rows_added_by(log: DataFrame, snapshot_id: int) -> DataFrame:
     return log.where(added).select(*data_columns(log))
 
 
-def read_two_versions(log: DataFrame, old: Version, new: Version | None = None) -> DataFrame:
+def read_two_versions(
+    log: DataFrame, old: Version, new: Version | None = None, deletes: int | None = None
+) -> DataFrame:
     """The rows that are live in either version, flagged ``in_old`` and ``in_new``, in one pass."""
-    deletes = log.where(F.col("row_op") == DELETE).select(
+    deleted = log.where(F.col("row_op") == DELETE).select(
         "row_id", F.col("committed_at").alias("_deleted_at")
     )
 
@@ -110,7 +118,7 @@ def read_two_versions(log: DataFrame, old: Version, new: Version | None = None)
 
     return (
         log.where(F.col("row_op") == INSERT)
-        .join(deletes, "row_id", "left")
+        .join(broadcast_if_few(deleted, deletes), "row_id", "left")
         .select(
             "row_id", *data_columns(log), is_live(old).alias("in_old"), is_live(new).alias("in_new")
         )
@@ -150,6 +158,6 @@ def fold_into(log: DataFrame, base: Row) -> DataFrame:
         "committed_at": base_time,
         "operation": F.lit(base.operation),
     }
-    return log.join(gone, "row_id", "left_anti").withColumns(
+    return log.join(broadcast_if_few(gone), "row_id", "left_anti").withColumns(
         {name: F.when(is_folded, value).otherwise(F.col(name)) for name, value in as_base.items()}
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from smeltery.session import shuffle_width
 
 COPIES_PER_CHUNK = 10_000
-# The most key hashes, of 8 bytes each, that are ever broadcast.
+# The most ids or key hashes, of 8 bytes each, that are ever broadcast.
 BROADCAST_KEYS = 2_000_000
 
 
@@ -27,6 +27,16 @@ def join_with_nulls(
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def broadcast_if_few(ids: DataFrame, at_most: int | None = None) -> DataFrame:
+    """Rows of a few numbers each, marked for broadcast if they are few. Otherwise a join shuffles.
+
+    Spark takes a filtered table to be as large as the whole, and would find out better only after
+    shuffling the other side too. The rows are counted unless ``at_most`` gives a bound.
+    """
+    count = ids.count() if at_most is None else at_most
+    return F.broadcast(ids) if count <= BROADCAST_KEYS else ids
+
+
 class TouchedKeys:
     """Splits a large table into the rows that an increment may affect and those that it cannot.
 

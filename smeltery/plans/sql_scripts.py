@@ -9,7 +9,7 @@ Parquet, so they are recognised here and handed to the table itself:
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import ExitStack, suppress
 from datetime import UTC, datetime
 
@@ -52,10 +52,19 @@ def split_statements(script: str) -> list[str]:
 
 
 class ScriptRunner:
-    """Runs SQL on a lakehouse. Names may be preceded by ``catalog``, if one is given."""
+    """Runs SQL on a lakehouse. Names may be preceded by ``catalog``, if one is given.
 
-    def __init__(self, lake: Lakehouse, catalog: str | None = None):
+    ``views`` gives further ``layer.table`` names that scripts can read.
+    """
+
+    def __init__(
+        self,
+        lake: Lakehouse,
+        catalog: str | None = None,
+        views: Mapping[str, Callable[[Lakehouse], DataFrame]] | None = None,
+    ):
         self._lake = lake
+        self._views = views or {}
         qualifier = rf"(?:{re.escape(catalog)}\.)?" if catalog else ""
         layer = rf"(?<![\w.]){qualifier}(?P<layer>{'|'.join(LAYERS)})"
         table = rf"{layer}\.(?P<name>\w+)\b"
@@ -113,7 +122,8 @@ class ScriptRunner:
         if versioned is None:
             if part or version is not None:
                 raise ValueError(f"{table} is not a versioned table")
-            return None
+            view = self._views.get(str(table))
+            return view(self._lake) if view else None
         if part == "snapshots":
             return versioned.snapshots()
         if part == "history":

@@ -1,5 +1,7 @@
 """The streaming jobs, each fed a whole input in several deliveries with a restart between them."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from smeltery.access.rules import rule_set
@@ -85,8 +87,8 @@ STREAM_LOG_REPLICA_SQL = f"FROM {sql.live_rows()}"
 def stream_denial_bursts(spark: SparkSession, input_dir: str) -> DataFrame:
     """Alert on accounts that are denied five times or more within a ten-minute window."""
     rules = rule_set(read_input(spark, input_dir, "access_rules"))
-    bursts = DenialBursts(Lakehouse.scratch(spark), rules)
-    replay(read_input(spark, input_dir, "access_requests"), bursts.apply)
+    bursts = DenialBursts(Lakehouse.scratch(spark))
+    replay(read_input(spark, input_dir, "access_requests"), partial(bursts.apply, rules=rules))
     return bursts.alerts.read()
 
 

@@ -36,11 +36,12 @@ def build_session(
 
 def apply_defaults(spark: SparkSession) -> None:
     """Give the settings that the jobs care about a value, unless the session has its own."""
+    listing_tasks = max(core_count(spark), 16)
     defaults = {
         # INT96 timestamps carry no statistics, so time filters could not skip row groups.
         "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
         # Listing a partitioned table would otherwise start one task per folder.
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(core_count(spark)),
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(listing_tasks),
         # A repeated JSON key would otherwise make its whole page unreadable.
         "spark.sql.variant.allowDuplicateKeys": "true",
     }
@@ -91,12 +92,12 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
 
 def spread(rows: DataFrame, key: str) -> DataFrame:
-    """Deal rows that are costly to process out to all cores, if their few files would not.
+    """Deal scanned rows that are costly to process out to all cores, if the scan would not.
 
-    Input of many files is left as it is, so large input is never shuffled for this.
+    Large input has more splits than there are cores, so it is never shuffled for this.
     """
     cores = core_count(rows.sparkSession)
-    return rows.repartition(cores, key) if len(rows.inputFiles()) < cores else rows
+    return rows.repartition(cores, key) if rows.rdd.getNumPartitions() < cores else rows
 
 
 def in_parallel(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:

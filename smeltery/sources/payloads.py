@@ -1,7 +1,8 @@
 """JSON pages of the users API as bronze rows, and reports on what the pages held."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from smeltery.functions.json_values import (
     json_type,
@@ -41,7 +42,7 @@ def read_pages(spark: SparkSession, input_dir: str, folder: str | None = None) -
     return pages_in_folder(spark.read, folder)
 
 
-def pages_in_folder(reader, folder: str) -> DataFrame:
+def pages_in_folder(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
     """Files as pages through ``spark.read`` or ``spark.readStream``.
 
     A file counts as fetched when it was last changed, and a hash of its path is its page number.

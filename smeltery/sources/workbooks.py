@@ -6,9 +6,10 @@ from datetime import datetime
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.streaming import DataStreamReader
 
 from smeltery.functions.text import if_matching
 from smeltery.functions.times import stamp
@@ -47,7 +48,7 @@ def read_workbooks(spark: SparkSession, input_dir: str, folder: str | None = Non
     return workbooks_in_folder(spark.read, folder)
 
 
-def workbooks_in_folder(reader, folder: str) -> DataFrame:
+def workbooks_in_folder(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
     """Uploads through ``spark.read`` or ``spark.readStream``. Spark skips files of zero bytes."""
     options = {"pathGlobFilter": "*.[xX][lL][sS][xX]", "recursiveFileLookup": "true"}
     files = reader.format("binaryFile").schema(_BINARY_FILE).options(**options).load(folder)

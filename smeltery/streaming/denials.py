@@ -24,10 +24,7 @@ class DenialBursts:
     Each request counts once, and one that arrives late corrects the alert of its window.
     """
 
-    def __init__(
-        self, lake: Lakehouse, rules: DataFrame, window_seconds: int = 600, min_denials: int = 5
-    ):
-        self._rules = rules
+    def __init__(self, lake: Lakehouse, window_seconds: int = 600, min_denials: int = 5):
         self._window_micros = window_seconds * MICROS_PER_SECOND
         self._min_denials = min_denials
         self.decisions = RecordTable(lake, DECISIONS, "request_id")
@@ -35,8 +32,8 @@ class DenialBursts:
         # A window's count only grows, so the greater count is the newer alert.
         self.alerts = KeyedTable(lake, ALERTS, _WINDOW, ["requests"])
 
-    def apply(self, increment: str, requests: DataFrame) -> None:
-        decisions = self.decisions.add(increment, decide(requests, self._rules))
+    def apply(self, increment: str, requests: DataFrame, rules: DataFrame) -> None:
+        decisions = self.decisions.add(increment, decide(requests, rules))
         micros = F.unix_micros("requested_at")
         window_start = F.timestamp_micros(micros - F.pmod(micros, F.lit(self._window_micros)))
         counts = decisions.groupBy("user_name", window_start.alias("window_start")).agg(

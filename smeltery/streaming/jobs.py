@@ -1,11 +1,14 @@
 """The streaming jobs by name: which input each one follows, and what it does with an increment."""
 
 from collections.abc import Callable
+from functools import partial
 from typing import NamedTuple
 
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from smeltery.access.rules import rule_set
+from smeltery.models.sheets import is_kept
 from smeltery.plans.incremental import (
     LiveBronzeOrders,
     LiveOrderKpis,
@@ -31,7 +34,8 @@ class StreamingJob(NamedTuple):
 
 
 def _denial_bursts(lake: Lakehouse, input_dir: str) -> Apply:
-    return DenialBursts(lake, rule_set(read_input(lake.spark, input_dir, "access_rules"))).apply
+    rules = rule_set(read_input(lake.spark, input_dir, "access_rules"))
+    return partial(DenialBursts(lake).apply, rules=rules)
 
 
 STREAMING_JOBS = {
@@ -43,6 +47,23 @@ STREAMING_JOBS = {
     "replica": StreamingJob("order_log", lambda lake, _: LogReplica(lake, ORDERS_REPLICA).apply),
     "denials": StreamingJob("access_requests", _denial_bursts),
 }
+
+# How to read what these jobs keep in batches. Their gold tables are plain ones.
+LIVE_TABLES: dict[str, Callable[[Lakehouse], DataFrame]] = {
+    "bronze.live_orders": lambda lake: LiveBronzeOrders(lake).bronze.read(),
+    "bronze.live_excel_orders": lambda lake: LiveSheetKpis(lake).bronze.rows(),
+    "bronze.live_city_users": lambda lake: LiveUsersSummary(lake).bronze.rows(),
+    "bronze.orders_replica": lambda lake: LogReplica(lake, ORDERS_REPLICA).read(),
+    "silver.live_orders": lambda lake: LiveSilverOrders(lake).silver.read(),
+    "silver.live_kpi_orders": lambda lake: LiveOrderKpis(lake).silver.read(),
+    "silver.live_excel_orders": lambda lake: LiveSheetKpis(lake).silver.read().where(is_kept()),
+    "silver.live_city_users": lambda lake: LiveUsersSummary(lake).silver.read(),
+    "audit.live_unreadable_order_times": lambda lake: LiveBronzeOrders(lake).unreadable.read(),
+    "audit.live_rejected_workbooks": lambda lake: LiveSheetKpis(lake).rejected.rows(),
+    "audit.live_city_users_rejected_pages": lambda lake: LiveUsersSummary(lake).rejected.rows(),
+    "audit.denial_alerts": lambda lake: DenialBursts(lake).alerts.read(),
+}
+
 _FOLDER_READERS = {"workbook_files": workbooks_in_folder, "user_payloads": pages_in_folder}
 
 

@@ -74,11 +74,15 @@ class BatchedTable:
         self._write("rewrite", rows, None, note)
 
     def rows(self) -> DataFrame:
-        return self._read(self.live_paths())
+        return self.read_folders(self.live_paths())
 
     def batch_rows(self, batch: str) -> DataFrame:
         """One batch as it was added, even if a rewrite has since taken its place."""
-        return self._read(self._paths_of(batch))
+        return self.read_folders(self._paths_of(batch))
+
+    def read_folders(self, paths: Sequence[str]) -> DataFrame:
+        reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", "true")
+        return reader.parquet(*paths)
 
     def last_note(self) -> dict:
         """The note of the newest write; empty if there has been none."""
@@ -86,7 +90,7 @@ class BatchedTable:
         return json.loads(self._files.read_text(f"{newest.path}/{_MARKER}")) if newest else {}
 
     def live_paths(self) -> list[str]:
-        """The folders that hold the table's rows now."""
+        """The folders that hold the table's rows now, newest first."""
         paths, replaced = [], set()
         for folder in self._complete_newest_first():
             if self.partition_by:
@@ -121,10 +125,6 @@ class BatchedTable:
         rows.write.partitionBy(*subfolders).parquet(path)
         self._files.write_text(f"{path}/{_MARKER}", json.dumps(note()))
 
-    def _read(self, paths: Sequence[str]) -> DataFrame:
-        reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", "true")
-        return reader.parquet(*paths)
-
     def _folders(self) -> list[_Folder]:
         matches = filter(None, map(_FOLDER_NAME.fullmatch, self._files.names(self.location)))
         return [_Folder(int(m[1]), m[2], f"{self.location}/{m[0]}") for m in matches]

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from smeltery.operators.combine import TouchedKeys
+from smeltery.operators.combine import TouchedKeys, stack
 from smeltery.operators.dedup import dedup_latest, quick_to_sort
 from smeltery.schemas import STRING, columns, conform
 from smeltery.tables.batched import BatchedTable
@@ -76,9 +76,19 @@ class KeyedTable:
         return self.read_with_origin().select(*self._table.schema.names)
 
     def read_with_origin(self) -> DataFrame:
-        """The table with the ``merged_in`` and ``replaced`` of each row."""
-        rows, is_folded = self.batches.rows(), len(self.batches.live_paths()) == 1
-        return rows if is_folded else dedup_latest(rows, self._keys, self._order)
+        """The table with the ``merged_in`` and ``replaced`` of each row.
+
+        The oldest folder has one row per key, so only keys that were merged since need deciding.
+        """
+        paths = self.batches.live_paths()
+        base = self.batches.read_folders(paths[-1:])
+        if len(paths) <= 1:
+            return base
+        merged = self.batches.read_folders(paths[:-1])
+        touched = TouchedKeys(merged, self._keys)
+        contested = stack([merged, touched.affected(base, self._keys)])
+        settled = touched.unaffected(base, self._keys)
+        return stack([settled, dedup_latest(contested, self._keys, self._order)])
 
     def fold(self) -> None:
         """Store the table as one row per key, after which reading it needs no shuffle."""

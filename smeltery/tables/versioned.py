@@ -37,6 +37,7 @@ class _Head:
 
     data_ddl: str
     writes: int = 0
+    deletes: int = 0
     snapshot_id: int = 0
     row_id: int = 0
     micros: int = 0
@@ -85,17 +86,17 @@ class VersionedTable:
 
     def read(self, version: Version | None = None) -> DataFrame:
         """The rows, with their ``row_id``, at a snapshot id or time; by default the newest."""
-        return changelog.read_as_of(self.log(), self._readable(version))
+        return changelog.read_as_of(self.log(), self._readable(version), self._head().deletes)
 
     def append(self, rows: DataFrame) -> Commit:
-        return self._commit("append", inserts=rows)
+        return self._commit("append", self._inserts(rows))
 
     def overwrite(self, rows: DataFrame, condition: Column | None = None) -> Commit:
         """Replace all rows, or those that meet a condition, in one commit."""
         replaced = self.read() if condition is None else self.read().where(condition)
         if replaced.isEmpty():
             return self.append(rows)
-        return self._commit("overwrite", inserts=rows, deletes=replaced)
+        return self._commit("overwrite", stack([self._inserts(rows), self._deletes(replaced)]))
 
     def delete_where(self, condition: Column) -> Commit:
         """Delete the rows for which the condition is true; those for which it is null stay."""
@@ -103,7 +104,7 @@ class VersionedTable:
 
     def delete_rows(self, rows: DataFrame) -> Commit:
         """Delete a selection of the rows that ``read()`` gives."""
-        return self._commit("delete", deletes=rows)
+        return self._commit("delete", self._deletes(rows))
 
     def restore_rows(self, version: Version, condition: Column) -> Commit:
         """Append the matching rows of an old version. Doing it twice doubles them."""
@@ -117,10 +118,11 @@ class VersionedTable:
 
     def rollback(self, version: Version) -> Commit:
         """Make an old version the newest in one overwrite, which holds only the difference."""
-        rows = changelog.read_two_versions(self.log(), self._readable(version))
-        return self._commit(
-            "overwrite", inserts=rows.where(~F.col("in_new")), deletes=rows.where(~F.col("in_old"))
-        )
+        old, deletes = self._readable(version), self._head().deletes
+        rows = changelog.read_two_versions(self.log(), old, deletes=deletes)
+        row_op = F.when(F.col("in_old"), INSERT).otherwise(DELETE)
+        changes = rows.where(F.col("in_old") != F.col("in_new")).withColumn("row_op", row_op)
+        return self._commit("overwrite", changes)
 
     def expire_snapshots(self, cut_off: datetime) -> int | None:
         """Fold the commits up to a time into the newest of them, and return that one's id.
@@ -148,24 +150,24 @@ class VersionedTable:
         # A base in which the table was empty has no log entry to be found by.
         return base_time if version == head.base_id else version
 
-    def _commit(
-        self, operation: str, inserts: DataFrame | None = None, deletes: DataFrame | None = None
-    ) -> Commit:
-        head, entries = self._head(), []
-        if inserts is not None:
-            # Ids are drawn in the task that writes them, so a task that is run again stays unique.
-            row_id = F.monotonically_increasing_id() + (head.row_id + 1)
-            inserts = conform(inserts, self.schema, self.name)
-            entries.append(inserts.withColumns({"row_id": row_id, "row_op": F.lit(INSERT)}))
-        if deletes is not None:
-            deletes = deletes.select("row_id", *self.schema.names)
-            entries.append(deletes.withColumn("row_op", F.lit(DELETE)))
-        snapshot = {
+    def _inserts(self, rows: DataFrame) -> DataFrame:
+        unnumbered = {"row_id": F.lit(None).cast("bigint"), "row_op": F.lit(INSERT)}
+        return conform(rows, self.schema, self.name).withColumns(unnumbered)
+
+    def _deletes(self, rows: DataFrame) -> DataFrame:
+        return rows.select("row_id", *self.schema.names).withColumn("row_op", F.lit(DELETE))
+
+    def _commit(self, operation: str, changes: DataFrame) -> Commit:
+        head = self._head()
+        # Ids are drawn in the task that writes them, so they stay unique if it has to run again.
+        new_id = F.monotonically_increasing_id() + (head.row_id + 1)
+        entry = {
+            "row_id": F.when(F.col("row_op") == INSERT, new_id).otherwise(F.col("row_id")),
             "snapshot_id": F.lit(head.snapshot_id + 1),
             "committed_at": F.lit(from_micros(max(time.time_ns() // 1000, head.micros + 1))),
             "operation": F.lit(operation),
         }
-        commit = self._store(stack(entries).withColumns(snapshot))
+        commit = self._store(changes.withColumns(entry))
         log.info("%s on %s: %s", operation, self.name, commit)
         return commit
 
@@ -181,7 +183,8 @@ class VersionedTable:
         )
 
         def next_head() -> dict:
-            note = asdict(replace(head, writes=head.writes + 1))
+            deletes = head.deletes + written.get["deleted_rows"]
+            note = asdict(replace(head, writes=head.writes + 1, deletes=deletes))
             for name in ("snapshot_id", "row_id", "micros"):
                 note[name] = max(note[name], written.get[name] or 0)
             return note

@@ -1,7 +1,7 @@
 import pytest
 
 from smeltery.cli import CHECKS_FAILED, main
-from tests.support.inputs import batch_record, ten_orders, write_inputs
+from tests.support.inputs import api_user, batch_record, page, ten_orders, write_inputs
 
 
 @pytest.fixture
@@ -39,6 +39,16 @@ def test_with_history_a_bad_load_can_be_undone_in_sql(place, tmp_path, capsys):
         assert "4580.0" in capsys.readouterr().out
 
 
+def test_a_second_user_load_can_be_rolled_back_and_expired(place, tmp_path, capsys):
+    input_dir = write_inputs(tmp_path / "in", user_payloads=[page(1, [api_user(1)])])
+    load = ["users", "--input", input_dir, "--stop-after", "bronze", "--keep-history"]
+    check = [["build-user-models"], ["test-user-models"]]
+    commands = [load, load, *check, ["rollback", "raw_users", "1"], *check]
+    assert [main([*command, *place]) for command in commands] == [0, 0, 0, CHECKS_FAILED, 0, 0, 0]
+    assert main(["expire", "raw_users", "2999-01-01", *place]) == 0
+    assert capsys.readouterr().out.count("no longer needed") == 3
+
+
 def test_a_failed_gate_sets_the_exit_status(place, tmp_path, caplog):
     input_dir = write_inputs(tmp_path / "in", order_batches=[batch_record(1, "a", 0.0)])
     assert main(["orders", "--input", input_dir, *place]) == CHECKS_FAILED

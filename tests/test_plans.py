@@ -5,6 +5,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from smeltery.operators import combine
 from smeltery.plans import sheets
 from smeltery.queries import all_queries
 from smeltery.session import scratch_location
@@ -44,6 +45,12 @@ def test_time_travel_filters_reach_the_scans(plan_of):
         assert "LessThanOrEqual(committed_at" in filters and "EqualTo(row_op" in filters
 
 
+def test_deletes_are_broadcast_only_while_they_are_few(plan_of, monkeypatch):
+    assert "Exchange" not in steps(plan_of("read_as_of"))
+    monkeypatch.setattr(combine, "BROADCAST_KEYS", 0)
+    assert "BroadcastExchange" not in steps(plan_of("read_as_of"))
+
+
 def test_the_two_channels_are_reconciled_in_one_shuffle(plan_of):
     assert steps(plan_of("channel_reconciliation")).count("Exchange") == 1
 
@@ -74,7 +81,8 @@ def test_one_city_is_read_from_its_partition_alone(lake, plan_of):
         "snapshot_diff",
     ],
 )
-def test_nothing_forces_a_broadcast_a_cross_join_or_python(plan_of, query):
+def test_large_input_meets_no_broadcast_cross_join_or_python(plan_of, monkeypatch, query):
+    monkeypatch.setattr(combine, "BROADCAST_KEYS", 0)
     assert not re.findall("Broadcast|Cartesian|Python|Arrow", " ".join(steps(plan_of(query))))
 
 

@@ -8,10 +8,11 @@ from pyspark.errors import StreamingQueryException
 
 from smeltery.files import Files
 from smeltery.plans import incremental
+from smeltery.plans.sql_scripts import ScriptRunner
 from smeltery.session import small_table, unique_name
 from smeltery.streaming.denials import DenialBursts
 from smeltery.streaming.follow import replay
-from smeltery.streaming.jobs import ORDERS_REPLICA, STREAMING_JOBS, start_streaming_job
+from smeltery.streaming.jobs import LIVE_TABLES, ORDERS_REPLICA, STREAMING_JOBS, start_streaming_job
 from smeltery.streaming.replica import LogReplica
 from tests.support.compare import rows_of
 from tests.support.inputs import (
@@ -132,11 +133,16 @@ def test_late_requests_correct_an_alert_and_copies_do_not(lake, tmp_path, delive
     def requests(ids, privilege="DELETE") -> list[dict]:
         return [{"request_id": n, "requested_at": DAY_1, "privilege": privilege} for n in ids]
 
-    alerts = DenialBursts(lake, rules=None).alerts
+    alerts = DenialBursts(lake).alerts
     deliver("denials", requests([1, 2, 3, 4, 5, 5]))
     assert rows_of(alerts.read()) == [(None, DAY_1, 5, 5)]
     deliver("denials", requests([1, 6]) + requests([7], "SELECT"), stop_at="denial_alerts")
-    assert rows_of(alerts.read()) == [(None, DAY_1, 6, 7)]
+    in_sql = ScriptRunner(lake, views=LIVE_TABLES).execute("TABLE audit.denial_alerts")
+    assert rows_of(alerts.read()) == rows_of(in_sql) == [(None, DAY_1, 6, 7)]
+
+
+def test_live_tables_are_empty_until_their_job_has_run(lake):
+    assert all(read(lake).isEmpty() for read in LIVE_TABLES.values())
 
 
 def test_raw_files_can_be_followed_one_per_increment(lake, tmp_path):

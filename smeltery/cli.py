@@ -63,6 +63,7 @@ def _parser() -> ArgumentParser:
     lake.add_argument("--keep-history", action="store_true", help="version new bronze tables")
     run.add_argument("--run-id", help="resume this run instead of starting a new one")
     run.add_argument("--stop-after", metavar="STEP", help="bronze, silver or gate")
+    run.add_argument("--retry-delay", type=float, default=60, help="seconds before a retry")
     folder.add_argument("--folder", help="read the .xlsx or .json files in here instead of --input")
     table.add_argument("table", help="a versioned bronze table, such as orders")
 
@@ -118,7 +119,7 @@ def _versioned(args: Namespace) -> VersionedTable:
 
 
 def _run(args: Namespace) -> Run:
-    run = Run(args.run_id or new_run_id(), args.stop_after)
+    run = Run(args.run_id or new_run_id(), args.stop_after, args.retry_delay)
     log.info("run id: %s", run.id)
     return run
 

@@ -6,7 +6,7 @@ constant share on average, so a chain of n nodes takes about log n passes where
 id would take n. See Bögeholz, Brand and Todor, "In-database connected component analysis", 2020.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.session import materialize
@@ -44,7 +44,7 @@ def _stored_edges(edges: DataFrame) -> DataFrame:
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    def lot(end: str):
+    def lot(end: str) -> Column:
         return F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("node"))
 
     offers = edges.select(

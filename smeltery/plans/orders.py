@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from smeltery.models import orders
 from smeltery.operators.quality import quality_gate
 from smeltery.plans.runs import Run
-from smeltery.session import in_parallel, materialize
+from smeltery.session import in_parallel, materialize, spread
 from smeltery.sources.inputs import has_input, read_input
 from smeltery.sources.order_batches import type_order_batches, unreadable_order_times
 from smeltery.tables.declared import (
@@ -22,7 +22,8 @@ from smeltery.tables.lakehouse import Lakehouse
 
 log = logging.getLogger(__name__)
 
-HISTORY_LOAD = "history"
+# No run id can begin with an underscore, so no run can overwrite this load.
+HISTORY_LOAD = "_history"
 
 
 def run_orders_job(lake: Lakehouse, input_dir: str, run: Run | None = None) -> DataFrame:
@@ -58,8 +59,8 @@ def rebuild_from_bronze(lake: Lakehouse) -> DataFrame:
 
 def load_history(lake: Lakehouse, history: DataFrame) -> None:
     """Start bronze with orders that were loaded elsewhere. This happens once per lakehouse."""
-    copy = {"bronze": lambda: lake.put_partition(BRONZE_ORDERS, HISTORY_LOAD, history)}
-    Run(HISTORY_LOAD).execute(lake, "orders", copy)
+    copy = {"bronze": lambda: lake.put_partition(BRONZE_ORDERS, HISTORY_LOAD, spread(history))}
+    Run("once").execute(lake, "order-history", copy)
 
 
 def load_batches(lake: Lakehouse, batches: DataFrame, load_id: str) -> int:

@@ -2,6 +2,7 @@
 
 import logging
 import re
+import time
 from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
@@ -24,11 +25,13 @@ def new_run_id() -> str:
 class Run:
     """One run of a job. Give the id of an earlier run to resume it.
 
-    ``stop_after`` ends the run early, once the step of that name has finished.
+    ``stop_after`` ends the run early, once the step of that name has finished. ``retry_delay`` is
+    the number of seconds to wait before a failed step is tried again.
     """
 
     id: str = field(default_factory=new_run_id)
     stop_after: str | None = None
+    retry_delay: float = 0
 
     def __post_init__(self):
         if not re.fullmatch(r"[A-Za-z0-9][\w-]*", self.id):
@@ -45,7 +48,7 @@ class Run:
         for name, step in steps.items():
             marker = lake.location("_runs", job, self.id, name)
             if not lake.files.exists(marker):
-                _with_one_retry(f"{job}.{name}", step)
+                _with_one_retry(f"{job}.{name}", step, self.retry_delay)
                 lake.files.write_text(marker, datetime.now(UTC).isoformat())
                 log.info("run %s finished %s.%s", self.id, job, name)
             if name == self.stop_after:
@@ -63,11 +66,13 @@ def gate_may_fail() -> Iterator[Counter[str]]:
         violations.update(error.violations)
 
 
-def _with_one_retry(name: str, step: Callable[[], object]) -> None:
+def _with_one_retry(name: str, step: Callable[[], object], delay: float) -> None:
+    """Bad data would only fail in the same way again, so it is not retried."""
     try:
         step()
     except (QualityGateError, SchemaError):
         raise
     except Exception as error:
         log.warning("%s failed and is tried once more: %s", name, error)
+        time.sleep(delay)
         step()

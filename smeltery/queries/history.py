@@ -15,6 +15,7 @@ from smeltery.plans.recovery import (
 from smeltery.plans.runs import Run
 from smeltery.queries import sql_parts as sql
 from smeltery.reports.revenue import compare_categories, restate_kpis
+from smeltery.session import spread
 from smeltery.sources.inputs import read_input
 from smeltery.tables.declared import BRONZE_ORDERS
 from smeltery.tables.lakehouse import Lakehouse, Table
@@ -46,7 +47,7 @@ def _is_lost() -> Column:
 
 def _drill(rows: DataFrame, name: str) -> RecoveryDrill:
     table = VersionedTable(Lakehouse.scratch(rows.sparkSession), Table("bronze", name, rows.schema))
-    table.append(rows)
+    table.append(spread(rows))
     return run_recovery_drill(table, _is_lost())
 
 

@@ -91,13 +91,14 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
 
-def spread(rows: DataFrame, key: str) -> DataFrame:
-    """Deal scanned rows that are costly to process out to all cores, if the scan would not.
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal scanned rows out to all cores if their files have too few splits to keep them busy.
 
-    Large input has more splits than there are cores, so it is never shuffled for this.
+    That pays before costly decoding, and before storing a table that many steps will read. Large
+    input has more splits than there are cores, so it is never shuffled for this.
     """
     cores = core_count(rows.sparkSession)
-    return rows.repartition(cores, key) if rows.rdd.getNumPartitions() < cores else rows
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
 
 
 def in_parallel(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:

@@ -59,7 +59,7 @@ def pages_in_folder(reader: DataFrameReader | DataStreamReader, folder: str) ->
 
 def page_elements(pages: DataFrame) -> DataFrame:
     """One row per array element of every usable page, with ``element_index`` and ``element``."""
-    elements = _exploded(_parsed(spread(pages, "payload_id")), "element")
+    elements = _exploded(_parsed(spread(pages)), "element")
     return elements.where(F.isnotnull("element_index"))
 
 
@@ -164,7 +164,7 @@ def _exploded(parsed: DataFrame, name: str) -> DataFrame:
 def _with_user(pages: DataFrame) -> DataFrame:
     """Exploded pages with the declared fields in ``user``, which is null for a non-object."""
     payload = keep_number_spelling(F.col("payload"))
-    pages = spread(pages, "payload_id").withColumn("payload", payload)
+    pages = spread(pages).withColumn("payload", payload)
     return _exploded(_parsed(pages, USER_OBJECT), "user")
 
 

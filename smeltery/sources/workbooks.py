@@ -116,7 +116,7 @@ def decode_workbooks(uploads: DataFrame) -> DecodedWorkbooks:
 
     The result is stored, because decoding costs far more than anything that is done with it.
     """
-    uploads = spread(uploads, "file_path").select(
+    uploads = spread(uploads).select(
         "file_path", "uploaded_at", F.sha2("file_bytes", 256).alias("digest"), "file_bytes"
     )
     schema = to_arrow_schema(_DECODED)

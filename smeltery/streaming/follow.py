@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
 from smeltery.files import Files
-from smeltery.session import scratch_location
+from smeltery.session import scratch_location, spread
 
 Apply = Callable[[str, DataFrame], None]
 
@@ -48,7 +48,7 @@ def replay(rows: DataFrame, apply: Apply, deliveries: int = 3) -> None:
     spark = rows.sparkSession
     root = scratch_location(spark, "replay")
     files = Files(spark, root)
-    dealt = rows.withColumn("delivery", F.floor(F.rand(seed=1) * deliveries))
+    dealt = spread(rows).withColumn("delivery", F.floor(F.rand(seed=1) * deliveries))
     dealt.write.partitionBy("delivery").parquet(f"{root}/waiting")
 
     files.make_folder(f"{root}/landed")

@@ -20,6 +20,10 @@ _MARKER = "_COMPLETE"
 _FOLDER_NAME = re.compile(r"(\d+)\.(?:rewrite|batch\.([\w-]+))")
 
 
+class ConcurrentWriteError(RuntimeError):
+    """Another writer changed the table meanwhile, so this write was abandoned."""
+
+
 class _Folder(NamedTuple):
     number: int
     batch: str | None
@@ -58,20 +62,25 @@ class BatchedTable:
         rows: DataFrame,
         split_by: Column | None = None,
         note: Callable[[], dict] = dict,
-    ) -> None:
-        """Store a batch, unless one of that name is stored already.
+    ) -> bool:
+        """Store a batch unless one of that name is stored already, and say whether it was new.
 
         No file spans two values of ``split_by``. ``note`` is called once the rows are written, and
         its result is kept with the batch.
         """
         if not re.fullmatch(r"[\w-]+", batch):
             raise ValueError(f"a batch name has only letters, digits, _ and -, unlike {batch!r}")
-        if not self.has(batch):
-            self._write(f"batch.{batch}", rows, split_by, note)
-
-    def rewrite(self, rows: DataFrame, note: Callable[[], dict] = dict) -> None:
-        """Switch to ``rows``, which may come from the table itself, in one step."""
-        self._write("rewrite", rows, None, note)
+        if self.has(batch):
+            return False
+        self._complete(self._write(f"batch.{batch}", rows, split_by), note())
+        return True
+
+    def rewrite(self, rows: DataFrame, read_from: Sequence[str], note: dict | None = None) -> None:
+        """Switch to ``rows`` in one step, if ``read_from`` are still the table's live paths."""
+        path = self._write("rewrite", rows, None)
+        if self.live_paths() != list(read_from):
+            raise ConcurrentWriteError(f"{self.location} changed while it was being rewritten")
+        self._complete(path, note or {})
 
     def rows(self) -> DataFrame:
         return self.read_folders(self.live_paths())
@@ -113,9 +122,7 @@ class BatchedTable:
         in_use = {path.rpartition("/")[0] for path in live} if self.partition_by else set(live)
         return [folder.path for folder in self._folders() if folder.path not in in_use]
 
-    def _write(
-        self, label: str, rows: DataFrame, split_by: Column | None, note: Callable[[], dict]
-    ) -> None:
+    def _write(self, label: str, rows: DataFrame, split_by: Column | None) -> str:
         number = max((folder.number for folder in self._folders()), default=0) + 1
         path = f"{self.location}/{number:08d}.{label}"
         subfolders = {"part": F.col(self.partition_by)} if self.partition_by else {}
@@ -123,7 +130,13 @@ class BatchedTable:
             subfolders["split"] = split_by
         rows = conform(rows, self.schema, self.location).withColumns(subfolders)
         rows.write.partitionBy(*subfolders).parquet(path)
-        self._files.write_text(f"{path}/{_MARKER}", json.dumps(note()))
+        return path
+
+    def _complete(self, path: str, note: dict) -> None:
+        """Make a folder count. A writer that has been overtaken, such as a hung job, gives way."""
+        if self._folders()[-1].path != path:
+            raise ConcurrentWriteError(f"another write to {self.location} has begun")
+        self._files.write_text(f"{path}/{_MARKER}", json.dumps(note))
 
     def _folders(self) -> list[_Folder]:
         matches = filter(None, map(_FOLDER_NAME.fullmatch, self._files.names(self.location)))

@@ -92,7 +92,8 @@ class KeyedTable:
 
     def fold(self) -> None:
         """Store the table as one row per key, after which reading it needs no shuffle."""
-        self.batches.rewrite(self.read_with_origin())
+        paths = self.batches.live_paths()
+        self.batches.rewrite(self.read_with_origin(), paths)
 
     def merge(self, increment: str, rows: DataFrame) -> None:
         """Upsert rows. One that is no later than the stored row of its key changes nothing."""
@@ -163,8 +164,9 @@ class TotalsTable:
         return self._summed(touched.affected(self.batches.rows(), self._keys))
 
     def adjust(self, increment: str, adjustments: DataFrame) -> None:
-        if len(self.batches.live_paths()) >= self._fold_after:
-            self.batches.rewrite(self.read())
+        paths = self.batches.live_paths()
+        if len(paths) >= self._fold_after:
+            self.batches.rewrite(self.read(), paths)
         self.batches.add(increment, adjustments)
 
     def _summed(self, rows: DataFrame) -> DataFrame:

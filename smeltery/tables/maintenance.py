@@ -32,16 +32,18 @@ def compact_files(table: BatchedTable, target_bytes: int = TARGET_FILE_BYTES) ->
 
     Returns whether there was anything to do.
     """
+    paths = table.live_paths()
+    stored = table.read_folders(paths)
     part = (F.col(table.partition_by) if table.partition_by else F.lit("all")).alias("_part")
-    plan = materialize(_plan_pieces(data_files(table.rows(), by=part), target_bytes), "compaction")
+    plan = materialize(_plan_pieces(data_files(stored, by=part), target_bytes), "compaction")
     pieces = plan.agg(F.max("_pieces_so_far")).first()[0]
     if pieces is None:
         return False
 
     place = {"_file": F.col("_metadata.file_path"), "_row": F.col("_metadata.row_index")}
     piece = F.col("_first_piece") + F.floor(F.col("_start") + F.col("_row") * F.col("_per_row"))
-    rows = table.rows().withColumns(place).join(plan, "_file")
-    table.rewrite(rows.repartitionById(pieces, piece.cast("int")))
+    rows = stored.withColumns(place).join(plan, "_file")
+    table.rewrite(rows.repartitionById(pieces, piece.cast("int")), paths)
     return True
 
 

@@ -15,7 +15,7 @@ from smeltery.operators import changelog
 from smeltery.operators.changelog import DELETE, INSERT, UnknownSnapshotError, Version
 from smeltery.operators.combine import repeat_rows, stack
 from smeltery.schemas import LOG_ENTRY, columns, conform
-from smeltery.tables.batched import BatchedTable
+from smeltery.tables.batched import BatchedTable, ConcurrentWriteError
 from smeltery.tables.lakehouse import Lakehouse, Table, UnknownTableError
 
 log = logging.getLogger(__name__)
@@ -69,9 +69,10 @@ class VersionedTable:
         """Start a table as a copy of a change log that was kept elsewhere."""
         schema = entries.select(*changelog.data_columns(entries)).schema
         copy = cls(lake, replace(table, schema=schema))
-        if copy._head().writes:
+        head = copy._head()
+        if head.writes:
             raise ValueError(f"{table} has a history already")
-        copy._store(entries)
+        copy._store(entries, head)
         return copy
 
     def log(self) -> DataFrame:
@@ -129,11 +130,12 @@ class VersionedTable:
 
         Older versions can no longer be read. Their files join ``batches.obsolete_folders()``.
         """
-        head, base = self._head(), changelog.snapshot_at(self.log(), cut_off)
+        paths, head, entries = self.batches.live_paths(), self._head(), self.log()
+        base = changelog.snapshot_at(entries, cut_off)
         if base is None or base.snapshot_id == head.base_id:
             return head.base_id
         head = replace(head, base_id=base.snapshot_id, base_micros=base.micros)
-        self.batches.rewrite(changelog.fold_into(self.log(), base), lambda: asdict(head))
+        self.batches.rewrite(changelog.fold_into(entries, base), paths, asdict(head))
         return head.base_id
 
     def _head(self) -> _Head:
@@ -167,12 +169,12 @@ class VersionedTable:
             "committed_at": F.lit(from_micros(max(time.time_ns() // 1000, head.micros + 1))),
             "operation": F.lit(operation),
         }
-        commit = self._store(changes.withColumns(entry))
+        commit = self._store(changes.withColumns(entry), head)
         log.info("%s on %s: %s", operation, self.name, commit)
         return commit
 
-    def _store(self, entries: DataFrame) -> Commit:
-        head, written = self._head(), Observation()
+    def _store(self, entries: DataFrame, head: _Head) -> Commit:
+        written = Observation()
         entries = entries.observe(
             written,
             F.max("snapshot_id").alias("snapshot_id"),
@@ -189,7 +191,8 @@ class VersionedTable:
                 note[name] = max(note[name], written.get[name] or 0)
             return note
 
-        self.batches.add(f"write-{head.writes + 1}", entries, note=next_head)
+        if not self.batches.add(f"write-{head.writes + 1}", entries, note=next_head):
+            raise ConcurrentWriteError(f"another commit to {self.name} came first")
         return Commit(*(written.get[name] for name in Commit._fields))
 
 

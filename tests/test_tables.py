@@ -7,6 +7,7 @@ from smeltery.files import Files
 from smeltery.operators import combine
 from smeltery.schemas import BIGINT, STRING, SchemaError, columns
 from smeltery.session import small_table, unique_name
+from smeltery.tables.batched import ConcurrentWriteError
 from smeltery.tables.incremental import KeyedTable, RecordTable, TotalsTable, batched_table
 from smeltery.tables.lakehouse import Lakehouse, Table, UnknownTableError
 from smeltery.tables.maintenance import compact_files, data_files
@@ -102,6 +103,26 @@ class TestBatchedTable:
         assert rows_of(table.rows()) == [(1, "a")]
         assert [Path(folder).name for folder in table.obsolete_folders()] == ["00000001.batch.one"]
 
+    def test_a_writer_that_was_overtaken_gives_way(self, lake, things):
+        table = batched_table(lake, PLAIN)
+
+        def overtake() -> dict:
+            batched_table(lake, PLAIN).add("one", things((1, "a")))
+            return {}
+
+        with pytest.raises(ConcurrentWriteError):
+            table.add("one", things((1, "a")), note=overtake)
+        assert rows_of(table.rows()) == [(1, "a")]
+
+    def test_a_rewrite_never_drops_a_batch_that_came_after_it_read(self, lake, things):
+        table = batched_table(lake, PLAIN)
+        table.add("one", things((1, "a")))
+        paths, rows = table.live_paths(), table.rows()
+        table.add("two", things((2, "b")))
+        with pytest.raises(ConcurrentWriteError):
+            table.rewrite(rows, paths)
+        assert rows_of(table.rows()) == [(1, "a"), (2, "b")]
+
     def test_batch_names_cannot_leave_the_table(self, lake, things):
         with pytest.raises(ValueError, match="batch name"):
             batched_table(lake, PLAIN).add("../other", things())

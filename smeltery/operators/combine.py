@@ -3,14 +3,14 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smeltery.session import shuffle_width
 
 COPIES_PER_CHUNK = 10_000
-# The most ids or key hashes, of 8 bytes each, that are ever broadcast.
-BROADCAST_KEYS = 2_000_000
+# The most rows, of one or two numbers each, that are ever broadcast.
+BROADCAST_ROWS = 2_000_000
 
 
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
@@ -34,28 +34,40 @@ def broadcast_if_few(ids: DataFrame, at_most: int | None = None) -> DataFrame:
     shuffling the other side too. The rows are counted unless ``at_most`` gives a bound.
     """
     count = ids.count() if at_most is None else at_most
-    return F.broadcast(ids) if count <= BROADCAST_KEYS else ids
+    return F.broadcast(ids) if count <= BROADCAST_ROWS else ids
 
 
 class TouchedKeys:
     """Splits a large table into the rows that an increment may affect and those that it cannot.
 
-    A small increment sends hashes of its keys to the table's scan, so the split needs no shuffle.
-    One that is too large to broadcast is taken to affect every key.
+    The increment's keys go into a Bloom filter of at most ``BROADCAST_ROWS`` 64-bit words, which is
+    sent to the table's scan, so the split needs no shuffle. Some other rows count as affected too:
+    hardly any for a few million keys, and gradually the whole table for a billion.
     """
 
     def __init__(self, increment: DataFrame, keys: Sequence[str]):
-        hashes = increment.select(F.xxhash64(*keys).alias("_touched"))
-        self._hashes = F.broadcast(hashes) if increment.count() <= BROADCAST_KEYS else None
+        word, bits = self._place(keys)
+        words = increment.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+        self._filter = F.broadcast(words)
 
     def affected(self, table: DataFrame, keys: Sequence[str]) -> DataFrame:
-        return table if self._hashes is None else self._joined(table, keys, "left_semi")
+        return table.join(self._filter, self._may_contain(keys), "left_semi")
 
     def unaffected(self, table: DataFrame, keys: Sequence[str]) -> DataFrame:
-        return table.limit(0) if self._hashes is None else self._joined(table, keys, "left_anti")
-
-    def _joined(self, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-        return table.join(self._hashes, F.xxhash64(*keys) == F.col("_touched"), how)
+        return table.join(self._filter, self._may_contain(keys), "left_anti")
+
+    def _may_contain(self, keys: Sequence[str]) -> Column:
+        word, bits = self._place(keys)
+        return (word == F.col("_word")) & (bits.bitwiseAND(F.bitwise_not("_bits")) == 0)
+
+    @staticmethod
+    def _place(keys: Sequence[str]) -> tuple[Column, Column]:
+        """A key's word in the filter, and its two bits in that word."""
+        first, second = (
+            F.call_function("shiftleft", F.lit(1).cast("bigint"), F.hash(F.lit(seed), *keys))
+            for seed in range(2)
+        )
+        return F.pmod(F.xxhash64(*keys), F.lit(BROADCAST_ROWS)), first.bitwiseOR(second)
 
 
 def repeat_rows(rows: DataFrame, copies: str, chunk_size: int = COPIES_PER_CHUNK) -> DataFrame:

@@ -19,7 +19,7 @@ from smeltery.queries.orders import ORDERS_TO_GOLD_SQL
 from smeltery.queries.users import USERS_TO_GOLD_SQL
 from smeltery.queries.workbooks import WORKBOOK_SILVER, WORKBOOKS_TO_GOLD_GATED_SQL
 from smeltery.schemas import STRING, columns
-from smeltery.session import shuffle_width
+from smeltery.session import in_parallel, shuffle_width
 from smeltery.sources.inputs import read_input, read_sheet_history
 from smeltery.sources.order_batches import type_order_batches
 from smeltery.tables.declared import BRONZE_ORDERS, BRONZE_SHEETS, SILVER_USERS
@@ -85,13 +85,21 @@ MONTH_END_SCRIPT = """
 def layer_sql_scripts(spark: SparkSession, input_dir: str) -> DataFrame:
     """Build the layers from the loaded data, run a month-end script, and return its last result."""
     lake = Lakehouse.scratch(spark)
-    orders.load_history(lake, read_input(spark, input_dir, "bronze_orders"))
-    orders.build_silver(lake, lake.read(BRONZE_ORDERS))
-    orders.publish_gold(lake)
-    sheets.run_models(lake, lake.refresh(BRONZE_SHEETS, read_sheet_history(spark, input_dir)))
-    build_models(lake, lake.refresh(LOADED_USERS, read_input(spark, input_dir, "raw_users")))
-    partner_log = read_input(spark, input_dir, "order_log")
-    VersionedTable.from_log(lake, Table("bronze", "partner_orders"), partner_log)
+    sheet_rows = read_sheet_history(spark, input_dir)
+    raw_users, partner_log = (read_input(spark, input_dir, n) for n in ("raw_users", "order_log"))
+
+    def build_orders() -> None:
+        orders.load_history(lake, read_input(spark, input_dir, "bronze_orders"))
+        orders.build_silver(lake, lake.read(BRONZE_ORDERS))
+        orders.publish_gold(lake)
+
+    in_parallel(
+        spark,
+        build_orders,
+        lambda: sheets.run_models(lake, lake.refresh(BRONZE_SHEETS, sheet_rows)),
+        lambda: build_models(lake, lake.refresh(LOADED_USERS, raw_users)),
+        lambda: VersionedTable.from_log(lake, Table("bronze", "partner_orders"), partner_log),
+    )
     return deque(ScriptRunner(lake).run(MONTH_END_SCRIPT), maxlen=1).pop()
 
 

@@ -163,9 +163,9 @@ class TestSpreadsheetJobs:
         report = lake.read(declared.UNREADABLE_SHEET_DATES)
         assert rows_of(report) == [("undated", "soon", DAY_1, "a.xlsx", 4)]
 
-    @pytest.mark.parametrize("broadcast_keys", [0, 100])
-    def test_a_reload_rewrites_only_the_cities_that_change(self, lake, monkeypatch, broadcast_keys):
-        monkeypatch.setattr(combine, "BROADCAST_KEYS", broadcast_keys)
+    @pytest.mark.parametrize("filter_words", [1, 1000])
+    def test_a_reload_rewrites_only_the_cities_that_change(self, lake, monkeypatch, filter_words):
+        monkeypatch.setattr(combine, "BROADCAST_ROWS", filter_words)
         cities = {"moves": "Left", "vanishes": None, "stays": "", "also stays": "Gains"}
         old = [
             sheet_entry(number, order_id, city=city, ingested_at=DAY_2)

@@ -8,8 +8,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from smeltery.operators import quality
-from smeltery.operators.combine import repeat_rows
+from smeltery.operators import combine, quality
+from smeltery.operators.combine import TouchedKeys, repeat_rows
 from smeltery.operators.components import connected_components
 from smeltery.operators.dedup import dedup_latest
 from smeltery.operators.near_match import match_within_one_edit
@@ -56,6 +56,19 @@ def test_copies_of_one_row_are_made_by_many_tasks(spark):
     assert max(Counter(row.task for row in made).values()) < 300
 
 
+@pytest.mark.parametrize(("filter_words", "most_affected"), [(1, 5001), (100, 800), (10_000, 505)])
+def test_touched_keys_miss_nothing_however_full_their_filter_is(
+    spark, monkeypatch, filter_words, most_affected
+):
+    monkeypatch.setattr(combine, "BROADCAST_ROWS", filter_words)
+    keys = [(None,), *((str(number),) for number in range(5000))]
+    table = small_table(spark, keys, "key string")
+    touched = TouchedKeys(small_table(spark, keys[:500], "id string"), ["id"])
+    affected = rows_of(touched.affected(table, ["key"]))
+    assert set(keys[:500]) <= set(affected) and len(affected) <= most_affected
+    assert in_order(affected + rows_of(touched.unaffected(table, ["key"]))) == in_order(keys)
+
+
 @pytest.fixture
 def skewed_rows() -> list[tuple]:
     """``(key, place, value)``, where one key and the null key have a third of the rows each."""

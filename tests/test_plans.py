@@ -47,7 +47,7 @@ def test_time_travel_filters_reach_the_scans(plan_of):
 
 def test_deletes_are_broadcast_only_while_they_are_few(plan_of, monkeypatch):
     assert "Exchange" not in steps(plan_of("read_as_of"))
-    monkeypatch.setattr(combine, "BROADCAST_KEYS", 0)
+    monkeypatch.setattr(combine, "BROADCAST_ROWS", 0)
     assert "BroadcastExchange" not in steps(plan_of("read_as_of"))
 
 
@@ -82,7 +82,7 @@ def test_one_city_is_read_from_its_partition_alone(lake, plan_of):
     ],
 )
 def test_large_input_meets_no_broadcast_cross_join_or_python(plan_of, monkeypatch, query):
-    monkeypatch.setattr(combine, "BROADCAST_KEYS", 0)
+    monkeypatch.setattr(combine, "BROADCAST_ROWS", 0)
     assert not re.findall("Broadcast|Cartesian|Python|Arrow", " ".join(steps(plan_of(query))))
 
 

@@ -185,11 +185,11 @@ def test_a_record_is_stored_once_however_late_its_copy_comes(lake, things):
     assert rows_of(table.read()) == [(1, "a"), (3, "c"), (5, "b")]
 
 
-@pytest.mark.parametrize("broadcast_keys", [0, 100])
+@pytest.mark.parametrize("filter_words", [1, 1000])
 def test_a_keyed_table_writes_only_winners_and_survives_folding(
-    lake, things, monkeypatch, broadcast_keys
+    lake, things, monkeypatch, filter_words
 ):
-    monkeypatch.setattr(combine, "BROADCAST_KEYS", broadcast_keys)
+    monkeypatch.setattr(combine, "BROADCAST_ROWS", filter_words)
     table = KeyedTable(lake, PLAIN, ["key"], ["number"], fold_after=2)
     table.merge("one", things((5, "a"), (5, None), (5, "b"), (5, "untouched")))
     second = things((4, "a"), (6, None), (7, None), (5, "b"), (1, "c"))

@@ -143,6 +143,7 @@ class ScriptRunner:
         deleted = doomed.count()
         if deleted:
             declared = Table(table.layer, table.name, rows.schema)
+            self._lake.adopt(declared)
             self._lake.refresh(declared, materialize(kept, table.name))
         return Commit(None, 0, deleted)
 

@@ -49,7 +49,8 @@ class Lakehouse:
     """The layers below ``root``, each a database with a folder of its own.
 
     ``prefix`` goes before the database names, so that several lakehouses can share one catalog.
-    Each table expects one writer at a time.
+    Each table expects one writer at a time. A folder that was filled by anything else can be read
+    as a table, but is never overwritten unless it has been adopted.
     """
 
     def __init__(self, spark: SparkSession, root: str, prefix: str = ""):
@@ -94,6 +95,12 @@ class Lakehouse:
             if not self.spark.catalog.tableExists(self.qualified_name(table)):
                 self._create(table if table.schema else self._as_stored(table))
 
+    def adopt(self, table: Table) -> None:
+        """Note a declared table as this lakehouse's own, which allows overwriting it."""
+        if not self.files.exists(self._declaration(table)):
+            layout = json.dumps([table.schema.toDDL(), table.partition_by])
+            self.files.write_text(self._declaration(table), layout)
+
     def tables(self, layer: str) -> list[Table]:
         """The tables stored in a layer, whether or not this session's catalog knows them yet."""
         names = self.files.names(self.location(layer))
@@ -116,6 +123,7 @@ class Lakehouse:
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace a table, schema included, and return it."""
         self.ensure_layer(table.layer)
+        self._claim(Table(table.layer, table.name, rows.schema))
         writer = rows.write.format("parquet").option("path", self.location(table.layer, table.name))
         writer.saveAsTable(self.qualified_name(table), mode="overwrite")
         return self.read(table)
@@ -136,6 +144,8 @@ class Lakehouse:
             self.put_partition(table, value, rows.limit(0))
 
     def _insert(self, mode: str, table: Table, rows: DataFrame, clause: str = "", **args) -> None:
+        if mode == "OVERWRITE":
+            self._claim(table)
         self.ensure(table)
         statement = f"INSERT {mode} {self.qualified_name(table)} {clause} BY NAME TABLE {{rows}}"
         self.spark.sql(statement, args, rows=rows)
@@ -148,33 +158,35 @@ class Lakehouse:
         width = shuffle_width(self.spark)
         return rows.repartitionByRange(width, table.partition_by, table.spread_by)
 
+    def _claim(self, table: Table) -> None:
+        location = self.location(table.layer, table.name)
+        if not self.files.exists(self._declaration(table)) and self.files.names(location):
+            raise FileExistsError(f"{location} holds files from elsewhere; adopt or move them")
+        self.adopt(table)
+
     def _create(self, table: Table) -> None:
         name, location = self.qualified_name(table), self.location(table.layer, table.name)
-        definition = table.schema.toDDL()
+        has_files = bool(self.files.names(location))
+        if not has_files:
+            self.adopt(table)
+            self.files.make_folder(location)
         layout = f"PARTITIONED BY (`{table.partition_by}`)" if table.partition_by else ""
-        if not self.files.exists(self._declaration(table)):
-            self.files.write_text(
-                self._declaration(table), json.dumps([definition, table.partition_by])
-            )
-        self.files.make_folder(location)
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {name} ({definition}) USING parquet {layout} LOCATION ?",
-            [location],
-        )
-        if table.partition_by and self.files.names(location):
+        definition = f"{name} ({table.schema.toDDL()}) USING parquet {layout}"
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {definition} LOCATION ?", [location])
+        if table.partition_by and has_files:
             self.spark.catalog.recoverPartitions(name)
 
     def _as_stored(self, table: Table) -> Table:
-        """The layout of a table according to its files, or its declaration if it has none."""
+        """A table's layout. Files in its folder outrank the declaration, as it may be replaced."""
         location = self.location(table.layer, table.name)
         names = self.files.names(location)
-        if names:
-            schema = self.spark.read.option("recursiveFileLookup", "true").parquet(location).schema
-            key = names[0].partition("=")[0] if "=" in names[0] else None
-            schema = schema.add(key, STRING) if key else schema
-        elif self.files.exists(self._declaration(table)):
+        key = next((name.partition("=")[0] for name in names if "=" in name), None)
+        if (key or not names) and self.files.exists(self._declaration(table)):
             definition, key = json.loads(self.files.read_text(self._declaration(table)))
             schema = StructType.fromDDL(definition)
+        elif names:
+            schema = self.spark.read.option("recursiveFileLookup", "true").parquet(location).schema
+            schema = schema.add(key, STRING) if key else schema
         else:
             raise UnknownTableError(f"{table} has neither files nor a declared schema")
         return Table(table.layer, table.name, schema, key)

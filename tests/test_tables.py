@@ -80,6 +80,15 @@ class TestLakehouse:
         with pytest.raises(UnknownTableError):
             later.read(Table("gold", "things"))
 
+    def test_files_from_elsewhere_are_read_but_overwritten_only_once_adopted(self, lake, things):
+        things((1, "a")).write.parquet(lake.location("bronze", "things"))
+        assert rows_of(lake.read(PLAIN)) == [(1, "a")]
+        for overwrite in (lake.refresh, lake.replace):
+            with pytest.raises(FileExistsError, match="files from elsewhere"):
+                overwrite(PLAIN, things())
+        lake.adopt(PLAIN)
+        assert rows_of(lake.refresh(PLAIN, things((2, "b")))) == [(2, "b")]
+
     def test_a_root_that_spark_could_write_but_not_read_is_refused(self, spark, tmp_path):
         with pytest.raises(ValueError, match="as a pattern"):
             Lakehouse(spark, str(tmp_path / "{my} lake"))

@@ -7,6 +7,8 @@ from smeltery.session import materialize
 from smeltery.tables.batched import BatchedTable
 
 TARGET_FILE_BYTES = 256 * 1024 * 1024
+# Copies of one row compress to almost nothing. Without a floor they would all go to one task.
+_MIN_BYTES_PER_ROW = 4
 
 
 def data_files(stored: DataFrame, *statistics: Column, by: str | Column | None = None) -> DataFrame:
@@ -52,7 +54,8 @@ def _plan_pieces(files: DataFrame, target_bytes: int) -> DataFrame:
 
     The windows see one row per file.
     """
-    size, partition = F.col("file_bytes"), Window.partitionBy("_part")
+    size = F.greatest("file_bytes", F.col("row_count") * _MIN_BYTES_PER_ROW)
+    partition = Window.partitionBy("_part")
     total = F.sum(size).over(partition)
     wanted = F.ceil(total / target_bytes)
     before = F.sum(size).over(partition.orderBy("file_path")) - size

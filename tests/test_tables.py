@@ -173,6 +173,14 @@ class TestCompaction:
         spans = data_files(table.rows(), F.min("number"), F.max("number")).collect()
         assert sorted(span[-2:] for span in spans) == [(0, 1), (2, 3)]
 
+    def test_copies_of_one_row_are_not_all_left_to_one_task(self, lake):
+        table = batched_table(lake, PLAIN)
+        copies = {"number": F.lit(1), "key": F.lit("a")}
+        table.add("copies", lake.spark.range(100_000, numPartitions=8).withColumns(copies))
+        assert compact_files(table, target_bytes=100_000)
+        sizes = [file.row_count for file in data_files(table.rows()).collect()]
+        assert sum(sizes) == 100_000 and max(sizes) < 26_000
+
     def test_a_stop_loses_and_doubles_nothing(self, table, things, stop_before_marker):
         before = rows_of(table.rows())
         with pytest.raises(ConnectionError):

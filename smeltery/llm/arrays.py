@@ -164,6 +164,17 @@ class Spans:
         ends = np.flatnonzero(inside > joined[1:]) + 1
         return cls(starts, ends, np.searchsorted(starts, row_offsets))
 
+    @classmethod
+    def of_lists(cls, lists: pa.Array, row_offsets: np.ndarray) -> "Spans":
+        """Spans that are counted from the start of their row. A null list has none."""
+        counts = lists.value_lengths().fill_null(0).to_numpy()
+        origin = np.repeat(row_offsets[:-1], counts)
+        starts, ends = (origin + bound.to_numpy() for bound in lists.flatten().flatten())
+        return cls(starts, ends, offsets_of(counts))
+
+    def cover(self, size: int) -> np.ndarray:
+        return covered(size, self.starts, self.ends)
+
     @property
     def counts(self) -> np.ndarray:
         return np.diff(self.offsets)

@@ -32,23 +32,32 @@ def with_block_columns(
     It gets one Arrow array per input, for as many rows as fill a block with the first input.
     """
     struct = _prepare(rows.sparkSession, schema)
-    arrow_schema = to_arrow_schema(struct)
 
     @F.arrow_udf(struct)
     def in_blocks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            for block in _blocks(batch.flatten(), block_bytes):
-                yield _batch(compute(*block), arrow_schema).to_struct_array()
+            yield from compute_in_blocks(batch.flatten(), compute, struct, block_bytes)
 
     result = f"_{unique_name()}"
     named = [_column(column).alias(f"input_{i}") for i, column in enumerate(inputs)]
+    # Marked so, the function is not run a second time for a filter on its result.
+    once = in_blocks.asNondeterministic()
     return (
-        rows.withColumn(result, in_blocks(F.struct(*named)))
+        rows.withColumn(result, once(F.struct(*named)))
         .withColumns({name: F.col(result)[name] for name in struct.names})
         .drop(result)
     )
 
 
+def compute_in_blocks(
+    columns: Sequence[pa.Array], compute: Callable[..., Arrays], schema: StructType, block_bytes: int
+) -> Iterator[pa.StructArray]:
+    """Inside a task, the results of ``compute`` for one block of the columns after another."""
+    arrow_schema = to_arrow_schema(schema)
+    for block in _blocks(columns, block_bytes):
+        yield _batch(compute(*block), arrow_schema).to_struct_array()
+
+
 def map_blocks(
     rows: DataFrame, compute: Callable[..., Arrays], schema: str, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:

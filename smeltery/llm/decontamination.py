@@ -16,9 +16,17 @@ from pyspark.sql import functions as F
 
 from smeltery.llm.arrays import Ragged, Spans, covered, offsets_of, owners, ranges, run_heads
 from smeltery.llm.blocks import Arrays, with_block_columns
+from smeltery.llm.corpus import store, with_own_columns
 from smeltery.llm.hashing import hash_windows
-from smeltery.llm.words import byte_class, byte_spans, find_words, hash_words, lower_ascii, spell
-from smeltery.session import materialize
+from smeltery.llm.words import (
+    ALPHANUMERIC,
+    byte_spans,
+    find_words,
+    hash_words,
+    lower_ascii,
+    spell,
+    without,
+)
 
 WINDOW_WORDS = 13
 # A document is contaminated if at least one word in so many lies inside a window.
@@ -26,7 +34,6 @@ ONE_WORD_IN = 20
 # The benchmark text that is indexed and broadcast at once. Its index takes up to 25 times as much.
 BROADCAST_BYTES = 2**23
 
-_WORD_BYTES = byte_class(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]")
 _FINDINGS = f"n_words bigint, n_hit bigint, hit_spans {Spans.SQL_TYPE}, items array<string>"
 
 
@@ -57,7 +64,7 @@ def find_contamination(
     )
     for part in range(parts):
         if part:
-            docs = materialize(docs, "partly-scanned")
+            docs = store(docs, "partly-scanned")
         chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part)
         docs = _scan(docs, WindowSet.build(chosen.toArrow(), window_words))
     hit = F.col("n_hit")
@@ -66,8 +73,11 @@ def find_contamination(
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
     """The rows that ``find_contamination`` does not call contaminated, unchanged."""
-    findings = find_contamination(_wrapped(docs), benchmark, **options)
-    return findings.where(~F.col("contaminated")).select("row.*")
+
+    def clean(rows: DataFrame) -> DataFrame:
+        return find_contamination(rows, benchmark, **options).where(~F.col("contaminated"))
+
+    return with_own_columns(docs, clean)
 
 
 def cut_benchmark_spans(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
@@ -75,12 +85,13 @@ def cut_benchmark_spans(docs: DataFrame, benchmark: DataFrame, **options) -> Dat
 
     def cut(column: pa.Array, hit_spans: pa.Array) -> Arrays:
         texts = Ragged.of_bytes(column)
-        rest = texts.where(~covered(len(texts.values), *_flat_spans(texts, hit_spans)))
-        return [pc.if_else(column.is_valid(), rest.to_strings(), None)]
+        return [without(column, texts, Spans.of_lists(hit_spans, texts.offsets))]
 
-    findings = find_contamination(_wrapped(docs), benchmark, **options)
-    rest = with_block_columns(findings, ["text", "hit_spans"], cut, "text string")
-    return rest.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
+    def rest(rows: DataFrame) -> DataFrame:
+        findings = find_contamination(rows, benchmark, **options)
+        return with_block_columns(findings, ["text", "hit_spans"], cut, "text string")
+
+    return with_own_columns(docs, rest)
 
 
 @dataclass(frozen=True)
@@ -99,7 +110,7 @@ class WindowSet:
     @classmethod
     def build(cls, items: pa.Table, window_words: int) -> "WindowSet":
         texts = lower_ascii(Ragged.of_bytes(items["text"].combine_chunks()))
-        words = find_words(texts, _WORD_BYTES)
+        words = find_words(texts, ALPHANUMERIC)
         vocabulary, word_ids = spell(texts, words).distinct()
         length_in = np.minimum(words.counts, window_words)
         count_in = np.where(length_in > 0, words.counts - length_in + 1, 0)
@@ -176,11 +187,10 @@ def _scan(docs: DataFrame, window_set: WindowSet) -> DataFrame:
     def scan(column: pa.Array, earlier_spans: pa.Array, earlier_items: pa.Array) -> Arrays:
         known = WindowSet(**shared.value)
         texts = lower_ascii(Ragged.of_bytes(column))
-        words = find_words(texts, _WORD_BYTES)
+        words = find_words(texts, ALPHANUMERIC)
         starts, windows = known.occurrences(texts, words, lengths)
-        earlier = (np.searchsorted(words.starts, at) for at in _flat_spans(texts, earlier_spans))
         hit = covered(len(words.starts), starts, starts + known.lengths[windows])
-        hit |= covered(len(words.starts), *earlier)
+        hit |= Spans.of_lists(earlier_spans, texts.offsets).cover(len(texts.values))[words.starts]
 
         items, rows = earlier_items.to_pylist(), np.searchsorted(words.offsets, starts, "right") - 1
         for row in np.unique(rows):
@@ -189,14 +199,3 @@ def _scan(docs: DataFrame, window_set: WindowSet) -> DataFrame:
         return [words.counts, words.per_row(hit), spans, items]
 
     return with_block_columns(docs, ["text", "hit_spans", "items"], scan, _FINDINGS)
-
-
-def _flat_spans(texts: Ragged, spans: pa.Array) -> list[np.ndarray]:
-    """The starts and the ends of each row's byte ranges, as positions in the whole block."""
-    origin = np.repeat(texts.offsets[:-1], spans.value_lengths().to_numpy())
-    return [origin + bound.to_numpy() for bound in spans.flatten().flatten()]
-
-
-def _wrapped(docs: DataFrame) -> DataFrame:
-    """The text beside its whole row, where no result can replace one of the row's columns."""
-    return docs.select("text", F.struct("*").alias("row"))

@@ -80,3 +80,10 @@ def fold_windows(
 def hash_windows(hashes: np.ndarray, length: int) -> np.ndarray:
     """A hash of every ``length`` consecutive hashes, by the position of the first."""
     return fold_windows(hashes, length, hash_pairs)
+
+
+def hash_byte_windows(data: np.ndarray, length: int) -> np.ndarray:
+    """A hash of every ``length`` consecutive bytes, by the position of the first."""
+    reach = min(length, 8)
+    hashes = mix(eight_bytes(data)[:-reach] & _LOW_BYTES[reach])
+    return fold_windows(hashes, length, hash_pairs, reach)

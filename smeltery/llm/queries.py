@@ -10,13 +10,43 @@ from pyspark.sql import functions as F
 from smeltery.llm.bpe import round_trip
 from smeltery.llm.decontamination import find_contamination
 from smeltery.llm.licenses import scan_licenses
+from smeltery.llm.line_dedup import remove_repeated_lines
+from smeltery.llm.minhash import find_near_duplicates
+from smeltery.llm.quality import COUNTS, judge_quality
+from smeltery.llm.substring_dedup import remove_repeated_passages
+from smeltery.llm.suffix_dedup import remove_repeated_bytes
 from smeltery.llm.token_counts import count_tokens
-from smeltery.session import spread
+from smeltery.llm.warc import read_archives, resolve_revisits, write_archives
+from smeltery.session import scratch_location, spread
 from smeltery.sources.inputs import read_as_stored
 
 CONTEXT_TOKENS = 2048
 
 
+def line_deduplication(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each document without the runs of lines that came earlier, and which lines those were."""
+    return remove_repeated_lines(_documents(spark, input_dir))
+
+
+def suffix_deduplication(spark: SparkSession, input_dir: str) -> DataFrame:
+    """What is left of each document when every repeated string of 200 bytes is cut out."""
+    docs = _documents(spark, input_dir).withColumn("n_bytes", _byte_count("text"))
+    return remove_repeated_bytes(docs).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - _byte_count("kept_bytes")).alias("n_removed"),
+        _element_count("removed_spans").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
+def quality_verdicts(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each document's measures, its perplexity beside its language's band, and the verdict."""
+    return judge_quality(_documents(spark, input_dir, "lang")).select(
+        "doc_id", *COUNTS, "base_failed", "kept", "log_perplexity", "band_lower", "band_upper"
+    )
+
+
 def token_counts(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each document's bytes and tokens, and whether it overflows a model's context."""
     return count_tokens(_documents(spark, input_dir)).select(
@@ -40,6 +70,15 @@ def benchmark_contamination(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+def substring_deduplication(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The words that are left of each document when later copies of 20 words are cut out."""
+    text = F.coalesce("text", F.lit(""))
+    spaced = F.trim(F.regexp_replace(text, r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
+    return remove_repeated_passages(_documents(spark, input_dir)).select(
+        "doc_id", "n_words", "n_removed", F.sha2(spaced, 256).alias("kept_sha256")
+    )
+
+
 def bpe_round_trip(spark: SparkSession, input_dir: str) -> DataFrame:
     """Digests of each document's token ids and of the text that they decode to."""
     ids = F.array_join(F.col("ids").cast("array<string>"), " ")
@@ -57,6 +96,18 @@ def document_licenses(spark: SparkSession, input_dir: str) -> DataFrame:
     return scan_licenses(docs).select("doc_id", "licenses", "license", "license_category")
 
 
+def near_duplicates(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each document's group of near copies, by shingles of four words, and whether it stays."""
+    return find_near_duplicates(_documents(spark, input_dir), shingle_words=4).drop("text")
+
+
+def archive_round_trip(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Archive the pages in scratch space, and list what reading the archives back finds."""
+    folder = scratch_location(spark, "warc")
+    write_archives(read_as_stored(spark, input_dir, "pages"), folder)
+    return resolve_revisits(read_archives(spark, folder))
+
+
 def _documents(spark: SparkSession, input_dir: str, *more: str) -> DataFrame:
     return spread(read_as_stored(spark, input_dir, "documents").select("doc_id", "text", *more))
 

@@ -1,8 +1,10 @@
-"""Words and word windows of a block of UTF-8 texts."""
+"""Words, lines and word windows of a block of UTF-8 texts."""
 
 import re
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 from smeltery.llm.arrays import Ragged, Spans, offsets_of, ranges
 from smeltery.llm.hashing import hash_spans
@@ -14,6 +16,9 @@ def byte_class(pattern: bytes) -> bytes:
 
 
 NOT_SPACE = byte_class(rb"[^\x20\x09-\x0D]")
+# Digits, letters and all beyond ASCII.
+ALPHANUMERIC = byte_class(rb"[0-9A-Za-z\x80-\xFF]")
+_INSIDE_CHARACTER = byte_class(rb"[\x80-\xBF]")
 
 
 def classify(texts: Ragged, table: bytes) -> np.ndarray:
@@ -31,6 +36,20 @@ def find_words(texts: Ragged, word_bytes: bytes = NOT_SPACE) -> Spans:
     return Spans.of_runs(classify(texts, word_bytes), texts.offsets)
 
 
+def find_lines(texts: Ragged) -> Spans:
+    """What lies between line feeds, empty lines included. An empty text has no lines."""
+    feeds, filled = np.flatnonzero(texts.values == 10), texts.lengths > 0
+    starts = np.sort(np.concatenate([texts.offsets[:-1][filled], feeds + 1]))
+    ends = np.sort(np.concatenate([feeds, texts.offsets[1:][filled]]))
+    return Spans(starts, ends, np.searchsorted(feeds, texts.offsets) + offsets_of(filled))
+
+
+def count_characters(texts: Ragged, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The code points in each range of bytes."""
+    inner = np.flatnonzero(classify(texts, _INSIDE_CHARACTER))
+    return ends - starts - (np.searchsorted(inner, ends) - np.searchsorted(inner, starts))
+
+
 def hash_words(texts: Ragged, words: Spans, seed: int = 0) -> np.ndarray:
     return hash_spans(texts.values, words.starts, words.ends, seed)
 
@@ -52,3 +71,9 @@ def byte_spans(words: Spans, chosen: np.ndarray) -> Spans:
     """The bytes of each maximal run of chosen words, from its first word to its last."""
     runs = Spans.of_runs(chosen, words.offsets)
     return Spans(words.starts[runs.starts], words.ends[runs.ends - 1], runs.offsets)
+
+
+def without(column: pa.Array, texts: Ragged, cuts: Spans) -> pa.Array:
+    """The texts of a column with some byte ranges cut out. Null stays null."""
+    rest = texts.where(~cuts.cover(len(texts.values)))
+    return pc.if_else(column.is_valid(), rest.to_strings(), None)

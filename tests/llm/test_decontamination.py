@@ -1,7 +1,5 @@
 """Benchmark decontamination against a search that compares every window."""
 
-import re
-
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -16,6 +14,7 @@ from smeltery.llm.decontamination import (
 )
 from smeltery.llm.words import find_words
 from tests.llm.corpora import by_id, documents, patchwork
+from tests.llm.plain import contamination
 
 ITEMS = "item_id bigint, text string"
 FINDINGS = ("n_words", "n_hit", "items", "contaminated")
@@ -25,20 +24,6 @@ def words_of(text: str | None) -> list[bytes]:
     return re.findall(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower())
 
 
-def brute_force(text: str | None, items: list[tuple]) -> tuple:
-    words, hit, found = words_of(text), set(), set()
-    for item_id, item in items:
-        item = words_of(item)
-        size = min(13, len(item))
-        windows = [item[at : at + size] for at in range(len(item) - size + 1)] if item else []
-        for at in range(len(words) - size + 1):
-            if words[at : at + size] in windows:
-                hit.update(range(at, at + size))
-                found.add(item_id)
-    ids = sorted(str(item_id) for item_id in found - {None})
-    return len(words), len(hit), ids, bool(hit) and 20 * len(hit) >= len(words)
-
-
 @pytest.mark.parametrize("broadcast_bytes", [2**20, 1500])
 def test_findings_equal_a_brute_force_search(spark, broadcast_bytes):
     texts = patchwork(seed=2, count=60)
@@ -49,7 +34,7 @@ def test_findings_equal_a_brute_force_search(spark, broadcast_bytes):
         documents(spark, items, ITEMS),
         broadcast_bytes=broadcast_bytes,
     )
-    expected = {number: brute_force(text, items) for number, text in enumerate(texts)}
+    expected = contamination(dict(enumerate(texts)), items)
     assert by_id(found, *FINDINGS) == expected
     assert {verdict[3] for verdict in expected.values()} == {True, False}
 

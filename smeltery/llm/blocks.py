@@ -50,7 +50,10 @@ def with_block_columns(
 
 
 def compute_in_blocks(
-    columns: Sequence[pa.Array], compute: Callable[..., Arrays], schema: StructType, block_bytes: int
+    columns: Sequence[pa.Array],
+    compute: Callable[..., Arrays],
+    schema: StructType,
+    block_bytes: int,
 ) -> Iterator[pa.StructArray]:
     """Inside a task, the results of ``compute`` for one block of the columns after another."""
     arrow_schema = to_arrow_schema(schema)

@@ -212,7 +212,8 @@ def _needed_keys(order: int, texts: pa.Array, languages: pa.Array, shards: pa.Ar
     needed = []
     for shard in shards.unique().to_numpy():
         own = shards.to_numpy() == shard
-        for language, _, found in _grams_by_language(texts.filter(own), languages.filter(own), order):
+        by_language = _grams_by_language(texts.filter(own), languages.filter(own), order)
+        for language, _, found in by_language:
             grams = found.values
             for length in range(order, 0, -1):
                 grams = _distinct(grams)[0]
@@ -265,7 +266,8 @@ def _estimates(counts: DataFrame) -> DataFrame:
             }
         )
     )
-    both = F.stack(F.lit(2), F.lit(_WEIGHT), "gram", "weight", F.lit(_BACKOFF), "context", "backoff")
+    weight, backoff = (F.lit(_WEIGHT), "gram", "weight"), (F.lit(_BACKOFF), "context", "backoff")
+    both = F.stack(F.lit(2), *weight, *backoff)
     entries = rows.select("language", "order", both.alias("kind", "gram", "value"))
     return entries.where(F.col("value").isNotNull())
 

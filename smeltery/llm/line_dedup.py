@@ -68,7 +68,7 @@ def _stretches(corpus: Corpus) -> DataFrame:
 
 
 def _later_copies(stretches: DataFrame) -> DataFrame:
-    """Runs ``(doc, variant, start, length)`` that start earlier too, the maximal ones among them."""
+    """Runs ``(doc, variant, start, length)`` that start earlier too, with all maximal ones."""
     firsts = stretches.groupBy("symbols").agg(F.min("place").alias("place")).orderBy("place")
     firsts = store(firsts.withColumn("sequence", F.monotonically_increasing_id()), "sequences")
     whole = stretches.join(firsts, "place", "left_anti").select(
@@ -95,5 +95,6 @@ def _delete(min_chars: int, column: pa.Array, spans: pa.Array) -> Arrays:
     starts, ends = lines.starts[runs.starts], lines.ends[runs.ends - 1]
     is_last = runs.ends == np.repeat(lines.offsets[1:], runs.counts)
     is_first = runs.starts == np.repeat(lines.offsets[:-1], runs.counts)
-    rest = without(column, texts, Spans(starts - (is_last > is_first), ends + ~is_last, runs.offsets))
+    cuts = Spans(starts - (is_last & ~is_first), ends + ~is_last, runs.offsets)
+    rest = without(column, texts, cuts)
     return [rest, lines.counts, lines.per_row(deleted), runs.to_lists(lines.offsets)]

@@ -23,7 +23,7 @@ BLOCK_MEMBERS = 1024
 # A member counts once more towards its block for each so many bytes of payload.
 _MEMBER_BYTES = 4096
 
-# Given all payloads, as 64-bit words, and two arrays of rows, says which of those pairs are similar.
+# Given all payloads, as 64-bit words, and two arrays of rows, says which pairs are similar.
 Match = Callable[[Ragged, np.ndarray, np.ndarray], np.ndarray]
 
 
@@ -75,7 +75,7 @@ def _gather_around_first_block(crowd: DataFrame, match: Match) -> DataFrame:
                 yield [joined["group"], joined["node"], pa.repeat(tile["node"][root], len(joined))]
 
     block = _block_among("blocks")
-    visited = F.when(block == 0, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(block))
+    visited = F.sequence(block, F.when(block == 0, F.col("blocks") - 1).otherwise(block))
     tiles = _in_tile(crowd, F.explode(visited), block)
     schema = "group bigint, node bigint, leader bigint"
     return map_groups(tiles, ["group", "tile"], gather, schema, order_by=["side", "node"])
@@ -89,7 +89,8 @@ def _tiles_of_outsiders(crowd: DataFrame, block_members: int) -> DataFrame:
         _blocks_for(~is_outside, block_members).alias("inner"),
     )
     total = F.col("outer") + F.col("inner")
-    own = F.when(is_outside, _block_among("outer")).otherwise(F.col("outer") + _block_among("inner"))
+    inner_block = F.col("outer") + _block_among("inner")
+    own = F.when(is_outside, _block_among("outer")).otherwise(inner_block)
     partners = F.sequence(F.lit(0), F.when(is_outside, total).otherwise(F.col("outer")) - 1)
     meetings = (
         crowd.join(store(counts.where(F.col("outer") > 0), "outsiders"), "group")

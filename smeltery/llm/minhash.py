@@ -200,7 +200,9 @@ def _with_shingles(shingle_words: int, column: pa.Array, *others: pa.Array) -> A
     return [family, node, Ragged(payloads, offsets_of(sets.lengths + SIGNATURE_WORDS)).to_binary()]
 
 
-def _are_plausible(percent: int, payloads: Ragged, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+def _are_plausible(
+    percent: int, payloads: Ragged, one: np.ndarray, other: np.ndarray
+) -> np.ndarray:
     threshold, chance = percent / 100, 2.0**-BITS
     agreement = chance + (1 - chance) * threshold
     deviation = (agreement * (1 - agreement) / MINIMA) ** 0.5 / (1 - chance)
@@ -214,7 +216,8 @@ def _are_plausible(percent: int, payloads: Ragged, one: np.ndarray, other: np.nd
 def _are_near(percent: int, payloads: Ragged, one: np.ndarray, other: np.ndarray) -> np.ndarray:
     """Confirm on the full sets those pairs that their signatures and sizes leave possible."""
     starts, other_starts = (payloads.offsets[rows] + SIGNATURE_WORDS for rows in (one, other))
-    sizes, other_sizes = payloads.offsets[one + 1] - starts, payloads.offsets[other + 1] - other_starts
+    sizes = payloads.offsets[one + 1] - starts
+    other_sizes = payloads.offsets[other + 1] - other_starts
     sizes_allow = 100 * np.minimum(sizes, other_sizes) >= percent * np.maximum(sizes, other_sizes)
     possible = np.flatnonzero(sizes_allow & _are_plausible(percent, payloads, one, other))
 

@@ -1,8 +1,8 @@
 """Removing every long repeated byte string, with a suffix array that is built in shards.
 
 Two suffixes matter to each other only if their first ``min_bytes`` bytes, their *window*, can be
-equal. Equal windows have the same *minimizer*, the least hash of the short seeds inside them, so the
-suffixes are dealt to shards by that. Neighbouring suffixes mostly share a minimizer and travel
+equal. Equal windows have the same *minimizer*, the least hash of the short seeds inside them, so
+the suffixes are dealt to shards by that. Neighbouring suffixes mostly share a minimizer and travel
 together as one *piece* of text, which keeps the shuffle far below a row per byte.
 
 1. Suffixes whose minimizer occurs nowhere else have nobody to meet, and stay where they are.

@@ -38,7 +38,8 @@ def parse_records(data: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
         if not length:
             raise ValueError("a gzip member holds something other than whole WARC records")
         lines = re.sub(r"\r\n[ \t]+", " ", header[0].decode(errors="replace")).split("\r\n")[1:-2]
-        fields = {name.lower(): value.strip() for name, _, value in (f.partition(":") for f in lines)}
+        named = (line.partition(":") for line in lines)
+        fields = {name.lower(): value.strip() for name, _, value in named}
         end = header.end() + int(length[1])
         yield fields, data[header.end() : end]
         start = end + len(_BLANK_LINE)

@@ -32,7 +32,8 @@ def words_left(texts: Texts, size: int) -> dict[int, tuple]:
             if (window := tuple(words[at : at + size])) in seen:
                 gone.update(range(at, at + size))
             seen.add(window)
-        result[doc_id] = ([w for at, w in enumerate(words) if at not in gone], len(words), len(gone))
+        kept = [word for at, word in enumerate(words) if at not in gone]
+        result[doc_id] = (kept, len(words), len(gone))
     return result
 
 

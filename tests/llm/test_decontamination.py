@@ -20,10 +20,6 @@ ITEMS = "item_id bigint, text string"
 FINDINGS = ("n_words", "n_hit", "items", "contaminated")
 
 
-def words_of(text: str | None) -> list[bytes]:
-    return re.findall(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower())
-
-
 @pytest.mark.parametrize("broadcast_bytes", [2**20, 1500])
 def test_findings_equal_a_brute_force_search(spark, broadcast_bytes):
     texts = patchwork(seed=2, count=60)

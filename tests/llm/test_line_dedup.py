@@ -37,7 +37,7 @@ def test_suffixes_are_sorted_and_know_their_common_prefixes(spark, suffixes):
 def test_intervals_that_span_many_slices_give_the_longest_match(spark, suffixes, as_on_a_cluster):
     places = list(suffixes)
     expected = {
-        place: max(len(commonprefix([suffixes[place], suffixes[other]])) for other in places[:count])
+        place: max(len(commonprefix([suffixes[place], suffixes[p]])) for p in places[:count])
         for count, place in enumerate(places[1:], 1)
     }
     found = earlier_matches(sequences_of(spark, suffixes)).collect()
@@ -62,6 +62,7 @@ def test_deleted_lines_equal_a_search_of_all_runs(spark, min_lines, min_chars):
 def test_null_and_repeated_ids_and_clashing_columns(spark):
     rows = [(1, "a"), (1, "a"), (1, "b"), (None, "b\nc"), (2, None)]
     schema = "doc_id bigint, text string, line int, n_lines string"
-    rest = remove_repeated_lines(documents(spark, [(*r, 7, "x") for r in rows], schema), min_chars=1)
+    docs = documents(spark, [(*row, 7, "x") for row in rows], schema)
+    rest = remove_repeated_lines(docs, min_chars=1)
     found = Counter(map(tuple, rest.where("line = 7").select("doc_id", "text").collect()))
     assert found == Counter([*rows[:3], (None, "c"), (2, None)])

@@ -33,7 +33,7 @@ def test_groups_equal_those_of_all_pairs(spark, block_members):
     for _ in range(12):
         chain.append(edited(rng, chain[-1], 2))
     crowd = [edited(rng, base, rng.randint(0, 5)) for _ in range(70)]
-    numbers = [" ".join(map(str, range(start, end))) for start, end in [(0, 103), (0, 83), (21, 103)]]
+    numbers = [" ".join(map(str, range(*span))) for span in [(0, 103), (0, 83), (21, 103)]]
     short = ["A b", "a\tB", "a b c", "É", "é", "", None]
     texts = [*patchwork(12, 40), *chain, *crowd, *numbers, *short]
     texts = dict(zip(rng.sample(range(-500, 500), len(texts)), texts))

@@ -84,7 +84,7 @@ def test_measures_equal_plain_counts(spark):
 def test_each_language_rejects_what_lies_above_or_below_its_band(spark):
     rng = random.Random(11)
     good = [(prose(rng, rng.randint(55, 300), SYLLABLES[k]), k) for k in list(SYLLABLES) * 80]
-    counting = " ".join(f"{n:b}".replace("0", ",").replace("1", ";") + "x.x.x.x.x" for n in range(99))
+    counting = " ".join(f"{n:b}x.x.x.x.x" for n in range(99)).replace("0", ",").replace("1", ";")
     bad = [
         (prose(rng, 150, " ".join("abcdefghijklmnopqrstuvwxyz0123456789")), "one"),
         (prose(rng, 150).replace(" ", "#$% "), None),

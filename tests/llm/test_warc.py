@@ -31,7 +31,7 @@ def test_pages_come_back_and_forged_records_do_not(spark, tmp_path, compress, sp
 
 
 def test_a_forgery_that_joins_the_true_chain_or_hides_in_a_member_is_rejected(spark, tmp_path):
-    # Without its own ending, the forged record borrows that of its host and so shares its successor.
+    # Without its own ending, the forged record borrows that of its host and shares its successor.
     blocks = [FORGED[:-4], b"second", gzip.compress(FORGED) * 3]
     plain = [format_record({"WARC-Type": "resource"}, block, compress=False) for block in blocks]
     (tmp_path / "a.warc").write_bytes(b"".join(plain))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from smeltery.access.rules import NAMES, OPENS_CATALOG, decide, object_kind, with_matching_rules
 from smeltery.session import materialize
-from smeltery.tables.lakehouse import DATA_LAYERS
+from smeltery.tables.plain import DATA_LAYERS
 
 TABLE_PRIVILEGES = ("DELETE", "INSERT", "OWNERSHIP", "SELECT", "UPDATE")
 ENGINEER_PRIVILEGES = ("SELECT", "INSERT", "DELETE", "UPDATE")

@@ -45,7 +45,7 @@ def object_kind() -> Column:
 
 
 def decide(requests: DataFrame, rules: DataFrame, per_pass: int = RULES_PER_PASS) -> DataFrame:
-    """Add ``catalog_rule_id``, ``object_rule_id`` and ``allowed`` under one set of rules."""
+    """Add ``catalog_rule_id``, ``object_rule_id``, ``catalog_is_open`` and ``allowed``."""
     deciders = {kind: f"_{kind}_rule" for kind in ("catalog", "schema", "table")}
 
     def apply(rows: DataFrame, page: Sequence[Row]) -> DataFrame:
@@ -58,13 +58,13 @@ def decide(requests: DataFrame, rules: DataFrame, per_pass: int = RULES_PER_PASS
     undecided = requests.withColumns(dict.fromkeys(deciders.values(), F.lit(None).cast(_RULE)))
     on_object = F.nvl2("table_name", "_table_rule", "_schema_rule")
     decided = _in_passes(undecided, rules, per_pass, apply).withColumn("_object_rule", on_object)
-    allowed = F.array_contains("_catalog_rule.rights", OPENS_CATALOG) & F.array_contains(
-        "_object_rule.rights", F.col("privilege")
-    )
+    is_open = F.array_contains("_catalog_rule.rights", OPENS_CATALOG)
+    allowed = is_open & F.array_contains("_object_rule.rights", F.col("privilege"))
     return decided.select(
         *requests.columns,
         F.col("_catalog_rule.rule_id").alias("catalog_rule_id"),
         F.col("_object_rule.rule_id").alias("object_rule_id"),
+        F.coalesce(is_open, F.lit(False)).alias("catalog_is_open"),
         F.coalesce(allowed, F.lit(False)).alias("allowed"),
     )
 

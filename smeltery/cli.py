@@ -9,17 +9,21 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from smeltery.access.documents import audit_under_document
 from smeltery.functions.times import midnight
 from smeltery.operators.quality import QualityGateError
 from smeltery.plans import marts, orders, refresh, sheets, users
+from smeltery.plans.model_tests import check_stored_models, standard_tests
 from smeltery.plans.runs import Run, new_run_id
 from smeltery.plans.sql_scripts import ScriptRunner
 from smeltery.queries import all_queries
 from smeltery.session import build_session
+from smeltery.sources.inputs import read_input
 from smeltery.streaming.jobs import LIVE_TABLES, STREAMING_JOBS, start_streaming_job
-from smeltery.tables.declared import BRONZE_ORDERS, BRONZE_SHEETS, BRONZE_USERS
-from smeltery.tables.lakehouse import Lakehouse, Table
-from smeltery.tables.versioned import VersionedLakehouse, VersionedTable
+from smeltery.tables.declared import ACCESS_OUTCOMES, BRONZE_ORDERS, BRONZE_SHEETS, BRONZE_USERS
+from smeltery.tables.lake import Lake
+from smeltery.tables.plain import LAYERS, Table
+from smeltery.tables.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
 
@@ -58,9 +62,8 @@ def _parser() -> ArgumentParser:
 
     source, lake, run, folder, table = (ArgumentParser(add_help=False) for _ in range(5))
     source.add_argument("--input", default=".", help="folder of <name>.parquet inputs")
-    lake.add_argument("--lakehouse", required=True, help="root folder of the layers")
+    lake.add_argument("--lake", required=True, help="root folder of the layers")
     lake.add_argument("--prefix", default="", help="goes before the layers' database names")
-    lake.add_argument("--keep-history", action="store_true", help="version new bronze tables")
     run.add_argument("--run-id", help="resume this run instead of starting a new one")
     run.add_argument("--stop-after", metavar="STEP", help="bronze, silver or gate")
     run.add_argument("--retry-delay", type=float, default=60, help="seconds before a retry")
@@ -81,13 +84,17 @@ def _parser() -> ArgumentParser:
     command("sheet-models", _sheet_models, "rebuild the spreadsheet models from bronze", lake)
     command("build-user-models", _build_user_models, "build the detailed user models", lake)
     command("test-user-models", _test_user_models, "run the user model's column tests", lake)
+    tests = command("test-models", _test_models, "run declared tests on stored tables", lake)
+    tests.add_argument("--tests", help="YAML document of tests; by default the standard ones")
+    audit = command("audit", _audit, "judge the logged requests by a rules document", source, lake)
+    audit.add_argument("rules", help="location of the JSON rules document")
     mart = command("mart", _mart, "rebuild a further gold table from the bronze orders", lake)
     mart.add_argument("name", choices=marts.MARTS)
 
     command("tables", _tables, "list the layers' tables with their row counts", lake)
+    command("obsolete", _obsolete, "list the folders that refreshes and drops left behind", lake)
     sql = command("sql", _sql, "run a SQL script against the layers", lake)
     sql.add_argument("script", help="file to run, or - for standard input")
-    sql.add_argument("--catalog", help="a catalog name that the script puts before layer.table")
 
     rollback = command("rollback", _rollback, "make an old snapshot the newest", table, lake)
     rollback.add_argument("snapshot_id", type=int)
@@ -110,8 +117,8 @@ def _spark(args: Namespace) -> SparkSession:
     return SparkSession.getActiveSession() or build_session(args.master)
 
 
-def _lake(args: Namespace) -> Lakehouse:
-    return VersionedLakehouse(_spark(args), args.lakehouse, args.prefix, args.keep_history)
+def _lake(args: Namespace) -> Lake:
+    return Lake(_spark(args), args.lake, args.prefix)
 
 
 def _versioned(args: Namespace) -> VersionedTable:
@@ -165,6 +172,27 @@ def _test_user_models(args: Namespace) -> int:
     return 0 if report.where(~report.passed).isEmpty() else CHECKS_FAILED
 
 
+def _test_models(args: Namespace) -> int:
+    document = Path(args.tests).read_text("utf-8") if args.tests else standard_tests()
+    report = check_stored_models(_lake(args), document)
+    _show(report, args)
+    return 0 if report.where(report.outcome != "pass").isEmpty() else CHECKS_FAILED
+
+
+def _audit(args: Namespace) -> None:
+    requests = read_input(_spark(args), args.input, "access_requests")
+    outcomes = audit_under_document(requests, args.rules)
+    _show(_lake(args).replace(ACCESS_OUTCOMES, outcomes).groupBy("outcome").count(), args)
+
+
+def _obsolete(args: Namespace) -> None:
+    lake = _lake(args)
+    for layer in LAYERS:
+        for name in lake.files.names(lake.location(layer)):
+            for folder in lake.obsolete_folders(Table(layer, name)):
+                print(folder)
+
+
 def _mart(args: Namespace) -> None:
     lake = _lake(args)
     _show(marts.publish_mart(lake, args.name, lake.read(BRONZE_ORDERS)), args)
@@ -176,7 +204,7 @@ def _tables(args: Namespace) -> None:
 
 def _sql(args: Namespace) -> None:
     script = sys.stdin.read() if args.script == "-" else Path(args.script).read_text("utf-8")
-    for result in ScriptRunner(_lake(args), args.catalog, LIVE_TABLES).run(script):
+    for result in ScriptRunner(_lake(args), LIVE_TABLES).run(script):
         _show(result, args)
 
 

@@ -1,5 +1,7 @@
 """Folder listings and marker files on whatever storage Spark is configured for."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 
@@ -33,6 +35,18 @@ class Files:
         names = (path.rpartition("/")[2] for path in joined.split("\n"))
         return sorted(name for name in names if name and not name.startswith(("_", ".")))
 
+    def size(self, path: str) -> int:
+        """The bytes of a file, or of all files below a folder."""
+        return self._system.getContentSummary(self._path(path)).getLength()
+
+    def walk(self, folder: str) -> Iterator[tuple[str, int, int]]:
+        """The path, bytes and last change, in epoch milliseconds, of every file below a folder."""
+        for entry in self._system.listStatus(self._path(folder)):
+            if entry.isDirectory():
+                yield from self.walk(entry.getPath().toString())
+            else:
+                yield entry.getPath().toString(), entry.getLen(), entry.getModificationTime()
+
     def rename(self, source: str, target: str) -> None:
         if not self._system.rename(self._path(source), self._path(target)):
             raise OSError(f"could not rename {source} to {target}")

@@ -3,51 +3,108 @@
 Amounts are stored as doubles, but a sum of doubles depends on the order of its terms and hence on
 partitioning. So amounts are added as decimals, and results are rounded to cents once, halves away
 from zero. That also lets a stored total take an amount back without drifting.
+
+An absurdly large amount has no cents, and would overflow a decimal. So a *total* has a second part
+in which such amounts are added as doubles, and a count of them: once all are taken back, whatever
+rounding has left of that part is ignored.
 """
 
 from decimal import Decimal
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-MONEY = DecimalType(38, 9)
+from smeltery.schemas import BIGINT, DOUBLE, columns
 
+MONEY = DecimalType(38, 9)
+TOTAL = columns(exact=MONEY, huge=DOUBLE, huge_count=BIGINT)
 
-def exact(amount: Column | str) -> Column:
-    """The decimal that a double prints as: 1.005 is 1.005, not 1.00499999..."""
-    return (F.col(amount) if isinstance(amount, str) else amount).cast(MONEY)
+# From here on, doubles are whole numbers. Ten trillion smaller amounts fit a decimal sum.
+_HUGE = 1e16
 
 
 def round_money(amount: Column | str) -> Column:
-    """An amount or an exact total, rounded to cents, as a double."""
-    return F.round(exact(amount), 2).cast("double")
+    """An amount rounded to cents, taken as the decimal that it prints as: 1.005 gives 1.01."""
+    amount = _column(amount)
+    return F.coalesce(F.round(_decimal(amount), 2).cast("double"), amount)
+
+
+def exact_total(amount: Column | str, weight: Column | None = None) -> Column:
+    """Aggregate: the total of the non-null amounts, each ``weight`` times; 0 without any."""
+    amount = _column(amount)
+    exact, is_huge = _decimal(amount), F.abs(amount) >= _HUGE
+    if weight is None:
+        weight = F.lit(1)
+    else:
+        # These widths keep all nine decimal places in the product.
+        exact = exact.cast("decimal(25, 9)") * weight.cast("decimal(12, 0)")
+    parts = exact, F.when(is_huge, amount * weight), F.when(is_huge, weight)
+    return _total(*(F.coalesce(F.sum(part), F.lit(0)) for part in parts))
+
+
+def add_totals(total: Column | str, over: WindowSpec | None = None) -> Column:
+    """Aggregate, or window function: the sum of totals."""
+    sums = (F.sum(_column(total)[part]) for part in TOTAL.names)
+    return _total(*(part.over(over) if over else part for part in sums))
+
+
+def difference(total: Column, other: Column) -> Column:
+    return _total(total["exact"] - other["exact"], _huge(total) - _huge(other), F.lit(1))
+
+
+def is_zero(total: Column) -> Column:
+    """Whether adding this total to another would change nothing."""
+    return (total["exact"] == 0) & (total["huge"] == 0) & (total["huge_count"] == 0)
 
 
-def exact_total(amount: Column | str) -> Column:
-    """Aggregate: the decimal sum of the non-null amounts, 0 without any."""
-    return F.coalesce(F.sum(exact(amount)), F.lit(0))
+def unrounded(total: Column | str) -> Column:
+    """A total as a double."""
+    total = _column(total)
+    return total["exact"].cast("double") + _huge(total)
+
+
+def round_total(total: Column | str) -> Column:
+    """A total rounded to cents, as a double."""
+    total = _column(total)
+    return F.round(total["exact"], 2).cast("double") + _huge(total)
 
 
 def money_sum(amount: Column | str) -> Column:
     """Aggregate: the rounded sum of the non-null amounts, null without any."""
-    return round_money(F.sum(exact(amount)))
+    return F.when(F.count(amount) > 0, money_total(amount))
 
 
-def money_total(amount: Column | str) -> Column:
+def money_total(amount: Column | str, weight: Column | None = None) -> Column:
     """Aggregate: the rounded sum of the non-null amounts, 0 without any."""
-    return round_money(exact_total(amount))
+    return round_total(exact_total(amount, weight))
 
 
 def money_mean(amount: Column | str) -> Column:
     """Aggregate: the rounded mean of the non-null amounts, null without any."""
-    return mean_from_total(F.sum(exact(amount)), F.count(amount))
+    return mean_from_total(exact_total(amount), F.count(amount))
 
 
 def mean_from_total(total: Column, count: Column) -> Column:
-    """An exact total divided by a count and rounded to cents; null for a count of 0."""
-    count = F.nullif(count, F.lit(0))
+    """A total divided by a count and rounded to cents; null for a count of 0."""
+    count, exact = F.nullif(count, F.lit(0)), total["exact"]
     # Decimal division rounds too. Cutting the quotient to tenths of a cent first makes it exact,
     # so that a mean just below half a cent is not rounded up in two steps.
-    cut_total = total - total % (count * F.lit(Decimal("0.001")))
-    return round_money(cut_total / count)
+    cut_total = exact - exact % (count * F.lit(Decimal("0.001")))
+    return F.round(cut_total / count, 2).cast("double") + _huge(total) / count
+
+
+def _column(column: Column | str) -> Column:
+    return F.col(column) if isinstance(column, str) else column
+
+
+def _decimal(amount: Column) -> Column:
+    return F.when(F.abs(amount) < _HUGE, amount).cast(MONEY)
+
+
+def _huge(total: Column) -> Column:
+    return F.when(total["huge_count"] != 0, total["huge"]).otherwise(0.0)
+
+
+def _total(*parts: Column) -> Column:
+    return F.struct(*(part.alias(name) for part, name in zip(parts, TOTAL.names, strict=True)))

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from smeltery.functions.text import normalize_lower
 from smeltery.models.orders import latest_orders
 from smeltery.session import materialize, small_table, unique_name
-from smeltery.tables.lakehouse import Lakehouse, Table
+from smeltery.tables.lake import Lake
+from smeltery.tables.plain import Table
 
 FAILED_STATUSES = ("CANCELLED", "RETURNED")
 SUCCEEDED_STATUS = "COMPLETED"
@@ -52,7 +53,7 @@ def train(orders: DataFrame) -> PipelineModel:
     the optimiser's passes run over a table that hardly grows with them.
     """
     cells = orders.groupBy(*_FEATURES, "label").count()
-    # One imaginary order of each outcome keeps the fit finite if an outcome never occurred.
+    # Add-one smoothing: a count of 1 for each outcome keeps the fit finite if one never occurred.
     smoothing = [(None, None, False, 0.0, label, 1) for label in (0, 1)]
     cells = cells.unionByName(small_table(orders.sparkSession, smoothing, cells.schema))
     cells = materialize(cells, "training-cells")
@@ -83,7 +84,7 @@ def log_loss(chance: Column) -> Column:
     return -F.avg(label * F.log(chance) + (1 - label) * F.log1p(-chance))
 
 
-def train_and_score(lake: Lakehouse, bronze: DataFrame, train_before: datetime) -> DataFrame:
+def train_and_score(lake: Lake, bronze: DataFrame, train_before: datetime) -> DataFrame:
     """Learn from the finished orders placed before a time, and store the scores of all others.
 
     The model is stored and read back for scoring. The audit layer gets its location and its loss on

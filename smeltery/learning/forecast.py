@@ -5,7 +5,7 @@ from statistics import fmean
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from smeltery.functions.money import exact_total
+from smeltery.functions.money import exact_total, unrounded
 from smeltery.functions.times import utc_date
 from smeltery.models.orders import clean_orders, delivered_amount, latest_orders
 from smeltery.session import small_table
@@ -44,7 +44,7 @@ def category_revenue_forecast(bronze: DataFrame, horizon_days: int = 28) -> Data
         .withColumn("day", F.date_diff(utc_date("order_timestamp"), F.lit(first_day)))
         .where((delivered_amount() > 0) & day.between(0, length - 1))
         .groupBy("category", "day")
-        .agg(exact_total("amount").cast("double").alias("revenue"))
+        .agg(unrounded(exact_total("amount")).alias("revenue"))
         .groupBy("category")
         .agg(
             (F.sum(offset * revenue) / spread).alias("slope"),

@@ -12,7 +12,8 @@ from smeltery.functions.times import utc_date
 from smeltery.models.orders import delivered_amount
 from smeltery.reports.customers import customer_orders
 from smeltery.session import materialize
-from smeltery.tables.lakehouse import Lakehouse, Table
+from smeltery.tables.lake import Lake
+from smeltery.tables.plain import Table
 
 MEASURES = ("recency_days", "order_count", "revenue")
 
@@ -35,7 +36,7 @@ def buying_habits(bronze: DataFrame, today: date) -> DataFrame:
     )
 
 
-def segment_customers(lake: Lakehouse, habits: DataFrame, segments: int = 5) -> DataFrame:
+def segment_customers(lake: Lake, habits: DataFrame, segments: int = 5) -> DataFrame:
     """Cluster customers by k-means, and store their segments and each one's centre and size.
 
     All three measures have long tails, so a customer's point is their standardised logarithms.

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from smeltery.functions.money import exact_total, mean_from_total, money_total, round_money
+from smeltery.functions.money import exact_total, mean_from_total, money_total, round_total
 from smeltery.functions.text import normalize_lower, normalize_upper
 from smeltery.functions.times import stamp
 from smeltery.operators.dedup import dedup_latest
@@ -75,17 +75,17 @@ def revenue_sums(weight: Column | None = None) -> list[Column]:
 
     A row counts as often as its ``weight`` says: -1 takes it back and 0 leaves it out.
     """
-    weight = F.lit(1) if weight is None else weight
+    times = F.lit(1) if weight is None else weight
     delivered = F.col("is_delivered")
 
     def count(condition: Column) -> Column:
-        return F.sum(F.when(condition, weight).otherwise(0))
+        return F.sum(F.when(condition, times).otherwise(0))
 
     return [
-        F.sum(weight).alias("total_orders"),
+        F.sum(times).alias("total_orders"),
         count(delivered).alias("successful_orders"),
         count(delivered & F.isnotnull("amount")).alias("priced_orders"),
-        exact_total(F.when(delivered, F.col("amount") * weight)).alias("revenue"),
+        exact_total(F.when(delivered, F.col("amount")), weight).alias("revenue"),
     ]
 
 
@@ -97,7 +97,7 @@ def kpis_from_sums(sums: DataFrame, *kept: str) -> DataFrame:
         "category",
         "total_orders",
         "successful_orders",
-        F.when(has_revenue, round_money(revenue)).alias("total_revenue"),
+        F.when(has_revenue, round_total(revenue)).alias("total_revenue"),
         mean_from_total(revenue, priced).alias("avg_order_value"),
         *kept,
     )

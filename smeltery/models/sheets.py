@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from smeltery.functions.money import exact_total, mean_from_total, round_money
+from smeltery.functions.money import add_totals, exact_total, mean_from_total, round_total
 from smeltery.functions.text import folder_key, trim_text
 from smeltery.functions.times import parse_date, stamp
 from smeltery.operators.dedup import dedup_latest
@@ -25,6 +25,10 @@ def is_kept() -> Column:
     return F.col("amount") > 0
 
 
+def is_withdrawn() -> Column:
+    return ~F.coalesce(is_kept(), F.lit(False))
+
+
 def clean_entries(entries: DataFrame) -> DataFrame:
     """Trimmed text and a typed date. The raw id and any ``unreadable_date`` text are kept."""
     order_date = parse_date(trim_text("order_date"))
@@ -40,8 +44,17 @@ def clean_entries(entries: DataFrame) -> DataFrame:
 
 def silver_sheet_orders(bronze: DataFrame, at: datetime | None = None) -> DataFrame:
     """One cleaned row per order that counts, with its origin and its city's partition key."""
-    orders = clean_entries(latest_entries(bronze).where(is_kept()))
-    return stamp(orders, "processed_at", at).withColumn("city_key", folder_key("city"))
+    return as_silver(latest_entries(bronze).where(is_kept()), at)
+
+
+def as_silver(entries: DataFrame, at: datetime | None = None) -> DataFrame:
+    orders = stamp(clean_entries(entries), "processed_at", at)
+    return orders.withColumn("city_key", folder_key("city"))
+
+
+def withdrawn_entries(bronze: DataFrame) -> DataFrame:
+    """The cleaned entries that take their order out of silver, unless a later one follows."""
+    return clean_entries(bronze.where(is_withdrawn()))
 
 
 def silver_checks() -> list[Check]:
@@ -54,20 +67,20 @@ def silver_checks() -> list[Check]:
 
 def sales_sums(orders: DataFrame, weight: Column | None = None) -> DataFrame:
     """Sums per category and city from which the KPIs follow; a weight of -1 takes a row back."""
-    weight = F.lit(1) if weight is None else weight
+    times = F.lit(1) if weight is None else weight
     return orders.groupBy("category", "city").agg(
-        F.sum(weight).alias("orders"),
-        F.sum(F.when(F.isnotnull("amount"), weight).otherwise(0)).alias("priced_orders"),
-        exact_total(F.col("amount") * weight).alias("sales"),
+        F.sum(times).alias("orders"),
+        F.sum(F.when(F.isnotnull("amount"), times).otherwise(0)).alias("priced_orders"),
+        exact_total("amount", weight).alias("sales"),
     )
 
 
 def kpis_from_sums(sums: DataFrame) -> DataFrame:
     """The published figures. ``top_city`` is the last in the alphabet, not the best-selling."""
-    sales, priced = F.sum("sales"), F.sum("priced_orders")
+    sales, priced = add_totals("sales"), F.sum("priced_orders")
     return sums.groupBy("category").agg(
         F.sum("orders").alias("total_orders"),
-        F.when(priced > 0, round_money(sales)).alias("total_sales"),
+        F.when(priced > 0, round_total(sales)).alias("total_sales"),
         mean_from_total(sales, priced).alias("avg_order_value"),
         F.max("city").alias("top_city"),
     )

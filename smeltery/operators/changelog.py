@@ -13,7 +13,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from smeltery.functions.money import exact_total, round_money
+from smeltery.functions.money import add_totals, exact_total, round_total
 from smeltery.operators.combine import broadcast_if_few
 from smeltery.schemas import LOG_ENTRY
 
@@ -52,12 +52,13 @@ def table_history(log: DataFrame, amount: str | None = None) -> DataFrame:
         F.max("committed_at").alias("committed_at"),
         F.count_if(is_insert).alias("added_rows"),
         F.count_if(is_delete).alias("deleted_rows"),
-        exact_total(F.when(is_insert, value).when(is_delete, -value)).alias("net"),
+        exact_total(value, F.when(is_insert, 1).when(is_delete, -1)).alias("net"),
     )
     # The maximum of a text column needs a sort, so it is taken only after the log has been reduced.
     commits = commits.groupBy("snapshot_id").agg(
         *(F.max(name).alias(name) for name in ("committed_at", "operation")),
-        *(F.sum(name).alias(name) for name in ("added_rows", "deleted_rows", "net")),
+        *(F.sum(name).alias(name) for name in ("added_rows", "deleted_rows")),
+        add_totals("net").alias("net"),
     )
     # This window sees one row per commit, however large the table is.
     in_order = Window.orderBy("committed_at", "snapshot_id")
@@ -69,7 +70,7 @@ def table_history(log: DataFrame, amount: str | None = None) -> DataFrame:
         "added_rows",
         "deleted_rows",
         F.sum(F.col("added_rows") - F.col("deleted_rows")).over(in_order).alias("total_rows"),
-        round_money(F.sum("net").over(in_order)).alias("total_amount"),
+        round_total(add_totals("net", in_order)).alias("total_amount"),
     )
     return history if amount else history.drop("total_amount")
 
@@ -92,6 +93,8 @@ def read_as_of(
         log = log.where(F.col("committed_at") <= commit_time(log, version))
     deleted = log.where(F.col("row_op") == DELETE).select("row_id")
     inserted = log.where(F.col("row_op") == INSERT).select("row_id", *data_columns(log))
+    if deletes == 0:
+        return inserted
     return inserted.join(broadcast_if_few(deleted, deletes), "row_id", "left_anti")
 
 

@@ -1,16 +1,20 @@
 """Putting tables together."""
 
+import operator
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from smeltery.session import shuffle_width
+from smeltery.session import shuffle_width, size_in_bytes
 
 COPIES_PER_CHUNK = 10_000
 # The most rows, of one or two numbers each, that are ever broadcast.
 BROADCAST_ROWS = 2_000_000
+# An increment's keys are summed up in so many ranges, if the stored table is at least so large.
+KEY_RANGES = 64
+WORTH_SKIPPING_BYTES = 32 * 1024 * 1024
 
 
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
@@ -37,6 +41,26 @@ def broadcast_if_few(ids: DataFrame, at_most: int | None = None) -> DataFrame:
     return F.broadcast(ids) if count <= BROADCAST_ROWS else ids
 
 
+def within_ranges(stored: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
+    """At least the rows whose ``key`` is in the one column of ``wanted``, null included.
+
+    The values are summed up in a bounded number of ranges, which reach the Parquet scan. Where
+    files are clustered or sorted by the key, it reads just their statistics and the matching pages.
+    """
+    if size_in_bytes(stored) < WORTH_SKIPPING_BYTES:
+        return stored
+    ranges = (
+        wanted.toDF("key")
+        .distinct()
+        .repartitionByRange(KEY_RANGES, "key")
+        .groupBy(F.spark_partition_id())
+        .agg(F.min("key").alias("low"), F.max("key").alias("high"), F.bool_or(F.isnull("key")))
+    )
+    _, lows, highs, has_null = ranges.toArrow().to_pydict().values()
+    tests = [F.col(key).between(low, high) for low, high in zip(lows, highs) if low is not None]
+    return stored.where(reduce(operator.or_, tests, F.isnull(key) & F.lit(any(has_null))))
+
+
 class TouchedKeys:
     """Splits a large table into the rows that an increment may affect and those that it cannot.
 
@@ -49,6 +73,11 @@ class TouchedKeys:
         word, bits = self._place(keys)
         words = increment.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
         self._filter = F.broadcast(words)
+        self._leading_keys = increment.select(keys[0])
+
+    def look_up(self, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """At least the rows of the increment's keys, read only from files that may hold them."""
+        return self.affected(within_ranges(stored, keys[0], self._leading_keys), keys)
 
     def affected(self, table: DataFrame, keys: Sequence[str]) -> DataFrame:
         return table.join(self._filter, self._may_contain(keys), "left_semi")

@@ -6,7 +6,7 @@ of their deletions, and a sought name looks up its own. A lookup meets counts ra
 a common name or a large block causes no blow-up.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from smeltery.session import shuffle_width
@@ -29,8 +29,7 @@ def match_within_one_edit(sought: DataFrame, known: DataFrame) -> DataFrame:
     )
     # A long name has thousands of deletions, so only the first carries it and the rest a digest.
     lookups = _deletions(
-        sought.select("block", "name").distinct().withColumns(_digest(_NAME, "block", "name")),
-        *_NAME,
+        sought.select("block", "name").distinct(),
         F.when(F.col("place") == 0, F.struct("block", "name")).alias("sought"),
     )
 
@@ -69,17 +68,32 @@ def _deletions(names: DataFrame, *kept: Column | str) -> DataFrame:
     """Each name without the character at ``place``, and whole at place 0, partitioned by that text.
 
     Deleting either of two equal neighbours gives the same text; ``is_distinct`` marks one of them.
+
+    A text's hash is the XOR of the hashes of its characters at their places. So a running XOR gives
+    every deletion from the prefix before it and the suffix moved up by one, in linear time.
     """
-    name, place, width = F.col("name"), F.col("place"), shuffle_width(names.sparkSession)
-    text = F.when(place == 0, name).otherwise(F.overlay(name, F.lit(""), place, 1))
-    is_distinct = F.substring(name, place, 1) != F.substring(name, place + 1, 1)
-    return (
-        names.repartition(width)
-        .withColumn("place", F.explode(F.sequence(F.lit(0), F.length(name))))
-        .withColumns(_digest(_TEXT, "block", text))
-        .select(*_TEXT, "place", is_distinct.alias("is_distinct"), *kept)
-        .repartition(width, *_TEXT)
-    )
+    place, width = F.col("place"), shuffle_width(names.sparkSession)
+    characters = F.when(F.col("name") != "", F.split("name", "")).otherwise(F.array())
+    # Place 0 has no character, and so deletes nothing.
+    each = F.posexplode(F.concat(F.array(F.lit("")), characters)).alias("place", "character")
+    rows = names.withColumns(_digest(_NAME, "block", "name")).repartition(width, *_NAME)
+    rows = rows.withColumns(_digest(_TEXT, "block")).select("*", each)
+    rows = rows.select(*_NAME, *_TEXT, "place", "character", *kept)
+
+    in_order = Window.partitionBy(*_NAME).orderBy("place")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+    def text_hash(of_block: str) -> Column:
+        here = F.xxhash64(of_block, place, "character")
+        moved = F.xxhash64(of_block, place - 1, "character")
+        prefix = F.bit_xor(here).over(so_far).bitwiseXOR(here)
+        suffix = F.bit_xor(moved).over(whole).bitwiseXOR(F.bit_xor(moved).over(so_far))
+        return F.when(place == 0, F.bit_xor(here).over(whole)).otherwise(prefix.bitwiseXOR(suffix))
+
+    is_distinct = (place > 0) & ~F.lead("character").over(in_order).eqNullSafe(F.col("character"))
+    found = {half: text_hash(half) for half in _TEXT} | {"is_distinct": is_distinct}
+    return rows.withColumns(found).drop("character").repartition(width, *_TEXT)
 
 
 def _digest(halves: list[str], *parts: Column | str) -> dict[str, Column]:

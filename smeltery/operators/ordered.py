@@ -18,9 +18,6 @@ from smeltery.session import materialize
 SLICE = "_slice"
 LARGE_GROUP_ROWS = 20_000
 _SAMPLED_PER_LARGE_GROUP = 50
-# This bounds the keys that are broadcast. Any further group is still calculated in full, uncut, and
-# holds no more than about a ten-thousandth of the rows.
-MOST_GROUPS_CUT = 10_000
 
 
 @dataclass(frozen=True)
@@ -53,18 +50,16 @@ class SlicedGroups:
     ) -> Self:
         """Cut only the groups that a sample shows to have about ``large_rows`` rows or more.
 
-        This suits many small groups among which a hot one may hide. Copies of one row cannot be
-        cut apart, so large groups keep each row once: use it where repeats do not matter.
+        This suits many small groups among which a hot one may hide. Every row is kept. Rows that
+        are equal in the order cannot be cut apart, so reduce them to one first if they may be many.
         """
         hits = min(_SAMPLED_PER_LARGE_GROUP, large_rows)
         sampled = rows.select(*keys).sample(hits / large_rows, seed=1).groupBy(*keys).count()
-        largest_first = sampled.where(F.col("count") >= hits).orderBy(F.desc("count"))
-        large_keys = largest_first.limit(MOST_GROUPS_CUT).select(*keys).toArrow()
+        large = materialize(sampled.where(F.col("count") >= hits).select(*keys), "large-groups")
         uncut = F.lit(None).cast("int")
-        if not large_keys.num_rows:
+        if large.isEmpty():
             return cls(rows.withColumn(SLICE, uncut), keys, order)
-        large = F.broadcast(rows.sparkSession.createDataFrame(large_keys))
-        cut = cls.cut_all(join_with_nulls(rows, large, keys, "left_semi").distinct(), keys, order)
+        cut = cls.cut_all(join_with_nulls(rows, large, keys, "left_semi"), keys, order)
         whole = join_with_nulls(rows, large, keys, "left_anti").withColumn(SLICE, uncut)
         return cls(whole.unionByName(cut.rows), keys, order)
 

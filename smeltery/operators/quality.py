@@ -59,7 +59,13 @@ def check_surplus_rows(name: str, key: str) -> Check:
 
 
 def run_checks(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
-    """One ``(check_name, violations, passed)`` row per check, also for an empty table.
+    """One ``(check_name, violations, passed)`` row per check, also for an empty table."""
+    report = count_violations(rows, checks).drop("tested_rows")
+    return report.withColumn("passed", F.col("violations") == 0)
+
+
+def count_violations(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
+    """One ``(check_name, violations, tested_rows)`` row per check.
 
     The table is read once per distinct key; checks that need no key share the first of those reads.
     """
@@ -67,17 +73,21 @@ def run_checks(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
     by_key = defaultdict(list)
     for check in checks:
         by_key[check.key or first_key].append(check)
-    report = stack(_count_violations(rows, key, group) for key, group in by_key.items())
-    return report.withColumn("passed", F.col("violations") == 0)
+    return stack(_count_by_key(rows, key, group) for key, group in by_key.items())
 
 
-def _count_violations(rows: DataFrame, key: str | None, checks: Sequence[Check]) -> DataFrame:
+def _count_by_key(rows: DataFrame, key: str | None, checks: Sequence[Check]) -> DataFrame:
     named = {f"_check_{number}": check for number, check in enumerate(checks)}
     groups = rows.groupBy(key) if key else rows.groupBy()
-    counts = groups.agg(*(check.violations.alias(column) for column, check in named.items()))
+    counts = groups.agg(
+        F.count("*").alias("_rows"),
+        *(check.violations.alias(column) for column, check in named.items()),
+    )
     totals = (
         F.struct(
-            F.lit(check.name).alias("check_name"), F.zeroifnull(F.sum(column)).alias("violations")
+            F.lit(check.name).alias("check_name"),
+            F.zeroifnull(F.sum(column)).alias("violations"),
+            F.zeroifnull(F.sum("_rows")).alias("tested_rows"),
         )
         for column, check in named.items()
     )

@@ -11,22 +11,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smeltery import schemas
-from smeltery.functions.money import MONEY
+from smeltery.functions.money import TOTAL
 from smeltery.models import orders, sheets, users
+from smeltery.operators.combine import join_with_nulls
 from smeltery.schemas import BIGINT, INT, STRING, TIMESTAMP, columns
 from smeltery.session import in_parallel
 from smeltery.sources.order_batches import type_order_batches, unreadable_order_times
-from smeltery.sources.payloads import flatten_users, rejected_pages
+from smeltery.sources.payloads import parse_pages
 from smeltery.sources.workbooks import decode_workbooks
 from smeltery.tables import declared
 from smeltery.tables.incremental import KeyedTable, RecordTable, TotalsTable, batched_table
-from smeltery.tables.lakehouse import Lakehouse, Table
+from smeltery.tables.lake import Lake
+from smeltery.tables.plain import Table
 
 
 class LiveBronzeOrders:
     """Bronze order records, each stored once, and those whose order time is unreadable."""
 
-    def __init__(self, lake: Lakehouse):
+    def __init__(self, lake: Lake):
         bronze = Table("bronze", "live_orders", schemas.BRONZE_ORDERS)
         unreadable = Table("audit", "live_unreadable_order_times", declared.UNREADABLE_ORDER_TIME)
         self.bronze = RecordTable(lake, bronze, "record_id")
@@ -45,7 +47,7 @@ class LiveSilverOrders:
 
     NAME = "live_orders"
 
-    def __init__(self, lake: Lakehouse):
+    def __init__(self, lake: Lake):
         schema = columns(declared.CLEAN_ORDER, ingested_at=TIMESTAMP, record_id=BIGINT)
         table = Table("silver", self.NAME, schema)
         self.silver = KeyedTable(lake, table, ["order_id"], orders.ARRIVAL_ORDER)
@@ -71,14 +73,14 @@ class LiveOrderKpis(LiveSilverOrders):
     NAME = "live_kpi_orders"
     GOLD = Table("gold", "live_financial_kpis", declared.ORDER_KPIS)
 
-    def __init__(self, lake: Lakehouse):
+    def __init__(self, lake: Lake):
         super().__init__(lake)
         schema = columns(
             category=STRING,
             total_orders=BIGINT,
             successful_orders=BIGINT,
             priced_orders=BIGINT,
-            revenue=MONEY,
+            revenue=TOTAL,
         )
         self.lake = lake
         self.sums = TotalsTable(
@@ -97,10 +99,10 @@ class LiveSheetKpis:
 
     GOLD = Table("gold", "live_excel_sales_kpis", declared.SHEET_KPIS)
 
-    def __init__(self, lake: Lakehouse):
+    def __init__(self, lake: Lake):
         rows = declared.BRONZE_SHEETS.schema
         sums = columns(
-            category=STRING, city=STRING, orders=BIGINT, priced_orders=BIGINT, sales=MONEY
+            category=STRING, city=STRING, orders=BIGINT, priced_orders=BIGINT, sales=TOTAL
         )
         self.lake = lake
         self.bronze = batched_table(lake, Table("bronze", "live_excel_orders", rows))
@@ -138,7 +140,7 @@ class LiveSilverUsers:
 
     NAME = "live_users"
 
-    def __init__(self, lake: Lakehouse):
+    def __init__(self, lake: Lake):
         schema = columns(
             user_id=BIGINT,
             **dict.fromkeys(users.ATTRIBUTES, STRING),
@@ -160,11 +162,13 @@ class LiveSilverUsers:
         self._merge(increment, raw_users.withColumns(no_page))
 
     def apply(self, increment: str, pages: DataFrame) -> None:
-        in_parallel(
-            pages.sparkSession,
-            lambda: self.bronze.add(increment, flatten_users(pages)),
-            lambda: self.rejected.add(increment, rejected_pages(pages)),
-        )
+        if not (self.bronze.has(increment) and self.rejected.has(increment)):
+            parsed = parse_pages(pages)
+            in_parallel(
+                pages.sparkSession,
+                lambda: self.bronze.add(increment, parsed.users()),
+                lambda: self.rejected.add(increment, parsed.rejected_pages()),
+            )
         fetched = self.bronze.batch_rows(increment)
         self._merge(increment, fetched.withColumn("record_id", F.lit(None)))
 
@@ -189,32 +193,50 @@ class LiveUsersSummary(LiveSilverUsers):
     """Silver users, and the summary per city as users move and change company."""
 
     NAME = "live_city_users"
+    _FIRM = ("company_name", "city")
     GOLD = Table(
         "gold", "live_users_summary", columns(declared.CITY_USERS, last_fetched_at=TIMESTAMP)
     )
 
-    def __init__(self, lake: Lakehouse):
+    def __init__(self, lake: Lake):
         super().__init__(lake)
-        # A distinct count or a maximum cannot be taken back, but the users behind each value can.
-        self._grain = ["city", "company_name", "ingested_at"]
-        schema = columns(**dict.fromkeys(self._grain, STRING), users=BIGINT)
         self.lake = lake
-        self.sums = TotalsTable(lake, Table("gold", "live_user_sums", schema), self._grain, "users")
+        # A distinct count or a maximum cannot be taken back, but the users behind each value can.
+        staff = columns(company_name=STRING, city=STRING, users=BIGINT)
+        self.staff = TotalsTable(lake, Table("gold", "live_staff", staff), self._FIRM, "users")
+        # A city's members are its users at each load time, and its companies under a null time.
+        sums = columns(city=STRING, ingested_at=STRING, members=BIGINT)
+        self.sums = TotalsTable(
+            lake, Table("gold", "live_user_sums", sums), ["city", "ingested_at"], "members"
+        )
 
     def _summary(self) -> DataFrame:
         fetched_at = F.concat("ingested_at", F.lit("Z")).cast("timestamp")
+        counts_users, members = F.isnotnull("ingested_at"), F.col("members")
         return (
             self.sums.read()
             .groupBy("city")
             .agg(
-                F.sum("users").alias("total_users"),
-                F.count_distinct("company_name").alias("unique_companies"),
+                F.sum(F.when(counts_users, members)).alias("total_users"),
+                F.sum(F.when(counts_users, 0).otherwise(members)).alias("unique_companies"),
                 F.max(fetched_at).alias("last_fetched_at"),
             )
         )
 
+    def _company_changes(self, increment: str) -> DataFrame:
+        """A ``weight`` of 1 for each company that came to a city, and -1 for each that left one."""
+        change = self.staff.batches.batch_rows(increment).withColumnRenamed("users", "change")
+        now = join_with_nulls(change, self.staff.read_touched_by(increment), self._FIRM, "left")
+        after = F.zeroifnull("users")
+        weight = F.sign(after) - F.sign(after - F.col("change"))
+        return now.select("city", weight.cast("int").alias("weight"))
+
     def _merge(self, increment: str, bronze: DataFrame) -> None:
         super()._merge(increment, bronze)
-        changes = self.silver.changes(increment).groupBy(*self._grain)
-        self.sums.adjust(increment, changes.agg(F.sum("weight").alias("users")))
+        changes = self.silver.changes(increment)
+        employed = changes.where(F.isnotnull("company_name")).groupBy(*self._FIRM)
+        self.staff.adjust(increment, employed.agg(F.sum("weight").alias("users")))
+        members = changes.unionByName(self._company_changes(increment), allowMissingColumns=True)
+        by_city = members.groupBy("city", "ingested_at").agg(F.sum("weight").alias("members"))
+        self.sums.adjust(increment, by_city)
         self.lake.refresh(self.GOLD, self._summary())

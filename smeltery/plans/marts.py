@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 
 from smeltery.learning.forecast import category_revenue_forecast
 from smeltery.reports import customers, revenue
-from smeltery.tables.lakehouse import Lakehouse, Table
+from smeltery.tables.lake import Lake
+from smeltery.tables.plain import Table
 
 # They start from bronze because silver has neither the customer's address nor the load times.
 MARTS = {
@@ -18,6 +19,6 @@ MARTS = {
 }
 
 
-def publish_mart(lake: Lakehouse, name: str, bronze: DataFrame) -> DataFrame:
+def publish_mart(lake: Lake, name: str, bronze: DataFrame) -> DataFrame:
     """Rebuild the gold table of this name and return it."""
     return lake.replace(Table("gold", name), MARTS[name](bronze))

@@ -18,7 +18,7 @@ from smeltery.tables.declared import (
     SILVER_ORDERS,
     UNREADABLE_ORDER_TIMES,
 )
-from smeltery.tables.lakehouse import Lakehouse
+from smeltery.tables.lake import Lake
 
 log = logging.getLogger(__name__)
 
@@ -26,7 +26,7 @@ log = logging.getLogger(__name__)
 HISTORY_LOAD = "_history"
 
 
-def run_orders_job(lake: Lakehouse, input_dir: str, run: Run | None = None) -> DataFrame:
+def run_orders_job(lake: Lake, input_dir: str, run: Run | None = None) -> DataFrame:
     """Load the ``order_batches`` input and return the new KPIs, highest revenue first.
 
     If the input folder has ``bronze_orders``, the first run starts bronze with those rows. A failed
@@ -50,20 +50,20 @@ def run_orders_job(lake: Lakehouse, input_dir: str, run: Run | None = None) -> D
     return orders.by_revenue(lake.read(GOLD_ORDER_KPIS))
 
 
-def rebuild_from_bronze(lake: Lakehouse) -> DataFrame:
+def rebuild_from_bronze(lake: Lake) -> DataFrame:
     """Rebuild silver and gold through the gate without loading anything, as after a recovery."""
     build_silver(lake, lake.read(BRONZE_ORDERS))
     check_silver(lake)
     return orders.by_revenue(publish_gold(lake))
 
 
-def load_history(lake: Lakehouse, history: DataFrame) -> None:
-    """Start bronze with orders that were loaded elsewhere. This happens once per lakehouse."""
+def load_history(lake: Lake, history: DataFrame) -> None:
+    """Start bronze with orders that were loaded elsewhere. This happens once per lake."""
     copy = {"bronze": lambda: lake.put_partition(BRONZE_ORDERS, HISTORY_LOAD, spread(history))}
     Run("once").execute(lake, "order-history", copy)
 
 
-def load_batches(lake: Lakehouse, batches: DataFrame, load_id: str) -> int:
+def load_batches(lake: Lake, batches: DataFrame, load_id: str) -> int:
     """Append batches to bronze as one load, report their unreadable times, and count bronze."""
     typed, unreadable = type_order_batches(batches), unreadable_order_times(batches)
     in_parallel(
@@ -76,19 +76,19 @@ def load_batches(lake: Lakehouse, batches: DataFrame, load_id: str) -> int:
     return row_count
 
 
-def build_silver(lake: Lakehouse, bronze: DataFrame) -> DataFrame:
+def build_silver(lake: Lake, bronze: DataFrame) -> DataFrame:
     return lake.refresh(SILVER_ORDERS, orders.silver_orders(bronze))
 
 
-def check_silver(lake: Lakehouse) -> dict[str, int]:
+def check_silver(lake: Lake) -> dict[str, int]:
     return quality_gate(lake.read(SILVER_ORDERS), orders.silver_checks(), str(SILVER_ORDERS))
 
 
-def publish_gold(lake: Lakehouse) -> DataFrame:
+def publish_gold(lake: Lake) -> DataFrame:
     return lake.refresh(GOLD_ORDER_KPIS, orders.gold_financial_kpis(lake.read(SILVER_ORDERS)))
 
 
-def publish_with_quarantine(lake: Lakehouse, bronze: DataFrame) -> DataFrame:
+def publish_with_quarantine(lake: Lake, bronze: DataFrame) -> DataFrame:
     """Set the orders that would fail the gate aside, and publish the KPIs of all others.
 
     Returns the KPIs with each category's ``quarantined_orders``, also where none was accepted.

@@ -2,19 +2,11 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from smeltery.functions.money import exact, money_sum, money_total
-from smeltery.operators.changelog import (
-    DELETE,
-    UnknownSnapshotError,
-    data_columns,
-    read_as_of,
-    rows_added_by,
-    table_history,
-)
-from smeltery.operators.combine import join_with_nulls
+from smeltery.functions.money import money_sum, money_total
+from smeltery.operators.changelog import DELETE, INSERT, data_columns, rows_added_by, table_history
 from smeltery.session import small_table
 from smeltery.tables.versioned import Commit, VersionedTable
 
@@ -39,20 +31,28 @@ def labelled_totals(
 def delete_incidents(log: DataFrame, amount: str = "amount") -> DataFrame:
     """Each commit that deleted rows: the snapshot to restore from, and what is still missing.
 
-    A restored row has a new id, so rows are recognised by their data. A deleted row is still
-    missing if the table now has no row equal to it.
+    A restored row has a new id, so rows are recognised by their data, and their copies are counted.
+    A commit is charged with the copies that it took away and that the table has never held again.
+    So a row that was deleted, restored and deleted again is missing once, from the last of these.
     """
     data = data_columns(log)
-    deleted = log.where(F.col("row_op") == DELETE).groupBy("snapshot_id", *data).count()
-    present = read_as_of(log).select(*data).distinct().withColumn("is_present", F.lit(True))
-    missing = F.when(F.isnull("is_present"), F.col("count")).otherwise(0)
+    changes = log.groupBy("snapshot_id", "committed_at", *data).agg(
+        F.count_if(F.col("row_op") == INSERT).alias("_added"),
+        F.count_if(F.col("row_op") == DELETE).alias("_deleted"),
+    )
+    # These windows see at most one row per commit.
+    equal_rows, change = Window.partitionBy(*data), F.col("_added") - F.col("_deleted")
+    copies = F.sum(change).over(equal_rows.orderBy("committed_at"))
+    most_since = F.max("_copies").over(equal_rows.orderBy(F.desc("committed_at")))
     losses = (
-        join_with_nulls(deleted, present, data, "left")
+        changes.withColumn("_copies", copies)
+        .withColumn("_missing", F.greatest(F.col("_copies") - change - most_since, F.lit(0)))
+        .where(F.col("_deleted") > 0)
         .groupBy("snapshot_id")
         .agg(
-            money_total(exact(amount) * F.col("count")).alias("deleted_amount"),
-            F.sum(missing).alias("missing_rows"),
-            money_total(exact(amount) * missing).alias("missing_amount"),
+            money_total(amount, F.col("_deleted")).alias("deleted_amount"),
+            F.sum("_missing").alias("missing_rows"),
+            money_total(amount, F.col("_missing")).alias("missing_amount"),
         )
     )
     rows_before = F.col("total_rows") + F.col("deleted_rows") - F.col("added_rows")
@@ -66,14 +66,6 @@ def delete_incidents(log: DataFrame, amount: str = "amount") -> DataFrame:
     return commits.join(losses, "snapshot_id")
 
 
-def snapshot_before_last(table: VersionedTable) -> int:
-    """The second entry of the snapshot list: the last healthy one, just after an incident."""
-    newest = table.snapshots().take(2)
-    if len(newest) < 2:
-        raise UnknownSnapshotError(f"{table.name} has no earlier snapshot")
-    return newest[1].snapshot_id
-
-
 @dataclass(frozen=True)
 class RecoveryDrill:
     """A delete that was undone.
@@ -109,7 +101,7 @@ def run_recovery_drill(
     measure(expected_rows=healthy_rows - delete.deleted_rows)
 
     # A delete that found nothing made no snapshot and leaves nothing to restore.
-    healthy_id = snapshot_before_last(table) if delete.deleted_rows else None
+    healthy_id = table.snapshot_before_last() if delete.deleted_rows else None
     measure(healthy_id, healthy_rows)
     restore = table.restore_rows(healthy_id, condition) if delete.deleted_rows else delete
     measure(expected_rows=healthy_rows)

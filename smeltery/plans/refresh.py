@@ -15,7 +15,8 @@ from smeltery.plans.users import run_users_job
 from smeltery.schemas import STRING, columns
 from smeltery.session import in_parallel, small_table
 from smeltery.tables.declared import by_load
-from smeltery.tables.lakehouse import DATA_LAYERS, Lakehouse
+from smeltery.tables.lake import Lake
+from smeltery.tables.plain import DATA_LAYERS
 
 log = logging.getLogger(__name__)
 
@@ -27,7 +28,7 @@ _OUTCOME = columns(job=STRING, outcome=STRING, detail=STRING)
 JOB_OUTCOMES = by_load("audit", "job_outcomes", _OUTCOME)
 
 
-def refresh_all(lake: Lakehouse, input_dir: str, run: Run | None = None) -> DataFrame:
+def refresh_all(lake: Lake, input_dir: str, run: Run | None = None) -> DataFrame:
     """Run the three jobs side by side, as they share no table, and return each one's outcome.
 
     A failed gate holds back only its own job's gold table. Any other error is raised once the
@@ -49,7 +50,7 @@ def refresh_all(lake: Lakehouse, input_dir: str, run: Run | None = None) -> Data
     return outcomes
 
 
-def table_sizes(lake: Lakehouse) -> DataFrame:
+def table_sizes(lake: Lake) -> DataFrame:
     """``(layer, table_name, row_count)`` of every bronze, silver and gold table."""
     none = small_table(lake.spark, [], "layer string, table_name string, row_count bigint")
     sizes = (

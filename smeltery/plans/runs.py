@@ -12,7 +12,7 @@ from datetime import UTC, datetime
 from smeltery.operators.quality import QualityGateError
 from smeltery.schemas import SchemaError
 from smeltery.session import unique_name
-from smeltery.tables.lakehouse import Lakehouse
+from smeltery.tables.lake import Lake
 
 log = logging.getLogger(__name__)
 
@@ -37,11 +37,11 @@ class Run:
         if not re.fullmatch(r"[A-Za-z0-9][\w-]*", self.id):
             raise ValueError(f"a run id has only letters, digits, _ and -, unlike {self.id!r}")
 
-    def execute(self, lake: Lakehouse, job: str, steps: Mapping[str, Callable[[], object]]) -> None:
+    def execute(self, lake: Lake, job: str, steps: Mapping[str, Callable[[], object]]) -> None:
         """Run the steps that this run has not yet finished, in order, trying each at most twice.
 
         Steps share data only through tables, and running one again must replace what it wrote.
-        A marker file below the lakehouse's ``_runs`` folder records each finished step.
+        A marker file below the lake's ``_runs`` folder records each finished step.
         """
         if self.stop_after is not None and self.stop_after not in steps:
             raise ValueError(f"{job} has no step {self.stop_after}, only {', '.join(steps)}")

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from smeltery.functions.text import folder_key
+from smeltery.functions.text import folder_key, trim_text
 from smeltery.models import sheets
-from smeltery.operators.combine import TouchedKeys, stack
+from smeltery.operators.combine import TouchedKeys, join_with_nulls, stack
+from smeltery.operators.dedup import dedup_latest
 from smeltery.operators.quality import quality_gate
 from smeltery.plans.runs import Run
 from smeltery.session import in_parallel, materialize
@@ -14,15 +15,15 @@ from smeltery.tables.declared import (
     BRONZE_SHEETS,
     GOLD_SHEET_KPIS,
     REJECTED_WORKBOOKS,
-    SILVER_SHEETS_BY_CITY,
-    SILVER_SHEETS_FLAT,
+    SILVER_SHEETS,
     UNREADABLE_SHEET_DATES,
+    WITHDRAWN_SHEET_ENTRIES,
 )
-from smeltery.tables.lakehouse import Lakehouse
+from smeltery.tables.lake import Lake
 
 
 def run_gated_job(
-    lake: Lakehouse, input_dir: str, run: Run | None = None, folder: str | None = None
+    lake: Lake, input_dir: str, run: Run | None = None, folder: str | None = None
 ) -> DataFrame:
     """Reload the workbooks, clean them into silver, pass the gate and return the new KPIs.
 
@@ -30,22 +31,22 @@ def run_gated_job(
     """
     run = run or Run()
     uploads = read_workbooks(lake.spark, input_dir, folder)
-    lake.ensure(BRONZE_SHEETS, SILVER_SHEETS_BY_CITY, GOLD_SHEET_KPIS)
+    lake.ensure(BRONZE_SHEETS, SILVER_SHEETS, GOLD_SHEET_KPIS)
     run.execute(
         lake,
         "workbooks",
         {
             "bronze": lambda: load_workbooks(lake, uploads, run.id),
-            "silver": lambda: build_silver_by_city(lake, lake.read(BRONZE_SHEETS)),
+            "silver": lambda: build_silver(lake, lake.read(BRONZE_SHEETS)),
             "gate": lambda: check_silver(lake),
-            "gold": lambda: publish_gold(lake, lake.read(SILVER_SHEETS_BY_CITY)),
+            "gold": lambda: publish_gold(lake, lake.read(SILVER_SHEETS)),
         },
     )
     return lake.read(GOLD_SHEET_KPIS)
 
 
 def run_direct_job(
-    lake: Lakehouse, input_dir: str, run: Run | None = None, folder: str | None = None
+    lake: Lake, input_dir: str, run: Run | None = None, folder: str | None = None
 ) -> DataFrame:
     """Reload the workbooks and publish KPIs of the raw rows, repeats and bad amounts included."""
     run = run or Run()
@@ -62,12 +63,18 @@ def run_direct_job(
     return lake.read(GOLD_SHEET_KPIS)
 
 
-def run_models(lake: Lakehouse, bronze: DataFrame) -> DataFrame:
+def run_models(lake: Lake, bronze: DataFrame) -> DataFrame:
     """Rebuild silver and gold from rows that are loaded already, without a gate."""
-    return publish_gold(lake, build_flat_silver(lake, bronze))
+    silver = build_silver(lake, bronze)
+    gold, _ = in_parallel(
+        lake.spark,
+        lambda: publish_gold(lake, silver),
+        lambda: report_unreadable_dates(lake, silver),
+    )
+    return gold
 
 
-def load_workbooks(lake: Lakehouse, uploads: DataFrame, load_id: str) -> DataFrame:
+def load_workbooks(lake: Lake, uploads: DataFrame, load_id: str) -> DataFrame:
     """Make bronze the rows of these uploads, and report the files that cannot be loaded."""
     decoded = decode_workbooks(uploads)
     in_parallel(
@@ -78,54 +85,73 @@ def load_workbooks(lake: Lakehouse, uploads: DataFrame, load_id: str) -> DataFra
     return lake.read(BRONZE_SHEETS)
 
 
-def build_flat_silver(lake: Lakehouse, bronze: DataFrame) -> DataFrame:
-    """Rebuild the unpartitioned silver table, and report its rows with an unreadable date."""
-    silver = materialize(sheets.silver_sheet_orders(bronze).drop("city_key"), "sheet-orders")
-    in_parallel(
+def build_silver(lake: Lake, bronze: DataFrame) -> DataFrame:
+    """Rebuild silver, partitioned by city, and the list of withdrawals that a reload needs."""
+    silver, _ = in_parallel(
         lake.spark,
-        lambda: lake.refresh(SILVER_SHEETS_FLAT, silver),
-        lambda: lake.refresh(UNREADABLE_SHEET_DATES, silver.where(F.isnotnull("unreadable_date"))),
+        lambda: lake.refresh(SILVER_SHEETS, sheets.silver_sheet_orders(bronze)),
+        lambda: lake.refresh(WITHDRAWN_SHEET_ENTRIES, sheets.withdrawn_entries(bronze)),
     )
-    return lake.read(SILVER_SHEETS_FLAT)
+    return silver
 
 
-def build_silver_by_city(lake: Lakehouse, bronze: DataFrame) -> DataFrame:
-    return lake.refresh(SILVER_SHEETS_BY_CITY, sheets.silver_sheet_orders(bronze))
+def report_unreadable_dates(lake: Lake, silver: DataFrame) -> DataFrame:
+    return lake.refresh(UNREADABLE_SHEET_DATES, silver.where(F.isnotnull("unreadable_date")))
 
 
-def read_city(lake: Lakehouse, city: str | None) -> DataFrame:
+def read_city(lake: Lake, city: str | None) -> DataFrame:
     """One city's silver orders, read from its partition alone."""
     key = folder_key(F.lit(city).cast("string"))
-    return lake.read(SILVER_SHEETS_BY_CITY).where(F.col("city_key") == key)
+    return lake.read(SILVER_SHEETS).where(F.col("city_key") == key)
 
 
-def reload_cities(lake: Lakehouse, bronze: DataFrame, new_rows: DataFrame) -> list[str]:
-    """Bring silver up to date with ``new_rows``, which are part of ``bronze`` by now.
+def reload_cities(lake: Lake, new_rows: DataFrame) -> DataFrame:
+    """Bring silver up to date with new bronze rows, and return the ``city_key`` of what changed.
 
-    Only the orders that the new rows name are worked out again, and only the cities that gain or
-    lose a row are rewritten. Returns those cities' partition keys.
+    The rest of bronze is not read. Each order that the new rows name is looked up in silver and
+    among the withdrawals, and only the cities that gain or lose a row are rewritten.
     """
-    table = SILVER_SHEETS_BY_CITY
+    table, order_id = SILVER_SHEETS, "source_order_id"
     stored, touched = lake.read(table), TouchedKeys(new_rows, ["order_id"])
-    renewed = sheets.silver_sheet_orders(touched.affected(bronze, ["order_id"]))
-    renewed = materialize(renewed.select(*table.schema.names), "renewed-orders")
-    on_one_side = (
-        stack([touched.affected(stored, ["source_order_id"]), renewed])
-        .groupBy("city_key", *sheets.ENTRY_ORDER)
-        .count()
-        .where(F.col("count") == 1)
+    current = materialize(touched.look_up(stored, [order_id]), "touched-orders")
+    known = touched.look_up(lake.read(WITHDRAWN_SHEET_ENTRIES), [order_id])
+    entries = sheets.as_silver(sheets.latest_entries(new_rows)).select(*table.schema.names)
+    # Of two copies of one entry, the stored one comes first, so applying rows again does nothing.
+    contest = entries.withColumn("is_stored", F.lit(False)).unionByName(
+        current.unionByName(known, allowMissingColumns=True).withColumn("is_stored", F.lit(True))
     )
-    changed = [row.city_key for row in on_one_side.select("city_key").distinct().collect()]
-    if changed:
-        rows = stack([touched.unaffected(stored, ["source_order_id"]), renewed])
-        lake.replace_partitions(table, changed, rows.where(F.col("city_key").isin(changed)))
+    winners = dedup_latest(contest, [order_id], [*sheets.ENTRY_ORDER, "is_stored"])
+    winners = materialize(winners.where(~F.col("is_stored")).drop("is_stored"), "new-entries")
+
+    gained = winners.where(sheets.is_kept())
+    lost = join_with_nulls(current, winners.select(order_id), [order_id], "left_semi")
+    changed = materialize(stack([gained, lost]).select("city_key").distinct(), "changed-cities")
+    # The filter, which every key passes, lets Spark prune the other cities' partitions.
+    in_changed = stored.join(changed.where(F.col("city_key") > ""), "city_key", "left_semi")
+    staying = join_with_nulls(in_changed, winners.select(order_id), [order_id], "left_anti")
+    lake.replace_partitions(table, changed, stack([staying, gained]))
+    lake.append(WITHDRAWN_SHEET_ENTRIES, winners.where(sheets.is_withdrawn()))
     return changed
 
 
-def check_silver(lake: Lakehouse) -> dict[str, int]:
-    table = SILVER_SHEETS_BY_CITY
+def check_silver(lake: Lake) -> dict[str, int]:
+    table = SILVER_SHEETS
     return quality_gate(lake.read(table), sheets.silver_checks(), str(table))
 
 
-def publish_gold(lake: Lakehouse, orders: DataFrame) -> DataFrame:
+def publish_gold(lake: Lake, orders: DataFrame) -> DataFrame:
     return lake.refresh(GOLD_SHEET_KPIS, sheets.gold_sales_kpis(orders))
+
+
+def layers_by_category(lake: Lake) -> DataFrame:
+    """Each category's stored bronze and silver rows beside its gold figures."""
+    bronze = lake.read(BRONZE_SHEETS).select(trim_text("category"), F.lit(True))
+    rows = bronze.union(lake.read(SILVER_SHEETS).select("category", F.lit(False)))
+    gold = lake.read(GOLD_SHEET_KPIS)
+    layers = rows.toDF("category", "is_raw").unionByName(gold, allowMissingColumns=True)
+    return layers.groupBy("category").agg(
+        F.count_if("is_raw").alias("bronze_rows"),
+        F.count_if(~F.col("is_raw")).alias("silver_rows"),
+        F.zeroifnull(F.max("total_orders")).alias("gold_orders"),
+        F.zeroifnull(F.max("total_sales")).alias("gold_sales"),
+    )

@@ -1,129 +1,117 @@
 """Running a user's SQL script against the layers.
 
-Statements are Spark SQL, in which a table is ``layer.table``. Spark cannot do the following on
-Parquet, so they are recognised here and handed to the table itself:
+Scripts are in Spark's ANSI dialect, with times in UTC, and a table is ``layer.table``. Spark parses
+every statement and resolves its names. Only what it cannot do on Parquet is handed to the tables:
 
-* ``layer.table FOR VERSION AS OF 3`` and ``layer.table FOR TIMESTAMP AS OF '2026-06-30 00:00 UTC'``
-* ``layer."table$snapshots"``, ``layer."table$history"`` and ``layer."table$files"``
-* ``DELETE FROM layer.table [WHERE ...]``, and ``INSERT INTO`` a versioned table
+* reading ``layer.table FOR VERSION AS OF 3`` or ``FOR TIMESTAMP AS OF '2026-06-30'``;
+* reading ``layer."table$snapshots"``, ``layer."table$history"`` and ``layer."table$files"``;
+* ``DELETE FROM``, and ``INSERT`` and ``DROP TABLE`` on a versioned table.
 """
 
-import re
+import logging
 from collections.abc import Callable, Iterator, Mapping
-from contextlib import ExitStack, suppress
-from datetime import UTC, datetime
+from contextlib import ExitStack
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
+from smeltery.functions.times import from_micros
 from smeltery.operators.changelog import Version, table_history
-from smeltery.session import materialize, small_table, unique_name
-from smeltery.tables.lakehouse import LAYERS, Lakehouse, Table, UnknownTableError
+from smeltery.plans.statements import Mention, Statement, split_at_where, split_statements
+from smeltery.session import scratch_location, small_table, unique_name
+from smeltery.tables.lake import Lake
 from smeltery.tables.maintenance import data_files
-from smeltery.tables.versioned import Commit, VersionedTable, versioned_tables
-
-_FLAGS = re.IGNORECASE | re.DOTALL
-_QUOTED = r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|`[^`]*`"""
-_COMMENT = r"--[^\n]*|/\*(?!\+).*?\*/"
-_NAME_AND_PART = r'(?P<quote>"?)(?P<name>\w+)(?:\$(?P<part>\w+))?(?P=quote)'
-_VERSION = (
-    r"\s+(?:FOR\s+)?(?:VERSION\s+AS\s+OF\s+(?P<snapshot>-?\d+)"
-    r"|TIMESTAMP\s+AS\s+OF\s+(?:TIMESTAMP\s+)?'(?P<time>[^']*)')"
-)
-_COLUMN_LIST = r"\((?P<columns>\s*\w+(?:\s*,\s*\w+)*)\s*\)"
-
-# Spellings that are common in other engines' scripts, and Spark's for them. A table always lies in
-# its layer's folder, so a location given with the format is dropped.
-_SPELLINGS = {
-    r"\bVARCHAR\b(?!\s*\()": "STRING",
-    r"\bTIMESTAMP(?:\(\d\))?\s+WITH\s+TIME\s+ZONE\b": "TIMESTAMP",
-    r"\bTIMESTAMP\(\d\)": "TIMESTAMP_NTZ",
-    r"\bWITH\s*\(\s*format\s*=\s*'PARQUET'\s*(?:,\s*location\s*=\s*'[^']*'\s*)?\)": "USING parquet",
-}
+from smeltery.tables.plain import LAYERS, Declaration, PlainLake, Table
+from smeltery.tables.versioned import Commit, VersionedTable
+
+log = logging.getLogger(__name__)
 
+DIALECT = {
+    "spark.sql.ansi.enabled": "true",
+    "spark.sql.ansi.doubleQuotedIdentifiers": "true",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.sources.default": "parquet",
+}
 _COMMIT = "snapshot_id bigint, added_rows bigint, deleted_rows bigint"
 
 
-def split_statements(script: str) -> list[str]:
-    """The statements of a script, without comments. Semicolons in quotes do not end one."""
-    code = _replace_unquoted(script, _COMMENT, " ")
-    statements = (text.strip() for text in re.findall(f"(?:{_QUOTED}|[^;])+", code, _FLAGS))
-    return [text for text in statements if text]
+class _ScriptLake(Lake):
+    """A lake as scripts see it: in a session whose own catalog has the layers without a prefix."""
 
+    def __init__(self, lake: PlainLake):
+        context = lake.spark.sparkContext
+        sessions = lake.spark._jvm.org.apache.spark.sql.classic.SparkSession
+        session = sessions(context._jsc.sc(), lake.spark.conf.getAll | DIALECT)
+        super().__init__(SparkSession(context, session), lake.root)
 
-class ScriptRunner:
-    """Runs SQL on a lakehouse. Names may be preceded by ``catalog``, if one is given.
+    def database_location(self, layer: str) -> str:
+        """A new folder, so that a table's earlier files never stand in the way of creating it."""
+        return self.location(layer, "_scripts", unique_name())
 
-    ``views`` gives further ``layer.table`` names that scripts can read.
-    """
+
+class ScriptRunner:
+    """Runs SQL on a lake. ``views`` gives further ``layer.table`` names that scripts can read."""
 
     def __init__(
-        self,
-        lake: Lakehouse,
-        catalog: str | None = None,
-        views: Mapping[str, Callable[[Lakehouse], DataFrame]] | None = None,
+        self, lake: PlainLake, views: Mapping[str, Callable[[Lake], DataFrame]] | None = None
     ):
-        self._lake = lake
-        self._views = views or {}
-        qualifier = rf"(?:{re.escape(catalog)}\.)?" if catalog else ""
-        layer = rf"(?<![\w.]){qualifier}(?P<layer>{'|'.join(LAYERS)})"
-        table = rf"{layer}\.(?P<name>\w+)\b"
-        self._mention, self._create_layer, self._delete, self._insert = (
-            re.compile(pattern, _FLAGS)
-            for pattern in (
-                rf"{_QUOTED}|{layer}\.{_NAME_AND_PART}(?:{_VERSION})?",
-                rf"CREATE\s+(?:SCHEMA|DATABASE)\s+IF\s+NOT\s+EXISTS\s+{layer}",
-                rf"DELETE\s+FROM\s+{table}(?:\s+WHERE\b(?P<where>.+))?",
-                rf"INSERT\s+INTO\s+{table}\s*(?:{_COLUMN_LIST})?(?P<query>.+)",
-            )
-        )
-        for name in LAYERS:
-            lake.ensure_layer(name)
-            for stored in lake.tables(name):
-                with suppress(UnknownTableError):
-                    lake.ensure(stored)
+        self._owner, self._lake, self._views = lake, _ScriptLake(lake), views or {}
+        self._spark = self._lake.spark
+        for layer in LAYERS:
+            self._lake.ensure_layer(layer)
+            for table in self._lake.tables(layer):
+                self._lake.ensure(table)
+                if versioned := self._lake.history(table):
+                    versioned.register()
 
     def run(self, script: str) -> Iterator[DataFrame]:
-        """Yield each statement's result. A statement runs only when its result is asked for.
-
-        Use a result before asking for the next one if the script goes on to change its tables.
-        """
+        """Yield each statement's result. A statement runs only when its result is asked for."""
         return map(self.execute, split_statements(script))
 
-    def execute(self, statement: str) -> DataFrame:
-        if self._create_layer.fullmatch(statement):
-            return self._lake.spark.range(0).select()
-        if match := self._delete.fullmatch(statement):
-            return self._as_result(self._delete_from(_table(match), match["where"] or "true"))
-        match = self._insert.fullmatch(statement)
-        if match and (versioned := self._versioned(_table(match))):
-            return self._as_result(self._insert_into(versioned, match["columns"], match["query"]))
-        return self._query(statement)
-
-    def _query(self, statement: str) -> DataFrame:
-        for spelling, replacement in _SPELLINGS.items():
-            statement = _replace_unquoted(statement, spelling, replacement)
-
-        def resolve(match: re.Match) -> str:
-            if match["layer"] is None:
-                return match[0]
-            rows = self._rows_of(match)
-            return self._lake.qualified_name(_table(match)) if rows is None else _view(rows, views)
-
-        with ExitStack() as views:
-            return self._lake.spark.sql(self._mention.sub(resolve, statement))
-
-    def _rows_of(self, mention: re.Match) -> DataFrame | None:
-        """What a name stands for, or None if it is a plain table that Spark's catalog knows."""
-        table, part, version = _table(mention), (mention["part"] or "").lower(), _version(mention)
-        versioned = self._versioned(table)
+    def execute(self, text: str) -> DataFrame:
+        """Run one statement. One that fails, or that Spark refuses, changes no table."""
+        with ExitStack() as cleanup:
+            statement = self._with_history_as_views(text, cleanup)
+            table = statement.target and self._table(statement.target)
+            versioned = table and self._lake.history(table)
+            if statement.kind == "DeleteFromTable" and table:
+                return self._as_result(self._delete(statement, table, cleanup))
+            if statement.kind == "InsertIntoStatement" and versioned:
+                return self._as_result(self._insert(statement, table, versioned, cleanup))
+            if statement.overwrites and table:
+                raise ValueError(f"a failed overwrite would empty {table}; use DELETE and INSERT")
+            if statement.kind == "DropTable" and versioned:
+                self._lake.drop(table)
+                return self._spark.range(0).select()
+            result = self._spark.sql(statement.text)
+        if statement.kind.startswith(("Create", "Drop", "Rename", "Add", "Set")):
+            self._declare_changed_tables()
+        elif table:
+            # The caller's own catalog has listed the table's files, and must list them anew.
+            self._owner.unregister(table)
+            self._owner.ensure(table)
+        return result
+
+    def _with_history_as_views(self, text: str, cleanup: ExitStack) -> Statement:
+        statement = Statement.parse(self._spark, text)
+        for mention in sorted(statement.sources, key=lambda source: -source.start):
+            if (rows := self._rows_beyond_catalog(mention)) is not None:
+                alias = "" if mention.has_alias else f" AS `{mention.name[-1]}`"
+                text = text[: mention.start] + _view(rows, cleanup) + alias + text[mention.end :]
+        return statement if text == statement.text else Statement.parse(self._spark, text)
+
+    def _rows_beyond_catalog(self, mention: Mention) -> DataFrame | None:
+        if (table := self._table(mention)) is None:
+            return None
+        (name, _, part), version = table.name.partition("$"), self._version(mention)
+        if not part and version is None:
+            return self._views[str(table)](self._lake) if str(table) in self._views else None
+        table = Table(table.layer, name)
+        versioned = self._lake.history(table)
         if part == "files":
             return data_files(versioned.log() if versioned else self._lake.read(table))
         if versioned is None:
-            if part or version is not None:
-                raise ValueError(f"{table} is not a versioned table")
-            view = self._views.get(str(table))
-            return view(self._lake) if view else None
+            raise ValueError(f"{table} is not a versioned table")
         if part == "snapshots":
             return versioned.snapshots()
         if part == "history":
@@ -132,39 +120,76 @@ class ScriptRunner:
             raise ValueError(f"{table} has $snapshots, $history and $files, but no ${part}")
         return versioned.read(version).drop("row_id")
 
-    def _delete_from(self, table: Table, condition: str) -> Commit:
-        versioned = self._versioned(table)
+    def _delete(self, statement: Statement, table: Table, cleanup: ExitStack) -> Commit:
+        versioned = self._lake.history(table)
         rows = versioned.read() if versioned else self._lake.read(table)
-        with ExitStack() as views:
-            select = f"SELECT * FROM {_view(rows, views)} AS `{table.name}` WHERE ({condition})"
-            doomed, kept = self._query(select), self._query(f"{select} IS NOT TRUE")
+        alias, condition = split_at_where(statement.text[statement.target.end :])
+        alias = alias if statement.target.has_alias else f"AS `{table.name}`"
+        select = f"SELECT * FROM {_view(rows, cleanup)} {alias}\nWHERE ({condition}\n)"
         if versioned:
-            return versioned.delete_rows(doomed)
-        deleted = doomed.count()
-        if deleted:
-            declared = Table(table.layer, table.name, rows.schema)
-            self._lake.adopt(declared)
-            self._lake.refresh(declared, materialize(kept, table.name))
+            return versioned.delete_rows(self._spark.sql(select))
+        if deleted := self._spark.sql(select).count():
+            self._lake.adopt(table)
+            layout = rows.schema, self._lake.declaration(table).partition_by
+            kept = self._spark.sql(f"{select} IS NOT TRUE")
+            self._lake.refresh(Table(table.layer, table.name, *layout), kept)
+            self._owner.ensure(table)
         return Commit(None, 0, deleted)
 
-    def _insert_into(self, table: VersionedTable, listed: str | None, query: str) -> Commit:
-        """Values bind by position; columns that a list leaves out are null."""
-        names = re.findall(r"\w+", listed.lower()) if listed else table.schema.names
-        if unknown := set(names) - set(table.schema.names):
-            raise ValueError(f"{table.name} has no column {', '.join(sorted(unknown))}")
-        omitted = {name: F.lit(None) for name in table.schema.names if name not in names}
-        return table.append(self._query(query).toDF(*names).withColumns(omitted))
-
-    def _versioned(self, table: Table) -> VersionedTable | None:
-        is_versioned = table in versioned_tables(self._lake, table.layer)
-        return VersionedTable(self._lake, table) if is_versioned else None
+    def _insert(
+        self, statement: Statement, table: Table, versioned: VersionedTable, cleanup: ExitStack
+    ) -> Commit:
+        """Spark binds and casts the values into an empty twin of the table, which is committed."""
+        twin = Table(table.layer, f"insert_{unique_name()}")
+        name, location = self._lake.qualified_name(twin), scratch_location(self._spark, "insert")
+        self._spark.catalog.createTable(name, location, "parquet", versioned.schema)
+        cleanup.callback(self._lake.unregister, twin)
+        text, target = statement.text, statement.target
+        self._spark.sql(text[: target.start] + name + text[target.end :])
+        commit = versioned.overwrite if statement.overwrites else versioned.append
+        return commit(self._spark.table(name))
+
+    def _declare_changed_tables(self) -> None:
+        """Note for later sessions what Spark has just created, altered or dropped."""
+        for layer in LAYERS:
+            listed = self._spark.sql(f"SHOW TABLES IN {layer}").collect()
+            names = {row.tableName for row in listed} | {t.name for t in self._lake.tables(layer)}
+            for table in (Table(layer, name) for name in names):
+                described = self._lake.described(table)
+                if not described and table in self._lake.tables(layer):
+                    self._lake.drop(table)
+                    self._owner.unregister(table)
+                elif "location" in described and not self._lake.is_foreign(table):
+                    self._declare(table, described)
+
+    def _declare(self, table: Table, described: dict) -> None:
+        _, is_inside, folder = unquote(described["location"]).partition(f"{self._lake.root}/")
+        key, *more_keys = described.get("partition_columns") or [None]
+        if not is_inside or more_keys or described["provider"].lower() != "parquet":
+            log.warning("%s lasts only for this run, as the lake cannot note its layout", table)
+            return
+        schema = self._spark.table(self._lake.qualified_name(table)).schema
+        declaration = Declaration(schema.toDDL(), folder, key)
+        if declaration != self._lake.declaration(table):
+            self._lake.files.make_folder(self._lake.location(table.layer, table.name))
+            self._lake.declare(table, declaration)
+            self._owner.ensure(table)
+
+    def _table(self, mention: Mention) -> Table | None:
+        """The table of a layer that a name stands for, if it does."""
+        *scope, name = (part.lower() for part in mention.name)
+        *catalog, layer = scope or [self._spark.catalog.currentDatabase()]
+        is_ours = layer in LAYERS and catalog in ([], ["spark_catalog"])
+        return Table(layer, name) if is_ours else None
+
+    def _version(self, mention: Mention) -> Version | None:
+        if mention.time is None:
+            return None if mention.snapshot is None else int(mention.snapshot)
+        micros = self._spark.sql(f"VALUES (unix_micros(CAST({mention.time} AS TIMESTAMP)))")
+        return from_micros(micros.first()[0])
 
     def _as_result(self, commit: Commit) -> DataFrame:
-        return small_table(self._lake.spark, [commit], _COMMIT)
-
-
-def _replace_unquoted(text: str, pattern: str, replacement: str) -> str:
-    return re.sub(f"({_QUOTED})|{pattern}", lambda m: m[1] or replacement, text, flags=_FLAGS)
+        return small_table(self._spark, [commit], _COMMIT)
 
 
 def _view(rows: DataFrame, until: ExitStack) -> str:
@@ -173,15 +198,3 @@ def _view(rows: DataFrame, until: ExitStack) -> str:
     rows.createTempView(name)
     until.callback(rows.sparkSession.catalog.dropTempView, name)
     return name
-
-
-def _table(match: re.Match) -> Table:
-    return Table(match["layer"].lower(), match["name"].lower())
-
-
-def _version(match: re.Match) -> Version | None:
-    """A snapshot id or a time, which is in UTC unless it has an offset."""
-    if match["time"] is None:
-        return None if match["snapshot"] is None else int(match["snapshot"])
-    time = datetime.fromisoformat(match["time"].removesuffix("UTC").strip())
-    return time if time.tzinfo else time.replace(tzinfo=UTC)

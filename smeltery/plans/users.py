@@ -6,7 +6,7 @@ from smeltery.models import users
 from smeltery.operators.quality import quality_gate, run_checks
 from smeltery.plans.runs import Run
 from smeltery.session import in_parallel
-from smeltery.sources.payloads import flatten_users, read_pages, rejected_pages
+from smeltery.sources.payloads import parse_pages, read_pages
 from smeltery.tables.declared import (
     BRONZE_USERS,
     GOLD_USERS,
@@ -14,11 +14,11 @@ from smeltery.tables.declared import (
     SILVER_USERS,
     USER_MODEL_TESTS,
 )
-from smeltery.tables.lakehouse import Lakehouse
+from smeltery.tables.lake import Lake
 
 
 def run_users_job(
-    lake: Lakehouse,
+    lake: Lake,
     input_dir: str,
     run: Run | None = None,
     folder: str | None = None,
@@ -45,37 +45,38 @@ def run_users_job(
     return lake.read(GOLD_USERS)
 
 
-def load_pages(lake: Lakehouse, pages: DataFrame, load_id: str) -> DataFrame:
+def load_pages(lake: Lake, pages: DataFrame, load_id: str) -> DataFrame:
     """Append the pages' users to bronze as one load, and report the pages that give none."""
+    parsed = parse_pages(pages)
     in_parallel(
         lake.spark,
-        lambda: lake.put_partition(BRONZE_USERS, load_id, flatten_users(pages)),
-        lambda: lake.put_partition(REJECTED_PAGES, load_id, rejected_pages(pages)),
+        lambda: lake.put_partition(BRONZE_USERS, load_id, parsed.users()),
+        lambda: lake.put_partition(REJECTED_PAGES, load_id, parsed.rejected_pages()),
     )
     return lake.read(BRONZE_USERS)
 
 
-def build_silver(lake: Lakehouse, deduplicate: bool = True) -> DataFrame:
+def build_silver(lake: Lake, deduplicate: bool = True) -> DataFrame:
     bronze = lake.read(BRONZE_USERS)
     if deduplicate:
         return lake.replace(SILVER_USERS, users.silver_users(bronze, users.PAGE_ORDER))
     return lake.replace(SILVER_USERS, users.silver_users_all_loads(bronze))
 
 
-def check_silver(lake: Lakehouse) -> dict[str, int]:
+def check_silver(lake: Lake) -> dict[str, int]:
     return quality_gate(lake.read(SILVER_USERS), users.silver_checks(), str(SILVER_USERS))
 
 
-def publish_gold(lake: Lakehouse) -> DataFrame:
+def publish_gold(lake: Lake) -> DataFrame:
     return lake.replace(GOLD_USERS, users.gold_users_summary(lake.read(SILVER_USERS)))
 
 
-def build_models(lake: Lakehouse, bronze: DataFrame) -> DataFrame:
+def build_models(lake: Lake, bronze: DataFrame) -> DataFrame:
     """Build the detailed silver model and then its summary, with no gate between them."""
     silver = lake.replace(SILVER_USERS, users.silver_users_detailed(bronze))
     return lake.replace(GOLD_USERS, users.gold_users_summary_detailed(silver))
 
 
-def run_model_tests(lake: Lakehouse) -> DataFrame:
+def run_model_tests(lake: Lake) -> DataFrame:
     """Test the stored silver model and store the report. A failed test blocks nothing."""
     return lake.replace(USER_MODEL_TESTS, run_checks(lake.read(SILVER_USERS), users.model_tests()))

@@ -1,6 +1,6 @@
 """Ready-made queries: functions of a session and an input folder that return a DataFrame.
 
-A query that stores tables does so in a new lakehouse in the shared scratch space, so running one
+A query that stores tables does so in a new lake in the shared scratch space, so running one
 never touches real tables. For lasting results call the jobs in ``smeltery.plans`` instead.
 
 Next to a query ``name`` stands ``NAME_SQL``: the same result stated plainly in DuckDB's SQL, over

@@ -3,10 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from smeltery.access import reviews
+from smeltery.access.documents import audit_under_document, write_rules_document
 from smeltery.access.rules import CURRENT, PROPOSED, rule_set
 from smeltery.queries import sql_parts as sql
 from smeltery.sources.inputs import read_input
-from smeltery.tables.lakehouse import Lakehouse, Table
+from smeltery.tables.declared import ACCESS_OUTCOMES
+from smeltery.tables.lake import Lake
+from smeltery.tables.plain import Table
 
 
 def _requests(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -20,7 +23,7 @@ def _rules(spark: SparkSession, input_dir: str, name: str = CURRENT) -> DataFram
 def access_audit(spark: SparkSession, input_dir: str) -> DataFrame:
     """Store for every request whether the rules allow it, and which rules decided."""
     decisions = reviews.audit_access(_requests(spark, input_dir), _rules(spark, input_dir))
-    return Lakehouse.scratch(spark).replace(Table("audit", "access_decisions"), decisions)
+    return Lake.scratch(spark).replace(Table("audit", "access_decisions"), decisions)
 
 
 ACCESS_AUDIT_SQL = f"""
@@ -28,6 +31,28 @@ ACCESS_AUDIT_SQL = f"""
     FROM {sql.decisions()}"""
 
 
+def access_audit_from_document(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Write the current rules as a JSON document, and store each request's outcome under it."""
+    lake = Lake.scratch(spark)
+    document = lake.location("audit", "rules.json")
+    write_rules_document(_rules(spark, input_dir), document)
+    outcomes = audit_under_document(_requests(spark, input_dir), document)
+    return lake.replace(ACCESS_OUTCOMES, outcomes)
+
+
+ACCESS_AUDIT_FROM_DOCUMENT_SQL = f"""
+    WITH rules AS (
+        SELECT *, CAST(row_number() OVER (PARTITION BY kind ORDER BY rule_id) AS INTEGER) AS place
+        FROM access_rules WHERE rule_set = 'current')
+    SELECT request_id, user_name, privilege, c.place AS catalog_rule_no, o.place AS object_rule_no,
+        CASE WHEN list_contains(c.rights, 'ALL') IS NOT TRUE THEN 'catalog_denied'
+            WHEN allowed AND (table_name IS NOT NULL OR privilege = 'OWNERSHIP') THEN 'allowed'
+            ELSE 'object_denied' END AS outcome
+    FROM {sql.decisions()}
+    LEFT JOIN rules c ON c.rule_id = catalog_rule_id
+    LEFT JOIN rules o ON o.rule_id = object_rule_id"""
+
+
 def access_rule_usage(spark: SparkSession, input_dir: str) -> DataFrame:
     """Which rules decide requests, which always lose to an earlier one, and which never match."""
     return reviews.rule_usage(_requests(spark, input_dir), _rules(spark, input_dir))

@@ -18,8 +18,9 @@ from smeltery.reports.revenue import compare_categories, restate_kpis
 from smeltery.session import spread
 from smeltery.sources.inputs import read_input
 from smeltery.tables.declared import BRONZE_ORDERS
-from smeltery.tables.lakehouse import Lakehouse, Table
-from smeltery.tables.versioned import VersionedLakehouse, VersionedTable
+from smeltery.tables.lake import Lake
+from smeltery.tables.plain import Table
+from smeltery.tables.versioned import VersionedTable
 
 # The incidents that these queries look into, and the versions that they go back to.
 LOST_CATEGORY = "Electronics"
@@ -37,7 +38,7 @@ def _log(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def _stored_copy(spark: SparkSession, input_dir: str) -> VersionedTable:
-    lake = Lakehouse.scratch(spark)
+    lake = Lake.scratch(spark)
     return VersionedTable.from_log(lake, Table("bronze", "orders"), _log(spark, input_dir))
 
 
@@ -46,7 +47,7 @@ def _is_lost() -> Column:
 
 
 def _drill(rows: DataFrame, name: str) -> RecoveryDrill:
-    table = VersionedTable(Lakehouse.scratch(rows.sparkSession), Table("bronze", name, rows.schema))
+    table = VersionedTable(Lake.scratch(rows.sparkSession), Table("bronze", name, rows.schema))
     table.append(spread(rows))
     return run_recovery_drill(table, _is_lost())
 
@@ -244,8 +245,12 @@ def delete_incident_report(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 DELETE_INCIDENT_REPORT_SQL = f"""
-    WITH present AS (SELECT ({sql.ORDER_COLUMNS}) AS data FROM {sql.live_rows()}),
-    deleted AS (SELECT *, ({sql.ORDER_COLUMNS}) AS data FROM order_log WHERE row_op = 'delete')
+    WITH entries AS (
+        SELECT *, sum(if(row_op = 'insert', 1, -1)) OVER so_far AS copies,
+            sum(if(row_op = 'insert', 1, -1)) OVER (PARTITION BY data, snapshot_id) AS change,
+            row_number() OVER (PARTITION BY data, snapshot_id, row_op) AS copy_no
+        FROM (SELECT *, ({sql.ORDER_COLUMNS}) AS data FROM order_log)
+        WINDOW so_far AS (PARTITION BY data ORDER BY committed_at))
     SELECT snapshot_id, committed_at,
         (SELECT arg_max(snapshot_id, committed_at) FROM order_log earlier
             WHERE earlier.committed_at < lost.committed_at) AS healthy_snapshot_id,
@@ -255,15 +260,15 @@ DELETE_INCIDENT_REPORT_SQL = f"""
         count(*) FILTER (is_missing) AS missing_rows,
         {sql.money_total("if(is_missing, amount, 0)")} AS missing_amount
     FROM (
-        SELECT *, NOT EXISTS (FROM present WHERE present.data IS NOT DISTINCT FROM deleted.data)
-            AS is_missing
-        FROM deleted) lost
-    GROUP BY snapshot_id, committed_at"""
+        SELECT *, copies - change - copy_no
+            >= max(copies) OVER (PARTITION BY data ORDER BY committed_at DESC) AS is_missing
+        FROM entries) lost
+    WHERE row_op = 'delete' GROUP BY snapshot_id, committed_at"""
 
 
 def orders_load_restatement(spark: SparkSession, input_dir: str) -> DataFrame:
     """Load the waiting batches into a versioned bronze, and show how that commit moved the KPIs."""
-    lake = VersionedLakehouse.scratch(spark)
+    lake = Lake.scratch(spark)
     bronze = VersionedTable(lake, BRONZE_ORDERS)
     orders.load_history(lake, read_input(spark, input_dir, "bronze_orders"))
     before = bronze.last_commit_time()

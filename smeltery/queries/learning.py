@@ -8,7 +8,7 @@ from smeltery.functions.times import midnight
 from smeltery.learning import failure_risk, forecast, segments
 from smeltery.queries import sql_parts as sql
 from smeltery.sources.inputs import read_input
-from smeltery.tables.lakehouse import Lakehouse
+from smeltery.tables.lake import Lake
 
 TRAIN_BEFORE = midnight("2026-08-01")
 SEGMENTS_AS_OF = date(2026, 10, 1)
@@ -17,14 +17,14 @@ SEGMENTS_AS_OF = date(2026, 10, 1)
 def order_failure_model(spark: SparkSession, input_dir: str) -> DataFrame:
     """Learn from the orders finished before August, and give all others a chance of failing."""
     bronze = read_input(spark, input_dir, "bronze_orders")
-    scores = failure_risk.train_and_score(Lakehouse.scratch(spark), bronze, TRAIN_BEFORE)
+    scores = failure_risk.train_and_score(Lake.scratch(spark), bronze, TRAIN_BEFORE)
     return scores.select("order_id", "label", "failure_probability")
 
 
 def customer_segments(spark: SparkSession, input_dir: str) -> DataFrame:
     """Sort the customers into five segments by recency, frequency and revenue."""
     habits = segments.buying_habits(read_input(spark, input_dir, "bronze_orders"), SEGMENTS_AS_OF)
-    return segments.segment_customers(Lakehouse.scratch(spark), habits)
+    return segments.segment_customers(Lake.scratch(spark), habits)
 
 
 def category_revenue_forecast(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from smeltery.session import small_table
 from smeltery.sources.inputs import read_input
 from smeltery.sources.order_batches import as_batch, type_order_batches
 from smeltery.tables.declared import BRONZE_ORDERS, GOLD_ORDER_KPIS, LOAD_ID, SILVER_ORDERS
-from smeltery.tables.lakehouse import Lakehouse
+from smeltery.tables.lake import Lake
 
 FIRST_RUN_ENDS = midnight("2026-09-01")
 FIRST_INCREMENT_ENDS = midnight("2026-10-15")
@@ -22,7 +22,7 @@ FIRST_INCREMENT_ENDS = midnight("2026-10-15")
 
 def orders_to_gold(spark: SparkSession, input_dir: str) -> DataFrame:
     """Run the orders job and return its KPIs by revenue; no rows if the gate fails."""
-    lake = Lakehouse.scratch(spark)
+    lake = Lake.scratch(spark)
     with gate_may_fail():
         job.run_orders_job(lake, input_dir)
     return model.by_revenue(lake.read(GOLD_ORDER_KPIS))
@@ -35,7 +35,7 @@ ORDERS_TO_GOLD_SQL = f"""
 
 def ingest_order_batches(spark: SparkSession, input_dir: str) -> DataFrame:
     """Type the waiting order records, append them to an empty bronze table and read it back."""
-    lake = Lakehouse.scratch(spark)
+    lake = Lake.scratch(spark)
     job.load_batches(lake, read_input(spark, input_dir, "order_batches"), Run().id)
     return lake.read(BRONZE_ORDERS).drop(LOAD_ID)
 
@@ -53,7 +53,7 @@ ORDER_RECORDS_AS_ONE_BATCH_SQL = f"SELECT * EXCLUDE ingested_at FROM {sql.TYPED_
 
 def silver_orders(spark: SparkSession, input_dir: str) -> DataFrame:
     """Rebuild silver with the cleaned latest state of each order, and read it back."""
-    return job.build_silver(Lakehouse.scratch(spark), read_input(spark, input_dir, "bronze_orders"))
+    return job.build_silver(Lake.scratch(spark), read_input(spark, input_dir, "bronze_orders"))
 
 
 SILVER_ORDERS_SQL = f"SELECT {sql.CLEAN_ORDER} FROM {sql.orders()}"
@@ -81,7 +81,7 @@ def orders_restart_after_stop(spark: SparkSession, input_dir: str) -> DataFrame:
 
     Resuming loads nothing twice. The rerun does, which grows bronze but not silver or gold.
     """
-    lake, first = Lakehouse.scratch(spark), Run().id
+    lake, first = Lake.scratch(spark), Run().id
     phases = {"stopped": Run(first, stop_after="bronze"), "resumed": Run(first), "rerun": Run()}
     rows = []
     for phase, run in phases.items():
@@ -111,7 +111,7 @@ ORDERS_RESTART_AFTER_STOP_SQL = f"""
 
 def orders_gate_keeps_gold(spark: SparkSession, input_dir: str) -> DataFrame:
     """Rebuild the layers twice as bronze grows. A failed gate leaves the earlier gold in place."""
-    lake, bronze = Lakehouse.scratch(spark), read_input(spark, input_dir, "bronze_orders")
+    lake, bronze = Lake.scratch(spark), read_input(spark, input_dir, "bronze_orders")
     rows = []
     for run, seen in enumerate([bronze.where(F.col("ingested_at") < FIRST_RUN_ENDS), bronze], 1):
         silver_rows = job.build_silver(lake, seen).count()
@@ -146,7 +146,7 @@ ORDERS_GATE_KEEPS_GOLD_SQL = f"""
 def orders_quarantine_to_gold(spark: SparkSession, input_dir: str) -> DataFrame:
     """Publish revenue KPIs despite bad orders, by setting those aside in a quarantine table."""
     bronze = read_input(spark, input_dir, "bronze_orders")
-    return job.publish_with_quarantine(Lakehouse.scratch(spark), bronze)
+    return job.publish_with_quarantine(Lake.scratch(spark), bronze)
 
 
 ORDERS_QUARANTINE_TO_GOLD_SQL = f"""
@@ -158,7 +158,7 @@ ORDERS_QUARANTINE_TO_GOLD_SQL = f"""
 
 def silver_orders_upsert(spark: SparkSession, input_dir: str) -> DataFrame:
     """Merge the waiting batches into stored silver, and show what happened to each order."""
-    live = LiveSilverOrders(Lakehouse.scratch(spark))
+    live = LiveSilverOrders(Lake.scratch(spark))
     live.apply("history", read_input(spark, input_dir, "bronze_orders"))
     live.apply("batches", type_order_batches(read_input(spark, input_dir, "order_batches")))
     return live.merge_actions("batches")
@@ -177,7 +177,7 @@ SILVER_ORDERS_UPSERT_SQL = f"""
 
 def gold_kpis_incremental(spark: SparkSession, input_dir: str) -> DataFrame:
     """Build the revenue KPIs, then adjust them for two increments from the changed orders alone."""
-    lake = Lakehouse.scratch(spark)
+    lake = Lake.scratch(spark)
     live = LiveOrderKpis(lake)
     live.apply("history", read_input(spark, input_dir, "bronze_orders"))
     batches = type_order_batches(read_input(spark, input_dir, "order_batches"))

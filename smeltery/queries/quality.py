@@ -5,12 +5,17 @@ from pyspark.sql import DataFrame, SparkSession
 from smeltery.models import users
 from smeltery.operators import quality
 from smeltery.operators.dedup import duplicate_keys
+from smeltery.plans import orders as orders_job
+from smeltery.plans.model_tests import check_stored_models, standard_tests
 from smeltery.plans.runs import gate_may_fail
+from smeltery.plans.sheets import run_models
+from smeltery.plans.users import build_models
 from smeltery.queries import sql_parts as sql
 from smeltery.reports import checks
 from smeltery.schemas import INPUTS, STRING
-from smeltery.session import small_table
+from smeltery.session import in_parallel, small_table
 from smeltery.sources.inputs import read_as_stored, read_input, read_sheet_history
+from smeltery.tables.lake import Lake
 
 BRONZE_INPUTS = ("bronze_orders", "sheet_orders", "raw_users")
 
@@ -60,7 +65,7 @@ USERS_GATE_REPORT_SQL = " UNION ALL ".join(
 def declared_column_tests(spark: SparkSession, input_dir: str) -> DataFrame:
     """Run the column tests that the ``column_tests`` input declares against the bronze tables."""
     tests = read_input(spark, input_dir, "column_tests")
-    return checks.run_declared_tests(tests, _bronze_tables(spark, input_dir))
+    return checks.run_declared_tests(tests, _bronze_tables(spark, input_dir)).drop("tested_rows")
 
 
 _ALL_COLUMN_TESTS = " UNION ALL ".join(
@@ -82,6 +87,60 @@ DECLARED_COLUMN_TESTS_SQL = f"""
         USING (table_name, column_name, test_kind)"""
 
 
+def declared_model_tests(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Build the six silver and gold models, and run their declared tests on what was stored."""
+    lake = Lake.scratch(spark)
+
+    def build_orders() -> None:
+        orders_job.build_silver(lake, read_input(spark, input_dir, "bronze_orders"))
+        orders_job.publish_gold(lake)
+
+    in_parallel(
+        spark,
+        build_orders,
+        lambda: run_models(lake, read_sheet_history(spark, input_dir)),
+        lambda: build_models(lake, read_input(spark, input_dir, "raw_users")),
+    )
+    return check_stored_models(lake, standard_tests())
+
+
+def _model_test(model: str, rows: str, column: str, kind: str) -> str:
+    violations = {
+        "unique": sql.repeated(f"({rows}) WHERE {column} IS NOT NULL", column),
+        "not_null": _count(f"({rows})", f"{column} IS NULL"),
+        "positive": _count(f"({rows})", f"{column} <= 0"),
+    }
+    return f"""
+        SELECT '{model}' AS model, '{column}' AS column_name, '{kind}' AS test_kind, *,
+            if(violations = 0, 'pass', 'fail') AS outcome
+        FROM (SELECT count(*) AS tested_rows, ({violations[kind]}) AS violations FROM ({rows}))"""
+
+
+# Each model's rows, its key, and its further tests.
+_AMOUNT_TESTS = [("amount", "positive"), ("amount", "not_null")]
+_MODELS = {
+    "silver.stg_users": (
+        f"SELECT {sql.CLEAN_USER} FROM {sql.USER_ROWS}",
+        "user_id",
+        [("email_address", "not_null")],
+    ),
+    "silver.orders_cleaned": (f"FROM {sql.orders()}", "order_id", _AMOUNT_TESTS),
+    "silver.excel_orders_cleaned": (f"FROM {sql.sheet_silver()}", "order_id", _AMOUNT_TESTS),
+    "gold.dim_users_summary": (
+        f"SELECT {sql.CITY_COUNTS} FROM {sql.USER_ROWS} GROUP BY 1",
+        "city",
+        [],
+    ),
+    "gold.sales_financial_kpis": (sql.order_kpis(sql.orders()), "category", []),
+    "gold.excel_sales_kpis": (sql.sheet_kpis(sql.sheet_silver()), "category", []),
+}
+DECLARED_MODEL_TESTS_SQL = " UNION ALL ".join(
+    _model_test(model, rows, *test)
+    for model, (rows, key, further) in _MODELS.items()
+    for test in [(key, "unique"), (key, "not_null"), *further]
+)
+
+
 def bronze_column_profile(spark: SparkSession, input_dir: str) -> DataFrame:
     """Nulls, padding and distinct values of every text column of the bronze tables."""
     return checks.profile_text_columns(_bronze_tables(spark, input_dir))

@@ -6,7 +6,7 @@ from smeltery.plans.marts import publish_mart
 from smeltery.queries import sql_parts as sql
 from smeltery.reports import customers, revenue
 from smeltery.sources.inputs import read_input, read_sheet_history
-from smeltery.tables.lakehouse import Lakehouse
+from smeltery.tables.lake import Lake
 
 _ORDERS = f"""(
     SELECT * REPLACE ({sql.upper("category")} AS category, {sql.CUSTOMER} AS customer_email)
@@ -18,7 +18,7 @@ def _bronze(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def _mart(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
-    return publish_mart(Lakehouse.scratch(spark), name, _bronze(spark, input_dir))
+    return publish_mart(Lake.scratch(spark), name, _bronze(spark, input_dir))
 
 
 def daily_category_revenue(spark: SparkSession, input_dir: str) -> DataFrame:

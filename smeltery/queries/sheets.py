@@ -11,15 +11,18 @@ from smeltery.plans import sheets as job
 from smeltery.queries import sql_parts as sql
 from smeltery.session import materialize
 from smeltery.sources.inputs import read_sheet_history
-from smeltery.tables.declared import SILVER_SHEETS_BY_CITY
-from smeltery.tables.lakehouse import Lakehouse
+from smeltery.tables.declared import CLEAN_SHEET_ORDER, SILVER_SHEETS
+from smeltery.tables.lake import Lake
 
 RELOAD_FROM = midnight("2026-09-01")
 
 
 def silver_sheet_orders(spark: SparkSession, input_dir: str) -> DataFrame:
     """Rebuild silver with each order's last entry, if its amount is positive, and read it back."""
-    return job.build_flat_silver(Lakehouse.scratch(spark), read_sheet_history(spark, input_dir))
+    lake = Lake.scratch(spark)
+    silver = job.build_silver(lake, read_sheet_history(spark, input_dir))
+    job.report_unreadable_dates(lake, silver)
+    return silver.select(*CLEAN_SHEET_ORDER.names)
 
 
 SILVER_SHEET_ORDERS_SQL = f"""
@@ -29,7 +32,7 @@ SILVER_SHEET_ORDERS_SQL = f"""
 
 def sheet_models_to_gold(spark: SparkSession, input_dir: str) -> DataFrame:
     """Rebuild silver and then the sales KPIs, without a gate, and return the stored KPIs."""
-    return job.run_models(Lakehouse.scratch(spark), read_sheet_history(spark, input_dir))
+    return job.run_models(Lake.scratch(spark), read_sheet_history(spark, input_dir))
 
 
 SHEET_MODELS_TO_GOLD_SQL = sql.sheet_kpis(sql.sheet_silver())
@@ -46,7 +49,7 @@ RAW_SHEET_KPIS_SQL = sql.sheet_kpis("sheet_orders")
 def silver_sheet_by_city(spark: SparkSession, input_dir: str) -> DataFrame:
     """Store silver partitioned by city, and total each city from what was stored."""
     bronze = read_sheet_history(spark, input_dir)
-    silver = job.build_silver_by_city(Lakehouse.scratch(spark), bronze)
+    silver = job.build_silver(Lake.scratch(spark), bronze)
     return silver.groupBy("city").agg(
         F.count("*").alias("order_count"), money_total("amount").alias("total_sales")
     )
@@ -59,13 +62,13 @@ SILVER_SHEET_BY_CITY_SQL = f"""
 
 def sheet_partition_reload(spark: SparkSession, input_dir: str) -> DataFrame:
     """Apply the newest rows to the partitioned silver, and show which cities that rewrote."""
-    lake, bronze = Lakehouse.scratch(spark), read_sheet_history(spark, input_dir)
+    lake, bronze = Lake.scratch(spark), read_sheet_history(spark, input_dir)
     is_new = F.col("ingested_at") >= RELOAD_FROM
-    old_silver = job.build_silver_by_city(lake, bronze.where(~is_new))
+    old_silver = job.build_silver(lake, bronze.where(~is_new))
     old_counts = materialize(old_silver.groupBy("city").count(), "old-cities")
-    rewritten = job.reload_cities(lake, bronze, bronze.where(is_new))
+    rewritten = job.reload_cities(lake, bronze.where(is_new))
     return (
-        lake.read(SILVER_SHEETS_BY_CITY)
+        lake.read(SILVER_SHEETS)
         .unionByName(old_counts, allowMissingColumns=True)
         .groupBy("city")
         .agg(
@@ -73,7 +76,9 @@ def sheet_partition_reload(spark: SparkSession, input_dir: str) -> DataFrame:
             F.count("amount").alias("new_orders"),
             money_total("amount").alias("new_sales"),
         )
-        .withColumn("rewritten", folder_key("city").isin(rewritten))
+        .join(rewritten, folder_key("city") == F.col("city_key"), "left")
+        .withColumn("rewritten", F.isnotnull("city_key"))
+        .drop("city_key")
     )
 
 

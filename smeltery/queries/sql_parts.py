@@ -153,19 +153,24 @@ def json_kind(value: str) -> str:
 
 def _user_text(path: str) -> str:
     is_scalar = f"json_type(element, '$.{path}') NOT IN ('NULL', 'OBJECT', 'ARRAY')"
-    return f"CASE WHEN {is_scalar} THEN json_extract_string(element, '$.{path}') ELSE '' END"
+    return f"CASE WHEN {is_scalar} THEN json_extract_string(element, '$.{path}') END"
 
 
-PAGE_USERS = rf"""(
-    SELECT payload_id, element_index,
-        coalesce(CASE WHEN json_type(element, '$.id') = 'BIGINT'
+PAGE_FIELDS = rf"""(
+    SELECT payload_id, element_index, coalesce(json_type(element) = 'OBJECT', false) AS is_object,
+        CASE WHEN json_type(element, '$.id') = 'BIGINT'
                 OR regexp_full_match(json_extract_string(element, '$.id'), '\d+')
-            THEN TRY_CAST(json_extract_string(element, '$.id') AS BIGINT) END, 0) AS id,
+            THEN TRY_CAST(json_extract_string(element, '$.id') AS BIGINT) END AS id,
         {_user_text("name")} AS name, {_user_text("username")} AS username,
-        {_user_text("email")} AS email, {_user_text("address.city")} AS city,
-        {_user_text("company.name")} AS company_name,
+        {_user_text("email")} AS email, {_user_text("address.city")} AS address_city,
+        {_user_text("company.name")} AS company_name, fetched_at
+    FROM {PAGE_ELEMENTS})"""
+PAGE_USERS = f"""(
+    SELECT payload_id, element_index, coalesce(id, 0) AS id, coalesce(name, '') AS name,
+        coalesce(username, '') AS username, coalesce(email, '') AS email,
+        coalesce(address_city, '') AS city, coalesce(company_name, '') AS company_name,
         {iso_text("fetched_at")} AS ingested_at, fetched_at
-    FROM {PAGE_ELEMENTS} WHERE json_type(element) = 'OBJECT')"""
+    FROM {PAGE_FIELDS} WHERE is_object)"""
 LATEST_PAGE_USERS = latest(PAGE_USERS, "id", "fetched_at", "payload_id", "element_index")
 
 USER_ROWS = "(FROM raw_users WHERE id IS NOT NULL)"

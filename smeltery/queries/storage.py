@@ -1,7 +1,5 @@
 """The layers themselves: creating, writing, listing, querying and tidying their tables."""
 
-from collections import deque
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,20 +10,21 @@ from smeltery.functions.times import month_text, utc_date, utc_month
 from smeltery.models import users
 from smeltery.plans import orders, sheets
 from smeltery.plans.refresh import refresh_all, table_sizes
-from smeltery.plans.sql_scripts import ScriptRunner
+from smeltery.plans.script_queue import run_script_queue
 from smeltery.plans.users import build_models
 from smeltery.queries import sql_parts as sql
 from smeltery.queries.orders import ORDERS_TO_GOLD_SQL
 from smeltery.queries.users import USERS_TO_GOLD_SQL
-from smeltery.queries.workbooks import WORKBOOK_SILVER, WORKBOOKS_TO_GOLD_GATED_SQL
+from smeltery.queries.workbooks import WORKBOOKS_TO_GOLD_GATED_SQL, WORKBOOK_SILVER
 from smeltery.schemas import STRING, columns
 from smeltery.session import in_parallel, shuffle_width
 from smeltery.sources.inputs import read_input, read_sheet_history
 from smeltery.sources.order_batches import type_order_batches
 from smeltery.tables.declared import BRONZE_ORDERS, BRONZE_SHEETS, SILVER_USERS
 from smeltery.tables.incremental import batched_table
-from smeltery.tables.lakehouse import Lakehouse, Table
+from smeltery.tables.lake import Lake
 from smeltery.tables.maintenance import compact_files, data_files
+from smeltery.tables.plain import PlainLake, Table
 from smeltery.tables.versioned import VersionedTable
 
 LOADED_USERS = Table("bronze", "raw_users", schemas.RAW_USERS)
@@ -33,7 +32,7 @@ LOADED_USERS = Table("bronze", "raw_users", schemas.RAW_USERS)
 
 def refresh_all_layers(spark: SparkSession, input_dir: str) -> DataFrame:
     """Run the orders, spreadsheet and users jobs, and list the resulting tables with their rows."""
-    lake = Lakehouse.scratch(spark)
+    lake = Lake.scratch(spark)
     refresh_all(lake, input_dir)
     return table_sizes(lake)
 
@@ -60,33 +59,12 @@ REFRESH_ALL_LAYERS_SQL = _row_counts(
     }
 )
 
-MONTH_END_SCRIPT = """
-    -- Withdraw the partner shop's returns, but keep those that were known at the end of June.
-    DELETE FROM bronze.partner_orders WHERE status = 'RETURNED';
-    INSERT INTO bronze.partner_orders
-    SELECT * FROM bronze.partner_orders FOR TIMESTAMP AS OF '2026-06-30 00:00:00 UTC'
-    WHERE status = 'RETURNED';
-
-    -- Then put the figures of all layers side by side.
-    SELECT 'web order rows' AS measure, count(*) AS value FROM bronze.orders
-    UNION ALL SELECT 'web orders', count(*) FROM silver.orders_cleaned
-    UNION ALL SELECT 'delivered web orders', sum(successful_orders) FROM gold.sales_financial_kpis
-    UNION ALL SELECT 'desk orders', sum(total_orders) FROM gold.excel_sales_kpis
-    UNION ALL SELECT 'users', count(DISTINCT user_id) FROM silver.stg_users
-    UNION ALL SELECT 'cities with users', count(*) FROM gold.dim_users_summary
-    UNION ALL SELECT 'partner rows now', count(*) FROM bronze.partner_orders
-    UNION ALL SELECT 'partner rows in June', count(*)
-        FROM bronze.partner_orders FOR TIMESTAMP AS OF '2026-06-30 00:00:00 UTC'
-    UNION ALL SELECT 'partner overwrites', count(*)
-        FROM bronze."partner_orders$snapshots" WHERE operation = 'overwrite';
-"""
-
 
 def layer_sql_scripts(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Build the layers from the loaded data, run a month-end script, and return its last result."""
-    lake = Lakehouse.scratch(spark)
+    """Build the layers from the loaded data, run the users' scripts, and list what each gave."""
+    lake = Lake.scratch(spark)
     sheet_rows = read_sheet_history(spark, input_dir)
-    raw_users, partner_log = (read_input(spark, input_dir, n) for n in ("raw_users", "order_log"))
+    raw_users, order_log = (read_input(spark, input_dir, n) for n in ("raw_users", "order_log"))
 
     def build_orders() -> None:
         orders.load_history(lake, read_input(spark, input_dir, "bronze_orders"))
@@ -98,32 +76,14 @@ def layer_sql_scripts(spark: SparkSession, input_dir: str) -> DataFrame:
         build_orders,
         lambda: sheets.run_models(lake, lake.refresh(BRONZE_SHEETS, sheet_rows)),
         lambda: build_models(lake, lake.refresh(LOADED_USERS, raw_users)),
-        lambda: VersionedTable.from_log(lake, Table("bronze", "partner_orders"), partner_log),
+        lambda: VersionedTable.from_log(lake, Table("bronze", "logged_orders"), order_log),
     )
-    return deque(ScriptRunner(lake).run(MONTH_END_SCRIPT), maxlen=1).pop()
-
-
-_PARTNER_IN_JUNE = sql.live_rows("2026-06-30 00:00:00+00")
-LAYER_SQL_SCRIPTS_SQL = f"""
-    SELECT 'web order rows' AS measure, count(*) AS value FROM bronze_orders
-    UNION ALL SELECT 'web orders', count(*) FROM {sql.orders()}
-    UNION ALL SELECT 'delivered web orders', CAST(sum(if({sql.DELIVERED}, 1, 0)) AS BIGINT)
-        FROM {sql.orders()}
-    UNION ALL SELECT 'desk orders', nullif(count(*), 0) FROM {sql.sheet_silver()}
-    UNION ALL SELECT 'users', count(DISTINCT id) FROM raw_users
-    UNION ALL SELECT 'cities with users', count(*)
-        FROM (SELECT DISTINCT {sql.trim("city")} FROM {sql.USER_ROWS})
-    UNION ALL SELECT 'partner rows now', count(*)
-        FROM (FROM {sql.live_rows()} WHERE status IS DISTINCT FROM 'RETURNED'
-            UNION ALL FROM {_PARTNER_IN_JUNE} WHERE status = 'RETURNED')
-    UNION ALL SELECT 'partner rows in June', count(*) FROM {_PARTNER_IN_JUNE}
-    UNION ALL SELECT 'partner overwrites', count(DISTINCT snapshot_id)
-        FROM order_log WHERE operation = 'overwrite'"""
+    return run_script_queue(lake, read_input(spark, input_dir, "sql_scripts"))
 
 
 def table_files(spark: SparkSession, input_dir: str) -> DataFrame:
     """Store the web orders by month of loading, list their data files, and total that listing."""
-    lake = Lakehouse.scratch(spark)
+    lake = PlainLake.scratch(spark)
     schema = columns(schemas.BRONZE_ORDERS, load_month=STRING)
     table = Table("bronze", "orders", schema, partition_by="load_month")
     rows = read_input(spark, input_dir, "bronze_orders")
@@ -149,7 +109,7 @@ TABLE_FILES_SQL = f"""
 def compact_bronze_files(spark: SparkSession, input_dir: str) -> DataFrame:
     """Store the spreadsheet rows in daily files, compact them, and compare the months' files."""
     schema = columns(schemas.SHEET_ORDERS, load_month=STRING)
-    table = batched_table(Lakehouse.scratch(spark), Table("bronze", "sheets", schema, "load_month"))
+    table = batched_table(PlainLake.scratch(spark), Table("bronze", "sheets", schema, "load_month"))
     day = utc_date("ingested_at")
     rows = read_input(spark, input_dir, "sheet_orders").withColumn("load_month", month_text(day))
     by_day = rows.repartitionByRange(shuffle_width(spark), day, "_metadata.row_index")
@@ -178,7 +138,7 @@ COMPACT_BRONZE_FILES_SQL = f"""
 
 def stored_users(spark: SparkSession, input_dir: str) -> DataFrame:
     """Store the loaded users as a bronze table and scan it by its qualified name."""
-    lake = Lakehouse.scratch(spark)
+    lake = PlainLake.scratch(spark)
     lake.append(LOADED_USERS, read_input(spark, input_dir, "raw_users"))
     return spark.table(lake.qualified_name(LOADED_USERS))
 
@@ -188,7 +148,7 @@ STORED_USERS_SQL = "FROM raw_users"
 
 def tables_after_setup(spark: SparkSession, input_dir: str) -> DataFrame:
     """Load one table, then create all of bronze: absent tables come empty, the loaded one stays."""
-    lake = Lakehouse.scratch(spark)
+    lake = PlainLake.scratch(spark)
     lake.append(LOADED_USERS, read_input(spark, input_dir, "raw_users"))
     lake.ensure(BRONZE_ORDERS, BRONZE_SHEETS, LOADED_USERS)
     return table_sizes(lake)
@@ -205,7 +165,7 @@ TABLES_AFTER_SETUP_SQL = _row_counts(
 
 def appended_orders(spark: SparkSession, input_dir: str) -> DataFrame:
     """Append the loaded orders and then the waiting batches to one table, and read it back."""
-    lake, table = Lakehouse.scratch(spark), Table("bronze", "orders", schemas.BRONZE_ORDERS)
+    lake, table = PlainLake.scratch(spark), Table("bronze", "orders", schemas.BRONZE_ORDERS)
     lake.append(table, read_input(spark, input_dir, "bronze_orders"))
     lake.append(table, type_order_batches(read_input(spark, input_dir, "order_batches")))
     return lake.read(table)
@@ -216,7 +176,7 @@ APPENDED_ORDERS_SQL = f"FROM {sql.ALL_ORDER_ROWS}"
 
 def refreshed_sheet_rows(spark: SparkSession, input_dir: str) -> DataFrame:
     """Load the spreadsheet rows and then refresh the table with them: each is there only once."""
-    lake, rows = Lakehouse.scratch(spark), read_sheet_history(spark, input_dir)
+    lake, rows = PlainLake.scratch(spark), read_sheet_history(spark, input_dir)
     lake.append(BRONZE_SHEETS, rows)
     return lake.refresh(BRONZE_SHEETS, rows).select(*schemas.SHEET_ORDERS.names)
 
@@ -226,7 +186,7 @@ REFRESHED_SHEET_ROWS_SQL = "FROM sheet_orders"
 
 def replaced_users(spark: SparkSession, input_dir: str) -> DataFrame:
     """Store the detailed user model, then replace it, schema and all, with the latest records."""
-    lake, raw_users = Lakehouse.scratch(spark), read_input(spark, input_dir, "raw_users")
+    lake, raw_users = PlainLake.scratch(spark), read_input(spark, input_dir, "raw_users")
     lake.replace(SILVER_USERS, users.silver_users_detailed(raw_users))
     return lake.replace(SILVER_USERS, users.silver_users(raw_users).drop("transformed_at"))
 
@@ -240,7 +200,7 @@ def orders_by_payment_partition(spark: SparkSession, input_dir: str) -> DataFram
     table = Table("bronze", "orders", schema, partition_by="payment_key")
     rows = read_input(spark, input_dir, "bronze_orders")
     rows = rows.withColumn("payment_key", folder_key("payment_method"))
-    stored = Lakehouse.scratch(spark).refresh(table, rows.hint("rebalance", "payment_key"))
+    stored = PlainLake.scratch(spark).refresh(table, rows.hint("rebalance", "payment_key"))
     return stored.drop("payment_key")
 
 

@@ -1,4 +1,4 @@
-"""The streaming jobs, each fed a whole input in several deliveries with a restart between them."""
+"""The streaming jobs, each fed a whole input in several increments."""
 
 from functools import partial
 
@@ -19,13 +19,13 @@ from smeltery.streaming.denials import DenialBursts
 from smeltery.streaming.follow import replay
 from smeltery.streaming.jobs import ORDERS_REPLICA
 from smeltery.streaming.replica import LogReplica
-from smeltery.tables.lakehouse import Lakehouse
+from smeltery.tables.lake import Lake
 
 
 def stream_orders_to_bronze(spark: SparkSession, input_dir: str) -> DataFrame:
     """Stream order records into bronze, storing each exactly once."""
-    live = LiveBronzeOrders(Lakehouse.scratch(spark))
-    replay(read_input(spark, input_dir, "order_batches"), live.apply)
+    live = LiveBronzeOrders(Lake.scratch(spark))
+    replay(spark, input_dir, "order_batches", live.apply)
     return live.bronze.read()
 
 
@@ -34,8 +34,8 @@ STREAM_ORDERS_TO_BRONZE_SQL = f"SELECT DISTINCT * FROM {sql.TYPED_BATCHES}"
 
 def stream_silver_orders(spark: SparkSession, input_dir: str) -> DataFrame:
     """Keep each order's cleaned latest state as bronze rows arrive."""
-    live = LiveSilverOrders(Lakehouse.scratch(spark))
-    replay(read_input(spark, input_dir, "bronze_orders"), live.apply)
+    live = LiveSilverOrders(Lake.scratch(spark))
+    replay(spark, input_dir, "bronze_orders", live.apply)
     return live.silver.read().drop("record_id")
 
 
@@ -44,8 +44,8 @@ STREAM_SILVER_ORDERS_SQL = f"SELECT {sql.CLEAN_ORDER}, ingested_at FROM {sql.ord
 
 def stream_category_kpis(spark: SparkSession, input_dir: str) -> DataFrame:
     """Keep revenue KPIs live while orders arrive, change and get cancelled."""
-    lake = Lakehouse.scratch(spark)
-    replay(read_input(spark, input_dir, "bronze_orders"), LiveOrderKpis(lake).apply)
+    lake = Lake.scratch(spark)
+    replay(spark, input_dir, "bronze_orders", LiveOrderKpis(lake).apply)
     return lake.read(LiveOrderKpis.GOLD)
 
 
@@ -54,8 +54,8 @@ STREAM_CATEGORY_KPIS_SQL = sql.order_kpis(sql.orders())
 
 def stream_workbook_uploads(spark: SparkSession, input_dir: str) -> DataFrame:
     """Keep the spreadsheet sales KPIs current as workbooks arrive, decoding each only once."""
-    lake = Lakehouse.scratch(spark)
-    replay(read_input(spark, input_dir, "workbook_files"), LiveSheetKpis(lake).apply)
+    lake = Lake.scratch(spark)
+    replay(spark, input_dir, "workbook_files", LiveSheetKpis(lake).apply)
     return lake.read(LiveSheetKpis.GOLD)
 
 
@@ -64,8 +64,8 @@ STREAM_WORKBOOK_UPLOADS_SQL = sql.sheet_kpis(WORKBOOK_SILVER)
 
 def stream_users_summary(spark: SparkSession, input_dir: str) -> DataFrame:
     """Keep the user summary per city current as pages arrive."""
-    lake = Lakehouse.scratch(spark)
-    replay(read_input(spark, input_dir, "user_payloads"), LiveUsersSummary(lake).apply)
+    lake = Lake.scratch(spark)
+    replay(spark, input_dir, "user_payloads", LiveUsersSummary(lake).apply)
     return lake.read(LiveUsersSummary.GOLD)
 
 
@@ -76,8 +76,8 @@ STREAM_USERS_SUMMARY_SQL = f"""
 
 def stream_log_replica(spark: SparkSession, input_dir: str) -> DataFrame:
     """Follow a table's change log and keep a replica of its current rows."""
-    replica = LogReplica(Lakehouse.scratch(spark), ORDERS_REPLICA)
-    replay(read_input(spark, input_dir, "order_log"), replica.apply)
+    replica = LogReplica(Lake.scratch(spark), ORDERS_REPLICA)
+    replay(spark, input_dir, "order_log", replica.apply)
     return replica.read()
 
 
@@ -87,8 +87,8 @@ STREAM_LOG_REPLICA_SQL = f"FROM {sql.live_rows()}"
 def stream_denial_bursts(spark: SparkSession, input_dir: str) -> DataFrame:
     """Alert on accounts that are denied five times or more within a ten-minute window."""
     rules = rule_set(read_input(spark, input_dir, "access_rules"))
-    bursts = DenialBursts(Lakehouse.scratch(spark))
-    replay(read_input(spark, input_dir, "access_requests"), partial(bursts.apply, rules=rules))
+    bursts = DenialBursts(Lake.scratch(spark))
+    replay(spark, input_dir, "access_requests", partial(bursts.apply, rules=rules))
     return bursts.alerts.read()
 
 

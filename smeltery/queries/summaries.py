@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smeltery.functions.money import exact_total, money_mean, money_sum, round_money
+from smeltery.functions.money import money_mean, money_sum, money_total
 from smeltery.functions.times import utc_date
 from smeltery.models import orders, sheets, users
 from smeltery.queries import sql_parts as sql
@@ -48,7 +48,7 @@ def daily_load_amounts(spark: SparkSession, input_dir: str) -> DataFrame:
     """The control total of each UTC day of loading: all its amounts, rounded to cents."""
     rows = read_input(spark, input_dir, "bronze_orders")
     days = rows.groupBy(utc_date("ingested_at").alias("load_date"))
-    return days.agg(round_money(exact_total("amount")).alias("total_amount"))
+    return days.agg(money_total("amount").alias("total_amount"))
 
 
 DAILY_LOAD_AMOUNTS_SQL = f"""
@@ -106,7 +106,9 @@ SALES_BY_CITY_SQL = f"""
 
 def last_city_by_category(spark: SparkSession, input_dir: str) -> DataFrame:
     """The city that comes last in the alphabet in each category, which is all ``top_city`` says."""
-    return _sheet_orders(spark, input_dir).groupBy("category").agg(F.max("city").alias("top_city"))
+    # The maximum of a text column needs a sort, so it is taken over the distinct cities.
+    cities = _sheet_orders(spark, input_dir).select("category", "city").distinct()
+    return cities.groupBy("category").agg(F.max("city").alias("top_city"))
 
 
 LAST_CITY_BY_CATEGORY_SQL = f"""

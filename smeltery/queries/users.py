@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smeltery.functions.json_values import json_type
 from smeltery.functions.times import from_micros
 from smeltery.models import users as model
 from smeltery.plans import users as job
@@ -15,24 +14,20 @@ from smeltery.sources import payloads
 from smeltery.sources.inputs import read_input
 from smeltery.sources.payloads import read_pages
 from smeltery.tables.declared import GOLD_USERS, LOAD_ID, SILVER_USERS
-from smeltery.tables.lakehouse import Lakehouse
+from smeltery.tables.lake import Lake
 
 
 def payload_elements(spark: SparkSession, input_dir: str) -> DataFrame:
-    """One row per array element of every usable page, with its JSON type."""
-    return payloads.page_elements(read_pages(spark, input_dir)).select(
-        "payload_id", "element_index", json_type(F.col("element")).alias("json_type")
-    )
+    """Every array element of every usable page, with the declared fields that it has."""
+    return payloads.parse_pages(read_pages(spark, input_dir), payloads.API_USER).elements()
 
 
-PAYLOAD_ELEMENTS_SQL = f"""
-    SELECT payload_id, element_index, {sql.json_kind("element")} AS json_type
-    FROM {sql.PAGE_ELEMENTS}"""
+PAYLOAD_ELEMENTS_SQL = f"SELECT * EXCLUDE fetched_at FROM {sql.PAGE_FIELDS}"
 
 
 def flattened_users(spark: SparkSession, input_dir: str) -> DataFrame:
     """The rows that loading the pages would give, without storing them."""
-    return payloads.flatten_users(read_pages(spark, input_dir))
+    return payloads.parse_pages(read_pages(spark, input_dir)).users()
 
 
 FLATTENED_USERS_SQL = f"SELECT * EXCLUDE fetched_at FROM {sql.PAGE_USERS}"
@@ -41,7 +36,7 @@ FLATTENED_USERS_SQL = f"SELECT * EXCLUDE fetched_at FROM {sql.PAGE_USERS}"
 def ingest_user_payloads(spark: SparkSession, input_dir: str) -> DataFrame:
     """Append the users of the fetched pages to an empty bronze table and read it back."""
     pages = read_pages(spark, input_dir)
-    return job.load_pages(Lakehouse.scratch(spark), pages, Run().id).drop(LOAD_ID)
+    return job.load_pages(Lake.scratch(spark), pages, Run().id).drop(LOAD_ID)
 
 
 INGEST_USER_PAYLOADS_SQL = FLATTENED_USERS_SQL
@@ -49,7 +44,7 @@ INGEST_USER_PAYLOADS_SQL = FLATTENED_USERS_SQL
 
 def payload_load_report(spark: SparkSession, input_dir: str) -> DataFrame:
     """For each fetch run: its bad pages, and the missing ids and addresses that defaults hide."""
-    return payloads.load_report(read_pages(spark, input_dir))
+    return payloads.parse_pages(read_pages(spark, input_dir)).load_report()
 
 
 PAYLOAD_LOAD_REPORT_SQL = f"""
@@ -90,7 +85,7 @@ PAYLOAD_FIELD_DRIFT_SQL = f"""
 
 def users_to_gold(spark: SparkSession, input_dir: str) -> DataFrame:
     """Run the users job and return its summary per city; no rows if the gate fails."""
-    lake = Lakehouse.scratch(spark)
+    lake = Lake.scratch(spark)
     with gate_may_fail():
         job.run_users_job(lake, input_dir)
     return lake.read(GOLD_USERS)
@@ -101,7 +96,7 @@ USERS_TO_GOLD_SQL = f"SELECT {sql.CITY_COUNTS} FROM {sql.LATEST_PAGE_USERS} GROU
 
 def users_to_gold_all_loads(spark: SparkSession, input_dir: str) -> DataFrame:
     """Run the users job without deduplication once per fetch, to see when its gate stops gold."""
-    lake, pages = Lakehouse.scratch(spark), read_pages(spark, input_dir)
+    lake, pages = Lake.scratch(spark), read_pages(spark, input_dir)
     fetches = pages.select(F.unix_micros("fetched_at").alias("micros")).distinct().orderBy("micros")
     rows = []
     for (micros,) in fetches.toLocalIterator():
@@ -137,7 +132,7 @@ USERS_TO_GOLD_ALL_LOADS_SQL = f"""
 def silver_users(spark: SparkSession, input_dir: str) -> DataFrame:
     """Replace silver with the cleaned latest record of each user, and read it back."""
     silver = model.silver_users(read_input(spark, input_dir, "raw_users"))
-    return Lakehouse.scratch(spark).replace(SILVER_USERS, silver)
+    return Lake.scratch(spark).replace(SILVER_USERS, silver)
 
 
 SILVER_USERS_SQL = f"SELECT {sql.CLEAN_USER} FROM {sql.LATEST_USERS}"
@@ -155,7 +150,7 @@ SILVER_USERS_ALL_LOADS_SQL = f"SELECT {sql.CLEAN_USER} FROM {sql.USER_ROWS}"
 def silver_users_detailed(spark: SparkSession, input_dir: str) -> DataFrame:
     """Replace silver with every cleaned record, its username and load time, and read it back."""
     silver = model.silver_users_detailed(read_input(spark, input_dir, "raw_users"))
-    return Lakehouse.scratch(spark).replace(SILVER_USERS, silver)
+    return Lake.scratch(spark).replace(SILVER_USERS, silver)
 
 
 SILVER_USERS_DETAILED_SQL = f"""
@@ -177,7 +172,7 @@ GOLD_USERS_SUMMARY_SQL = f"SELECT {sql.CITY_COUNTS} FROM {sql.LATEST_USERS} GROU
 
 def user_models_build_and_test(spark: SparkSession, input_dir: str) -> DataFrame:
     """Build the detailed silver and its summary, test silver afterwards, and return the summary."""
-    lake = Lakehouse.scratch(spark)
+    lake = Lake.scratch(spark)
     gold = job.build_models(lake, read_input(spark, input_dir, "raw_users"))
     job.run_model_tests(lake)
     return gold
@@ -191,7 +186,7 @@ USER_MODELS_BUILD_AND_TEST_SQL = f"""
 
 def silver_users_upsert(spark: SparkSession, input_dir: str) -> DataFrame:
     """Merge the fetched pages into stored silver, and show who is new and who changed."""
-    live = LiveSilverUsers(Lakehouse.scratch(spark))
+    live = LiveSilverUsers(Lake.scratch(spark))
     live.apply_history("history", read_input(spark, input_dir, "raw_users"))
     live.apply("pages", read_pages(spark, input_dir))
     return live.merge_actions("pages")

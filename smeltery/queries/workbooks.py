@@ -5,13 +5,18 @@ the typed rows with their file, row number and upload time, and ``workbook_outco
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from smeltery.operators.combine import stack
 from smeltery.plans import sheets as job
 from smeltery.plans.runs import Run, gate_may_fail
 from smeltery.queries import sql_parts as sql
-from smeltery.sources.workbooks import decode_workbooks, read_workbooks
-from smeltery.tables.declared import GOLD_SHEET_KPIS
-from smeltery.tables.lakehouse import Lakehouse, Table
+from smeltery.queries.history import LOST_CATEGORY
+from smeltery.session import materialize
+from smeltery.sources.workbooks import load_report, read_workbooks
+from smeltery.tables.declared import BRONZE_SHEETS, GOLD_SHEET_KPIS
+from smeltery.tables.lake import Lake
+from smeltery.tables.plain import Table
 
 WORKBOOK_SILVER = sql.sheet_silver("workbook_rows", "uploaded_at")
 
@@ -19,7 +24,7 @@ WORKBOOK_SILVER = sql.sheet_silver("workbook_rows", "uploaded_at")
 def ingest_workbooks(spark: SparkSession, input_dir: str) -> DataFrame:
     """Refresh bronze with the typed rows of every loadable workbook, and read it back."""
     uploads = read_workbooks(spark, input_dir)
-    return job.load_workbooks(Lakehouse.scratch(spark), uploads, Run().id).drop("uploaded_at")
+    return job.load_workbooks(Lake.scratch(spark), uploads, Run().id).drop("uploaded_at")
 
 
 INGEST_WORKBOOKS_SQL = "SELECT * EXCLUDE uploaded_at FROM workbook_rows"
@@ -27,8 +32,8 @@ INGEST_WORKBOOKS_SQL = "SELECT * EXCLUDE uploaded_at FROM workbook_rows"
 
 def workbook_load_report(spark: SparkSession, input_dir: str) -> DataFrame:
     """Store which uploads are broken, lack a header or amounts, or copy an earlier upload."""
-    report = decode_workbooks(read_workbooks(spark, input_dir)).load_report()
-    return Lakehouse.scratch(spark).replace(Table("audit", "workbook_load_report"), report)
+    report = load_report(read_workbooks(spark, input_dir))
+    return Lake.scratch(spark).replace(Table("audit", "workbook_load_report"), report)
 
 
 WORKBOOK_LOAD_REPORT_SQL = """
@@ -44,7 +49,7 @@ WORKBOOK_LOAD_REPORT_SQL = """
 
 def workbooks_to_gold_direct(spark: SparkSession, input_dir: str) -> DataFrame:
     """Run the two-step spreadsheet job, which publishes KPIs of the uncleaned rows."""
-    return job.run_direct_job(Lakehouse.scratch(spark), input_dir)
+    return job.run_direct_job(Lake.scratch(spark), input_dir)
 
 
 WORKBOOKS_TO_GOLD_DIRECT_SQL = sql.sheet_kpis("workbook_rows")
@@ -52,7 +57,7 @@ WORKBOOKS_TO_GOLD_DIRECT_SQL = sql.sheet_kpis("workbook_rows")
 
 def workbooks_to_gold_gated(spark: SparkSession, input_dir: str) -> DataFrame:
     """Run the four-step spreadsheet job and return its KPIs; no rows if the gate fails."""
-    lake = Lakehouse.scratch(spark)
+    lake = Lake.scratch(spark)
     with gate_may_fail():
         job.run_gated_job(lake, input_dir)
     return lake.read(GOLD_SHEET_KPIS)
@@ -63,3 +68,47 @@ WORKBOOKS_TO_GOLD_GATED_SQL = f"""
     FROM ({sql.sheet_kpis("silver")})
     WHERE ({sql.repeated("silver", "order_id")}) = 0
         AND NOT EXISTS (FROM silver WHERE {sql.BAD_SHEET_DATE})"""
+
+
+def workbooks_recovery_to_gold(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Delete a category after an ordinary run and restore it, with all layers at each stage."""
+    lake, is_lost = Lake.scratch(spark), F.col("category") == LOST_CATEGORY
+    with gate_may_fail():
+        job.run_gated_job(lake, input_dir)
+    bronze, stages = lake.history(BRONZE_SHEETS), []
+
+    def measure(stage: str) -> None:
+        figures = job.layers_by_category(lake).select(F.lit(stage).alias("stage"), "*")
+        stages.append(materialize(figures, stage))
+
+    measure("loaded")
+    delete = bronze.delete_where(is_lost)
+    job.run_models(lake, lake.read(BRONZE_SHEETS))
+    measure("damaged")
+    if delete.deleted_rows:
+        bronze.restore_rows(bronze.snapshot_before_last(), is_lost)
+    job.run_models(lake, lake.read(BRONZE_SHEETS))
+    measure("restored")
+    return stack(stages)
+
+
+def _stage(name: str, rows: str, gold: str | None = None) -> str:
+    silver = sql.sheet_silver(rows, "uploaded_at")
+    return f"""
+        SELECT '{name}' AS stage, category, count(in_bronze) AS bronze_rows,
+            count(in_silver) AS silver_rows, coalesce(max(total_orders), 0) AS gold_orders,
+            coalesce(max(total_sales), 0) AS gold_sales
+        FROM (SELECT {sql.trim("category")} AS category, 1 AS in_bronze FROM {rows}
+            UNION ALL BY NAME SELECT category, 1 AS in_silver FROM {silver}
+            UNION ALL BY NAME FROM ({gold or sql.sheet_kpis(silver)}))
+        GROUP BY category"""
+
+
+_DAMAGED_ROWS = f"(FROM workbook_rows WHERE category IS DISTINCT FROM '{LOST_CATEGORY}')"
+WORKBOOKS_RECOVERY_TO_GOLD_SQL = " UNION ALL ".join(
+    [
+        _stage("loaded", "workbook_rows", WORKBOOKS_TO_GOLD_GATED_SQL),
+        _stage("damaged", _DAMAGED_ROWS),
+        _stage("restored", "workbook_rows"),
+    ]
+)

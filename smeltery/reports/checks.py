@@ -14,8 +14,8 @@ from smeltery.operators.quality import (
     Check,
     check_not_null,
     check_positive,
-    check_surplus_rows,
     check_unique,
+    count_violations,
     run_checks,
 )
 from smeltery.session import small_table
@@ -25,6 +25,7 @@ TEST_KINDS = {
     "not_null": check_not_null,
     "positive": check_positive,
 }
+_GATE_LINE = "struct<model: string, check_name: string, violations: bigint>"
 
 
 def sheet_gate_report(sheet_rows: DataFrame) -> DataFrame:
@@ -37,19 +38,35 @@ def sheet_gate_report(sheet_rows: DataFrame) -> DataFrame:
 
 
 def users_gate_report(raw_users: DataFrame) -> DataFrame:
-    """The user checks on bronze and on silver, both with and without deduplication."""
+    """The user checks on bronze and on silver, both with and without deduplication.
+
+    All of them follow from three figures per id, so the users are read and shuffled once.
+    """
+    lacks_email = F.isnull("email")
+    per_id = raw_users.groupBy("id").agg(
+        F.count("*").alias("rows"),
+        F.count_if(lacks_email).alias("no_email"),
+        F.max_by(lacks_email.cast("bigint"), F.struct(*users.RECORD_ORDER)).alias("last_no_email"),
+    )
+    has_id = F.isnotnull("id").cast("bigint")
+    # How many rows each model has of an id, and how many of those have no address.
     models = {
-        "bronze": raw_users,
-        "all_loads": raw_users.where(F.isnotnull("id")),
-        "latest": users.latest_users(raw_users),
+        "bronze": (F.col("rows"), F.col("no_email")),
+        "all_loads": (has_id * F.col("rows"), has_id * F.col("no_email")),
+        "latest": (has_id, has_id * F.col("last_no_email")),
     }
-    checks = [
-        check_surplus_rows("surplus_rows", "id"),
-        check_unique("repeated_ids", "id", skip_nulls=True),
-        check_not_null("null_ids", "id"),
-        check_not_null("null_emails", "email"),
-    ]
-    return _side_by_side(models, checks, "model")
+    report = (
+        F.struct(F.lit(model), F.lit(name), F.zeroifnull(F.sum(violations))).cast(_GATE_LINE)
+        for model, (rows, no_email) in models.items()
+        for name, violations in {
+            "surplus_rows": rows - has_id,
+            "repeated_ids": has_id * (rows > 1).cast("bigint"),
+            "null_ids": (1 - has_id) * rows,
+            "null_emails": no_email,
+        }.items()
+    )
+    lines = per_id.agg(F.array(*report).alias("report")).select(F.inline("report"))
+    return lines.withColumn("passed", F.col("violations") == 0)
 
 
 def _side_by_side(tables: Mapping[str, DataFrame], checks: list[Check], label: str) -> DataFrame:
@@ -83,12 +100,14 @@ def run_declared_tests(tests: DataFrame, tables: Mapping[str, DataFrame]) -> Dat
     checks = {table: [] for table in tables}
     for table, column, kind, name in matched.select(*named.columns).dropna().distinct().collect():
         checks[table].append(TEST_KINDS[kind](name, _quoted(column)))
-    nothing = small_table(spark, [], "check_name string, violations bigint, passed boolean")
-    results = stack([nothing, *(run_checks(tables[t], due) for t, due in checks.items() if due)])
+    nothing = small_table(spark, [], "check_name string, violations bigint, tested_rows bigint")
+    counted = (count_violations(tables[table], due) for table, due in checks.items() if due)
+    results = stack([nothing, *counted])
 
-    outcome = F.when(F.col("passed"), "pass").when(~F.col("passed"), "fail").otherwise("error")
+    violations = F.col("violations")
+    outcome = F.when(violations == 0, "pass").when(violations > 0, "fail").otherwise("error")
     return matched.join(results, "check_name", "left").select(
-        "test_id", *target, "violations", outcome.alias("outcome")
+        "test_id", *target, "tested_rows", "violations", outcome.alias("outcome")
     )
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from smeltery.functions.money import exact_total, money_total, round_money
+from smeltery.functions.money import add_totals, exact_total, round_total
 from smeltery.functions.sketches import distinct_sketch
 from smeltery.functions.times import MICROS_PER_SECOND, micros_between, month_text, utc_date
 from smeltery.models.orders import clean_orders, customer, delivered_amount, latest_orders
@@ -34,7 +34,7 @@ def customer_order_summary(bronze: DataFrame, large_rows: int = LARGE_GROUP_ROWS
     most_frequent = F.min(F.when(F.isnotnull("category"), F.struct(-F.col("orders"), "category")))
     totals = by_category.groupBy("customer_email").agg(
         F.sum("orders").alias("total_orders"),
-        money_total("revenue").alias("revenue"),
+        round_total(add_totals("revenue")).alias("revenue"),
         F.min("first_at").alias("first_order_at"),
         F.max("last_at").alias("last_order_at"),
         most_frequent["category"].alias("top_category"),
@@ -45,9 +45,12 @@ def customer_order_summary(bronze: DataFrame, large_rows: int = LARGE_GROUP_ROWS
 
 
 def _longest_gaps(orders: DataFrame, large_rows: int) -> DataFrame:
-    times = orders.select("customer_email", "order_timestamp").dropna()
+    """Each time is taken once, however many orders have it. Those orders are 0 apart."""
+    times = orders.dropna(subset="order_timestamp").groupBy("customer_email", "order_timestamp")
+    times = materialize(times.count(), "order-times")
     in_order = SlicedGroups.cut_large(times, ["customer_email"], ["order_timestamp"], large_rows)
-    longest = F.max(micros_between("previous_at", "order_timestamp"))
+    gap = micros_between("previous_at", "order_timestamp")
+    longest = F.max(F.coalesce(gap, F.when(F.col("count") > 1, 0)))
     return (
         in_order.with_previous("previous_at", F.col("order_timestamp"))
         .rows.groupBy("customer_email")
@@ -61,16 +64,19 @@ def customer_revenue_ranking(bronze: DataFrame) -> DataFrame:
         customer_orders(bronze)
         .where(delivered_amount() > 0)
         .groupBy("customer_email")
-        .agg(F.round(exact_total("amount"), 2).alias("revenue"))
-        .withColumn("shortfall", -F.col("revenue"))
+        .agg(exact_total("amount").alias("paid"))
+        .withColumn("shortfall", -round_total("paid"))
     )
     ranked = SlicedGroups.cut_all(customers, [], ["shortfall", "customer_email"]).with_running_sums(
-        customers=F.lit(1), revenue=F.col("revenue")
+        customers=F.lit(1), cents=F.round("paid.exact", 2), huge=F.col("paid.huge")
+    )
+    so_far, total = (
+        F.col(f"{extent}_cents").cast("double") + F.col(f"{extent}_huge")
+        for extent in ("running", "total")
     )
-    so_far, total = (F.col(name).cast("double") for name in ("running_revenue", "total_revenue"))
     return ranked.rows.select(
         "customer_email",
-        round_money("revenue").alias("revenue"),
+        round_total("paid").alias("revenue"),
         F.col("running_customers").alias("revenue_rank"),
         F.try_divide(so_far, total).alias("running_share"),
     ).orderBy("revenue_rank")

@@ -124,6 +124,7 @@ def order_status_transitions(bronze: DataFrame, large_rows: int = LARGE_GROUP_RO
     rows = bronze.where((F.col("order_id") != "") & F.isnotnull("status")).select(
         "order_id", *ARRIVAL_ORDER, normalize_upper("status").alias("to_status")
     )
+    rows = materialize(rows.distinct(), "order-states")
     stays = (
         SlicedGroups.cut_large(rows, ["order_id"], ARRIVAL_ORDER, large_rows)
         .with_previous("from_status", F.col("to_status"))

@@ -1,11 +1,12 @@
 """Explaining why two tables that describe the same sales disagree."""
 
+import operator
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from smeltery.functions.money import exact_total, round_money
+from smeltery.functions.money import difference, exact_total, round_total
 from smeltery.functions.text import trim_text
 from smeltery.models.orders import ARRIVAL_ORDER
 from smeltery.models.sheets import ENTRY_ORDER, is_kept, latest_entries
@@ -54,15 +55,15 @@ def sheet_layer_reconciliation(sheet_rows: DataFrame) -> DataFrame:
         latest_entries(sheet_rows).withColumn("fate", fate)
     )
 
-    def split(total_of: Callable[[Column], Column]) -> dict[str, Column]:
+    def split(total_of: Callable[[Column], Column], minus: Callable) -> dict[str, Column]:
         bronze, dropped, kept = (
             total_of(F.col("fate") == name) for name in ("bronze", "dropped", "kept")
         )
-        superseded = bronze - dropped - kept
+        superseded = minus(minus(bronze, dropped), kept)
         return {"bronze": bronze, "superseded": superseded, "dropped": dropped, "kept": kept}
 
-    amounts = split(lambda has_fate: exact_total(F.when(has_fate, F.col("amount"))))
+    amounts = split(lambda has_fate: exact_total(F.when(has_fate, F.col("amount"))), difference)
     return tagged.groupBy(trim_text("category").alias("category")).agg(
-        *(rows.alias(f"{name}_rows") for name, rows in split(F.count_if).items()),
-        *(round_money(amount).alias(f"{name}_amount") for name, amount in amounts.items()),
+        *(rows.alias(f"{name}_rows") for name, rows in split(F.count_if, operator.sub).items()),
+        *(round_total(amount).alias(f"{name}_amount") for name, amount in amounts.items()),
     )

@@ -3,13 +3,19 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from smeltery.functions.money import exact, exact_total, money_total, round_money
+from smeltery.functions.money import (
+    add_totals,
+    difference,
+    exact_total,
+    money_total,
+    round_total,
+    unrounded,
+)
 from smeltery.functions.text import normalize_upper
 from smeltery.functions.times import utc_date
 from smeltery.models import sheets, users
 from smeltery.models.orders import clean_orders, customer, delivered_amount, latest_orders
 from smeltery.operators.changelog import Version, read_two_versions
-from smeltery.operators.combine import join_with_nulls
 from smeltery.operators.dedup import dedup_earliest, dedup_latest, top_per_key
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -26,7 +32,7 @@ def daily_category_revenue(bronze: DataFrame) -> DataFrame:
     # A category has one row per calendar day here, however many orders it has.
     week = Window.partitionBy("category").orderBy(F.unix_date("order_date")).rangeBetween(-6, 0)
     return days.withColumns(
-        {"revenue": round_money("revenue"), "revenue_7d": round_money(F.sum("revenue").over(week))}
+        {"revenue": round_total("revenue"), "revenue_7d": round_total(add_totals("revenue", week))}
     )
 
 
@@ -40,7 +46,7 @@ def revenue_subtotals(bronze: DataFrame) -> DataFrame:
             "category",
             "payment_method",
             customer().alias("customer"),
-            exact(delivered_amount()).alias("amount"),
+            delivered_amount().alias("amount"),
         )
         .cube("category", "payment_method")
         .agg(
@@ -73,10 +79,12 @@ def order_value_quantiles(bronze: DataFrame, accuracy: int = 10_000) -> DataFram
 def top_cities_by_sales(sheet_rows: DataFrame, limit: int = 3) -> DataFrame:
     """The best-selling cities of each category, with their share of all the category's sales."""
     cities = sheets.sales_sums(sheets.silver_sheet_orders(sheet_rows))
-    categories = cities.groupBy("category").agg(F.sum("sales").cast("double").alias("all_sales"))
-    named = cities.where(F.col("city") != "").withColumn("city_sales", round_money("sales"))
+    # This window sees one row per city.
+    all_sales = unrounded(add_totals("sales", Window.partitionBy("category")))
+    cities = cities.withColumns({"all_sales": all_sales, "city_sales": round_total("sales")})
+    named = cities.where(F.col("city") != "")
     top = top_per_key(named, ["category"], [F.desc("city_sales"), "city"], limit, "city_rank")
-    return join_with_nulls(top, categories, ["category"]).select(
+    return top.select(
         "category",
         "city_rank",
         "city",
@@ -107,7 +115,7 @@ def revenue_by_user_city(bronze: DataFrame, raw_users: DataFrame) -> DataFrame:
         .agg(
             F.sum("orders").alias("total_orders"),
             F.count("user_id").alias("buyers"),
-            money_total("revenue").alias("revenue"),
+            round_total(add_totals("revenue")).alias("revenue"),
         )
     )
 
@@ -134,9 +142,9 @@ def restate_kpis(
         .agg(
             F.count_if(~is_new).alias("old_orders"),
             F.count_if(is_new).alias("new_orders"),
-            round_money(old_revenue).alias("old_revenue"),
-            round_money(new_revenue).alias("new_revenue"),
-            round_money(new_revenue - old_revenue).alias("revenue_change"),
+            round_total(old_revenue).alias("old_revenue"),
+            round_total(new_revenue).alias("new_revenue"),
+            round_total(difference(new_revenue, old_revenue)).alias("revenue_change"),
         )
     )
 

@@ -104,6 +104,7 @@ ACCESS_RULES = columns(
 )
 ACCOUNT_ROLES = columns(user_name=STRING, role_name=STRING)
 COLUMN_TESTS = columns(test_id=BIGINT, table_name=STRING, column_name=STRING, test_kind=STRING)
+SQL_SCRIPTS = columns(script_id=BIGINT, statement_no=INT, text=STRING)
 
 INPUTS = {
     "bronze_orders": BRONZE_ORDERS,
@@ -117,4 +118,5 @@ INPUTS = {
     "access_rules": ACCESS_RULES,
     "account_roles": ACCOUNT_ROLES,
     "column_tests": COLUMN_TESTS,
+    "sql_scripts": SQL_SCRIPTS,
 }

@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
 from typing import TypeVar
 
 import pyarrow as pa
@@ -42,6 +43,8 @@ def apply_defaults(spark: SparkSession) -> None:
         "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
         # Listing a partitioned table would otherwise start one task per folder.
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(listing_tasks),
+        # Otherwise one task would write all the many files of a small partitioned table.
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
         # A repeated JSON key would otherwise make its whole page unreadable.
         "spark.sql.variant.allowDuplicateKeys": "true",
     }
@@ -60,6 +63,11 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def size_in_bytes(stored: DataFrame) -> int:
+    """The size of the files that a scan has listed."""
+    return int(stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def unique_name() -> str:
     """A random name that is safe in paths and SQL identifiers."""
     return uuid.uuid4().hex[:16]
@@ -68,18 +76,22 @@ def unique_name() -> str:
 def scratch_location(spark: SparkSession, label: str) -> str:
     """An unused path in the shared folder that ``spark.checkpoint.dir`` names.
 
-    Only a local session may go without that setting; it then gets a temporary folder.
+    Only a local session, whose executor shares its machine, may go without that setting.
     """
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="smeltery-"))
-        root = context.getCheckpointDir()
+        root = _local_scratch_root()
     return f"{root.rstrip('/')}/smeltery/{label}-{unique_name()}"
 
 
+@cache
+def _local_scratch_root() -> str:
+    return f"file:{tempfile.mkdtemp(prefix='smeltery-')}"
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Write ``rows`` to scratch space and read them back.
 

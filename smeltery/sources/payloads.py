@@ -1,8 +1,20 @@
-"""JSON pages of the users API as bronze rows, and reports on what the pages held."""
+"""JSON pages of the users API as bronze rows, and reports on what the pages held.
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
+Spark parses each page once. A page that it refuses, although it starts and ends like an array, may
+just be too large for its parser, and gets an exact second reading (see ``large_json``).
+"""
+
+from collections import Counter
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from functools import reduce
+
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType, IntegralType, StructType, VariantType
 
 from smeltery.functions.json_values import (
     json_type,
@@ -10,96 +22,130 @@ from smeltery.functions.json_values import (
     parse_json_array,
     scalar_text,
 )
-from smeltery.functions.text import if_matching
+from smeltery.functions.text import if_matching, trim_text
 from smeltery.functions.times import iso_text
 from smeltery.operators.combine import stack
+from smeltery.schemas import BIGINT, STRING, columns
 from smeltery.session import apply_defaults, materialize, spread
+from smeltery.sources import large_json
+from smeltery.sources.folders import all_files
 from smeltery.sources.inputs import read_input
 
 # The fields that are loaded. Each may hold any JSON value without affecting the others.
-USER_OBJECT = (
-    "struct<id: variant, name: variant, username: variant, email: variant,"
-    " address: struct<city: variant>, company: struct<name: variant>>"
+API_USER = columns(
+    id=BIGINT,
+    name=STRING,
+    username=STRING,
+    email=STRING,
+    address=columns(city=STRING),
+    company=columns(name=STRING),
 )
 TEXT_FIELDS = {
     "name": "name",
     "username": "username",
     "email": "email",
-    "city": "address.city",
-    "company_name": "company.name",
+    "city": "address_city",
+    "company_name": "company_name",
 }
 # What a user gets for a field that is missing or unusable.
 DEFAULT_ID = 0
 DEFAULT_TEXT = ""
 
 HTTP_OK = 200
+PAGE_SUFFIX = "json"
+
+_PAGE = ("payload_id", "fetched_at", "http_status")
+
+# The reader travels with each task, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(large_json)
 
 
 def read_pages(spark: SparkSession, input_dir: str, folder: str | None = None) -> DataFrame:
     """The pages in the ``user_payloads`` input, or else the .json files below ``folder``."""
     if folder is None:
         return read_input(spark, input_dir, "user_payloads")
-    return pages_in_folder(spark.read, folder)
-
+    return files_as_pages(all_files(spark, folder, PAGE_SUFFIX))
 
-def pages_in_folder(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    """Files as pages through ``spark.read`` or ``spark.readStream``.
 
-    A file counts as fetched when it was last changed, and a hash of its path is its page number.
-    """
-    options = {"wholetext": "true", "pathGlobFilter": "*.json", "recursiveFileLookup": "true"}
-    files = reader.format("text").options(**options).load(folder)
+def files_as_pages(files: DataFrame) -> DataFrame:
+    """A file counts as fetched when it was last changed, and a hash of its path is its number."""
     return files.select(
-        F.xxhash64("_metadata.file_path").alias("payload_id"),
-        F.col("_metadata.file_modification_time").alias("fetched_at"),
+        F.xxhash64("path").alias("payload_id"),
+        F.col("modificationTime").alias("fetched_at"),
         F.lit(HTTP_OK).alias("http_status"),
-        F.col("value").alias("payload"),
+        F.col("content").cast("string").alias("payload"),
     )
 
 
-def page_elements(pages: DataFrame) -> DataFrame:
-    """One row per array element of every usable page, with ``element_index`` and ``element``."""
-    elements = _exploded(_parsed(spread(pages)), "element")
-    return elements.where(F.isnotnull("element_index"))
+@dataclass(frozen=True)
+class ParsedPages:
+    """One record per array element, and one with a null ``element_index`` per page without any."""
 
+    records: DataFrame
 
-def flatten_users(pages: DataFrame) -> DataFrame:
-    """Bronze rows: one per object on a usable page, with defaults in place of missing fields."""
-    stamped = pages.withColumn("ingested_at", iso_text("fetched_at"))
-    users = _with_user(stamped).where(F.isnotnull("user"))
-    return users.select(
-        "payload_id",
-        "element_index",
-        _user_id().alias("id"),
-        *(_user_text(path).alias(name) for name, path in TEXT_FIELDS.items()),
-        "ingested_at",
-    )
+    def elements(self) -> DataFrame:
+        """Each element of every usable page: whether it ``is_object``, and the declared fields."""
+        elements = self.records.where(F.isnotnull("element_index"))
+        return elements.drop("fetched_at", "http_status", "is_usable")
 
+    def users(self) -> DataFrame:
+        """Bronze rows: one per object, with defaults in place of missing fields."""
+        return self.records.where("is_object").select(
+            "payload_id",
+            "element_index",
+            F.coalesce("id", F.lit(DEFAULT_ID)).alias("id"),
+            *(F.coalesce(field, F.lit(DEFAULT_TEXT)).alias(n) for n, field in TEXT_FIELDS.items()),
+            iso_text("fetched_at").alias("ingested_at"),
+        )
 
-def rejected_pages(pages: DataFrame) -> DataFrame:
-    """The pages that give no rows, as ``failed`` fetches or ``unreadable`` payloads."""
-    problem = F.when(_was_fetched(), "unreadable").otherwise("failed")
-    rejected = _parsed(pages).where(F.isnull("elements"))
-    return rejected.select("payload_id", "fetched_at", "http_status", problem.alias("problem"))
+    def rejected_pages(self) -> DataFrame:
+        """The pages that give no rows, as ``failed`` fetches or ``unreadable`` payloads."""
+        problem = F.when(_was_fetched(), "unreadable").otherwise("failed")
+        return self.records.where(~F.col("is_usable")).select(*_PAGE, problem.alias("problem"))
 
+    def load_report(self) -> DataFrame:
+        """For each fetch run: its bad pages, and the gaps that defaults hide from later checks."""
+        is_user = F.col("is_object")
 
-def load_report(pages: DataFrame) -> DataFrame:
-    """For each fetch run: its bad pages, and the gaps that the defaults hide from later checks."""
-    has_element, is_user = F.isnotnull("element_index"), F.isnotnull("user")
-    starts_page = F.zeroifnull("element_index") == 0
-    return (
-        _with_user(pages)
-        .groupBy("fetched_at")
-        .agg(
-            F.count_if(starts_page).alias("pages"),
+        def defaulted(field: str, default: int | str) -> Column:
+            return F.count_if(is_user & (F.coalesce(field, F.lit(default)) == default))
+
+        return self.records.groupBy("fetched_at").agg(
+            F.count_if(F.zeroifnull("element_index") == 0).alias("pages"),
             F.count_if(~_was_fetched()).alias("failed_pages"),
             F.count_if(_was_fetched() & ~F.col("is_usable")).alias("unreadable_pages"),
             F.count_if(is_user).alias("users"),
-            F.count_if(has_element & ~is_user).alias("skipped_elements"),
-            F.count_if(is_user & (_user_id() == DEFAULT_ID)).alias("default_ids"),
-            F.count_if(is_user & (_user_text("email") == DEFAULT_TEXT)).alias("default_emails"),
+            F.count_if(F.isnotnull("element_index") & ~is_user).alias("skipped_elements"),
+            defaulted("id", DEFAULT_ID).alias("default_ids"),
+            defaulted("email", DEFAULT_TEXT).alias("default_emails"),
         )
-    )
+
+
+def parse_pages(pages: DataFrame, schema: StructType = API_USER) -> ParsedPages:
+    """Read the fields of ``schema`` from each array element, and store them for all that follows.
+
+    A nested field becomes a column such as ``address_city``. Text takes any scalar as it is
+    written, and an integer a JSON integer or a string of digits. What does not fit is null.
+    """
+    first = materialize(first_reading(pages, schema), "pages")
+    settled = first.where(F.isnull("doubtful")).drop("doubtful")
+    doubtful = first.where(F.isnotnull("doubtful"))
+    if doubtful.isEmpty():
+        return ParsedPages(settled)
+    return ParsedPages(settled.unionByName(_second_reading(doubtful, schema)))
+
+
+def first_reading(pages: DataFrame, schema: StructType) -> DataFrame:
+    """The records that Spark's parser gives. A ``doubtful`` page still has its text."""
+    apply_defaults(pages.sparkSession)
+    text = F.when(_was_fetched(), keep_number_spelling(F.col("payload")))
+    parsed = _parsed(pages, parse_json_array(text, _with_variants(schema).simpleString()))
+
+    def scalar(path: tuple[str, ...]) -> tuple[Column, Column]:
+        value = reduce(lambda parent, key: parent[key], path, F.col("element"))
+        return scalar_text(value), F.schema_of_variant(value) == "STRING"
+
+    return _records(parsed, schema, scalar, "doubtful")
 
 
 def field_drift(pages: DataFrame) -> DataFrame:
@@ -108,14 +154,18 @@ def field_drift(pages: DataFrame) -> DataFrame:
     Elements of the same shape have the same fields, so only one example of each shape is taken
     apart, one level of nesting at a time.
     """
+    apply_defaults(pages.sparkSession)
     shapes = (
-        page_elements(pages)
-        .groupBy("fetched_at", F.schema_of_variant("element").alias("shape"))
+        _parsed(pages.where(_was_fetched()), parse_json_array(F.col("payload")))
+        .withColumn("element", F.explode_outer("elements"))
+        .groupBy("fetched_at", "doubtful", F.schema_of_variant("element").alias("shape"))
         .agg(F.count("*").alias("elements"), F.first("element").alias("value"))
-        .where(F.col("shape").startswith("OBJECT"))
-        .withColumns({"shape": F.sha1("shape"), "field_path": F.lit(None).cast("string")})
     )
-    levels, objects = [], shapes
+    shapes = materialize(shapes, "json-shapes")
+    objects = shapes.where(F.col("shape").startswith("OBJECT")).withColumns(
+        {"shape": F.sha1("shape"), "field_path": F.lit(None).cast("string")}
+    )
+    levels = []
     while not levels or not objects.isEmpty():
         members = objects.select(
             "*", F.explode(F.col("value").cast("map<string, variant>")).alias("key", "member")
@@ -132,12 +182,12 @@ def field_drift(pages: DataFrame) -> DataFrame:
         objects = levels[-1].where(F.col("json_type") == "object")
 
     # Keys that contain dots can give one element the same path twice; it counts once.
+    fields = stack(levels).drop("value").distinct().drop("shape")
+    if not (doubtful := shapes.where(F.isnotnull("doubtful"))).isEmpty():
+        fields = fields.unionByName(_fields_by_second_reading(doubtful))
     first_run = F.min("fetched_at").over(Window.partitionBy("field_path", "json_type"))
     return (
-        stack(levels)
-        .drop("value")
-        .distinct()
-        .groupBy("fetched_at", "field_path", "json_type")
+        fields.groupBy("fetched_at", "field_path", "json_type")
         .agg(F.sum("elements").alias("occurrences"))
         .withColumn("is_new", F.col("fetched_at") == first_run)
     )
@@ -147,34 +197,87 @@ def _was_fetched() -> Column:
     return F.col("http_status").eqNullSafe(HTTP_OK)
 
 
-def _parsed(pages: DataFrame, element_type: str = "variant") -> DataFrame:
-    """Pages with their ``elements`` in place of the payload; null unless the page is usable."""
-    apply_defaults(pages.sparkSession)
-    elements = F.when(_was_fetched(), parse_json_array(F.col("payload"), element_type))
-    return pages.withColumn("elements", elements).drop("payload")
+def _parsed(pages: DataFrame, elements: Column) -> DataFrame:
+    """Pages with their ``elements``, or else with their text if they deserve a second reading."""
+    text = trim_text("payload")
+    is_doubtful = _was_fetched() & F.isnull("elements") & text.startswith("[") & text.endswith("]")
+    parsed = spread(pages).withColumn("elements", elements)
+    return parsed.select(*_PAGE, "elements", F.when(is_doubtful, text).alias("doubtful"))
+
+
+def _leaves(schema: StructType, parent: tuple[str, ...] = ()) -> Iterator[tuple[tuple, DataType]]:
+    for field in schema:
+        if isinstance(field.dataType, StructType):
+            yield from _leaves(field.dataType, (*parent, field.name))
+        else:
+            yield (*parent, field.name), field.dataType
+
+
+def _with_variants(kind: DataType) -> DataType:
+    if isinstance(kind, StructType):
+        return columns(**{field.name: _with_variants(field.dataType) for field in kind})
+    return VariantType()
+
+
+def _records(
+    parsed: DataFrame, schema: StructType, scalar: Callable[[tuple], tuple], *kept: str
+) -> DataFrame:
+    """Explode ``elements``. ``scalar`` gives a field's text, and whether that was a string."""
 
+    def typed(path: tuple[str, ...], kind: DataType) -> Column:
+        text, is_string = scalar(path)
+        if isinstance(kind, IntegralType):
+            text = F.when(~(is_string & text.startswith("-")), if_matching(text, r"-?\d+"))
+        return text.try_cast(kind).alias("_".join(path))
 
-def _exploded(parsed: DataFrame, name: str) -> DataFrame:
-    """One row per element, and one with a null ``element_index`` for a page without any."""
     flagged = parsed.withColumn("is_usable", F.isnotnull("elements"))
-    each = F.posexplode_outer("elements").alias("element_index", name)
-    return flagged.select("*", each).drop("elements")
+    each = F.posexplode_outer("elements").alias("element_index", "element")
+    return flagged.select("*", each).select(
+        *_PAGE,
+        "is_usable",
+        "element_index",
+        F.isnotnull("element").alias("is_object"),
+        *(typed(*leaf) for leaf in _leaves(schema)),
+        *kept,
+    )
+
+
+def _read_again(extract: Callable[[list], list], result_type: str) -> Column:
+    """What ``extract`` makes of a doubtful page's elements; null if it really is unreadable."""
+    arrow_type = to_arrow_type(DataType.fromDDL(result_type))
+
+    @F.arrow_udf(result_type)
+    def read(texts: pa.Array) -> pa.Array:
+        arrays = (large_json.read_array(text.as_py()) for text in texts)
+        return pa.array([None if array is None else extract(array) for array in arrays], arrow_type)
 
+    return read(F.make_valid_utf8("doubtful"))
 
-def _with_user(pages: DataFrame) -> DataFrame:
-    """Exploded pages with the declared fields in ``user``, which is null for a non-object."""
-    payload = keep_number_spelling(F.col("payload"))
-    pages = spread(pages).withColumn("payload", payload)
-    return _exploded(_parsed(pages, USER_OBJECT), "user")
 
+def _second_reading(doubtful: DataFrame, schema: StructType) -> DataFrame:
+    paths = [path for path, _ in _leaves(schema)]
 
-def _user_id() -> Column:
-    """A JSON integer or a string of digits, if it fits 64 bits."""
-    value = F.col("user.id")
-    kind, text = F.schema_of_variant(value), value.cast("string")
-    digits = F.when(kind == "BIGINT", text).when(kind == "STRING", if_matching(text, r"\d+"))
-    return F.coalesce(digits.try_cast("bigint"), F.lit(DEFAULT_ID))
+    def scalars(elements: list) -> list:
+        return [
+            [large_json.scalar_at(one, path) for path in paths] if isinstance(one, dict) else None
+            for one in elements
+        ]
 
+    def scalar(path: tuple[str, ...]) -> tuple[Column, Column]:
+        found = F.col("element")[paths.index(path)]
+        return found["text"], found["is_string"]
 
-def _user_text(path: str) -> Column:
-    return F.coalesce(scalar_text(F.col(f"user.{path}")), F.lit(DEFAULT_TEXT))
+    elements = _read_again(scalars, "array<array<struct<text: string, is_string: boolean>>>")
+    return _records(doubtful.select(*_PAGE, elements.alias("elements")), schema, scalar)
+
+
+def _fields_by_second_reading(doubtful: DataFrame) -> DataFrame:
+    def counted_fields(elements: list) -> list:
+        counts = Counter(field for one in elements for field in large_json.fields_of(one))
+        return [(*field, count) for field, count in counts.items()]
+
+    found = "array<struct<field_path: string, json_type: string, on_page: bigint>>"
+    fields = doubtful.withColumn("fields", _read_again(counted_fields, found))
+    return fields.select("fetched_at", "elements", F.inline("fields")).select(
+        "fetched_at", "field_path", "json_type", F.expr("elements * on_page AS elements")
+    )

@@ -1,32 +1,33 @@
 """Uploaded spreadsheets as bronze rows, and a report on each upload."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from datetime import datetime
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.streaming import DataStreamReader
 
 from smeltery.functions.text import if_matching
 from smeltery.functions.times import stamp
 from smeltery.operators.dedup import dedup_earliest
-from smeltery.schemas import BIGINT, BINARY, INT, SHEET_COLUMNS, STRING, TIMESTAMP, columns
+from smeltery.schemas import INT, SHEET_COLUMNS, STRING, TIMESTAMP, columns
 from smeltery.session import materialize, spread
 from smeltery.sources import xlsx
+from smeltery.sources.folders import all_files
 from smeltery.sources.inputs import read_input
 
 LOADED = "loaded"
 MISSING_HEADER = "missing_header"
 UNREADABLE = "unreadable"
 
+WORKBOOK_SUFFIX = "xlsx"
 HEADERS = SHEET_COLUMNS.names
 PLAIN_DECIMAL = r"[+-]?\d+(\.\d+)?"
 
-_BINARY_FILE = columns(path=STRING, modificationTime=TIMESTAMP, length=BIGINT, content=BINARY)
+_BATCH_ROWS = 10_000
 _DECODED = columns(
     file_path=STRING,
     uploaded_at=TIMESTAMP,
@@ -45,13 +46,11 @@ def read_workbooks(spark: SparkSession, input_dir: str, folder: str | None = Non
     """The uploads in the ``workbook_files`` input, or else the .xlsx files below ``folder``."""
     if folder is None:
         return read_input(spark, input_dir, "workbook_files")
-    return workbooks_in_folder(spark.read, folder)
+    return files_as_uploads(all_files(spark, folder, WORKBOOK_SUFFIX))
 
 
-def workbooks_in_folder(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    """Uploads through ``spark.read`` or ``spark.readStream``. Spark skips files of zero bytes."""
-    options = {"pathGlobFilter": "*.[xX][lL][sS][xX]", "recursiveFileLookup": "true"}
-    files = reader.format("binaryFile").schema(_BINARY_FILE).options(**options).load(folder)
+def files_as_uploads(files: DataFrame) -> DataFrame:
+    """A file counts as uploaded when it was last changed."""
     return files.select(
         F.col("path").alias("file_path"),
         F.col("modificationTime").alias("uploaded_at"),
@@ -86,63 +85,82 @@ class DecodedWorkbooks:
         rejected = self.records.where(F.col("outcome") != LOADED)
         return rejected.select("file_path", "uploaded_at", "outcome", "problem")
 
-    def load_report(self) -> DataFrame:
-        """Each file's outcome, rows and missing amounts, and the earlier upload that it copies."""
-        files = self.records.where(F.isnotnull("outcome"))
-        originals = dedup_earliest(files, ["digest"], ["uploaded_at", "file_path"]).select(
-            "digest", F.col("file_path").alias("original")
-        )
-        counts = (
-            self.sheet_rows()
-            .groupBy("file_path")
-            .agg(F.count("*").alias("rows"), F.count_if(F.isnull("amount")).alias("nulls"))
-        )
-        # Stored, the originals are a plain join input, so Spark can split a much-copied digest.
-        return (
-            files.join(materialize(originals, "original-uploads"), "digest")
-            .join(counts, "file_path", "left")
-            .select(
-                "file_path",
-                "outcome",
-                F.zeroifnull("rows").alias("row_count"),
-                F.zeroifnull("nulls").alias("null_amounts"),
-                F.nullif("original", "file_path").alias("copy_of"),
-            )
+
+def load_report(uploads: DataFrame) -> DataFrame:
+    """Each file's outcome, rows and missing amounts, and the earlier upload that it copies."""
+    decoded = decode_workbooks(uploads, with_digests=True)
+    files = decoded.records.where(F.isnotnull("outcome"))
+    originals = dedup_earliest(files, ["digest"], ["uploaded_at", "file_path"]).select(
+        "digest", F.col("file_path").alias("original")
+    )
+    counts = (
+        decoded.sheet_rows()
+        .groupBy("file_path")
+        .agg(F.count("*").alias("rows"), F.count_if(F.isnull("amount")).alias("nulls"))
+    )
+    # Stored, the originals are a plain join input, so Spark can split a much-copied digest.
+    return (
+        files.join(materialize(originals, "original-uploads"), "digest")
+        .join(counts, "file_path", "left")
+        .select(
+            "file_path",
+            "outcome",
+            F.zeroifnull("rows").alias("row_count"),
+            F.zeroifnull("nulls").alias("null_amounts"),
+            F.nullif("original", "file_path").alias("copy_of"),
         )
+    )
 
 
-def decode_workbooks(uploads: DataFrame) -> DecodedWorkbooks:
+def decode_workbooks(uploads: DataFrame, with_digests: bool = False) -> DecodedWorkbooks:
     """Decode every upload once, on the executors. A broken file is reported and stops nothing.
 
     The result is stored, because decoding costs far more than anything that is done with it.
     """
-    uploads = spread(uploads).select(
-        "file_path", "uploaded_at", F.sha2("file_bytes", 256).alias("digest"), "file_bytes"
-    )
+    digest = F.sha2("file_bytes", 256) if with_digests else F.lit(None).cast("string")
+    uploads = spread(uploads).select("file_path", "uploaded_at", digest, "file_bytes")
     schema = to_arrow_schema(_DECODED)
 
-    def as_batch(records: list[tuple]) -> pa.RecordBatch:
+    def as_batch(records: Iterable[tuple]) -> pa.RecordBatch:
         return pa.record_batch(list(map(list, zip(*records))), schema=schema)
 
-    def decode_file(path: str, uploaded_at: datetime, digest: str, content: bytes):
+    def decode_file(
+        path: str, uploaded_at: datetime, digest: str | None, content: bytes | None
+    ) -> tuple[list[pa.RecordBatch], list[tuple]]:
+        """A file's full batches and its remaining records. Damage may show only at its very end."""
+
         def summary(outcome: str, problem: str | None = None) -> tuple:
             return (path, uploaded_at, digest, outcome, problem, None, *[None] * len(HEADERS))
 
+        if content is None:
+            return [], [summary(UNREADABLE, "hidden from Spark by a leading _ or . in its path")]
         try:
-            rows = xlsx.read_columns(content, HEADERS, undated="amount")
-            if rows is None:
-                return as_batch([summary(MISSING_HEADER, f"row 1 needs {', '.join(HEADERS)}")])
-            cells = [(path, uploaded_at, None, None, None, *row) for row in rows]
-            return as_batch([summary(LOADED), *cells])
+            full, records = [], [summary(LOADED)]
+            for row in xlsx.read_columns(content, HEADERS, undated="amount"):
+                records.append((path, uploaded_at, None, None, None, *row))
+                if len(records) == _BATCH_ROWS:
+                    full.append(as_batch(records))
+                    records = []
+            return full, records
+        except xlsx.MissingHeaderError:
+            return [], [summary(MISSING_HEADER, f"row 1 needs {', '.join(HEADERS)}")]
         except MemoryError:
             raise
         except Exception as error:
             # Arbitrary bytes can fail in the zip, deflate or XML layer, each in several ways.
-            return as_batch([summary(UNREADABLE, ascii(error))])
+            return [], [summary(UNREADABLE, ascii(error))]
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting = []
         for batch in batches:
             for upload in zip(*batch.columns):
-                yield decode_file(*(value.as_py() for value in upload))
+                full, records = decode_file(*(value.as_py() for value in upload))
+                yield from full
+                waiting += records
+                if len(waiting) >= _BATCH_ROWS:
+                    yield as_batch(waiting)
+                    waiting = []
+        if waiting:
+            yield as_batch(waiting)
 
     return DecodedWorkbooks(materialize(uploads.mapInArrow(decode, _DECODED), "workbooks"))

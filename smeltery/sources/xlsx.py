@@ -19,25 +19,28 @@ _DATE_FORMAT_IDS = {*range(14, 18), 22, *range(27, 32), 36, *range(50, 55), 57,
 _FORMAT_LITERALS = re.compile(r'"[^"]*"|\[[^\]]*\]|[\\_*].')
 
 
-def read_columns(content: bytes, headers: Sequence[str], undated: str) -> list[tuple] | None:
-    """``(row number, *cell texts)`` below row 1 of the first tab, or None if a header is missing.
+class MissingHeaderError(Exception):
+    """A sound workbook whose first row lacks a wanted header."""
 
-    Date-formatted numbers become ISO dates, except under the header ``undated``. A damaged file
-    raises an exception.
+
+def read_columns(content: bytes, headers: Sequence[str], undated: str) -> Iterator[tuple]:
+    """Yield ``(row number, *cell texts)`` for each row below row 1 of the first tab.
+
+    Date-formatted numbers become ISO dates, except under the header ``undated``. A damaged file, or
+    one that lacks a header, raises an exception; any rows yielded before it must be thrown away.
     """
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
         if damaged := archive.testzip():
             raise zipfile.BadZipFile(f"bad checksum in {damaged}")
-        tab = _FirstTab(archive)
-        places, rows = {}, []
+        tab, places = _FirstTab(archive), {}
         for number, cells in tab.rows():
             if number == 1:
                 for place in sorted(cells):
                     places.setdefault(tab.text(cells[place]), place)
             else:
-                texts = (tab.text(cells.get(places.get(h)), h != undated) for h in headers)
-                rows.append((number, *texts))
-    return rows if all(header in places for header in headers) else None
+                yield number, *(tab.text(cells.get(places.get(h)), h != undated) for h in headers)
+    if not places.keys() >= set(headers):
+        raise MissingHeaderError
 
 
 class _FirstTab:

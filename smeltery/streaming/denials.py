@@ -7,10 +7,11 @@ from smeltery.access.rules import decide
 from smeltery.functions.times import MICROS_PER_SECOND
 from smeltery.schemas import BIGINT, BOOLEAN, STRING, TIMESTAMP, columns
 from smeltery.tables.incremental import KeyedTable, RecordTable, TotalsTable
-from smeltery.tables.lakehouse import Lakehouse, Table
+from smeltery.tables.lake import Lake
+from smeltery.tables.plain import Table
 
 _DECISION = columns(request_id=BIGINT, requested_at=TIMESTAMP, user_name=STRING, allowed=BOOLEAN)
-_WINDOW = ["user_name", "window_start"]
+_WINDOW = ["window_start", "user_name"]
 _COUNTS = columns(user_name=STRING, window_start=TIMESTAMP, denied_requests=BIGINT, requests=BIGINT)
 
 DECISIONS = Table("audit", "live_decisions", _DECISION)
@@ -24,7 +25,7 @@ class DenialBursts:
     Each request counts once, and one that arrives late corrects the alert of its window.
     """
 
-    def __init__(self, lake: Lakehouse, window_seconds: int = 600, min_denials: int = 5):
+    def __init__(self, lake: Lake, window_seconds: int = 600, min_denials: int = 5):
         self._window_micros = window_seconds * MICROS_PER_SECOND
         self._min_denials = min_denials
         self.decisions = RecordTable(lake, DECISIONS, "request_id")

@@ -2,13 +2,14 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
 from smeltery.files import Files
 from smeltery.session import scratch_location, spread
+from smeltery.sources.inputs import input_path, read_input
 
 Apply = Callable[[str, DataFrame], None]
 
@@ -39,18 +40,26 @@ def follow(
     return writer.trigger(**trigger).start()
 
 
-def replay(rows: DataFrame, apply: Apply, deliveries: int = 3) -> None:
-    """Send all rows of a stored table through a streaming job, for instance to fill its tables.
+def replay(
+    spark: SparkSession, input_dir: str, name: str, apply: Apply, increments: int = 3
+) -> None:
+    """Send all rows of an input through a streaming job, for instance to fill its tables.
 
-    The rows are dealt at random into deliveries. After each one lands, the stream is started from
-    its checkpoint, catches up and stops, just as when it is run on a schedule.
+    An input of enough files is streamed where it lies, a share of them at a time. One of fewer is
+    first cut, in its stored order, into deliveries. After each one lands, the stream is started
+    from its checkpoint, catches up and stops, just as when it is run on a schedule.
     """
-    spark = rows.sparkSession
-    root = scratch_location(spark, "replay")
-    files = Files(spark, root)
-    dealt = spread(rows).withColumn("delivery", F.floor(F.rand(seed=1) * deliveries))
-    dealt.write.partitionBy("delivery").parquet(f"{root}/waiting")
+    rows, root = read_input(spark, input_dir, name), scratch_location(spark, "replay")
+    if (file_count := len(rows.inputFiles())) >= increments:
+        reader = spark.readStream.option("maxFilesPerTrigger", file_count // increments)
+        stream = landing_stream(reader, input_path(input_dir, name), rows.schema)
+        follow(stream, apply, f"{root}/checkpoint").awaitTermination()
+        return
 
+    share = F.col("_metadata.row_index") * file_count / max(rows.count(), 1)
+    dealt = rows.withColumn("delivery", F.least(F.floor(share * increments), F.lit(increments - 1)))
+    spread(dealt).write.partitionBy("delivery").parquet(f"{root}/waiting")
+    files = Files(spark, root)
     files.make_folder(f"{root}/landed")
     stream = landing_stream(spark.readStream, f"{root}/landed", rows.schema)
     for delivery in files.names(f"{root}/waiting"):

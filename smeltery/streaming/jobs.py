@@ -1,5 +1,6 @@
 """The streaming jobs by name: which input each one follows, and what it does with an increment."""
 
+import logging
 from collections.abc import Callable
 from functools import partial
 from typing import NamedTuple
@@ -17,23 +18,27 @@ from smeltery.plans.incremental import (
     LiveUsersSummary,
 )
 from smeltery.schemas import INPUTS, LOGGED_ORDER
+from smeltery.sources.folders import passed_over_files, visible_files
 from smeltery.sources.inputs import input_path, read_input
-from smeltery.sources.payloads import pages_in_folder
-from smeltery.sources.workbooks import workbooks_in_folder
+from smeltery.sources.payloads import PAGE_SUFFIX, files_as_pages
+from smeltery.sources.workbooks import WORKBOOK_SUFFIX, files_as_uploads
 from smeltery.streaming.denials import DenialBursts
 from smeltery.streaming.follow import Apply, follow, landing_stream
 from smeltery.streaming.replica import LogReplica
-from smeltery.tables.lakehouse import Lakehouse, Table
+from smeltery.tables.lake import Lake
+from smeltery.tables.plain import Table
+
+log = logging.getLogger(__name__)
 
 ORDERS_REPLICA = Table("bronze", "orders_replica", LOGGED_ORDER)
 
 
 class StreamingJob(NamedTuple):
     input_name: str
-    open: Callable[[Lakehouse, str], Apply]
+    open: Callable[[Lake, str], Apply]
 
 
-def _denial_bursts(lake: Lakehouse, input_dir: str) -> Apply:
+def _denial_bursts(lake: Lake, input_dir: str) -> Apply:
     rules = rule_set(read_input(lake.spark, input_dir, "access_rules"))
     return partial(DenialBursts(lake).apply, rules=rules)
 
@@ -49,7 +54,7 @@ STREAMING_JOBS = {
 }
 
 # How to read what these jobs keep in batches. Their gold tables are plain ones.
-LIVE_TABLES: dict[str, Callable[[Lakehouse], DataFrame]] = {
+LIVE_TABLES: dict[str, Callable[[Lake], DataFrame]] = {
     "bronze.live_orders": lambda lake: LiveBronzeOrders(lake).bronze.read(),
     "bronze.live_excel_orders": lambda lake: LiveSheetKpis(lake).bronze.rows(),
     "bronze.live_city_users": lambda lake: LiveUsersSummary(lake).bronze.rows(),
@@ -64,11 +69,14 @@ LIVE_TABLES: dict[str, Callable[[Lakehouse], DataFrame]] = {
     "audit.denial_alerts": lambda lake: DenialBursts(lake).alerts.read(),
 }
 
-_FOLDER_READERS = {"workbook_files": workbooks_in_folder, "user_payloads": pages_in_folder}
+_RAW_FILES = {
+    "workbook_files": (WORKBOOK_SUFFIX, files_as_uploads),
+    "user_payloads": (PAGE_SUFFIX, files_as_pages),
+}
 
 
 def start_streaming_job(
-    lake: Lakehouse,
+    lake: Lake,
     input_dir: str,
     name: str,
     every: str | None = None,
@@ -77,7 +85,7 @@ def start_streaming_job(
 ) -> StreamingQuery:
     """Follow the files that land in a job's input, or the .xlsx or .json files in ``folder``.
 
-    The checkpoint lies in the lakehouse, so starting the job again carries on where it stopped.
+    The checkpoint lies in the lake, so starting the job again carries on where it stopped.
     """
     job, reader = STREAMING_JOBS[name], lake.spark.readStream
     if max_files:
@@ -85,8 +93,11 @@ def start_streaming_job(
     if folder is None:
         landing = input_path(input_dir, job.input_name)
         stream = landing_stream(reader, landing, INPUTS[job.input_name])
-    elif job.input_name in _FOLDER_READERS:
-        stream = _FOLDER_READERS[job.input_name](reader, folder)
+    elif job.input_name in _RAW_FILES:
+        suffix, as_input = _RAW_FILES[job.input_name]
+        for file in passed_over_files(lake.spark, folder, suffix).toLocalIterator():
+            log.warning("%s is empty or hidden, so the stream does not load it", file.path)
+        stream = as_input(visible_files(reader, folder, suffix))
     else:
         raise ValueError(f"the {name} job reads only Parquet files, not a folder of raw ones")
     return follow(stream, job.open(lake, input_dir), lake.location("_checkpoints", name), every)

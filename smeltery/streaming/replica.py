@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from smeltery.operators.changelog import DELETE, INSERT
 from smeltery.schemas import BIGINT, BOOLEAN, columns
 from smeltery.tables.incremental import KeyedTable
-from smeltery.tables.lakehouse import Lakehouse, Table
+from smeltery.tables.lake import Lake
+from smeltery.tables.plain import Table
 
 
 class LogReplica:
@@ -15,7 +16,7 @@ class LogReplica:
     A delete is kept as a row without data, so that it still wins if its insert comes later.
     """
 
-    def __init__(self, lake: Lakehouse, table: Table):
+    def __init__(self, lake: Lake, table: Table):
         self._data = table.schema.names
         schema = columns(columns(row_id=BIGINT, is_deleted=BOOLEAN), table.schema)
         self.rows = KeyedTable(

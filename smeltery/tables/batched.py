@@ -5,6 +5,7 @@ that is cut short is never seen, on any storage, and nothing is ever changed in
 """
 
 import json
+import math
 import re
 from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
@@ -17,7 +18,7 @@ from smeltery.files import Files
 from smeltery.schemas import conform
 
 _MARKER = "_COMPLETE"
-_FOLDER_NAME = re.compile(r"(\d+)\.(?:rewrite|batch\.([\w-]+))")
+_FOLDER_NAME = re.compile(r"(\d+)\.(?:batch\.([\w-]+)|rewrite\.after-(\d+))")
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -27,11 +28,13 @@ class ConcurrentWriteError(RuntimeError):
 class _Folder(NamedTuple):
     number: int
     batch: str | None
+    # A rewrite takes the place of the folders with a number above this one.
+    after: int
     path: str
 
 
 class BatchedTable:
-    """A table made of named batches. A rewrite takes the place of the batches before it.
+    """A table made of named batches. A rewrite takes the place of the newest ones, or of all.
 
     With ``partition_by``, a rewrite replaces only the partitions that it holds.
     """
@@ -76,12 +79,28 @@ class BatchedTable:
         return True
 
     def rewrite(self, rows: DataFrame, read_from: Sequence[str], note: dict | None = None) -> None:
-        """Switch to ``rows`` in one step, if ``read_from`` are still the table's live paths."""
-        path = self._write("rewrite", rows, None)
-        if self.live_paths() != list(read_from):
+        """Put ``rows`` in the place of ``read_from``, if those are still the newest live paths."""
+        kept = [] if self.partition_by else self.live_paths()[len(read_from) :]
+        after = max((folder.number for folder in self._folders() if folder.path in kept), default=0)
+        path = self._write(f"rewrite.after-{after}", rows, None)
+        if self.live_paths() != [*read_from, *kept]:
             raise ConcurrentWriteError(f"{self.location} changed while it was being rewritten")
         self._complete(path, note or {})
 
+    def fold_if_many(self, many: int, combine: Callable[[DataFrame], DataFrame]) -> None:
+        """Once there are ``many`` live folders, replace the newer by what ``combine`` makes.
+
+        An older folder joins only if the newer ones together are half its size. So small increments
+        never rewrite a large table, and a row is rewritten a logarithmic number of times.
+        """
+        paths = self.live_paths()
+        if len(paths) < many:
+            return
+        sizes, count = list(map(self._files.size, paths)), max(many // 2, 2)
+        while count < len(paths) and sizes[count] <= 2 * sum(sizes[:count]):
+            count += 1
+        self.rewrite(combine(self.read_folders(paths[:count])), paths[:count])
+
     def rows(self) -> DataFrame:
         return self.read_folders(self.live_paths())
 
@@ -100,17 +119,13 @@ class BatchedTable:
 
     def live_paths(self) -> list[str]:
         """The folders that hold the table's rows now, newest first."""
-        paths, replaced = [], set()
-        for folder in self._complete_newest_first():
-            if self.partition_by:
-                partitions = set(self._files.names(folder.path)) - replaced
-                paths += [f"{folder.path}/{partition}" for partition in sorted(partitions)]
-                if folder.batch is None:
-                    replaced |= partitions
-            else:
+        if self.partition_by:
+            return self._live_partitions()
+        paths, newest_kept = [], math.inf
+        for folder in reversed(self._folders()):
+            if folder.number <= newest_kept and self._is_complete(folder):
                 paths.append(folder.path)
-                if folder.batch is None:
-                    break
+                newest_kept = folder.number if folder.batch else folder.after
         return paths
 
     def obsolete_folders(self) -> list[str]:
@@ -122,6 +137,15 @@ class BatchedTable:
         in_use = {path.rpartition("/")[0] for path in live} if self.partition_by else set(live)
         return [folder.path for folder in self._folders() if folder.path not in in_use]
 
+    def _live_partitions(self) -> list[str]:
+        paths, replaced = [], set()
+        for folder in self._complete_newest_first():
+            partitions = set(self._files.names(folder.path)) - replaced
+            paths += [f"{folder.path}/{partition}" for partition in sorted(partitions)]
+            if folder.batch is None:
+                replaced |= partitions
+        return paths
+
     def _write(self, label: str, rows: DataFrame, split_by: Column | None) -> str:
         number = max((folder.number for folder in self._folders()), default=0) + 1
         path = f"{self.location}/{number:08d}.{label}"
@@ -140,7 +164,9 @@ class BatchedTable:
 
     def _folders(self) -> list[_Folder]:
         matches = filter(None, map(_FOLDER_NAME.fullmatch, self._files.names(self.location)))
-        return [_Folder(int(m[1]), m[2], f"{self.location}/{m[0]}") for m in matches]
+        return [
+            _Folder(int(m[1]), m[2], int(m[3] or 0), f"{self.location}/{m[0]}") for m in matches
+        ]
 
     def _is_complete(self, folder: _Folder) -> bool:
         return self._files.exists(f"{folder.path}/{_MARKER}")

@@ -4,7 +4,7 @@ from pyspark.sql.types import StructType
 
 from smeltery import schemas
 from smeltery.schemas import BIGINT, BOOLEAN, DATE, DOUBLE, INT, STRING, TIMESTAMP, columns
-from smeltery.tables.lakehouse import Table
+from smeltery.tables.plain import Table
 
 LOAD_ID = "load_id"
 
@@ -62,14 +62,15 @@ SHEET_ORIGIN = columns(
     file_path=STRING,
     sheet_row=INT,
 )
-SILVER_SHEETS_BY_CITY = Table(
+SILVER_SHEETS = Table(
     "silver",
     "excel_orders_cleaned",
     columns(CLEAN_SHEET_ORDER, SHEET_ORIGIN, city_key=STRING),
     partition_by="city_key",
-    spread_by="source_order_id",
+    sort_by="source_order_id",
 )
-SILVER_SHEETS_FLAT = Table("silver", "excel_orders_flat", CLEAN_SHEET_ORDER)
+# The entries without a positive amount. Each hides the earlier entries of its order.
+WITHDRAWN_SHEET_ENTRIES = Table("audit", "withdrawn_sheet_entries", SHEET_ORIGIN)
 SHEET_KPIS = columns(
     category=STRING,
     total_orders=BIGINT,
@@ -90,3 +91,5 @@ GOLD_USERS = Table("gold", "dim_users_summary", columns(CITY_USERS, calculated_a
 REJECTED_PAGE = columns(payload_id=BIGINT, fetched_at=TIMESTAMP, http_status=INT, problem=STRING)
 REJECTED_PAGES = by_load("audit", "rejected_pages", REJECTED_PAGE)
 USER_MODEL_TESTS = Table("audit", "user_model_tests")
+
+ACCESS_OUTCOMES = Table("audit", "access_outcomes")

@@ -2,36 +2,53 @@
 
 Increments are named, and one that was applied before is skipped. A job that stops between two
 tables can therefore simply apply the increment to both again.
+
+Files are clustered and sorted by a table's first key, so an increment reads only those that lie in
+the ranges of its own keys. Put a key first whose new values lie close together.
 """
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from smeltery.operators.combine import TouchedKeys, stack
+from smeltery.functions.money import TOTAL, add_totals, is_zero
+from smeltery.operators.combine import TouchedKeys, stack, within_ranges
 from smeltery.operators.dedup import dedup_latest, quick_to_sort
 from smeltery.schemas import STRING, columns, conform
 from smeltery.tables.batched import BatchedTable
-from smeltery.tables.lakehouse import Lakehouse, Table
+from smeltery.tables.plain import PlainLake, Table
 
-# Readers combine the stored increments, so they are folded into one when there are this many.
+# Readers combine the stored increments, so the newer ones are folded when there are this many.
 FOLD_AFTER = 32
 
 
-def batched_table(lake: Lakehouse, table: Table, schema: StructType | None = None) -> BatchedTable:
+def batched_table(lake: PlainLake, table: Table, schema: StructType | None = None) -> BatchedTable:
     """The batches of a table, which lie apart from the layer's plain tables."""
     location = lake.location(table.layer, "_batched", table.name)
     return BatchedTable(lake.spark, location, schema or table.schema, table.partition_by)
 
 
+def _clustered(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows for files that each hold one range of the keys, in order."""
+    return rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
+
+
+def _add(batches: BatchedTable, increment: str, rows: DataFrame, keys: Sequence[str]) -> None:
+    """The first load is clustered. Later ones are only sorted, until they are folded."""
+    is_first = batches.is_empty()
+    batches.add(increment, _clustered(rows, keys) if is_first else rows.sortWithinPartitions(*keys))
+
+
 class RecordTable:
     """Records that are stored once each, however often and however late they are delivered."""
 
-    def __init__(self, lake: Lakehouse, table: Table, record_id: str):
+    def __init__(self, lake: PlainLake, table: Table, record_id: str, fold_after: int = FOLD_AFTER):
         self.batches = batched_table(lake, table)
-        self._id = record_id
+        self._id, self._fold_after = record_id, fold_after
 
     def read(self) -> DataFrame:
         return self.batches.rows()
@@ -39,17 +56,16 @@ class RecordTable:
     def add(self, increment: str, records: DataFrame) -> DataFrame:
         """Store the records that are new, and return them. Records of equal id must be copies."""
         if not self.batches.has(increment):
-            self.batches.add(increment, self._unseen(records))
+            self.batches.fold_if_many(self._fold_after, lambda rows: _clustered(rows, [self._id]))
+            _add(self.batches, increment, self._unseen(records), [self._id])
         return self.batches.batch_rows(increment)
 
     def _unseen(self, records: DataFrame) -> DataFrame:
         distinct = records.dropDuplicates([self._id])
         if self.batches.is_empty():
             return distinct
-        # Ids mostly rise with arrival, so their range lets Parquet skip nearly all stored records.
-        low, high = records.agg(F.min(self._id), F.max(self._id)).first()
-        seen = self.read().select(self._id).where(F.col(self._id).between(low, high))
-        return distinct.join(seen, self._id, "left_anti")
+        seen = within_ranges(self.read(), self._id, records.select(self._id))
+        return distinct.join(seen.select(self._id), self._id, "left_anti")
 
 
 class KeyedTable:
@@ -61,7 +77,7 @@ class KeyedTable:
 
     def __init__(
         self,
-        lake: Lakehouse,
+        lake: PlainLake,
         table: Table,
         keys: Sequence[str],
         order: Sequence[str],
@@ -93,16 +109,15 @@ class KeyedTable:
     def fold(self) -> None:
         """Store the table as one row per key, after which reading it needs no shuffle."""
         paths = self.batches.live_paths()
-        self.batches.rewrite(self.read_with_origin(), paths)
+        self.batches.rewrite(self._folded(self.batches.read_folders(paths)), paths)
 
     def merge(self, increment: str, rows: DataFrame) -> None:
         """Upsert rows. One that is no later than the stored row of its key changes nothing."""
         if self.batches.has(increment):
             return
-        if len(self.batches.live_paths()) >= self._fold_after:
-            self.fold()
+        self.batches.fold_if_many(self._fold_after, self._folded)
         winners = self._winners(conform(rows, self._table.schema, str(self._table)))
-        self.batches.add(increment, winners.withColumn("merged_in", F.lit(increment)))
+        _add(self.batches, increment, winners.withColumn("merged_in", F.lit(increment)), self._keys)
 
     def changes(self, increment: str) -> DataFrame:
         """What an increment did: its rows with ``weight`` 1, and those they replaced with -1."""
@@ -113,12 +128,15 @@ class KeyedTable:
         changes = self.batches.batch_rows(increment).select(F.inline(both))
         return changes.where(F.isnotnull("row")).select("row.*", "weight")
 
+    def _folded(self, rows: DataFrame) -> DataFrame:
+        return _clustered(dedup_latest(rows, self._keys, self._order), self._keys)
+
     def _winners(self, rows: DataFrame) -> DataFrame:
         if self.batches.is_empty():
             return dedup_latest(rows, self._keys, self._order).withColumn("replaced", F.lit(None))
 
         touched = TouchedKeys(rows, self._keys)
-        stored = touched.affected(self.batches.rows().select(*rows.columns), self._keys)
+        stored = touched.look_up(self.batches.rows(), self._keys).select(*rows.columns)
 
         # One aggregation finds each key's latest row on both sides, and shrinks a hot key early.
         def latest(is_wanted: Column) -> Column:
@@ -145,7 +163,7 @@ class TotalsTable:
 
     def __init__(
         self,
-        lake: Lakehouse,
+        lake: PlainLake,
         table: Table,
         keys: Sequence[str],
         size: str,
@@ -161,14 +179,28 @@ class TotalsTable:
     def read_touched_by(self, increment: str) -> DataFrame:
         """The current sums of at least those keys that an increment adjusted."""
         touched = TouchedKeys(self.batches.batch_rows(increment), self._keys)
-        return self._summed(touched.affected(self.batches.rows(), self._keys))
+        return self._summed(touched.look_up(self.batches.rows(), self._keys))
 
     def adjust(self, increment: str, adjustments: DataFrame) -> None:
-        paths = self.batches.live_paths()
-        if len(paths) >= self._fold_after:
-            self.batches.rewrite(self.read(), paths)
-        self.batches.add(increment, adjustments)
+        if not self.batches.has(increment):
+            self.batches.fold_if_many(self._fold_after, self._folded)
+            _add(self.batches, increment, adjustments, self._keys)
 
     def _summed(self, rows: DataFrame) -> DataFrame:
-        sums = [F.sum(name).alias(name) for name in rows.columns if name not in self._keys]
-        return rows.groupBy(*self._keys).agg(*sums).where(F.col(self._size) != 0)
+        return self._added_up(rows).where(F.col(self._size) != 0)
+
+    def _folded(self, rows: DataFrame) -> DataFrame:
+        """Some adjustments as one. It may change an amount and leave the size as it is."""
+        sums = self._added_up(rows)
+        changes = (
+            ~is_zero(F.col(field.name)) if field.dataType == TOTAL else F.col(field.name) != 0
+            for field in rows.drop(*self._keys).schema
+        )
+        return _clustered(sums.where(reduce(operator.or_, changes)), self._keys)
+
+    def _added_up(self, rows: DataFrame) -> DataFrame:
+        sums = (
+            (add_totals if field.dataType == TOTAL else F.sum)(field.name).alias(field.name)
+            for field in rows.drop(*self._keys).schema
+        )
+        return rows.groupBy(*self._keys).agg(*sums)

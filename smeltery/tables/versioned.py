@@ -6,7 +6,7 @@ from dataclasses import asdict, dataclass, replace
 from datetime import UTC, datetime
 from typing import NamedTuple, Self
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -16,11 +16,12 @@ from smeltery.operators.changelog import DELETE, INSERT, UnknownSnapshotError, V
 from smeltery.operators.combine import repeat_rows, stack
 from smeltery.schemas import LOG_ENTRY, columns, conform
 from smeltery.tables.batched import BatchedTable, ConcurrentWriteError
-from smeltery.tables.lakehouse import Lakehouse, Table, UnknownTableError
+from smeltery.tables.plain import Declaration, PlainLake, Table, UnknownTableError
 
 log = logging.getLogger(__name__)
 
-_FOLDER = "_versioned"
+# The database in which the catalog finds the change logs behind the views of versioned tables.
+_LOG_LAYER = "history"
 
 
 class Commit(NamedTuple):
@@ -35,37 +36,39 @@ class Commit(NamedTuple):
 class _Head:
     """What the next commit has to know. It is noted with each write to save a scan of the log."""
 
-    data_ddl: str
     writes: int = 0
     deletes: int = 0
     snapshot_id: int = 0
+    newest_id: int | None = None
+    parent_id: int | None = None
     row_id: int = 0
     micros: int = 0
     base_id: int | None = None
     base_micros: int | None = None
 
 
-def versioned_tables(lake: Lakehouse, layer: str) -> list[Table]:
-    return [Table(layer, name) for name in lake.files.names(lake.location(layer, _FOLDER))]
-
-
 class VersionedTable:
     """A table stored as its change log. Each change is one batch, seen either whole or not at all.
 
     A new table needs a declared schema; a stored one remembers its own.
     """
 
-    def __init__(self, lake: Lakehouse, table: Table):
-        location = lake.location(table.layer, _FOLDER, table.name)
-        note = BatchedTable(lake.spark, location, LOG_ENTRY).last_note()
-        if not note and table.schema is None:
+    def __init__(self, lake: PlainLake, table: Table):
+        declared = lake.declaration(table)
+        if declared is None and table.schema is not None and not lake.is_foreign(table):
+            declared = Declaration.new(table, is_versioned=True)
+            lake.declare(table, declared)
+            lake.files.make_folder(lake.location(declared.folder))
+        if declared is None or not declared.is_versioned:
             raise UnknownTableError(f"there is no versioned table {table}")
+        self._lake, self._table = lake, table
         self.name = str(table)
-        self.schema = StructType.fromDDL(note["data_ddl"]) if note else columns(table.schema)
-        self.batches = BatchedTable(lake.spark, location, columns(LOG_ENTRY, self.schema))
+        self.schema = StructType.fromDDL(declared.definition)
+        entries = columns(LOG_ENTRY, self.schema)
+        self.batches = BatchedTable(lake.spark, lake.location(declared.folder), entries)
 
     @classmethod
-    def from_log(cls, lake: Lakehouse, table: Table, entries: DataFrame) -> Self:
+    def from_log(cls, lake: PlainLake, table: Table, entries: DataFrame) -> Self:
         """Start a table as a copy of a change log that was kept elsewhere."""
         schema = entries.select(*changelog.data_columns(entries)).schema
         copy = cls(lake, replace(table, schema=schema))
@@ -81,6 +84,32 @@ class VersionedTable:
     def snapshots(self) -> DataFrame:
         return changelog.list_snapshots(self.log())
 
+    def snapshot_before_last(self) -> int:
+        """The second entry of the snapshot list: the last healthy one, just after an incident."""
+        if (noted := self._head().parent_id) is not None:
+            return noted
+        newest = self.snapshots().take(2)
+        if len(newest) < 2:
+            raise UnknownSnapshotError(f"{self.name} has no earlier snapshot")
+        return newest[1].snapshot_id
+
+    def register(self) -> None:
+        """Name the newest version in the catalog, as a view that this session's commits renew."""
+        lake, entries = self._lake, Table(_LOG_LAYER, f"{self._table.layer}_{self._table.name}")
+        name, spark = lake.qualified_name(entries), lake.spark
+        for layer in (entries.layer, self._table.layer):
+            lake.ensure_layer(layer)
+        lake.unregister(entries)
+        layout = f"({self.batches.schema.toDDL()}) USING parquet PARTITIONED BY (_batch INT)"
+        spark.sql(f"CREATE TABLE {name} {layout} LOCATION ?", [self.batches.location])
+        for number, path in enumerate(self.batches.live_paths()):
+            spark.sql(f"ALTER TABLE {name} ADD PARTITION (_batch = {number}) LOCATION ?", [path])
+        spark.sql(f"""
+            CREATE OR REPLACE VIEW {lake.qualified_name(self._table)} AS
+            SELECT * EXCEPT ({", ".join(LOG_ENTRY.names)}, _batch)
+            FROM (SELECT * FROM {name} WHERE row_op = '{INSERT}')
+            ANTI JOIN (SELECT row_id FROM {name} WHERE row_op = '{DELETE}') USING (row_id)""")
+
     def last_commit_time(self) -> datetime:
         """A version that goes on naming the table as it is now."""
         return from_micros(self._head().micros)
@@ -94,6 +123,8 @@ class VersionedTable:
 
     def overwrite(self, rows: DataFrame, condition: Column | None = None) -> Commit:
         """Replace all rows, or those that meet a condition, in one commit."""
+        if not self._head().writes:
+            return self.append(rows)
         replaced = self.read() if condition is None else self.read().where(condition)
         if replaced.isEmpty():
             return self.append(rows)
@@ -134,12 +165,24 @@ class VersionedTable:
         base = changelog.snapshot_at(entries, cut_off)
         if base is None or base.snapshot_id == head.base_id:
             return head.base_id
-        head = replace(head, base_id=base.snapshot_id, base_micros=base.micros)
+        is_later = F.col("committed_at") > from_micros(base.micros)
+        head = replace(
+            head,
+            base_id=base.snapshot_id,
+            base_micros=base.micros,
+            deletes=entries.where(is_later & (F.col("row_op") == DELETE)).count(),
+            parent_id=None,
+        )
         self.batches.rewrite(changelog.fold_into(entries, base), paths, asdict(head))
+        self._renew_view()
         return head.base_id
 
     def _head(self) -> _Head:
-        return _Head(**(self.batches.last_note() or {"data_ddl": self.schema.toDDL()}))
+        return _Head(**self.batches.last_note())
+
+    def _renew_view(self) -> None:
+        if self._lake.spark.catalog.tableExists(self._lake.qualified_name(self._table)):
+            self.register()
 
     def _readable(self, version: Version | None) -> Version | None:
         """The version as the log can find it. Times before the oldest kept snapshot are refused."""
@@ -178,6 +221,7 @@ class VersionedTable:
         entries = entries.observe(
             written,
             F.max("snapshot_id").alias("snapshot_id"),
+            F.max_by("snapshot_id", "committed_at").alias("newest_id"),
             F.max("row_id").alias("row_id"),
             F.max(F.unix_micros("committed_at")).alias("micros"),
             F.count_if(F.col("row_op") == INSERT).alias("added_rows"),
@@ -189,58 +233,11 @@ class VersionedTable:
             note = asdict(replace(head, writes=head.writes + 1, deletes=deletes))
             for name in ("snapshot_id", "row_id", "micros"):
                 note[name] = max(note[name], written.get[name] or 0)
+            if written.get["newest_id"] is not None:
+                note |= {"newest_id": written.get["newest_id"], "parent_id": head.newest_id}
             return note
 
         if not self.batches.add(f"write-{head.writes + 1}", entries, note=next_head):
             raise ConcurrentWriteError(f"another commit to {self.name} came first")
+        self._renew_view()
         return Commit(*(written.get[name] for name in Commit._fields))
-
-
-class VersionedLakehouse(Lakehouse):
-    """A lakehouse in which the jobs' writes to bronze become commits, so any load can be undone.
-
-    Bronze is enough, as the other layers are rebuilt from it. A table stays the kind that it was
-    created as; ``version_new_tables`` decides for those that do not exist yet.
-    """
-
-    def __init__(
-        self, spark: SparkSession, root: str, prefix: str = "", version_new_tables: bool = True
-    ):
-        super().__init__(spark, root, prefix)
-        self._version_new_tables = version_new_tables
-
-    def ensure(self, *tables: Table) -> None:
-        super().ensure(*(table for table in tables if not self._is_versioned(table)))
-
-    def tables(self, layer: str) -> list[Table]:
-        return super().tables(layer) + versioned_tables(self, layer)
-
-    def read(self, table: Table) -> DataFrame:
-        if self._is_versioned(table):
-            return VersionedTable(self, table).read().drop("row_id")
-        return super().read(table)
-
-    def append(self, table: Table, rows: DataFrame) -> None:
-        if self._is_versioned(table):
-            VersionedTable(self, table).append(rows)
-        else:
-            super().append(table, rows)
-
-    def refresh(self, table: Table, rows: DataFrame) -> DataFrame:
-        if self._is_versioned(table):
-            VersionedTable(self, table).overwrite(rows)
-            return self.read(table)
-        return super().refresh(table, rows)
-
-    def put_partition(self, table: Table, value: str, rows: DataFrame) -> None:
-        if self._is_versioned(table):
-            rows = rows.withColumn(table.partition_by, F.lit(value))
-            VersionedTable(self, table).overwrite(rows, F.col(table.partition_by) == value)
-        else:
-            super().put_partition(table, value, rows)
-
-    def _is_versioned(self, table: Table) -> bool:
-        if self.files.exists(self.location(table.layer, _FOLDER, table.name)):
-            return True
-        is_new = not self.files.exists(self.location(table.layer, table.name))
-        return is_new and self._version_new_tables and table.layer == "bronze"

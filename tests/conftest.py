@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 
 from smeltery.session import build_session, unique_name
-from smeltery.tables.lakehouse import Lakehouse
+from smeltery.tables.lake import Lake
 from tests.support.inputs import awkward_tables, write_inputs
 
 
@@ -30,7 +30,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def lake(spark, tmp_path):
-    return Lakehouse(spark, str(tmp_path / "lake"), prefix=f"test_{unique_name()}_")
+    return Lake(spark, str(tmp_path / "lake"), prefix=f"test_{unique_name()}_")
 
 
 @pytest.fixture
@@ -61,6 +61,8 @@ def as_on_a_cluster(settings):
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample inputs sf0.01")
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

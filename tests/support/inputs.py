@@ -120,6 +120,24 @@ def ten_orders(build=order) -> list[dict]:
     ]
 
 
+# Ten clean desk orders whose KPIs are known: category, amount and city.
+TEN_DESK_ORDERS = [
+    ("Electronics", 2500, "Istanbul"),
+    ("Home", 350.5, "Ankara"),
+    ("Electronics", 1800, "Izmir"),
+    ("Apparel", 120, "Bursa"),
+    ("Books", 75, "Antalya"),
+    ("Electronics", 3200, "Istanbul"),
+    ("Home", 450, "Izmir"),
+    ("Apparel", 210, "Ankara"),
+    ("Books", 95, "Istanbul"),
+    ("Electronics", 1450, "Bursa"),
+]
+DESK_LINES = [
+    [f"D-{number}", "Odo", category, amount, "2026-09-10", city]
+    for number, (category, amount, city) in enumerate(TEN_DESK_ORDERS)
+]
+
 _NAMES = ["Ana Bel", " ana bel\t", "Anna Bel", "Ana Bell", "Ana Bol", "Straße", "Ёж", "a", "", None]
 _CATEGORIES = ["Electronics"] * 4 + ["electronics ", "Books", " Books", "Straße", " ", "", None]
 _CITIES = [
@@ -179,6 +197,9 @@ class _AwkwardInputs(random.Random):
                 }
                 for number in range(80)
             ],
+            "sql_scripts": [
+                {"script_id": 1, "statement_no": 1, "text": "SELECT * FROM bronze.logged_orders"}
+            ],
         }
 
     def with_copies(self, rows: list[dict]) -> list[dict]:

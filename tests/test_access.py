@@ -1,5 +1,6 @@
 import pytest
 
+from smeltery.access.documents import RulesDocumentError, audit_under_document, read_rules_document
 from smeltery.access.rules import decide, rule_set, with_matching_rules
 from smeltery.sources.inputs import read_input
 from tests.support.compare import rows_of
@@ -45,3 +46,37 @@ def test_a_long_rule_list_gives_the_same_result_in_several_passes(spark, awkward
     at_once, in_passes = apply(requests, rules), apply(requests, rules, per_pass=6)
     assert rules.count() > 12
     assert in_passes.orderBy("request_id").collect() == at_once.orderBy("request_id").collect()
+
+
+def test_a_document_written_by_hand_decides_requests(spark, tmp_path):
+    (tmp_path / "rules.json").write_text("""{
+        "schemas": [{"schema": "gold"}, {"user": "ada", "owner": true}],
+        "catalogs": [{"user": "bob", "allow": "none"}, {"allow": "all"}]}""")
+    asked = [("ada", "silver", None), ("ada", "gold", None), ("ada", "", "t"), ("bob", "", "t")]
+    names = ("request_id", "user_name", "schema_name", "table_name", "privilege")
+    requests = [dict(zip(names, (n, *request, "OWNERSHIP"))) for n, request in enumerate(asked)]
+    logged = table(spark, "access_requests", requests)
+    audit = audit_under_document(logged, f"{tmp_path}/rules.json")
+    assert rows_of(audit.drop("user_name", "privilege")) == [
+        (0, 2, 2, "allowed"),
+        (1, 2, 1, "object_denied"),
+        (2, 2, None, "object_denied"),
+        (3, 1, None, "catalog_denied"),
+    ]
+
+
+@pytest.mark.parametrize(
+    ("document", "complaint"),
+    [
+        ('{"tables": [', "not valid JSON"),
+        ("[]", "must be an object"),
+        ('{"tables": {}}', "must be an array"),
+        ('{"tables": [{}, {"user": "a)|(b"}]}', "rule 2 of tables has the invalid pattern"),
+        ('{"catalogs": [{"usr": "ada", "allow": "all"}]}', "no keys but"),
+        ('{"schemas": [{"owner": "yes"}]}', "cannot have 'yes'"),
+    ],
+)
+def test_a_faulty_document_is_refused(spark, tmp_path, document, complaint):
+    (tmp_path / "rules.json").write_text(document)
+    with pytest.raises(RulesDocumentError, match=complaint):
+        read_rules_document(spark, f"{tmp_path}/rules.json")

@@ -1,12 +1,22 @@
 import pytest
 
 from smeltery.cli import CHECKS_FAILED, main
-from tests.support.inputs import api_user, batch_record, page, ten_orders, write_inputs
+from smeltery.tables.declared import BRONZE_SHEETS, GOLD_SHEET_KPIS, SILVER_SHEETS
+from tests.support.inputs import (
+    DESK_LINES,
+    api_user,
+    batch_record,
+    page,
+    ten_orders,
+    upload,
+    write_inputs,
+)
+from tests.support.workbooks import workbook
 
 
 @pytest.fixture
 def place(lake) -> list[str]:
-    return ["--lakehouse", lake.root, "--prefix", lake.prefix]
+    return ["--lake", lake.root, "--prefix", lake.prefix]
 
 
 def test_a_run_can_be_stopped_resumed_and_queried(place, tmp_path, capsys):
@@ -22,10 +32,10 @@ def test_a_run_can_be_stopped_resumed_and_queried(place, tmp_path, capsys):
     assert "5405.5" in capsys.readouterr().out
 
 
-def test_with_history_a_bad_load_can_be_undone_in_sql(place, tmp_path, capsys):
+def test_a_bad_load_can_be_undone_in_sql(place, tmp_path, capsys):
     good = write_inputs(tmp_path / "good", order_batches=ten_orders(batch_record))
     bad = write_inputs(tmp_path / "bad", order_batches=[batch_record(99, "W-0", -1.0)])
-    load_only = ["--stop-after", "bronze", "--keep-history"]
+    load_only = ["--stop-after", "bronze"]
     assert main(["orders", "--input", good, *load_only, *place]) == 0
     assert main(["orders", "--input", bad, "--run-id", "bad", *place]) == CHECKS_FAILED
 
@@ -41,7 +51,7 @@ def test_with_history_a_bad_load_can_be_undone_in_sql(place, tmp_path, capsys):
 
 def test_a_second_user_load_can_be_rolled_back_and_expired(place, tmp_path, capsys):
     input_dir = write_inputs(tmp_path / "in", user_payloads=[page(1, [api_user(1)])])
-    load = ["users", "--input", input_dir, "--stop-after", "bronze", "--keep-history"]
+    load = ["users", "--input", input_dir, "--stop-after", "bronze"]
     check = [["build-user-models"], ["test-user-models"]]
     commands = [load, load, *check, ["rollback", "raw_users", "1"], *check]
     assert [main([*command, *place]) for command in commands] == [0, 0, 0, CHECKS_FAILED, 0, 0, 0]
@@ -61,3 +71,22 @@ def test_a_query_result_can_be_written_out(spark, awkward_dir, tmp_path, capsys)
     output = str(tmp_path / "out")
     assert main(["query", "latest_snapshots", "--input", awkward_dir, "--output", output]) == 0
     assert spark.read.parquet(output).count() == 5
+
+
+def test_a_delete_after_an_ordinary_run_can_be_undone_through_all_layers(place, lake, tmp_path):
+    input_dir = write_inputs(tmp_path / "in", workbook_files=[upload("a", workbook(DESK_LINES))])
+    lost = "FROM bronze.excel_orders {} WHERE category = 'Electronics'"
+    restore = f"INSERT INTO bronze.excel_orders SELECT * {lost.format('FOR VERSION AS OF 1')}"
+
+    def orders_in_each_layer() -> list[int]:
+        in_gold = sum(row.total_orders for row in lake.read(GOLD_SHEET_KPIS).collect())
+        return [lake.read(BRONZE_SHEETS).count(), lake.read(SILVER_SHEETS).count(), in_gold]
+
+    assert main(["workbooks", "--input", input_dir, *place]) == 0
+    assert orders_in_each_layer() == [10, 10, 10]
+    for script, orders in [(f"DELETE {lost.format('')}", 6), (restore, 10)]:
+        (tmp_path / "step.sql").write_text(script)
+        assert main(["sql", str(tmp_path / "step.sql"), *place]) == 0
+        assert main(["sheet-models", *place]) == 0
+        assert orders_in_each_layer() == [orders] * 3
+    assert [table.name for table in lake.tables("silver")] == ["excel_orders_cleaned"]

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from smeltery.functions import money, text, times
 from smeltery.functions.json_values import keep_number_spelling, parse_json_array
 from smeltery.session import small_table
+from smeltery.sources import large_json
 from tests.support.inputs import at
 
 
@@ -84,7 +85,7 @@ def test_calendar_functions_work_in_utc(apply):
 
 
 def test_half_a_cent_goes_away_from_zero(apply):
-    expected = {1.005: 1.01, -1.005: -1.01, 2.675: 2.68, 0.004999: 0.0, 1e20: 1e20, None: None}
+    expected = {1.005: 1.01, -1.005: -1.01, 2.675: 2.68, 0.004999: 0.0, 1e300: 1e300, None: None}
     assert apply(money.round_money, expected, "double") == expected
 
 
@@ -109,10 +110,17 @@ def test_sums_and_means_equal_exact_arithmetic(spark):
 
 def test_a_mean_just_below_half_a_cent_goes_down_however_many_orders_there_are(spark):
     orders = 10**12
-    total = F.lit("1004999999999.99").cast(money.MONEY)
+    total = money.exact_total(F.lit(1004999999999.99))
     assert spark.range(1).select(money.mean_from_total(total, F.lit(orders))).first()[0] == 1.0
 
 
+def test_absurd_amounts_can_be_added_and_taken_back_without_a_trace(spark):
+    rows = [(1.005, 1), (1e30, 1), (3.3e47, 1), (3.3e47, -1), (1e30, -1)]
+    amounts = small_table(spark, rows, "amount double, weight int").coalesce(1)
+    totals = amounts.agg(money.money_total("amount"), money.money_total("amount", F.col("weight")))
+    assert totals.collect() == [(6.6e47, 1.01)]
+
+
 def array_length(payload: str) -> int | None:
     def refuse(constant: str):
         raise ValueError(constant)
@@ -137,3 +145,5 @@ def test_json_arrays_are_accepted_exactly_when_a_strict_parser_accepts_them(appl
     assert apply(lambda p: F.array_size(parse_json_array(p)), expected) == expected
     respelled = apply(lambda p: F.array_size(parse_json_array(keep_number_spelling(p))), expected)
     assert respelled == expected
+    read_again = {payload: large_json.read_array(payload) for payload in payloads}
+    assert {p: None if found is None else len(found) for p, found in read_again.items()} == expected

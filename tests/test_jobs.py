@@ -3,6 +3,7 @@ import pytest
 from smeltery.operators import combine
 from smeltery.operators.quality import QualityGateError
 from smeltery.plans import orders, refresh, sheets, users
+from smeltery.plans.model_tests import check_stored_models
 from smeltery.plans.runs import Run
 from smeltery.tables import declared
 from tests.support.compare import rows_of
@@ -10,6 +11,7 @@ from tests.support.inputs import (
     DAY_1,
     DAY_2,
     DAY_3,
+    DESK_LINES,
     api_user,
     batch_record,
     order,
@@ -29,29 +31,12 @@ TEN_ORDER_KPIS = [
     ("APPAREL", 2, 1, 85.5, 85.5),
 ]
 
-# Ten clean desk orders whose KPIs are known: category, amount and city.
-TEN_DESK_ORDERS = [
-    ("Electronics", 2500, "Istanbul"),
-    ("Home", 350.5, "Ankara"),
-    ("Electronics", 1800, "Izmir"),
-    ("Apparel", 120, "Bursa"),
-    ("Books", 75, "Antalya"),
-    ("Electronics", 3200, "Istanbul"),
-    ("Home", 450, "Izmir"),
-    ("Apparel", 210, "Ankara"),
-    ("Books", 95, "Istanbul"),
-    ("Electronics", 1450, "Bursa"),
-]
 TEN_DESK_KPIS = [
     ("Apparel", 2, 330.0, 165.0, "Bursa"),
     ("Books", 2, 170.0, 85.0, "Istanbul"),
     ("Electronics", 4, 8950.0, 2237.5, "Izmir"),
     ("Home", 2, 800.5, 400.25, "Izmir"),
 ]
-DESK_LINES = [
-    [f"D-{number}", "Odo", category, amount, "2026-09-10", city]
-    for number, (category, amount, city) in enumerate(TEN_DESK_ORDERS)
-]
 
 
 class TestOrdersJob:
@@ -92,6 +77,13 @@ class TestOrdersJob:
         orders.run_orders_job(lake, clean_input, Run(stop_after="bronze"))
         assert not failures and lake.read(declared.BRONZE_ORDERS).count() == 10
 
+    def test_an_absurd_amount_reaches_gold_and_leaves_other_categories_exact(self, lake, tmp_path):
+        records = [*ten_orders(batch_record), batch_record(99, "big", 1e30, category="Books")]
+        kpis = orders.run_orders_job(lake, write_inputs(tmp_path / "in", order_batches=records))
+        others = [row for row in TEN_ORDER_KPIS if row[0] != "BOOKS"]
+        books = ("BOOKS", 3, 3, 1e30, 1e30 / 3)
+        assert kpis.drop("last_calculated_at").collect() == [books, *others]
+
     def test_quarantine_keeps_raw_values_and_lets_no_older_row_in(self, lake):
         rows = [order(1, "a"), order(2, "a", 0.0, category=" toys"), order(3, "b", None)]
         kpis = orders.publish_with_quarantine(lake, table(lake.spark, "bronze_orders", rows))
@@ -157,8 +149,8 @@ class TestSpreadsheetJobs:
             sheet_entry(3, "undated"),
             sheet_entry(4, "undated", 7.0, order_date="soon"),
         ]
-        silver = sheets.build_flat_silver(lake, self.bronze(lake, entries))
-        kept = silver.select("order_id", "amount", "order_date")
+        sheets.run_models(lake, self.bronze(lake, entries))
+        kept = lake.read(declared.SILVER_SHEETS).select("order_id", "amount", "order_date")
         assert rows_of(kept) == [("undated", 7.0, None)]
         report = lake.read(declared.UNREADABLE_SHEET_DATES)
         assert rows_of(report) == [("undated", "soon", DAY_1, "a.xlsx", 4)]
@@ -171,20 +163,23 @@ class TestSpreadsheetJobs:
             sheet_entry(number, order_id, city=city, ingested_at=DAY_2)
             for number, (order_id, city) in enumerate(cities.items())
         ]
+        old.append(sheet_entry(9, "withdrawn", None, ingested_at=DAY_2))
         new = [
+            sheet_entry(4, "withdrawn", city="Too late", ingested_at=DAY_1),
             sheet_entry(1, "moves", city="Gains", ingested_at=DAY_3),
             sheet_entry(2, "vanishes", 0.0, ingested_at=DAY_3),
             sheet_entry(3, "stays", city="Too late", ingested_at=DAY_1),
         ]
-        sheets.build_silver_by_city(lake, self.bronze(lake, old))
+        sheets.build_silver(lake, self.bronze(lake, old))
 
         def files_of(city):
             return rows_of(sheets.read_city(lake, city).select("_metadata.file_path"))
 
-        untouched, bronze = files_of(""), self.bronze(lake, old + new)
-        assert len(sheets.reload_cities(lake, bronze, self.bronze(lake, new))) == 3
-        assert sheets.reload_cities(lake, bronze, self.bronze(lake, new)) == []
-        silver = lake.read(declared.SILVER_SHEETS_BY_CITY).select("order_id", "city")
+        untouched = files_of("")
+        assert sheets.reload_cities(lake, self.bronze(lake, new)).count() == 3
+        for again in (new, old):
+            assert sheets.reload_cities(lake, self.bronze(lake, again)).isEmpty()
+        silver = lake.read(declared.SILVER_SHEETS).select("order_id", "city")
         assert rows_of(silver) == [("also stays", "Gains"), ("moves", "Gains"), ("stays", "")]
         assert files_of("") == untouched != []
 
@@ -237,3 +232,32 @@ def test_one_failed_gate_does_not_stop_the_other_jobs(lake, tmp_path):
         ("excel_sales_kpis", 4),
         ("sales_financial_kpis", 0),
     ]
+
+
+def test_declared_tests_report_faults_and_change_no_table(lake):
+    rows = [order(1, "a", 0.0), order(2, "a", None), order(3, None), order(4, None)]
+    stored = lake.replace(declared.SILVER_ORDERS, table(lake.spark, "bronze_orders", rows))
+    document = """
+        models:
+          - name: silver.orders_cleaned
+            columns:
+              - {name: order_id, tests: [unique, not_null, positive, unique]}
+              - {name: amount, tests: [positive, accepted_values]}
+              - {name: record_id, tests: [unique]}
+              - {name: colour, tests: [not_null]}
+              - name: status
+          - name: gold.nothing
+            columns: [{name: city, tests: [unique]}]"""
+    assert rows_of(check_stored_models(lake, document)) == [
+        ("gold.nothing", "city", "unique", None, None, "error"),
+        ("silver.orders_cleaned", "amount", "accepted_values", None, None, "error"),
+        ("silver.orders_cleaned", "amount", "positive", 4, 1, "fail"),
+        ("silver.orders_cleaned", "colour", "not_null", None, None, "error"),
+        ("silver.orders_cleaned", "order_id", "not_null", 4, 2, "fail"),
+        ("silver.orders_cleaned", "order_id", "positive", None, None, "error"),
+        ("silver.orders_cleaned", "order_id", "unique", 4, 1, "fail"),
+        ("silver.orders_cleaned", "record_id", "unique", 4, 0, "pass"),
+    ]
+    assert lake.read(declared.SILVER_ORDERS).inputFiles() == stored.inputFiles()
+    with pytest.raises(ValueError, match="must list models"):
+        check_stored_models(lake, "tests: [unique]")

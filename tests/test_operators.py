@@ -1,6 +1,7 @@
 import itertools
 import random
 import statistics
+import time
 from collections import Counter, defaultdict
 
 import pytest
@@ -85,12 +86,19 @@ SKEWED = "key string, place int, value int"
 @pytest.mark.usefixtures("as_on_a_cluster")
 class TestSlicedGroups:
     def test_only_large_groups_are_cut_and_no_slice_is_large(self, spark, skewed_rows):
-        table = small_table(spark, skewed_rows + [("hot", -1, 0)] * 900, SKEWED)
+        table = small_table(spark, skewed_rows, SKEWED)
         sliced = SlicedGroups.cut_large(table, ["key"], ["place"], large_rows=100)
         sizes = sliced.rows.groupBy("key", SLICE).count().collect()
         assert {key for key, number, _ in sizes if number is not None} == {"hot", None}
         assert max(size for *_, size in sizes) < 200
 
+    @pytest.mark.parametrize("large_rows", [1, 100, 10**9])
+    def test_every_row_is_kept_whichever_groups_are_cut(self, spark, skewed_rows, large_rows):
+        rows = skewed_rows + [("hot", -1, 0)] * 900
+        table = small_table(spark, rows, SKEWED)
+        sliced = SlicedGroups.cut_large(table, ["key"], ["place"], large_rows)
+        assert rows_of(sliced.rows.drop(SLICE)) == in_order(rows)
+
     def test_previous_values_cross_slices_even_when_a_filter_empties_some(self, spark, skewed_rows):
         table = small_table(spark, skewed_rows, SKEWED)
         actual = (
@@ -183,3 +191,13 @@ def test_near_matches_look_at_the_whole_of_a_long_name(spark):
         small_table(spark, known, "block string, name string, id bigint"),
     )
     assert rows_of(actual) == [("x", name, 2, 1, 1)]
+
+
+def test_a_very_long_name_is_matched_whole_in_linear_time(spark):
+    name = "".join(random.Random(4).choices("abé", k=200_000))
+    known = small_table(spark, [("x", name, 7)], "block string, name string, id bigint")
+    sought = [("x", f"{name[:-1]}z"), ("x", f"z{name[1:-1]}z")]
+    started = time.monotonic()
+    found = match_within_one_edit(small_table(spark, sought, "block string, name string"), known)
+    assert rows_of(found.select("candidates", "id", "distance")) == [(0, None, None), (1, 7, 1)]
+    assert time.monotonic() - started < 90

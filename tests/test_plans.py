@@ -9,7 +9,9 @@ from smeltery.operators import combine
 from smeltery.plans import sheets
 from smeltery.queries import all_queries
 from smeltery.session import scratch_location
-from smeltery.tables.declared import SILVER_SHEETS_BY_CITY
+from smeltery.sources import payloads
+from smeltery.tables.declared import SILVER_SHEETS
+from tests.support.inputs import api_user, page, table
 
 
 @pytest.fixture
@@ -59,12 +61,26 @@ def test_the_newest_snapshots_need_no_full_sort(plan_of):
     assert "TakeOrderedAndProject" in steps(plan_of("latest_snapshots"))
 
 
-def test_a_page_is_parsed_once(plan_of):
-    assert plan_of("flattened_users").count("parseJson") == 1
+def test_ordinary_pages_are_parsed_once_and_without_python(spark, plan_of):
+    pages = table(spark, "user_payloads", [page(1, [api_user(1)]), page(2, "[{")]).repartition(2)
+    parsed = payloads.parse_pages(pages)
+    first = payloads.first_reading(pages, payloads.API_USER)
+    plans = "".join(map(plan_of, [first, parsed.users(), parsed.rejected_pages()]))
+    assert plans.count("parseJson") == 1 and "Python" not in plans
+
+
+@pytest.mark.parametrize("query", ["users_gate_report", "top_cities_by_sales"])
+def test_a_report_scans_its_table_once(plan_of, query):
+    assert steps(plan_of(query)).count("Scan") == 1
+
+
+def test_the_last_city_is_sought_among_distinct_ones(plan_of):
+    found = steps(plan_of("last_city_by_category"))
+    assert found.index("HashAggregate") < found.index("SortAggregate")
 
 
 def test_one_city_is_read_from_its_partition_alone(lake, plan_of):
-    lake.ensure(SILVER_SHEETS_BY_CITY)
+    lake.ensure(SILVER_SHEETS)
     plan = plan_of(sheets.read_city(lake, "a/b"))
     assert re.search(r"PartitionFilters: .*city_key#\d+ = a_b-", plan)
 

@@ -5,10 +5,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from smeltery.schemas import SchemaError
-from smeltery.sources import payloads, xlsx
+from smeltery.sources import payloads, workbooks, xlsx
 from smeltery.sources.inputs import read_input
 from smeltery.sources.order_batches import unreadable_order_times
-from smeltery.sources.workbooks import decode_workbooks, read_workbooks
+from smeltery.sources.workbooks import decode_workbooks, load_report, read_workbooks
 from tests.support.compare import rows_of
 from tests.support.inputs import (
     DAY_1,
@@ -67,18 +67,19 @@ def test_unreadable_order_times_are_reported_but_absent_ones_are_not(spark):
     ],
 )
 def test_cell_text(cell, text):
-    assert xlsx.read_columns(workbook([[cell]], ["a"]), ["a"], undated="") == [(2, text)]
+    assert list(xlsx.read_columns(workbook([[cell]], ["a"]), ["a"], undated="")) == [(2, text)]
 
 
 def test_dates_can_count_from_1904():
     content = workbook([[Cell('s="1"', "<v>1</v>")]], ["a"], settings='<workbookPr date1904="1"/>')
-    assert xlsx.read_columns(content, ["a"], undated="") == [(2, "1904-01-02")]
+    assert list(xlsx.read_columns(content, ["a"], undated="")) == [(2, "1904-01-02")]
 
 
 def test_columns_are_picked_from_the_first_tab_by_their_leftmost_header():
     content = workbook([None, ["1", "2", "3", "4"]], ["b", "note", "a", "b"], second_tab=True)
-    assert xlsx.read_columns(content, ["a", "b"], undated="") == [(3, "3", "1")]
-    assert xlsx.read_columns(content, ["a", "B"], undated="") is None
+    assert list(xlsx.read_columns(content, ["a", "b"], undated="")) == [(3, "3", "1")]
+    with pytest.raises(xlsx.MissingHeaderError):
+        list(xlsx.read_columns(content, ["a", "B"], undated=""))
 
 
 def test_amounts_are_numbers_or_plain_decimal_text(spark):
@@ -99,7 +100,7 @@ def test_a_damaged_workbook_gives_no_rows_and_stops_nothing(spark):
     uploads = [upload(f"{number}.xlsx", content) for number, content in enumerate([good, *damaged])]
     decoded = decode_workbooks(table(spark, "workbook_files", uploads))
 
-    report = decoded.load_report().collect()
+    report = load_report(table(spark, "workbook_files", uploads)).collect()
     assert len(report) == len(uploads)
     assert {(row.outcome, row.row_count) for row in report} == {("loaded", 3), ("unreadable", 0)}
     assert rows_of(decoded.sheet_rows().select(*HEADERS).distinct()) == [tuple(LINE)]
@@ -111,16 +112,28 @@ def test_workbooks_can_come_from_a_folder(spark, tmp_path):
     (tmp_path / "march").mkdir()
     (tmp_path / "march" / "desk orders.XLSX").write_bytes(workbook([LINE]))
     (tmp_path / "notes.txt").write_text("not a workbook")
+    (tmp_path / "march" / "empty 1%.xlsx").touch()
+    (tmp_path / "_hidden.xlsx").write_bytes(workbook([LINE]))
     decoded = decode_workbooks(read_workbooks(spark, "unused", folder=str(tmp_path)))
     assert rows_of(decoded.sheet_rows().select("file_path", *HEADERS)) == [
         (f"file:{tmp_path}/march/desk orders.XLSX", *LINE)
     ]
-    assert decoded.rejected_files().isEmpty()
+    assert rows_of(decoded.rejected_files().dropna().select("file_path", "outcome")) == [
+        (f"file:{tmp_path}/_hidden.xlsx", "unreadable"),
+        (f"file:{tmp_path}/march/empty 1%.xlsx", "unreadable"),
+    ]
+
+
+def test_a_sheet_longer_than_a_batch_comes_whole(spark, monkeypatch):
+    monkeypatch.setattr(workbooks, "_BATCH_ROWS", 4)
+    uploads = [upload(str(size), workbook([LINE] * size)) for size in (1, 3, 4, 11)]
+    rows = decode_workbooks(table(spark, "workbook_files", uploads)).sheet_rows()
+    assert rows_of(rows.groupBy("file_path").count()) == [("1", 1), ("11", 11), ("3", 3), ("4", 4)]
 
 
 def flattened(spark, objects, column: str) -> list:
     pages = table(spark, "user_payloads", [page(1, f"[{','.join(objects)}]")])
-    users = payloads.flatten_users(pages).select("element_index", column)
+    users = payloads.parse_pages(pages).users().select("element_index", column)
     return [value for _, value in rows_of(users)]
 
 
@@ -155,7 +168,7 @@ def test_an_odd_field_affects_no_other(spark):
 def test_pages_without_rows_are_reported_with_their_problem(spark):
     pages = [page(1, []), page(2, "[1"), page(3, None), page(4, [], http_status=502)]
     pages.append(page(5, None, http_status=None))
-    report = payloads.rejected_pages(table(spark, "user_payloads", pages))
+    report = payloads.parse_pages(table(spark, "user_payloads", pages)).rejected_pages()
     assert rows_of(report) == [
         (2, DAY_1, 200, "unreadable"),
         (3, DAY_1, 200, "unreadable"),
@@ -166,9 +179,32 @@ def test_pages_without_rows_are_reported_with_their_problem(spark):
 
 def test_pages_can_come_from_a_folder(spark, tmp_path):
     (tmp_path / "one.json").write_text(page(1, [api_user(1), api_user(2)])["payload"] + "\n")
-    (tmp_path / "two.json").write_text('[\n{"id": 3}\n]')
+    (tmp_path / "TWO.JSON").write_text('[\n{"id": 3}\n]')
     (tmp_path / "cut.json").write_text("[{")
+    (tmp_path / "empty.json").touch()
+    (tmp_path / "_hidden.json").write_text("[]")
     pages = payloads.read_pages(spark, "unused", folder=str(tmp_path))
-    users = payloads.flatten_users(pages).select("id", "city")
+    users = payloads.parse_pages(pages).users().select("id", "city")
     assert rows_of(users) == [(1, "Alder"), (2, "Alder"), (3, "")]
-    assert payloads.rejected_pages(pages).count() == 1
+    assert payloads.parse_pages(pages).rejected_pages().count() == 3
+
+
+def test_a_valid_page_loads_however_large_its_unknown_fields_are(spark):
+    oversized = [
+        f'"note": "{"x" * 21_000_000}"',
+        f'"{"k" * 60_000}": 1',
+        f'"note": {"[" * 20_000}{"]" * 20_000}',
+        f'"note": [{"9" * 1200}]',
+        f'"note": {"9" * 1200}',
+    ]
+    user = '"id": "007", "name": 1.50, "email": "\\u00e9", "address": {"city": "Alder"}'
+    texts = [f'[{{{field}, {user}}}, null, {{"id": "-3"}}]' for field in oversized]
+    pages = [page(number, text) for number, text in enumerate([*texts, f"{texts[1][:-1]},]"])]
+    parsed = payloads.parse_pages(table(spark, "user_payloads", pages))
+    assert rows_of(parsed.users().drop("ingested_at", "username", "company_name")) == [
+        row
+        for number in range(5)
+        for row in [(number, 0, 7, "1.50", "é", "Alder"), (number, 2, 0, "", "", "")]
+    ]
+    assert rows_of(parsed.rejected_pages()) == [(5, DAY_1, 200, "unreadable")]
+    assert rows_of(parsed.load_report()) == [(DAY_1, 6, 0, 1, 10, 5, 5, 5)]

@@ -1,8 +1,11 @@
 import pytest
+from pyspark.errors import AnalysisException, PySparkException
 
-from smeltery.plans.sql_scripts import ScriptRunner, split_statements
+from smeltery.plans.script_queue import run_script_queue
+from smeltery.plans.sql_scripts import ScriptRunner
+from smeltery.plans.statements import split_statements
 from smeltery.schemas import BRONZE_ORDERS
-from smeltery.tables.lakehouse import Table
+from smeltery.tables.plain import Table
 from smeltery.tables.versioned import VersionedTable
 from tests.support.compare import rows_of
 from tests.support.inputs import table, ten_orders
@@ -14,27 +17,27 @@ def run(lake):
     orders = table(lake.spark, "bronze_orders", ten_orders()).coalesce(1)
     VersionedTable(lake, Table("bronze", "orders", BRONZE_ORDERS)).append(orders)
     lake.replace(Table("silver", "orders"), orders)
-    return lambda script: [rows_of(result) for result in ScriptRunner(lake, "shop").run(script)]
+    return lambda script: [rows_of(result) for result in ScriptRunner(lake).run(script)]
 
 
 def test_quotes_and_comments_do_not_split_statements():
     script = """-- it's a start; really
         SELECT 'a;--\\'', `b;` /* ; ' */ FROM t;; SELECT /*+ COALESCE(1) */ ";" -- end"""
     assert split_statements(script) == [
-        "SELECT 'a;--\\'', `b;`   FROM t",
-        'SELECT /*+ COALESCE(1) */ ";"',
+        "-- it's a start; really\n        SELECT 'a;--\\'', `b;` /* ; ' */ FROM t",
+        'SELECT /*+ COALESCE(1) */ ";" -- end',
     ]
 
 
 def test_a_recovery_can_be_written_in_sql(run):
-    totals = "SELECT count(*) AS n, sum(amount) AS total FROM shop.bronze.orders"
+    totals = "SELECT count(*) AS n, sum(amount) AS total FROM bronze.orders"
     assert run(f"""
-        delete from shop.bronze.orders where orders.category = 'Electronics';
+        delete from bronze.orders where orders.category = 'Electronics';
         {totals};
         {totals} FOR VERSION AS OF 1;
         INSERT INTO bronze.orders (FROM bronze.orders VERSION AS OF 1 SELECT * WHERE amount > 400);
         {totals};
-        SELECT snapshot_id, operation FROM shop.bronze."orders$snapshots";
+        SELECT snapshot_id, operation FROM bronze."orders$snapshots";
         SELECT parent_id, total_rows FROM bronze."orders$history";
         SELECT sum(row_count) FROM bronze."orders$files";
         SELECT count(*) FROM bronze.orders FOR TIMESTAMP AS OF TIMESTAMP '2001-01-01 00:00:00 UTC'
@@ -78,17 +81,74 @@ def test_history_is_refused_where_there_is_none(run):
         run("SELECT * FROM bronze.orders FOR VERSION AS OF 9")
 
 
-def test_a_model_script_in_common_spellings_can_be_rerun(run, lake):
-    script = """
-        CREATE SCHEMA IF NOT EXISTS shop.gold;
-        CREATE TABLE IF NOT EXISTS shop.gold.statuses (
-            status VARCHAR, note varchar(20), seen TIMESTAMP(6), built TIMESTAMP(6) WITH TIME ZONE
-        ) WITH (format = 'PARQUET', location = 'file:/nowhere');
-        DELETE FROM shop.gold.statuses;
-        INSERT INTO shop.gold.statuses
-        SELECT DISTINCT CAST(status AS VARCHAR), 'VARCHAR', NULL, current_timestamp
-        FROM shop.silver.orders WHERE category = 'Books'"""
-    run(f"{script}; {script}")
-    stored = lake.read(Table("gold", "statuses"))
-    assert rows_of(stored.select("status", "note")) == [("COMPLETED", "VARCHAR")]
-    assert [kind for _, kind in stored.dtypes] == ["string", "string", "timestamp_ntz", "timestamp"]
+@pytest.mark.parametrize("name", ['"bronze"."orders"', "`SILVER`.Orders"])
+def test_names_quotes_and_aliases_mean_what_they_mean_to_spark(run, name):
+    results = run(f"""
+        DELETE FROM {name} AS o /* WHERE true */ WHERE "category" <> 'Books' AND o.amount > 400 -- x
+        ;SELECT count(o.amount) FROM {name} o;
+        SELECT max(orders.amount), min('it''s') FROM {name}""")
+    assert [results[0][0][1:], *results[1:]] == [(0, 4), [(6,)], [(320.0, "it's")]]
+
+
+def test_versioned_tables_are_listed_and_old_versions_can_be_named_anywhere(run):
+    assert run("""
+        SHOW TABLES IN bronze;
+        DELETE FROM bronze.orders
+        WHERE amount = (SELECT max(orders.amount) FROM bronze.orders VERSION AS OF 1);
+        WITH old AS (SELECT '🙂', d.amount FROM bronze.orders for version as of 1 AS d)
+        SELECT max(amount) - (SELECT max(amount) FROM bronze.orders) FROM old""") == [
+        [("bronze", "orders", False)],
+        [(2, 0, 1)],
+        [(850.0,)],
+    ]
+
+
+@pytest.mark.parametrize("layer", ["bronze", "silver"])
+def test_a_dropped_table_stays_dropped_and_can_be_created_again(run, lake, layer):
+    run(f"DROP TABLE {layer}.orders")
+    assert lake.tables(layer) == []
+    with pytest.raises(AnalysisException, match="TABLE_OR_VIEW_NOT_FOUND"):
+        run(f"SELECT * FROM {layer}.orders")
+    for number in (1, 2):
+        create = f"CREATE TABLE {layer}.orders AS SELECT {number} AS n"
+        run(f"DROP TABLE IF EXISTS {layer}.orders; {create}")
+        assert rows_of(lake.read(Table(layer, "orders"))) == [(number,)]
+    run(f"INSERT INTO {layer}.orders VALUES (3)")
+    assert rows_of(lake.read(Table(layer, "orders"))) == [(2,), (3,)]
+
+
+def test_a_statement_that_fails_changes_nothing(run, lake):
+    runner = ScriptRunner(lake)
+    for name in ("bronze.orders", "silver.orders"):
+        for statement in (
+            f"INSERT INTO {name} (amount) SELECT CAST(order_id AS DOUBLE) FROM bronze.orders",
+            f"INSERT OVERWRITE {name} (amount) SELECT CAST(order_id AS DOUBLE) FROM bronze.orders",
+            f"DELETE FROM {name} WHERE CAST(order_id AS INT) > 0",
+            f"DELETE FROM {name} WHERE amount IN (0,",
+            f"UPDATE {name} SET amount = 0",
+        ):
+            with pytest.raises((PySparkException, ValueError)):
+                runner.execute(statement)
+        totals = runner.execute(f"SELECT count(*), sum(amount) FROM {name}")
+        assert rows_of(totals) == [(10, 5405.5)]
+
+
+def test_a_queue_keeps_results_in_order_and_a_failure_ends_only_its_script(run, lake):
+    texts = {
+        (2, 2): "DELETE FROM silver.orders",
+        (2, 1): "SELECT * FROM bronze.orders FOR VERSION AS OF 9",
+        (3, 1): "SELECT count(*) AS n FROM silver.orders",
+        (1, 1): "SELECT amount FROM bronze.orders WHERE amount > 1000 ORDER BY 1 DESC",
+        (1, 2): "CREATE SCHEMA IF NOT EXISTS gold",
+    }
+    rows = [{"script_id": s, "statement_no": n, "text": text} for (s, n), text in texts.items()]
+    report = run_script_queue(lake, table(lake.spark, "sql_scripts", rows))
+    in_order = report.orderBy("script_id", "statement_no", "row_order").drop("row_order")
+    assert in_order.collect() == [
+        (1, 1, "done", None, '{"amount":2100.0}'),
+        (1, 1, "done", None, '{"amount":1250.0}'),
+        (1, 2, "done", None, None),
+        (2, 1, "failed", "snapshot 9 is unknown or has expired", None),
+        (2, 2, "skipped", None, None),
+        (3, 1, "done", None, '{"n":10}'),
+    ]

@@ -22,12 +22,13 @@ CLOCK_COLUMNS = {
     "transformed_at",
 }
 LAYOUT_COLUMNS = {"file_count", "total_bytes", "files_before", "files_after"}
-# Estimates and learned models, which have tests of their own.
+# Estimates, learned models and users' scripts, which have tests of their own.
 UNSTATED = {
     "approx_city_companies",
     "approx_monthly_customers",
     "approx_order_value_quantiles",
     "customer_segments",
+    "layer_sql_scripts",
     "order_failure_model",
 }
 SORTED_BY = {

@@ -2,6 +2,7 @@
 
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -9,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 from smeltery.files import Files
 from smeltery.plans import incremental
 from smeltery.plans.sql_scripts import ScriptRunner
-from smeltery.session import small_table, unique_name
+from smeltery.session import unique_name
 from smeltery.streaming.denials import DenialBursts
 from smeltery.streaming.follow import replay
 from smeltery.streaming.jobs import LIVE_TABLES, ORDERS_REPLICA, STREAMING_JOBS, start_streaming_job
@@ -59,13 +60,18 @@ def deliver(lake, tmp_path, monkeypatch):
     return run
 
 
-def test_a_replay_delivers_every_row_once_in_several_increments(spark):
-    increments = {}
-    rows = [(number % 50,) for number in range(100)]
-    stored = small_table(spark, rows, "n int")
-    replay(stored, lambda name, increment: increments.update({name: increment.collect()}))
-    assert len(increments) == 3
-    assert sorted(row for got in increments.values() for row in got) == sorted(rows)
+@pytest.mark.parametrize("files", [1, 3])
+def test_a_replay_delivers_every_row_once_and_neighbours_together(spark, tmp_path, files):
+    (folder := tmp_path / "bronze_orders.parquet").mkdir()
+    rows, increments = arrow_table("bronze_orders", [order(n // 2, "a") for n in range(90)]), []
+    for number, part in enumerate(rows.to_batches(90 // files)):
+        pq.write_table(pa.table(part), folder / f"{number}.parquet")
+
+    def note(_, increment) -> None:
+        increments.append(sorted(row.record_id for row in increment.collect()))
+
+    replay(spark, str(tmp_path), "bronze_orders", note)
+    assert sorted(increments) == [[n // 2 for n in range(at, at + 30)] for at in (0, 30, 60)]
 
 
 def test_order_records_are_stored_once(lake, deliver):

@@ -1,21 +1,26 @@
+from contextlib import contextmanager, suppress
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from smeltery.files import Files
+from smeltery.functions.money import TOTAL, exact_total, round_total
 from smeltery.operators import combine
 from smeltery.schemas import BIGINT, STRING, SchemaError, columns
 from smeltery.session import small_table, unique_name
 from smeltery.tables.batched import ConcurrentWriteError
 from smeltery.tables.incremental import KeyedTable, RecordTable, TotalsTable, batched_table
-from smeltery.tables.lakehouse import Lakehouse, Table, UnknownTableError
+from smeltery.tables.lake import Lake
 from smeltery.tables.maintenance import compact_files, data_files
+from smeltery.tables.plain import PlainLake, Table, UnknownTableError
 from tests.support.compare import rows_of
 
 SCHEMA = columns(number=BIGINT, key=STRING)
 PLAIN = Table("bronze", "things", SCHEMA)
-BY_KEY = Table("silver", "things", SCHEMA, partition_by="key", spread_by="number")
+BY_KEY = Table("silver", "things", SCHEMA, partition_by="key", sort_by="number")
 
 
 @pytest.fixture
@@ -34,7 +39,11 @@ def stop_before_marker(monkeypatch):
     return monkeypatch.undo
 
 
-class TestLakehouse:
+class TestPlainLake:
+    @pytest.fixture
+    def lake(self, lake):
+        return PlainLake(lake.spark, lake.root, lake.prefix)
+
     def test_a_new_table_is_typed_empty_and_listed(self, lake):
         lake.ensure(PLAIN)
         stored = lake.spark.table(f"{lake.prefix}bronze.things")
@@ -61,12 +70,31 @@ class TestLakehouse:
         settings({"spark.sql.sources.partitionOverwriteMode": "dynamic"})
         lake.refresh(BY_KEY, things((1, "a"), (2, "b")))
         assert rows_of(lake.refresh(BY_KEY, things((3, "b")))) == [(3, "b")]
-        assert lake.files.names(lake.location("silver", "things")) == ["key=b"]
+        assert lake.files.names(lake.location(lake.declaration(BY_KEY).folder)) == ["key=b"]
+
+    @pytest.mark.parametrize("table", [PLAIN, BY_KEY])
+    def test_a_failed_refresh_leaves_the_earlier_rows_readable(self, lake, things, table):
+        breaks = F.when(F.col("id") == 7, F.raise_error("lost for the test")).otherwise("x")
+        doomed = lake.spark.range(8).select(F.col("id").alias("number"), breaks.alias("key"))
+        for rows in (doomed, things((1, "a")), doomed):
+            with suppress(SparkRuntimeException):
+                lake.refresh(table, rows)
+        later = PlainLake(lake.spark, lake.root, f"later_{lake.prefix}")
+        assert rows_of(lake.read(table)) == rows_of(later.read(table)) == [(1, "a")]
+
+    def test_a_refresh_may_read_its_own_table_and_other_sessions_follow_it(self, lake, things):
+        other = PlainLake(lake.spark, lake.root, f"other_{lake.prefix}")
+        before = lake.refresh(PLAIN, things((1, "a"), (2, "b")))
+        first_folder = lake.location(lake.declaration(PLAIN).folder)
+        assert other.read(PLAIN).count() == 2
+        lake.refresh(PLAIN, before.where("number = 2"))
+        assert rows_of(other.read(PLAIN)) == [(2, "b")]
+        assert lake.obsolete_folders(PLAIN) == [first_folder]
 
     def test_a_later_session_finds_the_tables_by_their_files(self, spark, tmp_path, things):
         root = str(tmp_path / "it's my lake")
-        Lakehouse(spark, root, f"a{unique_name()}").refresh(BY_KEY, things((1, "007"), (2, "08")))
-        later = Lakehouse(spark, root, f"b{unique_name()}")
+        Lake(spark, root, f"a{unique_name()}").refresh(BY_KEY, things((1, "007"), (2, "08")))
+        later = Lake(spark, root, f"b{unique_name()}")
         (found,) = later.tables("silver")
         assert rows_of(later.read(found)) == [(1, "007"), (2, "08")]
         later.put_partition(BY_KEY, "08", things((3, "ignored")))
@@ -75,7 +103,7 @@ class TestLakehouse:
     def test_a_later_session_knows_the_columns_of_a_table_without_files(self, lake):
         lake.ensure(BY_KEY)
         lake.files.write_text(lake.location("silver", "notes.txt"), "not a table")
-        later = Lakehouse(lake.spark, lake.root, f"later_{lake.prefix}")
+        later = Lake(lake.spark, lake.root, f"later_{lake.prefix}")
         assert [later.read(found).schema for found in later.tables("silver")] == [SCHEMA]
         with pytest.raises(UnknownTableError):
             later.read(Table("gold", "things"))
@@ -91,12 +119,12 @@ class TestLakehouse:
 
     def test_a_root_that_spark_could_write_but_not_read_is_refused(self, spark, tmp_path):
         with pytest.raises(ValueError, match="as a pattern"):
-            Lakehouse(spark, str(tmp_path / "{my} lake"))
+            Lake(spark, str(tmp_path / "{my} lake"))
 
-    def test_a_database_of_another_lakehouse_is_refused(self, lake, tmp_path):
+    def test_a_database_of_another_lake_is_refused(self, lake, tmp_path):
         lake.ensure(PLAIN)
         with pytest.raises(ValueError, match="another prefix"):
-            Lakehouse(lake.spark, str(tmp_path / "elsewhere"), lake.prefix).ensure(PLAIN)
+            Lake(lake.spark, str(tmp_path / "elsewhere"), lake.prefix).ensure(PLAIN)
 
 
 class TestBatchedTable:
@@ -227,3 +255,61 @@ def test_totals_forget_a_key_that_is_taken_back(lake, things):
     table.adjust("three", things((1, None)))
     assert rows_of(table.read()) == [(None, 2), ("b", 4)]
     assert rows_of(table.read_touched_by("three")) == [(None, 2)]
+
+
+def test_folding_the_newer_adjustments_keeps_one_that_changes_only_an_amount(lake):
+    schema = columns(key=BIGINT, size=BIGINT, amount=TOTAL)
+    table = TotalsTable(lake, Table("gold", "sums", schema), ["key"], "size", fold_after=3)
+
+    def adjust(increment: str, keys: int, size: int) -> None:
+        rows = lake.spark.range(keys).groupBy(F.xxhash64("id").alias("key"))
+        sums = rows.agg(F.lit(size).alias("size"), exact_total(F.lit(0.1)).alias("amount"))
+        table.adjust(increment, sums)
+
+    adjust("first", 5000, 1)
+    for number in range(3):
+        adjust(f"change-{number}", 1, 0)
+    assert Path(table.batches.live_paths()[-1]).name == "00000001.batch.first"
+    assert rows_of(table.read().groupBy(round_total("amount")).count()) == [(0.1, 4999), (0.4, 1)]
+
+
+class TestAnIncrementCostsWhatItTouches:
+    @pytest.fixture
+    def many(self, spark, as_on_a_cluster, monkeypatch):
+        monkeypatch.setattr(combine, "WORTH_SKIPPING_BYTES", 0)
+        return spark.range(40_000).selectExpr("id AS number", "format_string('k%05d', id) AS key")
+
+    @staticmethod
+    @contextmanager
+    def middle_files_unreadable(folder: str):
+        """Overwrite the data, but not the statistics, of all files but the first and the last."""
+        files = sorted(Path(folder.removeprefix("file:")).glob("*.parquet"))[1:-1]
+        intact = {file: file.read_bytes() for file in files}
+        assert len(files) == 6
+        for file, content in intact.items():
+            file.with_name(f".{file.name}.crc").unlink()
+            data_end = len(content) - pq.read_metadata(file).serialized_size - 8
+            file.write_bytes(content[:4] + b"\xff" * (data_end - 4) + content[data_end:])
+        yield
+        for file, content in intact.items():
+            file.write_bytes(content)
+
+    def test_merges_neither_read_nor_rewrite_untouched_files(self, lake, things, many):
+        table = KeyedTable(lake, PLAIN, ["key"], ["number"], fold_after=3)
+        table.merge("first", many)
+        (base,) = table.batches.live_paths()
+        with self.middle_files_unreadable(base):
+            for number in (5, 9, 7):
+                table.merge(f"few-{number}", things((number, "k00006"), (number, "new")))
+        assert table.batches.live_paths()[-1] == base and table.batches.obsolete_folders()
+        assert rows_of(table.read().exceptAll(many)) == [(9, "k00006"), (9, "new")]
+        assert table.read().count() == 40_001
+
+    def test_records_are_looked_up_by_range_and_their_batches_folded(self, lake, things, many):
+        table = RecordTable(lake, PLAIN, "number", fold_after=3)
+        table.add("first", many)
+        with self.middle_files_unreadable(table.batches.live_paths()[0]):
+            for number in (40_000, 40_001, 40_000):
+                table.add(f"few-{unique_name()}", things((6, "k00006"), (number, "new")))
+        assert len(table.batches.live_paths()) == 3
+        assert rows_of(table.read().exceptAll(many)) == [(40_000, "new"), (40_001, "new")]

@@ -10,8 +10,9 @@ from smeltery.plans.recovery import RecoveryError, labelled_totals, run_recovery
 from smeltery.schemas import BRONZE_ORDERS, STRING, columns
 from smeltery.session import small_table
 from smeltery.tables.declared import by_load
-from smeltery.tables.lakehouse import Lakehouse, Table
-from smeltery.tables.versioned import Commit, VersionedLakehouse, VersionedTable
+from smeltery.tables.lake import Lake
+from smeltery.tables.plain import Table
+from smeltery.tables.versioned import Commit, VersionedTable
 from tests.support.compare import in_order, rows_of
 from tests.support.inputs import table, ten_orders
 
@@ -53,7 +54,7 @@ def test_recovery_totals_of_the_ten_orders(lake):
 @settings(max_examples=3, deadline=None, database=None, derandomize=True)
 @given(values=st.lists(st.sampled_from([None, "a", "A", "a "]), min_size=4))
 def test_a_delete_and_its_restore_give_back_the_same_rows(spark, values):
-    versioned = VersionedTable(Lakehouse.scratch(spark), LETTERS)
+    versioned = VersionedTable(Lake.scratch(spark), LETTERS)
     first = versioned.append(letters(spark, *values))
     run_recovery_drill(versioned, is_a(), amount=F.length("letter"))
     assert rows_of(versioned.read().drop("row_id")) == in_order([value] for value in values)
@@ -134,8 +135,8 @@ def test_a_table_must_exist_or_be_declared_and_is_copied_only_once(lake, version
         VersionedTable.from_log(lake, LETTERS, versioned.log())
 
 
-def test_a_versioned_lakehouse_turns_writes_to_bronze_into_commits(spark):
-    lake, loads = VersionedLakehouse.scratch(spark), by_load("bronze", "loads", LETTERS.schema)
+def test_a_versioned_lake_turns_writes_to_bronze_into_commits(spark):
+    lake, loads = Lake.scratch(spark), by_load("bronze", "loads", LETTERS.schema)
     for load, letter in [("one", "a"), ("two", "b"), ("two", "c")]:
         lake.put_partition(loads, load, letters(spark, letter))
     assert rows_of(lake.read(loads)) == [("a", "one"), ("c", "two")]
@@ -144,3 +145,13 @@ def test_a_versioned_lakehouse_turns_writes_to_bronze_into_commits(spark):
     assert rows_of(lake.refresh(LETTERS, letters(spark, "b"))) == [("b",)]
     assert content(VersionedTable(lake, LETTERS), 1) == ["a"]
     assert [str(found) for found in lake.tables("bronze")] == ["bronze.letters", "bronze.loads"]
+
+
+def test_expiry_forgets_the_deletes_that_it_folds_away(versioned, capsys):
+    versioned.delete_where(is_a())
+    assert versioned.snapshot_before_last() == 1
+    versioned.expire_snapshots(versioned.last_commit_time())
+    versioned.read().explain()
+    assert "Join" not in capsys.readouterr().out and content(versioned) == [None, "b"]
+    with pytest.raises(UnknownSnapshotError):
+        versioned.snapshot_before_last()

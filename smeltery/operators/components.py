@@ -9,7 +9,7 @@ id would take n. See Bögeholz, Brand and Todor, "In-database connected componen
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from smeltery.session import materialize
+from smeltery.session import compact, materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -17,30 +17,34 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     A component is named after its least node.
     """
-    edges = _stored_edges(edges.toDF("left", "right"))
-    passes = []
-    while not passes or not edges.isEmpty():
+    edges = materialize(_distinct_edges(edges.toDF("left", "right")), "edges")
+    passes, count = [], edges.count()
+    most_nodes = 2 * count
+    while count or not passes:
         leaders = _choose_leaders(edges, seed=len(passes))
-        passes.append(leaders)
-        edges = _stored_edges(_follow(_follow(edges, "left", leaders), "right", leaders))
+        passes.append(leaders := materialize(compact(leaders, 2 * count), "leaders"))
+        redrawn = _distinct_edges(_follow(_follow(edges, "left", leaders), "right", leaders))
+        edges = materialize(compact(redrawn, count), "edges")
+        count = edges.count()
 
     # Later passes are smaller, so resolving them first keeps the work linear in the nodes.
     labels = passes.pop()
     while passes:
         labels = _follow(passes.pop(), "leader", labels)
-    labels = materialize(labels, "component-labels")
+    labels = materialize(compact(labels, most_nodes), "component-labels")
     components = labels.groupBy("leader").agg(
         F.min("node").alias("component"), F.count("*").alias("size")
     )
-    return labels.join(materialize(components, "components"), "leader").drop("leader")
+    components = materialize(compact(components, most_nodes), "components")
+    return labels.join(components, "leader").drop("leader")
 
 
-def _stored_edges(edges: DataFrame) -> DataFrame:
-    """Each edge once and without loops, cut off from the lineage of earlier passes."""
+def _distinct_edges(edges: DataFrame) -> DataFrame:
+    """Each edge once and without loops."""
     ordered = edges.select(
         F.least("left", "right").alias("left"), F.greatest("left", "right").alias("right")
     )
-    return materialize(ordered.where(F.col("left") != F.col("right")).distinct(), "edges")
+    return ordered.where(F.col("left") != F.col("right")).distinct()
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
@@ -51,8 +55,7 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
         F.explode(F.array("left", "right")).alias("node"),
         F.least(lot("left"), lot("right")).alias("offer"),
     )
-    leaders = offers.groupBy("node").agg(F.min_by("offer.node", "offer.hash").alias("leader"))
-    return materialize(leaders, "leaders")
+    return offers.groupBy("node").agg(F.min_by("offer.node", "offer.hash").alias("leader"))
 
 
 def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:

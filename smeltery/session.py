@@ -15,6 +15,8 @@ from pyspark.sql.types import StructType
 
 T = TypeVar("T")
 
+NARROW_ROWS_PER_TASK = 500_000
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -113,6 +115,14 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
 
 
+def compact(rows: DataFrame, at_most_rows: int) -> DataFrame:
+    """Give narrow rows no more tasks, and so no more files, than the cores and their number need.
+
+    That pays in loops over a table far smaller than the input for which shuffles are sized.
+    """
+    return rows.coalesce(max(core_count(rows.sparkSession), at_most_rows // NARROW_ROWS_PER_TASK))
+
+
 def in_parallel(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent Spark actions at once, so that a small one does not leave the cluster idle.
 

@@ -96,8 +96,10 @@ class ScriptRunner:
         statement = Statement.parse(self._spark, text)
         for mention in sorted(statement.sources, key=lambda source: -source.start):
             if (rows := self._rows_beyond_catalog(mention)) is not None:
-                alias = "" if mention.has_alias else f" AS `{mention.name[-1]}`"
-                text = text[: mention.start] + _view(rows, cleanup) + alias + text[mention.end :]
+                before, after = text[: mention.start], text[mention.end :]
+                if not (mention.has_alias or before.upper().split()[-1].endswith("TABLE")):
+                    after = f" AS `{mention.name[-1]}`{after}"
+                text = f"{before} {_view(rows, cleanup)}{after}"
         return statement if text == statement.text else Statement.parse(self._spark, text)
 
     def _rows_beyond_catalog(self, mention: Mention) -> DataFrame | None:

@@ -106,8 +106,9 @@ SALES_BY_CITY_SQL = f"""
 
 def last_city_by_category(spark: SparkSession, input_dir: str) -> DataFrame:
     """The city that comes last in the alphabet in each category, which is all ``top_city`` says."""
-    # The maximum of a text column needs a sort, so it is taken over the distinct cities.
-    cities = _sheet_orders(spark, input_dir).select("category", "city").distinct()
+    # The maximum of a text column needs a sort, so it is taken over the distinct cities. Unless
+    # their count is used, the optimizer drops that step as redundant.
+    cities = _sheet_orders(spark, input_dir).groupBy("category", "city").count().where("count > 0")
     return cities.groupBy("category").agg(F.max("city").alias("top_city"))
 
 

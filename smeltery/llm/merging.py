@@ -3,13 +3,19 @@
 All sequences lie in one ragged array. In each step, every sequence finds its pair of lowest rank
 and merges each occurrence of it, and those with nothing left to merge leave the array. The number
 of steps therefore depends on the longest sequence, not on how many there are.
+
+For the same reason, a freak sequence of many thousand letters would take quadratic time. It gets
+the same merges, in the same order, from a heap.
 """
 
+import heapq
+
 import numpy as np
 
 from smeltery.llm.arrays import Ragged, find_sorted, offsets_of, run_heads, slices_by_size
 
 _STEP_SYMBOLS = 2**17
+_LONGEST_IN_STEP = 2**12
 
 
 class Merger:
@@ -32,12 +38,15 @@ class Merger:
         survivors = np.full(len(sequences.values), -1, np.int32)
         for rows in slices_by_size(sequences.lengths, _STEP_SYMBOLS):
             self._merge_into(survivors[sequences.offsets[rows.start] :], sequences.rows(rows))
+        for row in np.flatnonzero(sequences.lengths > _LONGEST_IN_STEP):
+            Ragged(survivors, sequences.offsets).row(row)[:] = self._merge_one(sequences.row(row))
         return Ragged(survivors, sequences.offsets).where(survivors >= 0)
 
     def _merge_into(self, survivors: np.ndarray, sequences: Ragged) -> None:
         """Put each surviving symbol where its first byte stood."""
-        symbols, lengths = sequences.values.copy(), sequences.lengths
-        slots = np.arange(len(symbols))
+        in_step = sequences.lengths <= _LONGEST_IN_STEP
+        slots = np.flatnonzero(np.repeat(in_step, sequences.lengths))
+        symbols, lengths = sequences.values[slots], sequences.lengths[in_step]
         while len(symbols):
             lengths = lengths[lengths > 0]
             offsets = offsets_of(lengths)
@@ -52,6 +61,31 @@ class Merger:
             alive[at + 1] = False
             symbols, slots, lengths = symbols[alive], slots[alive], Ragged(alive, offsets).sums()
 
+    def _merge_one(self, sequence: np.ndarray) -> list[int]:
+        """The surviving symbols of one sequence, with -1 where one was merged away."""
+        rank_of = dict(zip(self._pairs.tolist(), self._ranks.tolist()))
+        symbols, queue = [*sequence.tolist(), -1], []
+        before, after = list(range(-1, len(sequence))), list(range(1, len(symbols) + 1))
+
+        def rank_at(at: int) -> int | None:
+            return rank_of.get(symbols[at] << 32 | symbols[after[at]]) if symbols[at] >= 0 else None
+
+        def offer(at: int) -> None:
+            if (rank := rank_at(at)) is not None:
+                heapq.heappush(queue, (rank, at))
+
+        for at in range(len(sequence)):
+            offer(at)
+        while queue:
+            rank, at = heapq.heappop(queue)
+            if rank == rank_at(at):
+                gone = after[at]
+                symbols[at], symbols[gone] = int(self._merged[rank]), -1
+                after[at], before[after[gone]] = after[gone], at
+                offer(before[at])
+                offer(at)
+        return symbols[:-1]
+
 
 def _pair_keys(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return left.astype(np.int64) << 32 | right

@@ -25,6 +25,7 @@ TRICKY = [
     "ΟΔΟΣ Σ İstanbul ǅ é Å ́x ﬁ Å 각",
     "two  spaces    x à b ß c\x1c\x1f\x85 \n \n end ",
     "".join(random.Random(1).choices("abcdeinst", k=4000)),
+    "".join(random.Random(2).choices("aaabcdeinsté", k=60_000)) + " " + "z" * 9001,
 ]
 TEXTS = [*TRICKY, *patchwork(seed=1, count=30)]
 

@@ -2,8 +2,12 @@
 
 A query runs its operator with the usual parameters over a whole input table, and condenses long
 results, such as texts and token ids, into counts and SHA-256 digests.
+
+Where SQL can state a result, ``NAME_SQL`` does so for DuckDB, over views named after the inputs.
 """
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +26,19 @@ from smeltery.sources.inputs import read_as_stored
 
 CONTEXT_TOKENS = 2048
 
+_LOWER_ASCII = f"translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}')"
+_NOT_SPACE = r"'[^\x20\x09-\x0D]+'"
+_ALPHANUMERIC = r"'[^\x00-\x2F\x3A-\x60\x7B-\x7F]+'"
+
+
+def _windows(rows: str, size: int | str, count: str) -> str:
+    """``count`` runs of each row's ``words``, with the ``start`` and the ``text`` of each."""
+    return f"""(
+        SELECT * EXCLUDE words, unnest(range({count})) AS start,
+            unnest([array_to_string(words[i + 1 : i + {size}], ' ') FOR i IN range({count})])
+                AS text
+        FROM {rows})"""
+
 
 def line_deduplication(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each document without the runs of lines that came earlier, and which lines those were."""
@@ -70,6 +87,25 @@ def benchmark_contamination(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+BENCHMARK_CONTAMINATION_SQL = f"""
+    WITH docs AS (
+        SELECT doc_id, regexp_extract_all({_LOWER_ASCII}, {_ALPHANUMERIC}) AS words FROM documents),
+    items AS (
+        SELECT CAST(item_id AS VARCHAR) AS item,
+            regexp_extract_all({_LOWER_ASCII}, {_ALPHANUMERIC}) AS words, least(len(words), 13) AS n
+        FROM benchmark WHERE n > 0),
+    sized AS (SELECT *, unnest((SELECT list(DISTINCT n) FROM items)) AS n FROM docs),
+    hits AS (
+        SELECT doc_id, item, unnest(range(seen.start, seen.start + n)) AS word
+        FROM {_windows("sized", "n", "len(words) - n + 1")} seen
+        JOIN {_windows("items", "n", "len(words) - n + 1")} USING (text, n))
+    SELECT doc_id, n_words, count(DISTINCT word) AS n_hit, count(DISTINCT item) AS n_items,
+        sha256(coalesce(string_agg(DISTINCT item, ',' ORDER BY item), '')) AS items_sha256,
+        n_hit > 0 AND 20 * n_hit >= n_words AS contaminated
+    FROM (SELECT doc_id, len(words) AS n_words FROM docs) LEFT JOIN hits USING (doc_id)
+    GROUP BY doc_id, n_words"""
+
+
 def substring_deduplication(spark: SparkSession, input_dir: str) -> DataFrame:
     """The words that are left of each document when later copies of 20 words are cut out."""
     text = F.coalesce("text", F.lit(""))
@@ -79,6 +115,22 @@ def substring_deduplication(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+SUBSTRING_DEDUPLICATION_SQL = f"""
+    WITH docs AS (SELECT doc_id, regexp_extract_all(text, {_NOT_SPACE}) AS words FROM documents),
+    copies AS (
+        FROM {_windows("docs", 20, "len(words) - 19")}
+        QUALIFY row_number() OVER (PARTITION BY text ORDER BY doc_id, start) > 1),
+    removed AS (
+        SELECT DISTINCT doc_id, unnest(range(start, start + 20)) AS start, true AS goes FROM copies)
+    SELECT doc_id, count(text) AS n_words, count(goes) AS n_removed,
+        sha256(coalesce(string_agg(text, ' ' ORDER BY start) FILTER (goes IS NULL), ''))
+            AS kept_sha256
+    FROM (SELECT doc_id FROM docs)
+    LEFT JOIN {_windows("docs", 1, "len(words)")} USING (doc_id)
+    LEFT JOIN removed USING (doc_id, start)
+    GROUP BY doc_id"""
+
+
 def bpe_round_trip(spark: SparkSession, input_dir: str) -> DataFrame:
     """Digests of each document's token ids and of the text that they decode to."""
     ids = F.array_join(F.col("ids").cast("array<string>"), " ")
@@ -101,6 +153,26 @@ def near_duplicates(spark: SparkSession, input_dir: str) -> DataFrame:
     return find_near_duplicates(_documents(spark, input_dir), shingle_words=4).drop("text")
 
 
+NEAR_DUPLICATES_SQL = f"""
+    WITH RECURSIVE docs AS (
+        SELECT doc_id, regexp_extract_all({_LOWER_ASCII}, {_NOT_SPACE}) AS words FROM documents),
+    sets AS (
+        SELECT doc_id, text, count(*) OVER (PARTITION BY doc_id) AS size
+        FROM {_windows("docs", 4, "greatest(len(words) - 3, sign(len(words)))")}
+        GROUP BY doc_id, text),
+    links AS (
+        SELECT a.doc_id, b.doc_id AS other FROM sets a JOIN sets b USING (text)
+        GROUP BY a.doc_id, b.doc_id, a.size, b.size
+        HAVING 100 * count(*) >= 80 * (a.size + b.size - count(*))),
+    reached(origin, doc_id) AS (
+        SELECT doc_id, doc_id FROM docs
+        UNION SELECT origin, other FROM reached JOIN links USING (doc_id))
+    SELECT doc_id, coalesce(max(size), 0) AS n_shingles, min(origin) AS component_id,
+        doc_id = component_id AS kept
+    FROM reached LEFT JOIN (SELECT DISTINCT doc_id, size FROM sets) USING (doc_id)
+    GROUP BY doc_id"""
+
+
 def archive_round_trip(spark: SparkSession, input_dir: str) -> DataFrame:
     """Archive the pages in scratch space, and list what reading the archives back finds."""
     folder = scratch_location(spark, "warc")
@@ -108,6 +180,17 @@ def archive_round_trip(spark: SparkSession, input_dir: str) -> DataFrame:
     return resolve_revisits(read_archives(spark, folder))
 
 
+ARCHIVE_ROUND_TRIP_SQL = """
+    SELECT page_id, payload_bytes, payload_digest,
+        if(refers_to IS NULL, 'response', 'revisit') AS record_type, refers_to
+    FROM (
+        SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes,
+            sha256(coalesce(html, '')) AS payload_digest,
+            if(payload_bytes >= 100, nullif(min(page_id) OVER (PARTITION BY html), page_id), NULL)
+                AS refers_to
+        FROM pages)"""
+
+
 def _documents(spark: SparkSession, input_dir: str, *more: str) -> DataFrame:
     return spread(read_as_stored(spark, input_dir, "documents").select("doc_id", "text", *more))
 

@@ -3,6 +3,8 @@
 import hashlib
 from pathlib import Path
 
+import duckdb
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
@@ -10,9 +12,10 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from smeltery.llm import queries
 from smeltery.llm.vocabulary import default_tokenizer_path
+from smeltery.queries import statement_of
 from tests.llm import plain
-from tests.llm.corpora import by_id
-from tests.support.compare import in_order, rows_of
+from tests.llm.corpora import by_id, patchwork
+from tests.support.compare import assert_same_table, in_order, rows_of
 
 SCHEMAS = {
     queries.line_deduplication: "doc_id:bigint,text:string,n_lines:bigint,n_removed:bigint",
@@ -40,6 +43,7 @@ SCHEMAS = {
     ),
     corpus_pipeline.run: "doc_id:bigint,n_tokens:bigint,ids:array<int>",
 }
+STATED = [query for query in SCHEMAS if statement_of(query)]
 
 
 def sha256(data: str | bytes) -> str:
@@ -68,6 +72,20 @@ def no_rows_dir(sample_dir, tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="module")
+def odd_dir(tmp_path_factory) -> str:
+    folder, made_up = tmp_path_factory.mktemp("odd"), patchwork(seed=13, count=90)
+    ids, items = range(len(made_up), 0, -1), [text and text[:150] for text in made_up[::9]]
+    tables = {
+        "documents": {"doc_id": ids, "text": made_up},
+        "pages": {"page_id": ids, "url": made_up, "html": made_up},
+        "benchmark": {"item_id": range(len(items)), "text": items},
+    }
+    for name, columns in tables.items():
+        pq.write_table(pa.table(columns), folder / f"{name}.parquet")
+    return str(folder)
+
+
 @pytest.mark.parametrize("query", SCHEMAS, ids=lambda query: query.__name__)
 def test_empty_tables_give_the_columns_and_no_rows(spark, no_rows_dir, query):
     result = query(spark, no_rows_dir)
@@ -75,6 +93,15 @@ def test_empty_tables_give_the_columns_and_no_rows(spark, no_rows_dir, query):
     assert result.collect() == []
 
 
+@pytest.mark.parametrize("query", STATED, ids=lambda query: query.__name__)
+def test_a_query_returns_what_its_statement_says(spark, odd_dir, query):
+    database = duckdb.connect()
+    for path in Path(odd_dir).iterdir():
+        database.read_parquet(str(path)).create_view(path.stem)
+    expected = database.sql(statement_of(query)).to_arrow_table()
+    assert_same_table(query(spark, odd_dir).toArrow(), expected)
+
+
 def test_suffix_deduplication(spark, sample_dir, texts):
     assert rows_of(queries.suffix_deduplication(spark, sample_dir)) == [
         (doc_id, size := len(texts[doc_id].encode()), size - len(kept), len(spans), sha256(kept))

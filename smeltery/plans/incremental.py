@@ -20,7 +20,13 @@ from smeltery.sources.order_batches import type_order_batches, unreadable_order_
 from smeltery.sources.payloads import parse_pages
 from smeltery.sources.workbooks import decode_workbooks
 from smeltery.tables import declared
-from smeltery.tables.incremental import KeyedTable, RecordTable, TotalsTable, batched_table
+from smeltery.tables.incremental import (
+    KeyedTable,
+    RecordTable,
+    TotalsTable,
+    append_increment,
+    batched_table,
+)
 from smeltery.tables.lake import Lake
 from smeltery.tables.plain import Table
 
@@ -126,8 +132,8 @@ class LiveSheetKpis:
             decoded = decode_workbooks(uploads)
             in_parallel(
                 uploads.sparkSession,
-                lambda: self.bronze.add(increment, decoded.sheet_rows()),
-                lambda: self.rejected.add(increment, decoded.rejected_files()),
+                lambda: append_increment(self.bronze, increment, decoded.sheet_rows()),
+                lambda: append_increment(self.rejected, increment, decoded.rejected_files()),
             )
         self.silver.merge(increment, sheets.clean_entries(self.bronze.batch_rows(increment)))
         changes = self.silver.changes(increment).where(sheets.is_kept())
@@ -166,8 +172,8 @@ class LiveSilverUsers:
             parsed = parse_pages(pages)
             in_parallel(
                 pages.sparkSession,
-                lambda: self.bronze.add(increment, parsed.users()),
-                lambda: self.rejected.add(increment, parsed.rejected_pages()),
+                lambda: append_increment(self.bronze, increment, parsed.users()),
+                lambda: append_increment(self.rejected, increment, parsed.rejected_pages()),
             )
         fetched = self.bronze.batch_rows(increment)
         self._merge(increment, fetched.withColumn("record_id", F.lit(None)))

@@ -38,6 +38,8 @@ _COMMIT = "snapshot_id bigint, added_rows bigint, deleted_rows bigint"
 class _ScriptLake(Lake):
     """A lake as scripts see it: in a session whose own catalog has the layers without a prefix."""
 
+    creates_managed_tables = True
+
     def __init__(self, lake: PlainLake):
         context = lake.spark.sparkContext
         sessions = lake.spark._jvm.org.apache.spark.sql.classic.SparkSession
@@ -87,9 +89,7 @@ class ScriptRunner:
         if statement.kind.startswith(("Create", "Drop", "Rename", "Add", "Set")):
             self._declare_changed_tables()
         elif table:
-            # The caller's own catalog has listed the table's files, and must list them anew.
-            self._owner.unregister(table)
-            self._owner.ensure(table)
+            self._owner.list_anew(table)
         return result
 
     def _with_history_as_views(self, text: str, cleanup: ExitStack) -> Statement:

@@ -32,6 +32,12 @@ def batched_table(lake: PlainLake, table: Table, schema: StructType | None = Non
     return BatchedTable(lake.spark, location, schema or table.schema, table.partition_by)
 
 
+def append_increment(batches: BatchedTable, increment: str, rows: DataFrame) -> None:
+    """Add rows to a table that only grows, and keep its folders few."""
+    batches.fold_if_many(FOLD_AFTER, lambda newer: newer)
+    batches.add(increment, rows)
+
+
 def _clustered(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Rows for files that each hold one range of the keys, in order."""
     return rows.repartitionByRange(*keys).sortWithinPartitions(*keys)

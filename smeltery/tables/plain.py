@@ -66,6 +66,8 @@ class PlainLake:
     table, but is never replaced unless it has been adopted.
     """
 
+    creates_managed_tables = False
+
     def __init__(self, spark: SparkSession, root: str, prefix: str = ""):
         if set(root) & set("*?[]{}"):
             raise ValueError(f"Spark would read {root} as a pattern, not as one folder")
@@ -184,8 +186,17 @@ class PlainLake:
         name = self.qualified_name(table)
         self._in_catalog.pop(str(table), None)
         if self.spark.catalog.tableExists(name):
-            is_view = self.spark.catalog.getTable(name).tableType == "VIEW"
-            self.spark.sql(f"DROP {'VIEW' if is_view else 'TABLE'} {name}")
+            kind = self.spark.catalog.getTable(name).tableType
+            if kind == "MANAGED" and not self.creates_managed_tables:
+                raise FileExistsError(f"Spark manages {name}, and would delete its files with it")
+            self.spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {name}")
+
+    def list_anew(self, table: Table) -> None:
+        """Let the catalog see the files and partitions that another session has added."""
+        self.ensure(table)
+        self.spark.catalog.refreshTable(self.qualified_name(table))
+        if self._in_catalog[str(table)].partition_by:
+            self.spark.catalog.recoverPartitions(self.qualified_name(table))
 
     def described(self, table: Table) -> dict:
         """What the catalog says of a table; empty if it does not know the name."""

@@ -7,7 +7,6 @@ linear time. Only the members that this leaves out then meet all others, tile by
 """
 
 from collections.abc import Callable, Iterator
-from functools import partial
 from itertools import count, pairwise
 
 import numpy as np
@@ -23,8 +22,10 @@ BLOCK_MEMBERS = 1024
 # A member counts once more towards its block for each so many bytes of payload.
 _MEMBER_BYTES = 4096
 
-# Given all payloads, as 64-bit words, and two arrays of rows, says which pairs are similar.
-Match = Callable[[Ragged, np.ndarray, np.ndarray], np.ndarray]
+# Says which pairs, given as two arrays of rows, are similar.
+PairTest = Callable[[np.ndarray, np.ndarray], np.ndarray]
+# Makes that test for some members' payloads, as rows of 64-bit words.
+Match = Callable[[Ragged], PairTest]
 
 
 def link_similar(members: DataFrame, match: Match, block_members: int = BLOCK_MEMBERS) -> DataFrame:
@@ -67,7 +68,7 @@ def _gather_around_first_block(crowd: DataFrame, match: Match) -> DataFrame:
             tile = batch.slice(start, end - start)
             pivots = np.count_nonzero(tile["side"].to_numpy() == 0)
             if pivots:
-                similar, sides = partial(match, _payloads(tile)), np.arange(len(tile))
+                similar, sides = match(_payloads(tile)), np.arange(len(tile))
                 root = np.bincount(_leaders(np.array([0, pivots]), sides, similar)).argmax()
                 leaders = _leaders(np.array([0, len(tile)]), sides, similar)
                 at_home = tile["side"].to_numpy() == tile["tile"].to_numpy()
@@ -105,7 +106,7 @@ def _tiles_of_outsiders(crowd: DataFrame, block_members: int) -> DataFrame:
 def _link_tiles(tiles: DataFrame, match: Match) -> DataFrame:
     def link(batch: pa.RecordBatch, offsets: np.ndarray) -> Iterator[Arrays]:
         nodes = batch["node"].to_numpy()
-        similar = partial(match, _payloads(batch))
+        similar = match(_payloads(batch))
         leaders = nodes[_leaders(offsets, batch["side"].to_numpy(), similar)]
         yield [nodes[nodes != leaders], leaders[nodes != leaders]]
 
@@ -118,9 +119,7 @@ def _payloads(batch: pa.RecordBatch) -> Ragged:
     return Ragged(payloads.values.view(np.uint64), payloads.offsets // 8)
 
 
-def _leaders(
-    offsets: np.ndarray, sides: np.ndarray, similar: Callable[[np.ndarray, np.ndarray], np.ndarray]
-) -> np.ndarray:
+def _leaders(offsets: np.ndarray, sides: np.ndarray, similar: PairTest) -> np.ndarray:
     """For each row, one row of its cluster within its tile. Rows are in the order of their sides.
 
     All tiles advance together: in each step, one row of each meets the later rows of its tile.

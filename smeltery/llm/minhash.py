@@ -14,14 +14,15 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from smeltery.llm.arrays import Ragged, find_sorted, offsets_of, owners, ranges, run_heads
+from smeltery.llm.arrays import Ragged, covered, find_sorted, offsets_of, owners, ranges, run_heads
 from smeltery.llm.blocks import Arrays, map_blocks
 from smeltery.llm.corpus import DOCUMENT, NO_ID, Corpus, store, with_own_columns
 from smeltery.llm.hashing import hash_windows, mix, random_words
-from smeltery.llm.linking import BLOCK_MEMBERS, link_similar
+from smeltery.llm.linking import BLOCK_MEMBERS, PairTest, link_similar
 from smeltery.llm.words import find_words, hash_words, lower_ascii
 from smeltery.operators.components import connected_components
 
@@ -119,7 +120,7 @@ def _components(corpus: Corpus, shingle_words: int, percent: int, block_members:
     sketches = store(map_blocks(corpus.texts(), sketch, _SKETCHES), "sketches")
     sets = _different_sets(sketches)
 
-    plausible = link_similar(_bucket_members(sets), partial(_are_plausible, percent), block_members)
+    plausible = link_similar(_bucket_members(sets), partial(_by_signature, percent), block_members)
     families = connected_components(plausible).join(sets, "node")
     relatives = families.select("first.*", "component", "node", "signature")
     members = map_blocks(
@@ -127,9 +128,13 @@ def _components(corpus: Corpus, shingle_words: int, percent: int, block_members:
         partial(_with_shingles, shingle_words),
         "group bigint, node bigint, payload binary",
     )
-    linked = connected_components(link_similar(members, partial(_are_near, percent), block_members))
+    confirmed = link_similar(members, partial(_by_full_sets, percent), block_members)
+    return _verdicts(sketches, sets, connected_components(confirmed))
 
-    linked = store(linked.join(sets, "node").select("component", "set_hash", "first"), "linked")
+
+def _verdicts(sketches: DataFrame, sets: DataFrame, components: DataFrame) -> DataFrame:
+    """For each document, the earliest one that its set, or a set linked to that, belongs to."""
+    linked = store(components.join(sets, "node").select("component", "set_hash", "first"), "linked")
     earliest = store(linked.groupBy("component").agg(F.min("first").alias("earliest")), "earliest")
     moved = linked.join(earliest, "component").select("set_hash", "earliest")
     leaders = sets.join(moved, "set_hash", "left").select(
@@ -200,31 +205,39 @@ def _with_shingles(shingle_words: int, column: pa.Array, *others: pa.Array) -> A
     return [family, node, Ragged(payloads, offsets_of(sets.lengths + SIGNATURE_WORDS)).to_binary()]
 
 
-def _are_plausible(
-    percent: int, payloads: Ragged, one: np.ndarray, other: np.ndarray
-) -> np.ndarray:
+def _by_signature(percent: int, payloads: Ragged) -> PairTest:
     threshold, chance = percent / 100, 2.0**-BITS
     agreement = chance + (1 - chance) * threshold
     deviation = (agreement * (1 - agreement) / MINIMA) ** 0.5 / (1 - chance)
     # Near a threshold of 1 the errors are few and whole, which the two extra minima allow for.
     least = threshold - _DEVIATIONS * deviation - 2 / MINIMA
-    signatures = np.lib.stride_tricks.sliding_window_view(payloads.values, SIGNATURE_WORDS)
-    starts = payloads.offsets
-    return estimate_similarity(signatures[starts[one]], signatures[starts[other]]) >= least
-
-
-def _are_near(percent: int, payloads: Ragged, one: np.ndarray, other: np.ndarray) -> np.ndarray:
-    """Confirm on the full sets those pairs that their signatures and sizes leave possible."""
-    starts, other_starts = (payloads.offsets[rows] + SIGNATURE_WORDS for rows in (one, other))
-    sizes = payloads.offsets[one + 1] - starts
-    other_sizes = payloads.offsets[other + 1] - other_starts
-    sizes_allow = 100 * np.minimum(sizes, other_sizes) >= percent * np.maximum(sizes, other_sizes)
-    possible = np.flatnonzero(sizes_allow & _are_plausible(percent, payloads, one, other))
-
-    common = np.zeros(len(one), np.int64)
-    for first, last in pairwise([*np.flatnonzero(run_heads(one[possible])), len(possible)]):
-        pairs = possible[first:last]
-        own = payloads.row(one[pairs[0]])[SIGNATURE_WORDS:]
-        theirs = payloads.values[ranges(other_starts[pairs], other_sizes[pairs])]
-        common[pairs] = Ragged(find_sorted(own, theirs) >= 0, offsets_of(other_sizes[pairs])).sums()
-    return 100 * common >= percent * (sizes + other_sizes - common)
+    signatures = payloads.values[payloads.offsets[:-1, None] + np.arange(SIGNATURE_WORDS)]
+    return lambda one, other: estimate_similarity(signatures[one], signatures[other]) >= least
+
+
+def _by_full_sets(percent: int, payloads: Ragged) -> PairTest:
+    """Confirm on the full sets those pairs that their sizes and signatures leave possible."""
+    are_plausible = _by_signature(percent, payloads)
+    starts = payloads.offsets[:-1] + SIGNATURE_WORDS
+    sets = payloads.where(covered(len(payloads.values), starts, payloads.offsets[1:]))
+    # What no other set here has is in no intersection, which settles most pairs of template pages.
+    ordered = np.sort(sets.values)
+    repeated = pa.array(np.unique(ordered[~run_heads(ordered)]))
+    is_shared = pc.is_in(sets.values, repeated).to_numpy(zero_copy_only=False)
+    sizes, shareable = sets.lengths, Ragged(is_shared, sets.offsets).sums()
+
+    def are_near(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+        def suffices(common: np.ndarray) -> np.ndarray:
+            return 100 * common >= percent * (sizes[one] + sizes[other] - common)
+
+        possible = np.flatnonzero(suffices(np.minimum(shareable[one], shareable[other])))
+        possible = possible[are_plausible(one[possible], other[possible])]
+        common = np.zeros(len(one), np.int64)
+        for first, last in pairwise([*np.flatnonzero(run_heads(one[possible])), len(possible)]):
+            pairs = possible[first:last]
+            theirs = sets.take(other[pairs])
+            is_common = find_sorted(sets.row(one[pairs[0]]), theirs.values) >= 0
+            common[pairs] = Ragged(is_common, theirs.offsets).sums()
+        return suffices(common)
+
+    return are_near

@@ -34,9 +34,10 @@ MAX_REPEAT_PERCENT = 50
 FENCE = 1.5
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-_MEASURES = f"{' bigint, '.join(COUNTS)} bigint, n_terms bigint, log_perplexity double"
+_MEASURES = f"{' bigint, '.join(COUNTS)} bigint, n_terms bigint, kin bigint, log_perplexity double"
 _SYMBOLS = byte_class(rb"[#*$%&|<>]")
 _REPEAT_WORDS = 3
+_KIN_WORDS = 8
 
 
 def judge_quality(
@@ -76,7 +77,8 @@ def judge_quality(
         F.col("band_lower") - slack, F.col("band_upper") + slack
     )
     banded = join_with_nulls(measured, _bands(measured, fence), ["lang"], "left")
-    return banded.withColumn("kept", ~F.col("base_failed") & in_band).drop("typical", "n_terms")
+    verdicts = banded.withColumn("kept", ~F.col("base_failed") & in_band)
+    return verdicts.drop("typical", "n_terms", "kin")
 
 
 def keep_good_documents(docs: DataFrame, **options) -> DataFrame:
@@ -89,9 +91,14 @@ def keep_good_documents(docs: DataFrame, **options) -> DataFrame:
 
 
 def _bands(measured: DataFrame, fence: float) -> DataFrame:
-    """Each language's band. Its quartiles come from a histogram of all documents, to 0.01 bit."""
+    """Each language's band. Its quartiles come from a histogram of all documents, to 0.01 bit.
+
+    Copies and near copies enter it together, as their mean. Otherwise one much-copied text would
+    become its language's whole band.
+    """
+    mean = F.round(F.avg(F.round(100 * F.col("log_perplexity")))) / 100
     passing = measured.where(~F.col("base_failed"))
-    bins = passing.groupBy("lang", F.round("log_perplexity", 2).alias("bits")).count()
+    bins = passing.groupBy("lang", "kin").agg(mean.alias("bits")).groupBy("lang", "bits").count()
     language = Window.partitionBy("lang")
     share = F.sum("count").over(language.orderBy("bits")) / F.sum("count").over(language)
     lower, typical, upper = (
@@ -112,6 +119,7 @@ def _bands(measured: DataFrame, fence: float) -> DataFrame:
 def _measure(column: pa.Array, bits: np.ndarray) -> Arrays:
     texts = Ragged.of_bytes(column)
     words = find_words(texts)
+    hashes = hash_words(texts, words)
     spaces = texts.lengths - words.per_row(words.ends - words.starts)
     # The end of a text is predicted too, and counts as a term.
     terms = find_words(texts, ALPHANUMERIC).counts + 1
@@ -120,8 +128,9 @@ def _measure(column: pa.Array, bits: np.ndarray) -> Arrays:
         count_characters(texts, texts.offsets[:-1], texts.offsets[1:]) - spaces,
         texts.where(classify(texts, _SYMBOLS)).lengths,
         _duplicate_lines(texts, words),
-        _repeated_words(texts, words),
+        _repeated_words(hashes, words),
         terms,
+        _kin(hashes, words),
         bits / terms,
     ]
 
@@ -141,9 +150,18 @@ def _duplicate_lines(texts: Ragged, words: Spans) -> np.ndarray:
     return lines.per_row(is_duplicate)
 
 
-def _repeated_words(texts: Ragged, words: Spans) -> np.ndarray:
+def _repeated_words(word_hashes: np.ndarray, words: Spans) -> np.ndarray:
     windows = window_starts(words.offsets, _REPEAT_WORDS)
-    hashes = hash_windows(hash_words(texts, words), _REPEAT_WORDS)[windows.values]
+    hashes = hash_windows(word_hashes, _REPEAT_WORDS)[windows.values]
     kinds = _kinds_within_rows(hashes, owners(windows.lengths))
     starts = windows.values[np.bincount(kinds)[kinds] > 1]
     return words.per_row(covered(len(words.starts), starts, starts + _REPEAT_WORDS))
+
+
+def _kin(word_hashes: np.ndarray, words: Spans) -> np.ndarray:
+    """The least hash of each text's word windows, which most of its near copies have too."""
+    windows = window_starts(words.offsets, _KIN_WORDS)
+    hashes = hash_windows(word_hashes, _KIN_WORDS)[windows.values].view(np.int64)
+    kin, has_window = np.zeros(len(windows), np.int64), windows.lengths > 0
+    kin[has_window] = np.minimum.reduceat(hashes, windows.offsets[:-1][has_window])
+    return kin

@@ -99,3 +99,12 @@ def test_each_language_rejects_what_lies_above_or_below_its_band(spark):
     docs = documents(spark, rows + odd, f"{DOCUMENTS}, kept string")
     kept = keep_good_documents(docs, model=model)
     assert Counter(map(tuple, kept.collect())) == Counter(rows[: len(good)] + odd)
+
+
+def test_a_mass_of_near_copies_does_not_push_other_documents_out_of_the_band(spark):
+    rng = random.Random(14)
+    template, good = prose(rng, 200), [prose(rng, 200) for _ in range(60)]
+    texts = good + [f"{template} {prose(rng, 2)}" for _ in range(400)]
+    docs = documents(spark, [(n, text, "one") for n, text in enumerate(texts)], DOCUMENTS)
+    verdicts = by_id(judge_quality(docs), "kept")
+    assert all(verdicts[number][0] for number in range(len(good)))

@@ -104,5 +104,6 @@ def _knock_out(found: np.ndarray) -> np.ndarray:
     keys = [found[name][rivals] for name in ("start", "variant", "doc", "low", "high")]
     rivals = rivals[np.lexsort(keys)]
     is_first = run_heads(high[rivals], found["low"][rivals])
-    found["standing"][rivals] = np.where(is_first, FIRST, LATER)
+    found["standing"][rivals[is_first & ~run_tails(is_first)]] = FIRST
+    found["standing"][rivals[~is_first]] = LATER
     return found

@@ -39,6 +39,17 @@ def test_each_cover_has_every_difference(period):
     assert {(one - other) % period for one in cover for other in cover} == set(range(period))
 
 
+def test_fingerprints_repeat_only_if_both_halves_do(spark):
+    def fingerprint(_, doc) -> np.ndarray:
+        numbers = doc.to_numpy()
+        return repeats.records(high=numbers % 2, low=np.minimum(numbers, 3), doc=numbers)
+
+    rows = documents(spark, [("x", number) for number in range(6)], "text string, doc bigint")
+    for with_first, expected in [(True, [3, 5]), (False, [5])]:
+        found = repeats.find_repeats(rows, fingerprint, 6, with_first=with_first)
+        assert sorted(row.doc for row in found.collect()) == expected
+
+
 @pytest.mark.parametrize("size, shard_bytes", [(200, 2000), (13, 2**20)])
 def test_repeated_bytes_equal_a_count_of_all_windows(spark, size, shard_bytes):
     unique = prose(random.Random(5), 200, "b c d f g h j")

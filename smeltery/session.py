@@ -29,6 +29,9 @@ def build_session(
             "spark.sql.session.timeZone": "UTC",
             # Recording a call site for every column expression makes plans slow to build.
             "spark.python.sql.dataFrameDebugging.enabled": "false",
+            # The jobs run many small plans, so generated code is kept, and shared between sessions.
+            "spark.sql.codegen.cache.maxEntries": "5000",
+            "spark.sql.artifact.isolation.enabled": "false",
             **(settings or {}),
         }
     )

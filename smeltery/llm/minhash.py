@@ -1,8 +1,8 @@
 """Near-duplicate detection with b-bit MinHash.
 
-1. Each document gets 128 minima of its word shingles. They are hashed in bands, and their lowest
-   four bits are packed into a signature of 64 bytes. Documents with equal sets go on as one.
-2. Documents that share a band are candidates. Counting the bits in which their signatures differ,
+1. Each document gets 192 minima of its word shingles. They are hashed in bands, and their lowest
+   four bits are packed into a signature of 96 bytes. Documents with equal sets go on as one.
+2. Documents that share bands are candidates. Counting the bits in which their signatures differ,
    corrected for chance agreement, estimates their similarity, and plausible ones form *families*.
 3. Only members of families have their shingle sets shuffled, once, to confirm links exactly.
 
@@ -11,11 +11,12 @@ See Li and König, "b-bit minwise hashing", 2010.
 
 from functools import partial
 from itertools import pairwise
+from math import comb
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from smeltery.llm.arrays import Ragged, covered, find_sorted, offsets_of, owners, ranges, run_heads
@@ -29,12 +30,14 @@ from smeltery.operators.components import connected_components
 SHINGLE_WORDS = 5
 MIN_PERCENT = 80
 
-MINIMA = 128
+MINIMA = 192
 BITS = 4
 SIGNATURE_WORDS = MINIMA * BITS // 64
 
-# Bands are as long as they can be while a pair at the threshold misses all of them this rarely.
+# Bands are as long as they can be while a pair at the threshold only this rarely fails to share
+# more than the spare ones.
 _MISS_CHANCE = 1e-7
+_SPARE_BANDS = 3
 # An estimate may fall so many standard deviations short of the threshold and still be confirmed.
 _DEVIATIONS = 6
 _SKETCHES = (
@@ -152,8 +155,13 @@ def _verdicts(sketches: DataFrame, sets: DataFrame, components: DataFrame) -> Da
 
 def _band_rows(threshold: float) -> int:
     """The number of minima in a band."""
-    safe = (r for r in (16, 8, 4, 2) if (1 - threshold**r) ** (MINIMA // r) <= _MISS_CHANCE)
-    return next(safe, 1)
+
+    def miss_chance(rows: int) -> float:
+        bands, agree = MINIMA // rows, threshold**rows
+        too_few = range(_SPARE_BANDS + 1)
+        return sum(comb(bands, n) * agree**n * (1 - agree) ** (bands - n) for n in too_few)
+
+    return next((rows for rows in (16, 8, 6, 4, 3, 2) if miss_chance(rows) <= _MISS_CHANCE), 1)
 
 
 def _sketch(
@@ -189,11 +197,18 @@ def _different_sets(sketches: DataFrame) -> DataFrame:
 
 
 def _bucket_members(sets: DataFrame) -> DataFrame:
-    """The sets that share a band, grouped by it. Signatures join only once the rest has gone."""
+    """The sets that share a band, grouped by it. Signatures join only once the rest has gone.
+
+    Each set leaves out its most crowded bands, which boilerplate makes. Two sets that share more
+    bands than these spare ones still meet, in the rarest band that they share.
+    """
     bands = sets.select(F.explode("bands").alias("group"), "node")
     shared = store(bands.groupBy("group").count().where(F.col("count") > 1), "shared-bands")
     signatures = sets.select("node", F.col("signature").alias("payload"))
-    return bands.join(shared, "group", "left_semi").join(signatures, "node")
+    crowding = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), "group"))
+    ranked = bands.join(shared, "group").withColumn("crowding", crowding)
+    members = ranked.where(F.col("crowding") > _SPARE_BANDS).select("group", "node")
+    return members.join(signatures, "node")
 
 
 def _with_shingles(shingle_words: int, column: pa.Array, *others: pa.Array) -> Arrays:

@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from smeltery.llm import minhash
 from smeltery.llm.minhash import (
     drop_near_duplicates,
     estimate_similarity,
@@ -41,6 +42,22 @@ def test_groups_equal_those_of_all_pairs(spark, block_members):
     assert by_id(found, "n_shingles", "component_id", "kept") == groups_of(texts, 4)
 
 
+def test_boilerplate_crowds_no_bucket_and_hides_no_pair(spark, monkeypatch):
+    rng, largest, link_similar = random.Random(15), [], minhash.link_similar
+    footer = prose(rng, 40)
+    texts = [f"{prose(rng, 70)} {footer}" for _ in range(1500)]
+    texts += [edited(rng, text, 2) for text in texts[:100]]
+
+    def note_largest_group(members, *others):
+        largest.append(max(row["count"] for row in members.groupBy("group").count().collect()))
+        return link_similar(members, *others)
+
+    monkeypatch.setattr(minhash, "link_similar", note_largest_group)
+    found = by_id(find_near_duplicates(documents(spark, enumerate(texts))), "component_id")
+    assert found == {number: (number % 1500,) for number in range(1600)}
+    assert max(largest) < 30
+
+
 @pytest.mark.parametrize("common", [0, 100, 180])
 def test_the_corrected_estimate_is_unbiased(common):
     def signatures(side: str) -> np.ndarray:

@@ -1,6 +1,7 @@
 """The corpus queries and the pipeline, on the sample tables and on empty ones."""
 
 import hashlib
+import shutil
 from pathlib import Path
 
 import duckdb
@@ -157,15 +158,26 @@ def test_archive_round_trip(spark, sample_dir):
     assert rows_of(queries.archive_round_trip(spark, sample_dir)) == in_order(expected.elements())
 
 
-def test_the_pipeline_equals_its_stages_done_plainly(spark, sample_dir, texts, library):
-    verdicts = by_id(queries.quality_verdicts(spark, sample_dir), "kept")
+def test_the_pipeline_equals_its_stages_done_plainly(spark, sample_dir, tmp_path, library):
+    # Made-up copies without line ends get past the line stage, which leaves some work for the next.
+    docs = pq.read_table(Path(sample_dir, "documents.parquet"))
+    unwrapped = [
+        row | {"doc_id": 10**9 + row["doc_id"], "text": row["text"].replace("\n", " ")}
+        for row in docs[:20].to_pylist()
+    ]
+    docs = pa.concat_tables([docs, pa.Table.from_pylist(unwrapped, docs.schema)])
+    pq.write_table(docs, tmp_path / "documents.parquet")
+    shutil.copy(Path(sample_dir, "benchmark.parquet"), tmp_path)
+    texts = dict(table(str(tmp_path), "documents", "doc_id", "text"))
+
+    verdicts = by_id(queries.quality_verdicts(spark, str(tmp_path)), "kept")
     good = {doc_id: text for doc_id, text in texts.items() if verdicts[doc_id][0]}
     fresh = {doc_id: text for doc_id, (text, *_) in plain.lines_left(good, 1, 50).items() if text}
     first = {i: fresh[i] for i, (*_, kept) in plain.groups_of(fresh, 5).items() if kept}
     found = plain.contamination(first, table(sample_dir, "benchmark", "item_id", "text"))
     clean = {i: first[i] for i, (*_, contaminated) in found.items() if not contaminated}
     assert len(texts) > len(good) > len(fresh) > len(first) > len(clean) > len(texts) / 2
-    assert by_id(corpus_pipeline.run(spark, sample_dir), "ids") == {
+    assert by_id(corpus_pipeline.run(spark, str(tmp_path)), "ids") == {
         i: (library.encode(text, add_special_tokens=False).ids,) for i, text in clean.items()
     }
 

@@ -88,7 +88,7 @@ class ScriptRunner:
             result = self._spark.sql(statement.text)
         if statement.kind.startswith(("Create", "Drop", "Rename", "Add", "Set")):
             self._declare_changed_tables()
-        elif table:
+        elif table and table in self._lake.tables(table.layer):
             self._owner.list_anew(table)
         return result
 

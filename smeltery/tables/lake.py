@@ -45,6 +45,11 @@ class Lake(PlainLake):
             return versioned.read().drop("row_id")
         return super().refresh(table, rows)
 
+    def replace(self, table: Table, rows: DataFrame) -> DataFrame:
+        if self.declaration(table) and self.history(table):
+            raise ValueError(f"replacing {table} would end its history; refresh or drop it")
+        return super().replace(table, rows)
+
     def put_partition(self, table: Table, value: str, rows: DataFrame) -> None:
         if versioned := self.history(table):
             rows = rows.withColumn(table.partition_by, F.lit(value))

@@ -143,10 +143,11 @@ class PlainLake:
         """What a table held before it was refreshed or dropped, for its owner to remove."""
         if not self._notes(table):
             return []
-        declared, home = self.declaration(table), f"{table.layer}/{table.name}"
-        in_use = declared and declared.folder
+        # A renamed table still lies in the folder of its old name.
+        declared = (self.declaration(other) for other in self.tables(table.layer))
+        in_use, home = {d.folder for d in declared if d}, f"{table.layer}/{table.name}"
         folders = (f"{home}/{name}" for name in self.files.names(self.location(home)))
-        return [self.location(folder) for folder in folders if in_use not in (folder, home)]
+        return [self.location(folder) for folder in folders if in_use.isdisjoint({folder, home})]
 
     def read(self, table: Table) -> DataFrame:
         self.ensure(table)

@@ -117,6 +117,12 @@ def test_a_dropped_table_stays_dropped_and_can_be_created_again(run, lake, layer
     assert rows_of(lake.read(Table(layer, "orders"))) == [(2,), (3,)]
 
 
+def test_a_renamed_table_keeps_its_rows_and_its_files(run, lake):
+    run("ALTER TABLE silver.orders RENAME TO silver.sales")
+    assert [(t.name, lake.read(t).count()) for t in lake.tables("silver")] == [("sales", 10)]
+    assert lake.obsolete_folders(Table("silver", "orders")) == []
+
+
 def test_a_statement_that_fails_changes_nothing(run, lake):
     runner = ScriptRunner(lake)
     for name in ("bronze.orders", "silver.orders"):

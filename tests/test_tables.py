@@ -117,6 +117,13 @@ class TestPlainLake:
         lake.adopt(PLAIN)
         assert rows_of(lake.refresh(PLAIN, things((2, "b")))) == [(2, "b")]
 
+    def test_a_table_that_spark_manages_is_never_dropped_with_its_files(self, lake, things):
+        lake.ensure_layer("bronze")
+        things((1, "a")).write.saveAsTable(lake.qualified_name(PLAIN))
+        with pytest.raises(FileExistsError, match="Spark manages"):
+            lake.unregister(PLAIN)
+        assert rows_of(lake.read(PLAIN)) == [(1, "a")]
+
     def test_a_root_that_spark_could_write_but_not_read_is_refused(self, spark, tmp_path):
         with pytest.raises(ValueError, match="as a pattern"):
             Lake(spark, str(tmp_path / "{my} lake"))

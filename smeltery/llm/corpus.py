@@ -33,6 +33,14 @@ def store(rows: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(location)
 
 
+def shuffled(findings: DataFrame) -> DataFrame:
+    """Rows about documents, marked never to be broadcast.
+
+    They grow with the corpus, and Spark would judge them by their files, which compress tenfold.
+    """
+    return findings.hint("merge")
+
+
 def with_own_columns(docs: DataFrame, operator: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The rows and texts that ``operator`` leaves, with the other columns just as they were.
 
@@ -70,14 +78,15 @@ class Corpus:
 
     def texts_with(self, findings: DataFrame) -> DataFrame:
         """``texts()`` of the documents that have findings, followed by those."""
-        return self.texts().join(findings, DOCUMENT).select("text", *findings.columns)
+        return self.texts().join(shuffled(findings), DOCUMENT).select("text", *findings.columns)
 
     def attach(self, findings: DataFrame) -> DataFrame:
         """All rows, with the columns of their document's findings added or replaced, or nulls."""
         found = f"_{unique_name()}"
         names = [name for name in findings.columns if name not in DOCUMENT]
         matches = [key == F.col(found)[name] for name, key in self._key.items()]
-        joined = self.docs.join(findings.select(F.struct("*").alias(found)), matches, "left")
+        packed = shuffled(findings.select(F.struct("*").alias(found)))
+        joined = self.docs.join(packed, matches, "left")
         return joined.withColumns({name: F.col(found)[name] for name in names}).drop(found)
 
     def rewrite(

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from smeltery.llm.arrays import Ragged, Spans, covered, owners
 from smeltery.llm.blocks import Arrays
-from smeltery.llm.corpus import store
+from smeltery.llm.corpus import shuffled, store
 from smeltery.llm.hashing import hash_pairs, hash_windows, mix
 from smeltery.llm.kneser_ney import BROADCAST_ENTRIES, LanguageModel
 from smeltery.llm.words import (
@@ -85,9 +85,9 @@ def keep_good_documents(docs: DataFrame, **options) -> DataFrame:
     """The rows that ``judge_quality`` keeps, unchanged."""
     bad = f"_{unique_name()}"
     verdicts = judge_quality(docs, **options).where(~F.col("kept"))
-    rejected = store(verdicts.select(F.struct("doc_id", "lang", "text_hash").alias(bad)), "rejected")
+    rejected = store(verdicts.select(F.struct("doc_id", "lang", "text_hash").alias(bad)), "junk")
     own = F.struct("doc_id", "lang", F.xxhash64("text").alias("text_hash"))
-    return docs.join(rejected, own == F.col(bad), "left_anti")
+    return docs.join(shuffled(rejected), own == F.col(bad), "left_anti")
 
 
 def _bands(measured: DataFrame, fence: float) -> DataFrame:

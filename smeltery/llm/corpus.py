@@ -63,11 +63,8 @@ class Corpus:
 
     def __init__(self, docs: DataFrame):
         doc = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(NO_ID))
-        per_id = docs.groupBy(doc).agg(
-            F.count("*").alias("rows"), F.sum(F.octet_length("text")).alias("bytes")
-        )
-        most_rows, size = per_id.agg(F.max("rows"), F.sum("bytes")).first()
-        self.docs, self.size_in_bytes, self._ids_repeat = docs, size or 0, (most_rows or 0) > 1
+        self.docs = docs
+        self._ids_repeat = docs.groupBy(doc).count().where(F.col("count") > 1).count() > 0
         variant = F.xxhash64("text") if self._ids_repeat else F.lit(0).cast("bigint")
         self._key = {"doc": doc, "variant": variant}
 

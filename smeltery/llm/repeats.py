@@ -1,10 +1,9 @@
 """Which fingerprints occur more than once in a corpus, and where each occurs first.
 
-There is about one fingerprint per word, too many to make a Spark row of each. So they travel as
-packed arrays, one per block of text and bucket of fingerprints. Equal fingerprints meet in a
-knock-out, first inside their block and then in their bucket. Only the earliest goes on, so a
-fingerprint that is everywhere sends one record per block to its bucket, and a task never holds
-more than one record per fingerprint beyond its current batch.
+Equal fingerprints meet in a knock-out, first inside their block of text and then in one sorted
+shuffle. Only the earliest goes on. So a fingerprint that is everywhere sends its task one record
+per block, and that task keeps a single one from batch to batch. Counting the fingerprints and
+joining the counts back would shuffle them all twice.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -13,97 +12,78 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from smeltery.llm.arrays import Ragged, run_heads, run_tails
+from smeltery.llm.arrays import run_heads, run_tails
 from smeltery.llm.blocks import Arrays, map_batches, map_blocks
-from smeltery.llm.hashing import mix
 from smeltery.session import shuffle_width
 
-# A fingerprint of up to 128 bits, the span of a document that it stands for, and its standing.
-RECORD = np.dtype(
-    [
-        ("high", "u8"),
-        ("low", "u8"),
-        ("doc", "i8"),
-        ("variant", "i8"),
-        ("start", "i4"),
-        ("end", "i4"),
-        ("standing", "i1"),
-    ]
-)
 ALONE, FIRST, LATER = range(3)
 SPAN_SCHEMA = "doc bigint, variant bigint, start int, end int"
 
-_BUCKET_RECORDS = 2**18
+_RECORD = "high bigint, low bigint, doc bigint, variant bigint, start int, length int, standing int"
 
 
-def records(**fields: np.ndarray) -> np.ndarray:
-    """Records with the given fields. The others are 0."""
-    packed = np.zeros(len(fields["high"]), RECORD)
-    for name, values in fields.items():
-        packed[name] = values
-    return packed
+def records(
+    high: np.ndarray,
+    doc: np.ndarray,
+    variant: np.ndarray,
+    start: np.ndarray,
+    end: np.ndarray,
+    low: np.ndarray | int = 0,
+    standing: np.ndarray | int = ALONE,
+) -> pa.RecordBatch:
+    """Fingerprints of up to 128 bits, each with the span of a document that it stands for."""
+    columns = np.broadcast_arrays(high, low, doc, variant, start, end - start, standing)
+    names = [field.split()[0] for field in _RECORD.split(",")]
+    return pa.record_batch([column.astype(np.int64) for column in columns], names)
 
 
 def find_repeats(
-    rows: DataFrame, fingerprint: Callable[..., np.ndarray], at_most: int, *, with_first: bool
+    rows: DataFrame, fingerprint: Callable[..., pa.RecordBatch], *, with_first: bool
 ) -> DataFrame:
     """The spans ``(doc, variant, start, end)`` of the records whose fingerprint is repeated.
 
-    ``fingerprint`` makes the records of a block of ``rows``. ``at_most`` bounds their number and
-    only serves to size the buckets. ``with_first`` includes the earliest record of each repeat.
+    ``fingerprint`` makes the records of a block of ``rows``. ``with_first`` includes the earliest
+    record of each repeat.
     """
-    width = shuffle_width(rows.sparkSession)
-    buckets = np.uint64(max(4 * width, at_most // _BUCKET_RECORDS))
-    reported = FIRST if with_first else LATER
-
-    def pack(*columns: pa.Array) -> Arrays:
-        found = _knock_out(fingerprint(*columns))
-        # Those that have lost need to meet nobody, so they are dealt evenly.
-        anywhere = (found["doc"] + found["start"]).view(np.uint64)
-        bucket = mix(np.where(found["standing"] == LATER, anywhere, found["high"])) % buckets
-        order = np.argsort(bucket)
-        heads = np.flatnonzero(run_heads(bucket[order]))
-        parcels = Ragged(found.take(order), np.append(heads, len(found)))
-        return [bucket[order[heads]].view(np.int64), parcels.to_binary()]
-
-    def report(decided: np.ndarray) -> Arrays:
-        decided = decided.compress(decided["standing"] >= reported)
-        return [decided[name].copy() for name in ("doc", "variant", "start", "end")]
-
-    def decide(batches: Iterable[pa.RecordBatch]) -> Iterator[Arrays]:
-        waiting = [np.zeros(0, RECORD)]
+
+    def meet_in_block(*columns: pa.Array) -> Arrays:
+        met = _knock_out(fingerprint(*columns))
+        # Those that have lost need to meet nobody, so they are dealt out by their document.
+        document = np.bitwise_xor(met["doc"], met["variant"])
+        return [np.where(_has_lost(met), document, met["high"]), *met.columns[1:]]
+
+    def report(decided: pa.RecordBatch) -> Arrays:
+        found = decided.filter(decided["standing"].to_numpy() >= (FIRST if with_first else LATER))
+        start = found["start"].to_numpy()
+        return [found["doc"], found["variant"], start, start + found["length"].to_numpy()]
+
+    def meet_in_order(batches: Iterable[pa.RecordBatch]) -> Iterator[Arrays]:
+        undecided = []
         for batch in batches:
-            arrived = Ragged.of_bytes(batch["records"]).values.view(RECORD)
-            has_lost = arrived["standing"] == LATER
-            yield report(arrived.compress(has_lost))
-            waiting.append(arrived.compress(~has_lost))
-            if sum(map(len, waiting[1:])) >= _BUCKET_RECORDS:
-                met = _knock_out(_joined(waiting))
-                in_open_bucket = mix(met["high"]) % buckets == batch["bucket"][-1].as_py()
-                goes_on = in_open_bucket & (met["standing"] != LATER)
-                waiting = [met.compress(goes_on)]
-                yield report(met.compress(~goes_on))
-        yield report(_knock_out(_joined(waiting)))
+            yield report(batch.filter(_has_lost(batch)))
+            met = _knock_out(pa.concat_batches([*undecided, batch.filter(~_has_lost(batch))]))
+            goes_on = (met["high"].to_numpy() == batch["high"][-1].as_py()) & ~_has_lost(met)
+            undecided = [met.filter(goes_on)]
+            yield report(met.filter(~goes_on))
+        yield from map(report, undecided)
 
-    parcels = map_blocks(rows, pack, "bucket bigint, records binary")
-    by_bucket = parcels.repartition(width, "bucket").sortWithinPartitions("bucket")
-    return map_batches(by_bucket, decide, SPAN_SCHEMA)
+    found = map_blocks(rows, meet_in_block, _RECORD)
+    dealt = found.repartition(shuffle_width(rows.sparkSession), "high")
+    return map_batches(dealt.sortWithinPartitions("high"), meet_in_order, SPAN_SCHEMA)
 
 
-def _joined(parts: list[np.ndarray]) -> np.ndarray:
-    """Concatenated as plain bytes, which numpy does far faster than field by field."""
-    return np.concatenate([part.view(np.uint8) for part in parts]).view(RECORD)
+def _has_lost(found: pa.RecordBatch) -> np.ndarray:
+    return found["standing"].to_numpy() == LATER
 
 
-def _knock_out(found: np.ndarray) -> np.ndarray:
+def _knock_out(found: pa.RecordBatch) -> pa.RecordBatch:
     """Mark, among the records of each repeated fingerprint, the first and the later ones."""
-    high = found["high"].copy()
+    high, low, doc, variant, start, _, standing = (column.to_numpy() for column in found.columns)
     order = np.argsort(high)
     heads = run_heads(high[order])
     rivals = order[~(heads & run_tails(heads))]
-    keys = [found[name][rivals] for name in ("start", "variant", "doc", "low", "high")]
-    rivals = rivals[np.lexsort(keys)]
-    is_first = run_heads(high[rivals], found["low"][rivals])
-    found["standing"][rivals[is_first & ~run_tails(is_first)]] = FIRST
-    found["standing"][rivals[~is_first]] = LATER
-    return found
+    rivals = rivals[np.lexsort([key[rivals] for key in (start, variant, doc, low, high)])]
+    is_first, standing = run_heads(high[rivals], low[rivals]), standing.copy()
+    standing[rivals[is_first & ~run_tails(is_first)]] = FIRST
+    standing[rivals[~is_first]] = LATER
+    return pa.record_batch([*found.columns[:-1], standing], found.schema)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 
 from smeltery.llm.arrays import Ragged, Spans, owners, ranges
 from smeltery.llm.blocks import Arrays
-from smeltery.llm.corpus import Corpus, spans_by_document
+from smeltery.llm.corpus import Corpus, spans_by_document, store
 from smeltery.llm.hashing import hash_windows
 from smeltery.llm.repeats import find_repeats, records
 from smeltery.llm.words import byte_spans, find_words, hash_words, without
@@ -48,17 +48,14 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = WINDOW_WORDS)
     if window_words < 1:
         raise ValueError("a window needs at least one word")
     corpus = Corpus(docs)
-    most_words = corpus.size_in_bytes // 2
-    anchors = find_repeats(
-        corpus.texts(), partial(_anchors, window_words), most_words, with_first=True
-    )
-    suspects = corpus.texts_with(spans_by_document(anchors))
-    copies = find_repeats(suspects, partial(_windows, window_words), most_words, with_first=False)
+    anchors = find_repeats(corpus.texts(), partial(_anchors, window_words), with_first=True)
+    suspects = store(corpus.texts_with(spans_by_document(anchors)), "suspects")
+    copies = find_repeats(suspects, partial(_windows, window_words), with_first=False)
     schema = f"text string, n_words bigint, n_removed bigint, removed_spans {Spans.SQL_TYPE}"
     return corpus.rewrite(spans_by_document(copies), _cut, schema)
 
 
-def _anchors(window: int, column: pa.Array, doc: pa.Array, variant: pa.Array) -> np.ndarray:
+def _anchors(window: int, column: pa.Array, doc: pa.Array, variant: pa.Array) -> pa.RecordBatch:
     """A record for each anchor, whose span is the starts of the windows that hold it."""
     # A longer period needs fewer anchors, but shorter ones, which more often repeat by chance.
     period = max(period for period in DIFFERENCE_COVERS if 3 * period <= 2 * window + 1)
@@ -82,7 +79,7 @@ def _anchors(window: int, column: pa.Array, doc: pa.Array, variant: pa.Array) ->
 
 def _windows(
     window: int, column: pa.Array, doc: pa.Array, variant: pa.Array, spans: pa.Array
-) -> np.ndarray:
+) -> pa.RecordBatch:
     """A record for each window that starts inside the spans."""
     texts = Ragged.of_bytes(column)
     words = find_words(texts)

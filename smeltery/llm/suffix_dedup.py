@@ -55,9 +55,7 @@ def remove_repeated_bytes(
         raise ValueError(f"min_bytes and shard_bytes must lie between 1 and {SHARD_BYTES}")
     corpus = Corpus(docs)
     pieces = _pieces_in_bounded_shards(corpus, min_bytes, shard_bytes)
-    copied = find_repeats(
-        pieces.drop("minimizer"), _whole_pieces, _most_pieces(corpus, min_bytes), with_first=True
-    )
+    copied = find_repeats(pieces.drop("minimizer"), _whole_pieces, with_first=True)
     different = pieces.groupBy("minimizer", "bytes").agg(
         (F.count("*") == 1).alias("is_single"),
         *(F.min(column).alias(column) for column in ("doc", "variant", "start")),
@@ -98,19 +96,10 @@ class _Runs:
         return cls(rows[run], starts, ends, least[starts], twice)
 
 
-def _most_pieces(corpus: Corpus, window: int) -> int:
-    return 4 * corpus.size_in_bytes // min(window, _PIECE_WINDOWS)
-
-
 def _pieces_in_bounded_shards(corpus: Corpus, window: int, shard_bytes: int) -> DataFrame:
     """Pieces that hold each window that may be repeated exactly once."""
     seed = window // 3 + 1
-    shared = find_repeats(
-        corpus.texts(),
-        partial(_minimizers, window, seed),
-        _most_pieces(corpus, window),
-        with_first=True,
-    )
+    shared = find_repeats(corpus.texts(), partial(_minimizers, window, seed), with_first=True)
     suspects = corpus.texts_with(spans_by_document(shared))
     pieces = store(map_blocks(suspects, partial(_cut_spans, window, seed), _PIECES), "pieces")
 
@@ -133,7 +122,7 @@ def _crowded(pieces: DataFrame, shard_bytes: int) -> DataFrame:
 
 def _minimizers(
     window: int, seed: int, column: pa.Array, doc: pa.Array, variant: pa.Array
-) -> np.ndarray:
+) -> pa.RecordBatch:
     texts = Ragged.of_bytes(column)
     runs = _Runs.find(texts, window, seed)
     return records(
@@ -176,7 +165,7 @@ def _cut_anew(
 
 def _whole_pieces(
     column: pa.Array, doc: pa.Array, variant: pa.Array, start: pa.Array
-) -> np.ndarray:
+) -> pa.RecordBatch:
     pieces = Ragged.of_bytes(column)
     bounds = pieces.offsets[:-1], pieces.offsets[1:]
     return records(

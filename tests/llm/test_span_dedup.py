@@ -40,13 +40,13 @@ def test_each_cover_has_every_difference(period):
 
 
 def test_fingerprints_repeat_only_if_both_halves_do(spark):
-    def fingerprint(_, doc) -> np.ndarray:
+    def fingerprint(_, doc):
         numbers = doc.to_numpy()
-        return repeats.records(high=numbers % 2, low=np.minimum(numbers, 3), doc=numbers)
+        return repeats.records(numbers % 2, numbers, 0, 0, 1, low=np.minimum(numbers, 3))
 
     rows = documents(spark, [("x", number) for number in range(6)], "text string, doc bigint")
     for with_first, expected in [(True, [3, 5]), (False, [5])]:
-        found = repeats.find_repeats(rows, fingerprint, 6, with_first=with_first)
+        found = repeats.find_repeats(rows, fingerprint, with_first=with_first)
         assert sorted(row.doc for row in found.collect()) == expected
 
 
@@ -61,8 +61,7 @@ def test_repeated_bytes_equal_a_count_of_all_windows(spark, size, shard_bytes):
 
 
 @pytest.mark.parametrize("size", [20, 4])
-def test_repeated_words_equal_a_search_of_all_windows(spark, settings, monkeypatch, size):
-    monkeypatch.setattr(repeats, "_BUCKET_RECORDS", 100)
+def test_repeated_words_equal_a_search_of_all_windows(spark, settings, size):
     settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
     fresh = iter(map(str, range(10**6)))
     shifted = []

@@ -37,6 +37,7 @@ def with_block_columns(
     def in_blocks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             yield from compute_in_blocks(batch.flatten(), compute, struct, block_bytes)
+        _release_memory()
 
     result = f"_{unique_name()}"
     named = [_column(column).alias(f"input_{i}") for i, column in enumerate(inputs)]
@@ -85,6 +86,7 @@ def map_batches(
         for columns in compute(batch for batch in batches if batch.num_rows):
             if len(columns[0]):
                 yield _batch(columns, arrow_schema)
+        _release_memory()
 
     return rows.mapInArrow(as_batches, struct)
 
@@ -125,6 +127,11 @@ def _prepare(spark: SparkSession, schema: str) -> StructType:
     return StructType.fromDDL(schema)
 
 
+def _release_memory() -> None:
+    """Python workers outlive their tasks, and Arrow would keep what one has freed."""
+    pa.default_memory_pool().release_unused()
+
+
 def _column(column: Column | str) -> Column:
     return F.col(column) if isinstance(column, str) else column
 

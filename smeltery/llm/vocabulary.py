@@ -14,8 +14,9 @@ from smeltery.llm.arrays import Ragged, offsets_of
 from smeltery.llm.words import byte_class
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
-# Each different word of a block is tokenized only once, so large blocks pay.
-TOKENIZER_BLOCK_BYTES = 2**23
+# Each different word of a block is tokenized only once, so large blocks pay. One takes about
+# twelve times its size in memory.
+TOKENIZER_BLOCK_BYTES = 2**22
 
 # What a ByteLevel pre-tokenizer matches when the file gives no pattern of its own.
 _BYTE_LEVEL_PATTERN = (

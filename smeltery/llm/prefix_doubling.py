@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from smeltery.llm.blocks import Arrays, map_batches
 from smeltery.llm.corpus import store
 from smeltery.operators.ordered import SLICE, SlicedGroups
+from smeltery.session import compact
 
 _END = -1
 _ENTRIES = "sequence bigint, offset int, shared int, head bigint, name bigint, is_open boolean"
@@ -67,12 +68,13 @@ def _names_by_depth(sequences: DataFrame) -> list[DataFrame]:
         "name",
     )
     along = Window.partitionBy("sequence").orderBy("offset")
-    levels, name_count = [], 0
+    levels, name_count, size = [], 0, sequences.agg(F.sum(F.size("symbols"))).first()[0] or 0
     while True:
         following = F.lead("name", 2 ** len(levels), _END).over(along)
-        levels.append(store(level.withColumn("next", following), "suffix-names"))
+        levels.append(store(compact(level.withColumn("next", following), size), "suffix-names"))
         pairs = levels[-1].select("name", "next").distinct().orderBy("name", "next")
-        names = store(pairs.withColumn("longer", F.monotonically_increasing_id()), "name-pairs")
+        numbered = pairs.withColumn("longer", F.monotonically_increasing_id())
+        names = store(compact(numbered, size), "name-pairs")
         before, name_count = name_count, names.count()
         if name_count == before:
             return levels

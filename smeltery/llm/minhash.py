@@ -6,6 +6,8 @@
    corrected for chance agreement, estimates their similarity, and plausible ones form *families*.
 3. Only members of families have their shingle sets shuffled, once, to confirm links exactly.
 
+Before steps 2 and 3, large groups lose the members that provably have no link (see ``loners``).
+
 See Li and König, "b-bit minwise hashing", 2010.
 """
 
@@ -24,6 +26,7 @@ from smeltery.llm.blocks import Arrays, map_blocks
 from smeltery.llm.corpus import DOCUMENT, NO_ID, Corpus, store, with_own_columns
 from smeltery.llm.hashing import hash_windows, mix, random_words
 from smeltery.llm.linking import BLOCK_MEMBERS, PairTest, link_similar
+from smeltery.llm.loners import without_loners
 from smeltery.llm.words import find_words, hash_words, lower_ascii
 from smeltery.operators.components import connected_components
 
@@ -123,9 +126,16 @@ def _components(corpus: Corpus, shingle_words: int, percent: int, block_members:
     sketches = store(map_blocks(corpus.texts(), sketch, _SKETCHES), "sketches")
     sets = _different_sets(sketches)
 
-    plausible = link_similar(_bucket_members(sets), partial(_by_signature, percent), block_members)
-    families = connected_components(plausible).join(sets, "node")
-    relatives = families.select("first.*", "component", "node", "signature")
+    def candidates(groups: DataFrame) -> DataFrame:
+        shingler = partial(shingle_sets, shingle_words=shingle_words)
+        remaining = without_loners(groups, corpus, sets, shingler, percent, block_members)
+        return remaining.join(sets, "node")
+
+    signature = F.col("signature").alias("payload")
+    buckets = candidates(_bucket_members(sets)).select("group", "node", signature)
+    plausible = link_similar(buckets, partial(_by_signature, percent), block_members)
+    families = connected_components(plausible).withColumnRenamed("component", "group")
+    relatives = candidates(families).select("first.*", "group", "node", "signature")
     members = map_blocks(
         corpus.texts_with(store(relatives, "families")),
         partial(_with_shingles, shingle_words),
@@ -190,25 +200,23 @@ def _different_sets(sketches: DataFrame) -> DataFrame:
         .groupBy("set_hash")
         .agg(
             F.min(F.struct(*DOCUMENT)).alias("first"),
-            *(F.any_value(column).alias(column) for column in ("signature", "bands")),
+            *(F.any_value(column).alias(column) for column in ("n_shingles", "signature", "bands")),
         )
     )
     return store(sets.withColumn("node", F.monotonically_increasing_id()), "sets")
 
 
 def _bucket_members(sets: DataFrame) -> DataFrame:
-    """The sets that share a band, grouped by it. Signatures join only once the rest has gone.
+    """``(group, node)`` for the sets that share a band, grouped by it.
 
     Each set leaves out its most crowded bands, which boilerplate makes. Two sets that share more
     bands than these spare ones still meet, in the rarest band that they share.
     """
     bands = sets.select(F.explode("bands").alias("group"), "node")
     shared = store(bands.groupBy("group").count().where(F.col("count") > 1), "shared-bands")
-    signatures = sets.select("node", F.col("signature").alias("payload"))
     crowding = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), "group"))
     ranked = bands.join(shared, "group").withColumn("crowding", crowding)
-    members = ranked.where(F.col("crowding") > _SPARE_BANDS).select("group", "node")
-    return members.join(signatures, "node")
+    return ranked.where(F.col("crowding") > _SPARE_BANDS).select("group", "node")
 
 
 def _with_shingles(shingle_words: int, column: pa.Array, *others: pa.Array) -> Arrays:

@@ -42,20 +42,44 @@ def test_groups_equal_those_of_all_pairs(spark, block_members):
     assert by_id(found, "n_shingles", "component_id", "kept") == groups_of(texts, 4)
 
 
-def test_boilerplate_crowds_no_bucket_and_hides_no_pair(spark, monkeypatch):
-    rng, largest, link_similar = random.Random(15), [], minhash.link_similar
-    footer = prose(rng, 40)
-    texts = [f"{prose(rng, 70)} {footer}" for _ in range(1500)]
-    texts += [edited(rng, text, 2) for text in texts[:100]]
+@pytest.fixture
+def group_sizes(monkeypatch) -> list[int]:
+    """Fills with the size of every group whose members get compared."""
+    sizes, link_similar = [], minhash.link_similar
 
-    def note_largest_group(members, *others):
-        largest.append(max(row["count"] for row in members.groupBy("group").count().collect()))
+    def note_sizes(members, *others):
+        sizes.extend(row["count"] for row in members.groupBy("group").count().collect())
         return link_similar(members, *others)
 
-    monkeypatch.setattr(minhash, "link_similar", note_largest_group)
+    monkeypatch.setattr(minhash, "link_similar", note_sizes)
+    return sizes
+
+
+def test_boilerplate_crowds_no_bucket_and_hides_no_pair(spark, group_sizes):
+    rng = random.Random(15)
+    footer = prose(rng, 40)
+    texts = [f"{prose(rng, 70)} {footer}" for _ in range(1500)]
+    texts += [edited(rng, text, 2) for text in texts[:100]]
     found = by_id(find_near_duplicates(documents(spark, enumerate(texts))), "component_id")
     assert found == {number: (number % 1500,) for number in range(1600)}
-    assert max(largest) < 30
+    assert max(group_sizes) < 30
+
+
+def test_template_pages_are_not_compared_each_with_each(spark, group_sizes):
+    rng = random.Random(16)
+    template = prose(rng, 84)
+
+    def page(own_words: int) -> str:
+        return " ".join([template, *(str(rng.random()) for _ in range(own_words))])
+
+    # The template has 80 shingles, so a page with 20 more is at the very threshold from it.
+    texts = [page(0), page(20), page(20), *(page(rng.randint(21, 30)) for _ in range(500))]
+    texts = dict(enumerate([*texts, *(f"{text} again" for text in texts[-5:])]))
+    found = find_near_duplicates(documents(spark, texts.items()), block_members=32)
+    found = by_id(found, "n_shingles", "component_id", "kept")
+    assert found == groups_of(texts, 5)
+    assert sorted(i for i, (*_, kept) in found.items() if not kept) == [1, 2, *range(503, 508)]
+    assert max(group_sizes) <= 32
 
 
 @pytest.mark.parametrize("common", [0, 100, 180])

@@ -139,11 +139,11 @@ class LanguageModel:
     ) -> DataFrame:
         size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
         language, shard, result = (f"_{unique_name()}" for _ in range(3))
-        dealt = F.pmod(F.xxhash64("doc_id", "text"), F.lit(size // _SHARD_BYTES + 1))
+        # Dealt by content, all repeats of a row would fill one shard. Storing fixes the deal.
+        dealt = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(size // _SHARD_BYTES + 1))
+        docs = store(docs.withColumns({language: _language(), shard: dealt}), "dealt-documents")
         needs = map_blocks(
-            docs.select("text", _language(), dealt.alias(shard))
-            .repartition(shard)
-            .sortWithinPartitions(shard),
+            docs.select("text", language, shard).repartition(shard).sortWithinPartitions(shard),
             partial(_needed_keys, self.order),
             f"{shard} bigint, key bigint",
             _BLOCK_BYTES,
@@ -156,7 +156,6 @@ class LanguageModel:
             scores = compute_in_blocks(columns, compute, schema, _BLOCK_BYTES)
             return rows.append_column(result, pa.chunked_array(scores))
 
-        docs = docs.withColumns({language: _language(), shard: dealt})
         scored = (
             docs.groupBy(shard)
             .cogroup(wanted.groupBy(shard))

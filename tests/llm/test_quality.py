@@ -71,6 +71,21 @@ def test_bits_follow_the_formulas_whether_or_not_the_model_is_broadcast(spark, m
     assert sharded == broadcast
 
 
+def test_the_repeats_of_one_row_are_dealt_over_all_shards(spark, monkeypatch):
+    text = prose(random.Random(17), 20)
+    monkeypatch.setattr("smeltery.llm.kneser_ney._SHARD_BYTES", 50 * len(text.encode()))
+    docs = documents(spark, [(None, text, "one")] * 500, DOCUMENTS)
+
+    def with_block_size(texts, bits):
+        return [bits, [len(texts)] * len(texts)]
+
+    model = LanguageModel.train(docs)
+    scored = model.with_scores(docs, with_block_size, "bits double, together int", 0).collect()
+    assert len(scored) == 500
+    assert len({row.bits for row in scored}) == 1
+    assert max(row.together for row in scored) < 100
+
+
 def test_measures_equal_plain_counts(spark):
     fresh = " ".join(map(str, range(25)))
     half = [f"{'x ' * 25}{fresh}", f"{'x ' * 26}{fresh}", f"{'x ' * 24}{fresh}"]

@@ -19,8 +19,8 @@ from smeltery.llm.corpus import DOCUMENT, Corpus, store
 from smeltery.llm.prefix_doubling import earlier_matches
 from smeltery.llm.words import count_characters, find_lines, without
 
-# Shorter runs, such as "Yes." or a closing bracket, repeat by chance in good text.
-MIN_CHARS = 50
+# Empty lines alone repeat no text; they only set paragraphs apart.
+MIN_CHARS = 1
 
 
 def remove_repeated_lines(
@@ -30,8 +30,8 @@ def remove_repeated_lines(
 
     Lines are what line feeds separate, and are compared exactly; the feeds do not count as
     characters. Earlier means in an earlier document or earlier in the same one, so the first copy
-    stays. A short or empty line goes only as part of a run that is long enough. Runs are judged
-    on the input, not on what is left.
+    stays. By default every later copy of a line goes, however short; an empty line goes only as
+    part of a run that has some text. Runs are judged on the input, not on what is left.
 
     Every row comes back, with ``text`` replaced by the remaining lines and with ``n_lines``,
     ``n_removed`` and ``removed_runs`` (ranges of line numbers from 0) added or replaced. A null

@@ -6,8 +6,10 @@ from os.path import commonprefix
 
 import pytest
 
+from corpus_pipeline import deduplicate_lines
 from smeltery.llm.line_dedup import remove_repeated_lines
 from smeltery.llm.prefix_doubling import earlier_matches, suffix_array
+from smeltery.llm.queries import line_deduplication
 from tests.llm.corpora import ODD_TEXTS, by_id, documents
 from tests.llm.plain import lines_left
 
@@ -59,6 +61,16 @@ def test_deleted_lines_equal_a_search_of_all_runs(spark, min_lines, min_chars):
     assert by_id(rest, "text", "n_lines", "n_removed") == lines_left(texts, min_lines, min_chars)
 
 
+def test_short_headers_and_footers_go_in_the_query_and_in_the_stage(spark, tmp_path):
+    # Pages made up for the test.
+    pages = {1: "Home\none\n\ntwo\n©", 2: "Home\nthree\n\nfour\n©", 3: "five\nfive", 4: "©"}
+    left = {1: (pages[1],), 2: ("three\n\nfour",), 3: ("five",)}
+    docs, folder = documents(spark, pages.items()), str(tmp_path)
+    docs.write.parquet(f"{folder}/documents.parquet")
+    assert by_id(line_deduplication(spark, folder), "text") == left | {4: ("",)}
+    assert by_id(deduplicate_lines(spark, docs, folder), "text") == left
+
+
 def test_null_and_repeated_ids_and_clashing_columns(spark):
     rows = [(1, "a"), (1, "a"), (1, "b"), (None, "b\nc"), (2, None)]
     schema = "doc_id bigint, text string, line int, n_lines string"

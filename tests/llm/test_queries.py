@@ -172,7 +172,7 @@ def test_the_pipeline_equals_its_stages_done_plainly(spark, sample_dir, tmp_path
 
     verdicts = by_id(queries.quality_verdicts(spark, str(tmp_path)), "kept")
     good = {doc_id: text for doc_id, text in texts.items() if verdicts[doc_id][0]}
-    fresh = {doc_id: text for doc_id, (text, *_) in plain.lines_left(good, 1, 50).items() if text}
+    fresh = {doc_id: text for doc_id, (text, *_) in plain.lines_left(good, 1, 1).items() if text}
     first = {i: fresh[i] for i, (*_, kept) in plain.groups_of(fresh, 5).items() if kept}
     found = plain.contamination(first, table(sample_dir, "benchmark", "item_id", "text"))
     clean = {i: first[i] for i, (*_, contaminated) in found.items() if not contaminated}

stream_category_kpis: look up a large increment as one key range

Symptom: Once the stored orders pass 32 MB, each merge costs more per row: 5 times the rows (1.43 to 7.15 million) shuffled 5.2 times the bytes.
Evidence: From that size on, an increment's keys were shuffled twice to make 64 ranges, and every stored row was tested against them, yet the scans skipped no row.
Fix: One pass finds the least and greatest key, and only an increment of few distinct keys is still cut into narrow ranges; all incremental tables share this.
Effect: at 1 GB of input CPU 962 -> 858 s, shuffle 1.32 -> 1.23 GB, spill 0.00 -> 0.00 GB, read 1.94 -> 1.94 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 185 -> 185 MB; at 6 GB of input CPU 2900 -> 2159 s, shuffle 8.20 -> 7.66 GB, spill 0.00 -> 0.00 GB, read 9.72 -> 9.72 GB, longest task 30 -> 34 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 964 -> 793 s, shuffle 1.28 -> 1.19 GB, spill 0.00 -> 0.00 GB, read 1.82 -> 1.82 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 185 -> 185 MB.

@@ -15,6 +15,8 @@ BROADCAST_ROWS = 2_000_000
 # An increment's keys are summed up in so many ranges, if the stored table is at least so large.
 KEY_RANGES = 64
 WORTH_SKIPPING_BYTES = 32 * 1024 * 1024
+# Ranges of more keys than this leave out less than 1% of the gaps between the keys.
+KEYS_PER_RANGE = 100
 
 
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
@@ -49,18 +51,30 @@ def within_ranges(stored: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
     """
     if size_in_bytes(stored) < WORTH_SKIPPING_BYTES:
         return stored
-    ranges = (
-        wanted.toDF("key")
-        .distinct()
-        .repartitionByRange(KEY_RANGES, "key")
-        .groupBy(F.spark_partition_id())
-        .agg(F.min("key").alias("low"), F.max("key").alias("high"), F.bool_or(F.isnull("key")))
-    )
-    _, lows, highs, has_null = ranges.toArrow().to_pydict().values()
+    ranges = _key_ranges(wanted.toDF("key"))
+    lows, highs, has_null = ranges["low"], ranges["high"], ranges["has_null"]
     tests = [F.col(key).between(low, high) for low, high in zip(lows, highs) if low is not None]
     return stored.where(reduce(operator.or_, tests, F.isnull(key) & F.lit(any(has_null))))
 
 
+def _key_ranges(keys: DataFrame) -> dict[str, list]:
+    """The ``low``, ``high`` and ``has_null`` of ranges that together hold every ``key``.
+
+    Many keys get one range. Cutting it up would shuffle them twice and test every stored row
+    against each piece, only to skip hardly more.
+    """
+    bounds = (
+        F.min("key").alias("low"),
+        F.max("key").alias("high"),
+        F.bool_or(F.isnull("key")).alias("has_null"),
+    )
+    whole = keys.agg(*bounds, F.approx_count_distinct("key").alias("keys")).toArrow().to_pydict()
+    if whole["keys"][0] > KEY_RANGES * KEYS_PER_RANGE:
+        return whole
+    pieces = keys.distinct().repartitionByRange(KEY_RANGES, "key").groupBy(F.spark_partition_id())
+    return pieces.agg(*bounds).toArrow().to_pydict()
+
+
 class TouchedKeys:
     """Splits a large table into the rows that an increment may affect and those that it cannot.
 

@@ -312,6 +312,37 @@ class TestAnIncrementCostsWhatItTouches:
         assert rows_of(table.read().exceptAll(many)) == [(9, "k00006"), (9, "new")]
         assert table.read().count() == 40_001
 
+    def test_many_keys_are_looked_up_as_one_range(self, lake, things, many, capsys):
+        table = KeyedTable(lake, PLAIN, ["key"], ["number"])
+        table.merge("first", many.union(things((0, None), (0, ""))))
+        wanted = many.where("number >= 30000").union(things((1, None))).select("key")
+        found = combine.within_ranges(table.read(), "key", wanted.union(wanted))
+        found.explain("formatted")
+        plan = capsys.readouterr().out
+        assert "GreaterThanOrEqual(key,k30000)" in plan and plan.count("GreaterThanOrEqual") == 1
+        assert rows_of(found.select("key")) == rows_of(wanted)
+
+    def test_few_keys_get_narrow_ranges_however_often_they_repeat(self, things, many):
+        stored = many.union(things((0, None), (0, "")))
+        few = things((0, None), (0, ""), (6, "k00006"), (39_999, "k39999"))
+        repeated = few.select("key").crossJoin(many.select()).coalesce(1)
+        assert rows_of(combine.within_ranges(stored, "key", repeated)) == rows_of(few)
+        assert rows_of(combine.within_ranges(stored, "key", things().select("key"))) == []
+
+    def test_a_large_increment_replaces_null_empty_and_repeated_keys(self, lake, things, many):
+        table = KeyedTable(lake, PLAIN, ["key"], ["number"])
+        table.merge("first", many.union(things((0, None), (0, ""))))
+        late = many.union(things((1, None), (2, None), (1, ""), (40_000, "k39999"), (0, "k00006")))
+        table.merge("late", late.union(late))
+        assert rows_of(table.changes("late")) == [
+            (0, None, -1),
+            (0, "", -1),
+            (1, "", 1),
+            (2, None, 1),
+            (39_999, "k39999", -1),
+            (40_000, "k39999", 1),
+        ]
+
     def test_records_are_looked_up_by_range_and_their_batches_folded(self, lake, things, many):
         table = RecordTable(lake, PLAIN, "number", fold_after=3)
         table.add("first", many)

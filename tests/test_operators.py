@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from smeltery.operators import combine, quality
+from smeltery.operators import combine, near_match, quality
 from smeltery.operators.combine import TouchedKeys, repeat_rows
 from smeltery.operators.components import connected_components
 from smeltery.operators.dedup import dedup_latest
@@ -183,6 +183,49 @@ def test_near_matches_equal_a_comparison_of_all_pairs(spark):
     assert {row[-1] for row in expected} == {0, 1, None}
 
 
+@pytest.mark.parametrize("crowded_share", [0, 0.05, 1000], ids=["all", "some", "none"])
+def test_near_matches_are_the_same_whichever_halves_are_crowded(spark, monkeypatch, crowded_share):
+    monkeypatch.setattr(near_match, "CROWDED_SHARE", crowded_share)
+    names = ["".join(name) for size in range(7) for name in itertools.product("ab", repeat=size)]
+    longest_short = 2 * near_match.SHORT_HALF
+    names += ["a" * size for size in range(longest_short - 1, longest_short + 4)]
+    known = [("x", name, number) for number, name in enumerate(names) if number % 3]
+    expected = []
+    for name in names:
+        near = [(edits, number) for _, n, number in known if (edits := edit_distance(name, n)) <= 1]
+        distance, best = min(near, default=(None, None))
+        expected.append(("x", name, len(near), best, distance))
+    actual = match_within_one_edit(
+        small_table(spark, [("x", name) for name in names], "block string, name string"),
+        small_table(spark, known, "block string, name string, id bigint"),
+    )
+    assert rows_of(actual) == in_order(expected)
+
+
+def test_only_a_half_that_very_many_names_share_is_crowded(spark):
+    name = "IF(id % 5 = 0, format_string('guest number %05d', id), left(md5(string(id)), 18))"
+    halves = near_match._halves(spark.range(5000).selectExpr("'x' AS block", f"{name} AS name"))
+    guests = halves.where("is_first AND name LIKE 'guest%'").select("bucket").distinct()
+    assert near_match._crowded_buckets(halves) == [row.bucket for row in guests.collect()]
+
+
+def test_near_matches_of_null_empty_and_repeated_rows(spark):
+    sought = [("x", None), ("x", ""), ("x", "a"), ("x", "a"), (None, "ab"), ("", "ab"), ("y", "ab")]
+    known = [("x", None, 5), ("x", "", 6), ("x", "b", 1), ("x", "b", 1), (None, "abc", 2)]
+    known += [("y", "ab", None), ("y", "ac", 3)]
+    sought = small_table(spark, sought, "block string, name string")
+    known = small_table(spark, known, "block string, name string, id bigint")
+    assert rows_of(match_within_one_edit(sought, known)) == [
+        (None, "ab", 1, 2, 1),
+        ("", "ab", 0, None, None),
+        ("x", None, None, 5, 0),
+        ("x", "", 4, 5, 0),
+        ("x", "a", 4, 1, 1),
+        ("y", "ab", 2, 3, 0),
+    ]
+    assert rows_of(match_within_one_edit(sought.limit(0), known.limit(0))) == []
+
+
 def test_near_matches_look_at_the_whole_of_a_long_name(spark):
     name = "ab" * 1500
     known = [("x", name + "c", 1), ("x", name[:-1] + "c", 2), ("x", name[:-2] + "cc", 3)]

@@ -57,6 +57,12 @@ def test_the_two_channels_are_reconciled_in_one_shuffle(plan_of):
     assert steps(plan_of("channel_reconciliation")).count("Exchange") == 1
 
 
+def test_the_deletions_of_ordinary_names_are_matched_without_a_shuffle(plan_of):
+    found = " ".join(steps(plan_of("sheet_customer_matches")))
+    after_last_shuffle = [branch.rpartition("Exchange")[2] for branch in found.split("Scan")]
+    assert any(re.search("Generate.*Window", tail) for tail in after_last_shuffle)
+
+
 def test_the_newest_snapshots_need_no_full_sort(plan_of):
     assert "TakeOrderedAndProject" in steps(plan_of("latest_snapshots"))
 

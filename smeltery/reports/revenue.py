revenue_subtotals: shuffle each customer once, not at every grain

Symptom: The report over 42 MB of orders wrote and read 193 MB of shuffle.
Evidence: The distinct count in the cube sent each order's customer and sums at all four grains, 2.9 million rows and 129 MB.
Fix: The latest orders are stored once; the cube only counts and sums them, and customers are counted from the categories and payment methods that each one used.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 572 -> 542 s, shuffle 2.03 -> 0.95 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.41 GB, longest task 20 -> 13 s, peak JVM execution memory of a task 705 -> 268 MB; at 6 GB of input CPU 2014 -> 1999 s, shuffle 13.18 -> 5.74 GB, spill 0.00 -> 0.00 GB, read 1.40 -> 2.51 GB, longest task 26 -> 45 s, peak JVM execution memory of a task 839 -> 537 MB; with hot keys, at 1 GB of input CPU 456 -> 587 s, shuffle 1.79 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.39 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 570 -> 268 MB.

@@ -1,6 +1,6 @@
 """Revenue seen by day, by payment method, by city and by table version."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from smeltery.functions.money import (
@@ -16,7 +16,9 @@ from smeltery.functions.times import utc_date
 from smeltery.models import sheets, users
 from smeltery.models.orders import clean_orders, customer, delivered_amount, latest_orders
 from smeltery.operators.changelog import Version, read_two_versions
+from smeltery.operators.combine import join_with_nulls
 from smeltery.operators.dedup import dedup_earliest, dedup_latest, top_per_key
+from smeltery.session import materialize
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
@@ -38,24 +40,50 @@ def daily_category_revenue(bronze: DataFrame) -> DataFrame:
 
 def revenue_subtotals(bronze: DataFrame) -> DataFrame:
     """Orders, distinct customers and revenue by category and payment method, with all subtotals."""
+    orders = clean_orders(latest_orders(bronze)).select(
+        "category",
+        "payment_method",
+        customer().alias("customer"),
+        delivered_amount().alias("amount"),
+    )
+    # Sums and customers are aggregated apart, and would otherwise each deduplicate bronze.
+    orders = materialize(orders, "subtotal-orders")
     # Indexed by the grouping id, which has one bit for each column that is not grouped by.
     grain = F.lit(["both", "category", "payment", "total"])[F.grouping_id()]
+    sums = orders.cube("category", "payment_method").agg(
+        grain.alias("grain"),
+        F.count("*").alias("total_orders"),
+        money_total("amount").alias("revenue"),
+    )
+    keys = ["grain", "category", "payment_method"]
+    subtotals = join_with_nulls(sums, _customers_per_subtotal(orders), keys)
+    return subtotals.select(*keys, "total_orders", "customers", "revenue")
+
+
+def _customers_per_subtotal(orders: DataFrame) -> DataFrame:
+    """The distinct customers of every group at each grain.
+
+    A distinct count in the cube would shuffle each order's customer once per grain. Here a task
+    sends a customer once, with the pairs of category and payment method that they used.
+    """
+
+    def group(grain: str, category: Column | None = None, payment: Column | None = None) -> Column:
+        values = {"grain": grain, "category": category, "payment_method": payment}
+        return F.struct(*(F.lit(value).alias(name) for name, value in values.items()))
+
+    pairs = F.collect_set(F.struct("category", "payment_method"))
+    groups = F.concat(
+        F.transform(pairs, lambda pair: group("both", pair.category, pair.payment_method)),
+        F.transform(F.array_distinct(pairs.category), lambda c: group("category", category=c)),
+        F.transform(F.array_distinct(pairs.payment_method), lambda p: group("payment", payment=p)),
+        F.array(group("total")),
+    )
     return (
-        clean_orders(latest_orders(bronze))
-        .select(
-            "category",
-            "payment_method",
-            customer().alias("customer"),
-            delivered_amount().alias("amount"),
-        )
-        .cube("category", "payment_method")
-        .agg(
-            grain.alias("grain"),
-            F.count("*").alias("total_orders"),
-            F.count_distinct("customer").alias("customers"),
-            money_total("amount").alias("revenue"),
-        )
-        .select("grain", "category", "payment_method", "total_orders", "customers", "revenue")
+        orders.groupBy("customer")
+        .agg(groups.alias("groups"))
+        .select("customer", F.inline("groups"))
+        .groupBy("grain", "category", "payment_method")
+        .agg(F.count("customer").alias("customers"))
     )
 
 

@@ -63,6 +63,13 @@ def test_the_deletions_of_ordinary_names_are_matched_without_a_shuffle(plan_of):
     assert any(re.search("Generate.*Window", tail) for tail in after_last_shuffle)
 
 
+def test_subtotals_shuffle_customers_once_rather_than_at_each_grain(plan_of):
+    plan = re.sub(r"#\d+L?", "", plan_of("revenue_subtotals"))
+    shuffle_keys = re.findall(r"hashpartitioning\((.*), \d+\)", plan)
+    assert [keys for keys in shuffle_keys if "customer" in keys] == ["customer"]
+    assert "partial_collect_set" in plan and "BroadcastExchange" not in steps(plan)
+
+
 def test_the_newest_snapshots_need_no_full_sort(plan_of):
     assert "TakeOrderedAndProject" in steps(plan_of("latest_snapshots"))
 

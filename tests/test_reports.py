@@ -104,6 +104,31 @@ class TestCustomersAndRevenue:
             ("total", None, None, 3, 1, 3.0),
         ]
 
+    def test_revenue_subtotals_count_a_customer_once_in_each_group(self, report):
+        orders = [
+            order(1, "a", 1.0, category=None, payment_method=None),
+            order(2, "b", 2.0, category=None, payment_method=""),
+            order(3, "c", 4.0, category=" ", payment_method=None),
+            order(4, "d", None, category="", payment_method=None),
+            order(5, None, 8.0, category="moved", customer_email="gone@shop.example"),
+            order(6, None, 16.0, category="", payment_method="", customer_email=None),
+            order(7, "", 32.0, category="", payment_method=None, customer_email="ida@shop.example"),
+        ]
+        assert report("revenue_subtotals", bronze_orders=orders * 2) == [
+            ("both", None, None, 1, 1, 1.0),
+            ("both", None, "", 1, 1, 2.0),
+            ("both", "", None, 3, 2, 36.0),
+            ("both", "", "", 1, 0, 16.0),
+            ("category", None, None, 2, 1, 3.0),
+            ("category", "", None, 4, 2, 52.0),
+            ("payment", None, None, 4, 2, 37.0),
+            ("payment", None, "", 2, 1, 18.0),
+            ("total", None, None, 6, 2, 55.0),
+        ]
+
+    def test_revenue_subtotals_of_no_orders(self, report):
+        assert report("revenue_subtotals") == []
+
     def test_top_cities_by_sales(self, report):
         sales = [("b", 10), ("a", 10), ("B", 10), ("z", 15), (" z", 5), ("", 20), (None, 30)]
         entries = [sheet_entry(n, str(n), x, city=city) for n, (city, x) in enumerate(sales)]
